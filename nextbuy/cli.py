@@ -18,6 +18,24 @@ from nextbuy.sources.workspace import releasing_intermediates
 
 log = logging.getLogger(__name__)
 
+# Options that several jobs share, or that belong to a settings class. Jobs explain their own.
+OPTION_HELP = {
+    "source": "the data set: a folder of <table>.parquet, or catalog:<database>",
+    "output": "the folder to write to; without it, a new one under spark.checkpoint.dir",
+    "model_path": "the 'model' folder that a training job wrote",
+    "excluded_status": "order lines with exactly this status are left out",
+    "target_brands": "the offer's brands, instead of the table target_brands",
+    "seed": "fixes every random choice",
+    "rounds": "how many trees to grow before the best round is chosen",
+    "depth": "tests per tree",
+    "learning_rate": "the share of its full step that each tree takes",
+    "l2": "shrinks leaves that few examples reach",
+    "trees_per_pass": "fewer follow the loss more closely, more read the data less often",
+    "n_batches": "how many consecutive parts the log is applied in",
+    "files_per_batch": "the most new files in one micro-batch",
+    "interval": "keep running and look for new files this often, such as '1 minute'",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
@@ -42,7 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(job.__name__, help=summary, description=description)
+        command = commands.add_parser(
+            job.__name__, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.annotation):
@@ -67,11 +87,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
         return
     details = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-    if details.get("default") is not None:
-        details["help"] = "default: %(default)s"
     if typing.get_origin(kind) is Sequence:
         (kind,), details["nargs"] = typing.get_args(kind), "+"
-    command.add_argument(flag, type=date.fromisoformat if kind is date else kind, **details)
+    explanation = OPTION_HELP.get(parameter.name, "")
+    if (default := details.get("default")) is not None:
+        explanation += f" (default: {' '.join(map(str, default)) if 'nargs' in details else default})"
+    command.add_argument(flag, type=date.fromisoformat if kind is date else kind, help=explanation, **details)
 
 
 def _value_of(parameter: inspect.Parameter, options: dict):

@@ -16,15 +16,15 @@ _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_csv_record(line: Column, n_fields: int) -> Column:
-    """Whether the line is exactly ``n_fields`` properly quoted fields; null for a null line."""
-    return line.rlike(rf"\A(?:{_CSV_FIELD},){{{n_fields - 1}}}{_CSV_FIELD}\z")
-
-
 def csv_fields(line: Column, n_fields: int) -> Column:
     """The fields of an RFC 4180 record without their quoting, or null if it is no such record."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"))
-    return F.when(is_csv_record(line, n_fields), F.transform(raw, _unquoted))
+    is_record = line.rlike(rf"\A(?:{_CSV_FIELD},){{{n_fields - 1}}}{_CSV_FIELD}\z")
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"))
+    # Most lines need no quoting, and cutting those at their commas is several times cheaper.
+    needs_quoting = line.contains('"') | line.contains("\n") | line.contains("\r")
+    plain = F.split(line, ",")
+    if_quoted = F.when(is_record, F.transform(quoted, _unquoted))
+    return F.when(needs_quoting, if_quoted).when(F.size(plain) == n_fields, plain)
 
 
 def _unquoted(field: Column) -> Column:

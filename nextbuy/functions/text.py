@@ -54,4 +54,5 @@ def without_last_piece(history: Column | str) -> Column:
 
 def repeated(value: Column, times: Column) -> Column:
     """The value ``times`` times over, joined by the separator."""
-    return F.concat(F.repeat(F.concat(value, F.lit(SEPARATOR)), (times - 1).cast("int")), value)
+    all_but_one = F.repeat(F.concat(value, F.lit(SEPARATOR)), (times - 1).cast("int"))
+    return F.when(times == 1, value).otherwise(F.concat(all_but_one, value))

@@ -20,6 +20,7 @@ JOBS = (
     extract.purchase_sequences,
     extract.last_purchase_label,
     dataset.build_training_dataset,
+    dataset.compact_training_dataset,
     dataset.prepare_split_files,
     hand_over.parse_dataset_csv,
     hand_over.split_dataset_csv,
@@ -60,6 +61,7 @@ JOBS = (
     stored_model.best_round_truncation,
     stored_model.feature_ablation_auc,
     stored_model.score_attributions,
+    stored_model.feature_importance,
     run_metrics.log_run_metrics,
     score_quality.confusion_metrics,
     score_quality.roc_auc_by_model,
@@ -72,6 +74,7 @@ JOBS = (
     score_quality.gains_by_decile,
     score_quality.calibration_bins,
     score_quality.isotonic_score_calibration,
+    score_quality.calibrated_customer_scores,
     score_quality.approx_score_cutoffs,
     audiences.offer_audience,
     audiences.model_agreement,

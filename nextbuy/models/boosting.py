@@ -27,10 +27,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.config import HISTORIES, PROFILE, SEED, SEPARATOR
+from nextbuy.config import FEATURES, HISTORIES, SEED, SEPARATOR
 from nextbuy.models.trees import MAX_DEPTH, MAX_TREES, Condition, ExampleBatch, Tree, TreeModel
-from nextbuy.operators.features import class_weights, count_classes, distinct_tokens
+from nextbuy.operators.features import class_weights, count_both_classes, distinct_tokens
 from nextbuy.operators.skew import use_all_cores
+from nextbuy.session import concurrently
 
 POOL_SIZE = 16
 AGE_BORDERS = np.arange(0.0, 121.0)
@@ -73,24 +74,34 @@ class _Sums(NamedTuple):
 
 def boost(train: DataFrame, settings: BoostingSettings) -> TreeModel:
     """Fit ``settings.rounds`` trees to the examples, with square-root-balanced class weights."""
-    bags = [F.array_join(distinct_tokens(name), SEPARATOR).alias(name) for name in HISTORIES]
-    rows = use_all_cores(train).select(*PROFILE, *bags, "target").persist()
+    return boost_each(train, [settings])[0]
+
+
+def boost_each(train: DataFrame, alternatives: Sequence[BoostingSettings]) -> list[TreeModel]:
+    """Fit one model for each of the settings, side by side on one cached copy of the examples."""
+    counts = count_both_classes(train)
+    bags = {name: F.array_join(distinct_tokens(name), SEPARATOR) for name in HISTORIES}
+    rows = use_all_cores(train.select(*FEATURES, "target"), sum(counts.values())).withColumns(bags).persist()
     try:
-        counts = count_classes(rows)
-        if len(counts) < 2:
-            raise ValueError("training needs examples of both targets")
-        weights = class_weights(counts)
-        prior = _on_grid(math.log(weights[1] * counts[1] / (weights[0] * counts[0])))
-        random = np.random.default_rng(settings.seed)
-        trees: list[Tree] = []
-        pool: list[Condition] = []
-        while len(trees) < settings.rounds:
-            cells, candidates = _one_pass(rows, TreeModel(tuple(trees)), prior, weights, pool)
-            if pool:
-                cells = _boost_on_cells(cells, pool, settings, trees)
-            pool = _next_pool(cells, pool, candidates, settings, random)
+        return concurrently(train.sparkSession, [partial(_grow_model, rows, counts, each) for each in alternatives])
     finally:
         rows.unpersist()
+
+
+def _grow_model(rows: DataFrame, counts: dict[int, int], settings: BoostingSettings) -> TreeModel:
+    weights = class_weights(counts)
+    prior = _on_grid(math.log(weights[1] * counts[1] / (weights[0] * counts[0])))
+    random = np.random.default_rng(settings.seed)
+    trees: list[Tree] = []
+    pool: list[Condition] = []
+    while len(trees) < settings.rounds:
+        cells, candidates = _one_pass(rows, TreeModel(tuple(trees)), prior, weights, pool)
+        if pool:
+            numbers = range(len(trees), min(len(trees) + settings.trees_per_pass, settings.rounds))
+            grown, cells = _boost_on_cells(cells, pool, numbers, settings)
+            trees += grown
+        pool = _next_pool(cells, pool, candidates, settings, random)
+    # The stored form has no intercept, so the first tree carries the log-odds that boosting began from.
     return TreeModel((trees[0]._replace(leaves=trees[0].leaves + prior), *trees[1:]))
 
 
@@ -174,12 +185,15 @@ def _split_gain(held: np.ndarray, whole: np.ndarray, l2: float) -> np.ndarray:
     return held[0] ** 2 / (held[1] + l2) + rest[0] ** 2 / (rest[1] + l2) - whole[0] ** 2 / (whole[1] + l2)
 
 
-def _boost_on_cells(cells: _Sums, pool: Sequence[Condition], settings: BoostingSettings, trees: list[Tree]) -> _Sums:
-    """Append this pass's trees to ``trees``, and return the cell sums that they leave."""
+def _boost_on_cells(
+    cells: _Sums, pool: Sequence[Condition], numbers: range, settings: BoostingSettings
+) -> tuple[list[Tree], _Sums]:
+    """The trees with these numbers, each grown greedily level by level, and the sums they leave."""
     outcomes = _outcomes(cells, pool)
     holding_condition, holding_cell = np.nonzero(outcomes)
     sums = np.array([cells.gradient, cells.curvature])
-    for number in range(len(trees), min(len(trees) + settings.trees_per_pass, settings.rounds)):
+    trees = []
+    for number in numbers:
         chosen: list[int] = []
         leaf = np.zeros(len(cells.keys), np.int64)
         for level in range(min(settings.depth, len(pool))):
@@ -193,7 +207,7 @@ def _boost_on_cells(cells: _Sums, pool: Sequence[Condition], settings: BoostingS
         leaves = _on_grid(-settings.learning_rate * gradient / (curvature + settings.l2))
         trees.append(Tree(number, tuple(pool[index] for index in chosen), leaves))
         sums[0] += sums[1] * leaves[leaf]
-    return cells._replace(gradient=sums[0])
+    return trees, cells._replace(gradient=sums[0])
 
 
 def _next_pool(

@@ -106,18 +106,16 @@ def _loss_by_round(model: TreeModel, examples: DataFrame) -> dict[tuple[int, str
 
 def auc_by_round(model: TreeModel, examples: DataFrame, band_rows: int = BAND_ROWS) -> dict[int, float | None]:
     """The exact ROC-AUC of the examples after each tree, by the tree's number."""
-    rows = examples.select(*FEATURES, "target")
-    borders = _band_borders(model, rows, band_rows)
-    margins = use_all_cores(rows).mapInArrow(partial(_margins_by_band, model, borders), _MARGINS_SCHEMA)
+    rows, n_rows = examples.select(*FEATURES, "target"), examples.count()
+    borders = _band_borders(model, rows, band_rows) if n_rows > band_rows else {}
+    margins = use_all_cores(rows, n_rows).mapInArrow(partial(_margins_by_band, model, borders), _MARGINS_SCHEMA)
     bands = margins.groupBy("tree_no", "band").applyInArrow(_rank_band, _BAND_SCHEMA)
     aucs = band_auc(merge_bands(bands, ["tree_no"], "band")).select("tree_no", "roc_auc")
     return {tree.number: None for tree in model.trees} | dict(collect_at_most(aucs, MAX_TREES, "rounds"))
 
 
 def _band_borders(model: TreeModel, rows: DataFrame, band_rows: int) -> dict[int, np.ndarray]:
-    """For each tree, the margins that separate its bands; none if one band takes all rows."""
-    if rows.count() <= band_rows:
-        return {}
+    """For each tree, the margins that separate its bands, from a few sampled rows per band."""
     sample = rows.sample(min(1.0, _SAMPLES_PER_BAND / band_rows), seed=SEED).toArrow().combine_chunks()
     return {
         tree_no: np.unique(np.sort(margins)[_SAMPLES_PER_BAND::_SAMPLES_PER_BAND])

@@ -1,66 +1,199 @@
-"""Class-weighted ridge logistic regression on the trees' features, as an MLlib pipeline."""
+"""Class-weighted ridge logistic regression on the same features as the trees.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+MLlib's optimiser divides every input by its standard deviation even when the penalty is on the raw
+coefficients. With rare tokens it then needs hundreds of passes, and more the larger the data. This
+fit stays on the raw scale, where the penalty keeps the problem well conditioned. Each pass is one
+aggregation of loss, gradient and curvature, and about a dozen reach the minimum at any size.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.config import TEXT_FEATURES
-from nextbuy.operators.features import class_weights, count_classes, distinct_tokens, weight_of_target
+from nextbuy.config import FEATURES, TEXT_FEATURES
+from nextbuy.functions.numeric import sigmoid
+from nextbuy.operators.features import class_weights, count_both_classes, distinct_tokens, weight_of_target
+from nextbuy.operators.skew import use_all_cores
 from nextbuy.sources.workspace import local_table
 
 PENALTY = 0.005
-# MLlib sends the coefficients to every task: 64 MB at this size. More inputs are refused, not cut.
-MAX_INPUTS = 1 << 23
+# The coefficients go to every task: 64 MB at this size. More tokens are refused, not cut off.
+MAX_TOKENS = 1 << 23
 
+# Inputs are numbered: the intercept, age, and then the tokens, most frequent first.
+_NUMERIC_INPUTS = ("intercept", "age")
 _AGE_SCALE = 100
-_MAX_ITERATIONS = 1_000
-_TOLERANCE = 1e-12
+# The curvature between this many leading inputs is summed in full; of the rest, only their own.
+_COUPLED_INPUTS = 64
+_REMEMBERED_STEPS = 10
+_MAX_PASSES = 200
+_TOLERANCE = 1e-8
+_ROUNDING_OF_LOSS = 1e-12
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """The tokens found in train, and one coefficient per input."""
+
+    dictionary: CountVectorizerModel
+    coefficients: np.ndarray
+
+
+class _Objective(NamedTuple):
+    """The penalised loss at some coefficients, with its derivatives."""
+
+    loss: float
+    gradient: np.ndarray
+    own_curvature: np.ndarray
+    coupled_curvature: np.ndarray
+
+    def newton_step(self, gradient: np.ndarray) -> np.ndarray:
+        n = len(self.coupled_curvature)
+        return np.append(np.linalg.solve(self.coupled_curvature, gradient[:n]), (gradient / self.own_curvature)[n:])
+
+
+def fit_linear(train: DataFrame, penalty: float = PENALTY) -> LinearModel:
+    """Minimise the weighted mean log loss plus ``penalty`` times the sum of squared coefficients.
+
+    The intercept is not penalised.
+    """
+    if penalty <= 0:
+        raise ValueError("the penalty must be positive")
+    counts = count_both_classes(train)
+    weights = class_weights(counts)
+    total_weight = sum(weights[target] * n_rows for target, n_rows in counts.items())
+    examples = _with_inputs(use_all_cores(train.select(*FEATURES, "target"), sum(counts.values())))
+    dictionary = CountVectorizer(inputCol="held", outputCol="indicators", vocabSize=MAX_TOKENS + 1).fit(examples)
+    n_tokens = len(dictionary.vocabulary)
+    if n_tokens > MAX_TOKENS:
+        raise ValueError(f"the linear model takes at most {MAX_TOKENS:,} distinct tokens and values")
+
+    start = np.zeros(len(_NUMERIC_INPUTS) + n_tokens)
+    start[0] = math.log(weights[1] * counts[1] / (weights[0] * counts[0]))
+    weight = (weight_of_target(weights) / total_weight).alias("weight")
+    rows = dictionary.transform(examples).select(_token_numbers(), "scaled_age", "target", weight).persist()
+    try:
+        return LinearModel(dictionary, _minimise(partial(_one_pass, rows, penalty), start))
+    finally:
+        rows.unpersist()
+
+
+def with_linear_scores(examples: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``score``, the probability of target 1. Tokens that train lacked add nothing."""
+    coefficients = model.coefficients
+
+    @F.arrow_udf("double")
+    def margin(tokens: pa.Array, scaled_age: pa.Array) -> pa.Array:
+        row, number, value = _entries(tokens, scaled_age)
+        return pa.array(np.bincount(row, value * coefficients[number]))
+
+    score = sigmoid(margin(_token_numbers(), "scaled_age")).alias("score")
+    return model.dictionary.transform(_with_inputs(examples)).select(*examples.columns, score)
+
+
+def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
+    """Every coefficient with its feature and token; the intercept and age have no token."""
+    names = [(name, None) for name in _NUMERIC_INPUTS] + [name.split("=", 1) for name in model.dictionary.vocabulary]
+    rows = [(*name, value) for name, value in zip(names, model.coefficients.tolist(), strict=True)]
+    return local_table(spark, rows, "feature string, token string, coefficient double")
 
 
 def _with_inputs(examples: DataFrame) -> DataFrame:
     """Add ``held``, the example's tokens named ``feature=token``, and ``scaled_age``."""
 
-    def named(feature: str):
+    def named(feature: str) -> Column:
         return F.transform(distinct_tokens(feature), lambda token: F.concat(F.lit(f"{feature}="), token))
 
     scaled_age = F.coalesce(F.col("age") / _AGE_SCALE, F.lit(0.0))
     return examples.withColumns({"held": F.concat(*map(named, TEXT_FEATURES)), "scaled_age": scaled_age})
 
 
-def fit_linear(train: DataFrame, penalty: float = PENALTY) -> PipelineModel:
-    """Minimise the weighted mean log loss plus ``penalty`` times the sum of squared coefficients."""
-    counts = count_classes(train)
-    if len(counts) < 2:
-        raise ValueError("training needs examples of both targets")
-    rows = _with_inputs(train).withColumn("weight", weight_of_target(class_weights(counts)))
-    indicators = CountVectorizer(inputCol="held", outputCol="indicators", binary=True, vocabSize=MAX_INPUTS).fit(rows)
-    if len(indicators.vocabulary) == MAX_INPUTS:
-        raise ValueError(f"the linear model takes fewer than {MAX_INPUTS:,} distinct tokens and values")
-    regression = LogisticRegression(
-        labelCol="target",
-        weightCol="weight",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
+def _token_numbers() -> Column:
+    return F.unwrap_udt("indicators")["indices"].alias("tokens")
+
+
+def _entries(tokens: pa.Array, scaled_age: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the input's number and the value of every input that a batch of examples holds."""
+    each_row, held = np.arange(len(tokens)), tokens.flatten().to_numpy() + len(_NUMERIC_INPUTS)
+    return (
+        np.concatenate([each_row, each_row, pc.list_parent_indices(tokens).to_numpy()]),
+        np.concatenate([np.zeros_like(each_row), np.ones_like(each_row), held]),
+        np.concatenate([np.ones(len(tokens)), scaled_age.to_numpy(), np.ones(len(held))]),
     )
-    assembler = VectorAssembler(inputCols=["indicators", "scaled_age"], outputCol="features")
-    return Pipeline(stages=[indicators, assembler, regression]).fit(rows)
 
 
-def with_linear_scores(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``score``, the probability of target 1. Tokens that train lacked add nothing."""
-    score = vector_to_array("probability")[1].alias("score")
-    return model.transform(_with_inputs(examples)).select(*examples.columns, score)
+def _one_pass(rows: DataFrame, penalty: float, coefficients: np.ndarray) -> _Objective:
+    n_inputs, n_coupled = len(coefficients), min(len(coefficients), _COUPLED_INPUTS)
+    partial_sums = rows.mapInArrow(partial(_partial_sums, coefficients, n_coupled), "slot bigint, value double")
+    slots, values = partial_sums.groupBy("slot").sum("value").toArrow().columns
+    sums = np.bincount(slots.to_numpy(), values.to_numpy(), 1 + 2 * n_inputs + n_coupled**2)
+    (loss,), gradient, own, coupled = np.split(sums, [1, 1 + n_inputs, 1 + 2 * n_inputs])
+    ridge = np.append(0, np.full(n_inputs - 1, 2 * penalty))
+    return _Objective(
+        loss + (ridge * coefficients**2).sum() / 2,
+        gradient + ridge * coefficients,
+        own + ridge,
+        coupled.reshape(n_coupled, n_coupled) + np.diag(ridge[:n_coupled]),
+    )
 
 
-def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Every coefficient with its feature and token; age and the intercept have no token."""
-    indicators, _, regression = model.stages
-    names = [*(name.split("=", 1) for name in indicators.vocabulary), ("age", None), ("intercept", None)]
-    values = [*regression.coefficients.toArray().tolist(), regression.intercept]
-    rows = [(*name, value) for name, value in zip(names, values, strict=True)]
-    return local_table(spark, rows, "feature string, token string, coefficient double")
+def _partial_sums(
+    coefficients: np.ndarray, n_coupled: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Inside a task: its rows' share of the four parts of the objective, laid end to end in slots."""
+    sums = 0
+    for batch in batches:
+        row, number, value = _entries(batch["tokens"], batch["scaled_age"])
+        target, weight = batch["target"].to_numpy(), batch["weight"].to_numpy()
+        margin = np.bincount(row, value * coefficients[number])
+        probability = np.exp(-np.logaddexp(0, -margin))
+        slope, curvature = weight * (probability - target), weight * probability * (1 - probability)
+        # The spare last row takes all inputs that aren't coupled.
+        coupled = np.zeros((n_coupled + 1, batch.num_rows))
+        coupled[np.minimum(number, n_coupled), row] = value * np.sqrt(curvature)[row]
+        parts = (
+            [(weight * np.logaddexp(0, (1 - 2 * target) * margin)).sum()],
+            np.bincount(number, value * slope[row], len(coefficients)),
+            np.bincount(number, value**2 * curvature[row], len(coefficients)),
+            (coupled @ coupled.T)[:-1, :-1].ravel(),
+        )
+        sums = sums + np.concatenate(parts)
+    if len(slots := np.flatnonzero(sums)):
+        yield pa.record_batch({"slot": slots, "value": sums[slots]})
+
+
+def _minimise(objective_at: Callable[[np.ndarray], _Objective], point: np.ndarray) -> np.ndarray:
+    """L-BFGS (Nocedal, 1980), starting each step from the summed curvature and halving it if it fails."""
+    here, length = objective_at(point), 1.0
+    history: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(_MAX_PASSES):
+        direction = -_corrected_step(here.gradient, history, here)
+        if -(direction * here.gradient).sum() < _TOLERANCE**2:
+            return point + direction
+        step = length * direction
+        there = objective_at(point + step)
+        if there.loss <= here.loss + _ROUNDING_OF_LOSS:
+            history = [*history, (step, there.gradient - here.gradient)][-_REMEMBERED_STEPS:]
+            point, here, length = point + step, there, 1.0
+        else:
+            length /= 2
+    raise ValueError(f"the linear model did not converge in {_MAX_PASSES} passes")
+
+
+def _corrected_step(gradient: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]], here: _Objective) -> np.ndarray:
+    """The Newton step for ``gradient``, corrected by how the gradient changed over the earlier steps."""
+    if not history:
+        return here.newton_step(gradient)
+    step, change = history[-1]
+    along = (step * gradient).sum() / (step * change).sum()
+    rest = _corrected_step(gradient - along * change, history[:-1], here)
+    return rest + step * (along - (change * rest).sum() / (step * change).sum())

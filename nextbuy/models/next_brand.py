@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.numeric import total
-from nextbuy.operators.labels import distinct_lines
-from nextbuy.operators.ordered import COPIES, least, summed
-from nextbuy.operators.purchases import PURCHASE_ORDER
+from nextbuy.operators.labels import ordered_lines
+from nextbuy.operators.ordered import COPIES, nearest, summed
 from nextbuy.operators.skew import broadcast_if_small, lookup_join
 from nextbuy.operators.transitions import steps_from_line
 from nextbuy.sources.outputs import publish_json, publish_table
@@ -41,16 +40,16 @@ class BrandModel:
 
 
 def learning_lines(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Each line once, with the last purchase of every repeat customer held back.
+    """The lines, with the last purchase of every repeat customer held back.
 
     ``n_learn`` counts the line's copies that may be learned from, and ``next_brand`` is the brand of
     the following line unless that one is held back.
     """
-    order, lines = distinct_lines(purchases, products)
+    order, lines = ordered_lines(purchases, products)
     lines = order.annotate(
         lines,
         n_later=summed(COPIES, "after"),
-        next=least(F.struct(*PURCHASE_ORDER, "brand"), "after"),
+        next_brand=nearest("brand", "after"),
         n_purchases=summed(COPIES, "overall"),
     )
     is_held_back = (F.col("n_later") == 0) & (F.col("n_purchases") > 1)
@@ -60,7 +59,7 @@ def learning_lines(purchases: DataFrame, products: DataFrame) -> DataFrame:
         "n_later",
         is_held_back.alias("is_held_back"),
         (F.col(COPIES) - is_held_back.cast("int")).alias("n_learn"),
-        F.when(F.col("n_later") > 1, F.col("next.brand")).alias("next_brand"),
+        F.when(F.col("n_later") > 1, F.col("next_brand")).alias("next_brand"),
     )
 
 
@@ -90,7 +89,8 @@ def _top_successors(model: BrandModel, n_brands: int) -> DataFrame:
     seen = model.steps.groupBy("from_brand").agg(F.collect_list("brand").alias("seen"))
     origins = model.shares.select(F.col("brand").alias("from_brand"), "n_leaving").join(seen, "from_brand", "left")
     fallback = F.lit(popular).cast("array<string>")
-    candidates = origins.withColumn("brand", F.explode(F.array_union(F.coalesce("seen", fallback), fallback))).drop("seen")
+    possible = F.array_union(F.coalesce("seen", fallback), fallback)
+    candidates = origins.select("from_brand", "n_leaving", F.explode(possible).alias("brand"))
     ranked = F.sort_array(F.collect_list(F.struct((-_follows()).alias("rank"), "brand")))
     per_origin = _with_model(candidates, model).groupBy("from_brand", "n_leaving")
     return per_origin.agg(F.slice(ranked["brand"], 1, n_brands).alias("successors"))

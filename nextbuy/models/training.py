@@ -1,13 +1,14 @@
 """Training as the jobs do it: boost on train, keep the best validation round, store the result."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import TRAIN
-from nextbuy.models.boosting import BoostingSettings, boost
+from nextbuy.models.boosting import BoostingSettings, boost_each
 from nextbuy.models.learning_curve import CurvePoint, best_round, curve_table, learning_curve
 from nextbuy.models.trees import TreeModel, save_model
 from nextbuy.operators.splitting import of_split
@@ -50,9 +51,20 @@ class TrainedModel:
 
 def train(examples: DataFrame, settings: BoostingSettings) -> TrainedModel:
     """Boost on the train split and cut back to the best validation round. Test rows aren't read."""
-    full = boost(of_split(examples, TRAIN), settings)
-    curve = learning_curve(full, examples)
+    return train_each(examples, [settings])[0]
+
+
+def train_each(examples: DataFrame, alternatives: Sequence[BoostingSettings]) -> list[TrainedModel]:
+    """Train one model for each of the settings, side by side."""
+    models = boost_each(of_split(examples, TRAIN), alternatives)
+    selections = [partial(_keep_best_round, model, settings, examples) for model, settings in zip(models, alternatives)]
+    return concurrently(examples.sparkSession, selections)
+
+
+def _keep_best_round(model: TreeModel, settings: BoostingSettings, examples: DataFrame) -> TrainedModel:
+    curve = learning_curve(model, examples)
     for point in curve[::LOG_EVERY]:
-        log.info("%s", point)
-    kept = full.up_to(best_round({point.tree_no: point.validation_auc for point in curve}))
+        rounded = [value and round(value, 4) for value in point]
+        log.info("tree %d: train loss %s, validation loss %s, validation ROC-AUC %s", *rounded)
+    kept = model.up_to(best_round({point.tree_no: point.validation_auc for point in curve}))
     return TrainedModel(kept, settings, curve)

@@ -12,11 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import FEATURES, HISTORIES, MISSING, SEPARATOR, TEXT_FEATURES
+from nextbuy.sources import files
 from nextbuy.sources.outputs import publishing
-from nextbuy.sources.tables import read_path, schema_of
+from nextbuy.sources.tables import read_path, read_table, schema_of
 from nextbuy.sources.workspace import collect_at_most, local_table
 
 # A model travels with every task. These limits keep it to a few megabytes.
@@ -110,7 +111,18 @@ class TreeModel:
 
 def load_model(spark: SparkSession, path: str) -> TreeModel:
     """Read a stored model, and stop if it is not a well-formed one."""
-    rows = collect_at_most(read_path(spark, path, "saved_trees"), MAX_TREES, "trees")
+    if files.exists(spark, f"{path}/model"):
+        raise ValueError(f"{path} holds all results of a training job; the model itself is {path}/model")
+    return _model_from(read_path(spark, path, "saved_trees"))
+
+
+def model_of(spark: SparkSession, source: str, model_path: str | None = None) -> TreeModel:
+    """The model at ``model_path`` if one is given, else the data set's ``saved_trees``."""
+    return load_model(spark, model_path) if model_path else _model_from(read_table(spark, source, "saved_trees"))
+
+
+def _model_from(trees: DataFrame) -> TreeModel:
+    rows = collect_at_most(trees, MAX_TREES, "trees")
     return TreeModel(tuple(_tree_from(row) for row in sorted(rows, key=lambda row: row.tree_no)))
 
 

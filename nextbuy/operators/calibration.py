@@ -5,6 +5,7 @@ group's scores is therefore pooled by its own task, and a second step pools only
 left. Those are few: their rates are distinct fractions, of which m rows can make about m^(2/3).
 """
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -13,26 +14,41 @@ from pyspark.sql import functions as F
 
 from nextbuy.operators.metrics import score_counts
 from nextbuy.operators.ordered import OrderedGroups, greatest
+from nextbuy.operators.skew import lookup_join
 from nextbuy.sources.workspace import materialize
 
 
 def isotonic_fit(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """For each distinct score: ``n_rows``, ``n_positive`` and the ``calibrated`` probability."""
-    order = OrderedGroups(scored.withColumn("is_point", F.lit(True)), group, ["score", "is_point"])
     n_rows = (F.col("n_positive") + F.col("n_negative")).alias("n_rows")
-    points = order.with_slice(
-        score_counts(scored, group).select(*group, "score", n_rows, "n_positive", F.lit(True).alias("is_point"))
-    )
-
-    blocks = points.groupBy(*order.task_key).applyInPandas(_pool_violators, points.schema)
+    points = materialize(score_counts(scored, group).select(*group, "score", n_rows, "n_positive"), "points")
+    order = OrderedGroups(points, group, ["score"])
+    sliced = order.with_slice(points)
+    blocks = sliced.groupBy(*order.task_key).applyInPandas(_pool_violators, sliced.schema)
     if order.has_heavy_groups:
-        blocks = materialize(blocks.groupBy(*group).applyInPandas(_pool_violators, points.schema), "blocks")
+        blocks = materialize(blocks.groupBy(*group).applyInPandas(_pool_violators, sliced.schema), "blocks")
+    steps = blocks.select(*group, "score", (F.col("n_positive") / F.col("n_rows")).alias("calibrated"))
+    return _look_up(points, steps, order)
+
+
+def apply_calibration(scores: DataFrame, fit: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``calibrated`` to new scores: the stored fit's value at the nearest score at or below each.
+
+    A score below the whole fit takes the fit's lowest value; a group without a fit gets null.
+    """
+    lowest = fit.groupBy(*group).agg(F.lit(-math.inf).alias("score"), F.min("calibrated").alias("calibrated"))
+    steps = fit.groupBy(*group, "calibrated").agg(F.min("score").alias("score")).unionByName(lowest)
+    values = _look_up(scores.select(*group, "score").distinct(), steps, OrderedGroups(scores, group, ["score"]))
+    return lookup_join(scores, materialize(values, "calibrated-values"), [*group, "score"], "inner")
+
 
-    # The fit never falls, so a score takes the greatest rate among the blocks that start at or below it.
-    rate = (F.col("n_positive") / F.col("n_rows")).alias("rate")
-    starts = order.with_slice(blocks.select(*group, "score", rate, F.lit(False).alias("is_point")))
-    fitted = order.annotate(points.unionByName(starts, allowMissingColumns=True), calibrated=greatest("rate", "before"))
-    return fitted.where("is_point").select(*group, "score", "n_rows", "n_positive", "calibrated")
+def _look_up(points: DataFrame, steps: DataFrame, order: OrderedGroups) -> DataFrame:
+    """Give each distinct score the value of the last step that starts at or below it."""
+    both = points.unionByName(steps.withColumnRenamed("calibrated", "step"), allowMissingColumns=True)
+    both = both.withColumn("is_point", F.isnull("step"))
+    # Steps never fall, so the last one is also the greatest.
+    fitted = order.annotate(both, "is_point", calibrated=greatest("step", "before"))
+    return fitted.where("is_point").select(*points.columns, "calibrated")
 
 
 def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:

@@ -53,7 +53,9 @@ def touched_customers(lines: DataFrame, updates: DataFrame) -> DataFrame:
     return owners.unionByName(updates.select("user_id")).dropna().distinct()
 
 
-def changed_labels(items: DataFrame, updates: DataFrame, products: DataFrame, target_brands: Sequence[str]) -> DataFrame:
+def changed_labels(
+    items: DataFrame, updates: DataFrame, products: DataFrame, target_brands: Sequence[str]
+) -> DataFrame:
     """The customers whose label differs before and after the updates.
 
     Each line says in which of the two states it exists, so one aggregation gives both labels.

@@ -60,7 +60,8 @@ def stability_against_train(examples: DataFrame) -> DataFrame:
         F.struct(F.lit(split).alias("split"), F.lit(size).alias("size"), F.count_if(F.col("split") == split).alias("n"))
         for split, size in {TRAIN: n_train, **sizes}.items()
     ]
-    per_bin = binned.unpivot("split", None, "feature", "bin").groupBy("feature", "bin").agg(F.array(*sides).alias("sides"))
+    by_bin = binned.unpivot("split", None, "feature", "bin").groupBy("feature", "bin")
+    per_bin = by_bin.agg(F.array(*sides).alias("sides"))
     per_bin = materialize(per_bin.select("feature", "sides"), "bins")
     compared = per_bin.select("feature", F.col("sides")[0]["n"].alias("n_in_train"), F.inline("sides"))
     compared = compared.where((F.col("split") != TRAIN) & (F.col("n") + F.col("n_in_train") > 0))

@@ -27,6 +27,14 @@ def count_classes(examples: DataFrame) -> dict[int, int]:
     return {target: n for target, n in ((0, n_negative), (1, n_positive)) if n}
 
 
+def count_both_classes(train: DataFrame) -> dict[int, int]:
+    """The class counts of examples that a model is to be fitted to, which needs both targets."""
+    counts = count_classes(train)
+    if len(counts) < 2:
+        raise ValueError("training needs examples of both targets")
+    return counts
+
+
 def class_weights(counts: Mapping[int, int]) -> dict[int, float]:
     """Square-root-balanced weights: sqrt(largest class count / own class count)."""
     return {target: math.sqrt(max(counts.values()) / n) for target, n in counts.items()}
@@ -63,17 +71,32 @@ def held_tokens(examples: DataFrame, features: Sequence[str], *keep: str) -> Dat
     return lists.select(*keep, "feature", F.explode("tokens").alias("token"))
 
 
-def token_occurrences(examples: DataFrame, *keep: str) -> DataFrame:
-    """One row per occurrence of a ``token`` in a history, with its ``recency``: 1 for the last."""
-    lists = _by_feature(examples, keep, {name: F.reverse(tokens(name)) for name in HISTORIES})
-    numbered = lists.select(*keep, "feature", F.posexplode("tokens").alias("recency", "token"))
-    return numbered.withColumn("recency", F.col("recency") + 1)
+def token_occurrences(examples: DataFrame) -> DataFrame:
+    """One row per occurrence of a ``token`` in a history ``feature``."""
+    lists = _by_feature(examples, [], {name: tokens(name) for name in HISTORIES})
+    return lists.select("feature", F.explode("tokens").alias("token"))
 
 
 def token_usage(examples: DataFrame) -> DataFrame:
-    """How often and how recently each example holds each of its history tokens."""
-    per_token = token_occurrences(examples, "example_id").groupBy("example_id", "feature", "token")
-    return per_token.agg(F.count("*").cast("int").alias("occurrences"), F.min("recency").alias("recency"))
+    """How often and how recently each example holds each of its history tokens; recency 1 is the last.
+
+    Sorting a history puts equal tokens in runs, latest first. A run's length and first entry are the
+    answer, so nothing is shuffled and a long history costs no more than its sort.
+    """
+    lists = _by_feature(examples, ["example_id"], {name: F.reverse(tokens(name)) for name in HISTORIES})
+    entries = F.arrays_zip(F.col("tokens").alias("token"), F.sequence(F.lit(1), F.size("tokens")).alias("recency"))
+    ordered = lists.where(F.size("tokens") > 0).withColumn("entries", F.sort_array(entries))
+
+    def starts_a_run(index: Column) -> Column:
+        return ~F.get("entries", index)["token"].eqNullSafe(F.get("entries", index - 1)["token"])
+
+    def run(start: Column, number: Column) -> Column:
+        first, end = F.get("entries", start), F.coalesce(F.get("starts", number + 1), F.size("entries"))
+        return F.struct(first["token"], end - start, first["recency"])
+
+    runs = ordered.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("entries") - 1), starts_a_run))
+    usage = F.inline(F.transform("starts", run)).alias("token", "occurrences", "recency")
+    return runs.select("example_id", "feature", usage)
 
 
 def fit_dictionary(examples: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -63,11 +63,12 @@ def _in_sequence(purchases: DataFrame, products: DataFrame, spell_out: Callable[
     """
     lines = purchases.select("user_id", "product_id", *PURCHASE_ORDER)
     order = in_purchase_order(lines)
-    whole = spell_out(_runs(order.ordinary_rows(lines), products, ["user_id"])).drop("run")
+    lines = order.fold_copies(lines)
+    whole = spell_out(_runs(lines.where(~order.is_heavy), products, ["user_id"])).drop("run")
     if not order.has_heavy_groups:
         return whole
 
-    pieces = spell_out(_runs(order.heavy_rows(lines), products, order.task_key))
+    pieces = spell_out(_runs(order.with_slice(lines.where(order.is_heavy)), products, order.task_key))
     customer = [name for name in whole.columns if name not in (*_SUMMARY, *HISTORIES)]
     in_order = {name: F.sort_array(F.collect_list(F.struct(SLICE, name)))[name] for name in HISTORIES}
     strung = pieces.groupBy(*customer).agg(
@@ -117,7 +118,7 @@ def bags_ending_in_last_purchase(purchases: DataFrame, users: DataFrame, product
     )
     last = F.element_at("kinds", -1)
     n_earlier = F.size("kinds") - (last["n"] * F.col("profile_rows") == 1).cast("int")
-    earlier = {name: F.array_distinct(F.slice(f"kinds.{name}", 1, n_earlier)) for name in HISTORIES}
+    earlier = {name: F.sort_array(F.array_distinct(F.slice(f"kinds.{name}", 1, n_earlier))) for name in HISTORIES}
     texts = [F.concat_ws(SEPARATOR, earlier[name], last[name]).alias(name) for name in HISTORIES]
     return join_profiles(customers, users).select("user_id", "n_purchases", "user_rows", *PROFILE, *texts)
 

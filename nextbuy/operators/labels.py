@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.numeric import total
 from nextbuy.functions.text import last_piece
-from nextbuy.operators.ordered import COPIES, SLICE, OrderedGroups, greatest, least, summed
+from nextbuy.operators.ordered import COPIES, SLICE, OrderedGroups, greatest, nearest, summed
 from nextbuy.operators.purchases import PURCHASE_ORDER, describe_products, in_purchase_order, is_target
 from nextbuy.operators.skew import broadcast_if_small
 from nextbuy.sources.workspace import materialize
@@ -62,40 +62,43 @@ def examples_as_of(
         )
         views.append(view)
     customers = describe_products(purchases, products).groupBy("user_id").agg(F.array(*views).alias("views"))
-    examples = customers.select("user_id", F.inline("views")).where((F.col("n_history") > 0) & F.isnotnull("next_brand"))
+    is_example = (F.col("n_history") > 0) & F.isnotnull("next_brand")
+    examples = customers.select("user_id", F.inline("views")).where(is_example)
     target = is_target(F.col("next_brand"), target_brands).alias("target")
     return examples.select("cutoff", "user_id", "n_history", "brands", "last_brand", target)
 
 
-def distinct_lines(purchases: DataFrame, products: DataFrame, *keep: str) -> tuple[OrderedGroups, DataFrame]:
-    """The purchase order, and each line once with its ``COPIES`` and product, ready to be annotated."""
+def ordered_lines(purchases: DataFrame, products: DataFrame, *keep: str) -> tuple[OrderedGroups, DataFrame]:
+    """The purchase order, and the lines with their ``COPIES`` and product, ready to be annotated."""
     lines = purchases.select("user_id", "product_id", *PURCHASE_ORDER, *keep)
     order = in_purchase_order(lines)
-    return order, describe_products(order.distinct(lines), products)
+    return order, order.with_slice(describe_products(order.fold_copies(lines), products))
 
 
 def rolling_labels(purchases: DataFrame, products: DataFrame, target_brands: Sequence[str]) -> DataFrame:
     """Every purchase after a customer's first as an example, with features from the earlier ones."""
-    order, lines = distinct_lines(purchases, products)
+    order, lines = ordered_lines(purchases, products)
     lines = _mark_new_brands(order, lines).withColumn("target", is_target(F.col("brand"), target_brands))
     lines = order.annotate(
-        lines,
+        lines.withColumn("is_known_brand", 1 - F.col("is_new_brand")),
+        "is_known_brand",
         n_earlier=summed(COPIES, "before"),
         n_earlier_target=summed(F.col(COPIES) * F.col("target"), "before"),
         n_earlier_brands=summed("is_new_brand", "before"),
-        previous=greatest(F.struct(*PURCHASE_ORDER, "brand"), "before"),
+        previous_at=nearest("purchased_at", "before"),
+        previous_brand=nearest("brand", "before"),
     )
 
     # A further copy of a line follows the line itself.
     copy = F.col("copy")
-    gap = (F.col("purchased_at") - F.col("previous.purchased_at")).cast("bigint")
-    examples = order.expand_copies(lines, "copy").select(
+    gap = (F.col("purchased_at") - F.col("previous_at")).cast("bigint")
+    examples = order.unfold_copies(lines, "copy").select(
         "user_id",
         (F.col("n_earlier") + copy + 1).alias("position"),
         "item_id",
         (F.col("n_earlier_target") + copy * F.col("target")).alias("n_prior_target"),
         (F.col("n_earlier_brands") + F.least(copy, F.col("is_new_brand"))).alias("n_prior_brands"),
-        F.when(copy == 0, F.col("previous.brand")).otherwise(F.col("brand")).alias("previous_brand"),
+        F.when(copy == 0, F.col("previous_brand")).otherwise(F.col("brand")).alias("previous_brand"),
         F.when(copy == 0, gap).otherwise(0).alias("gap_seconds"),
         "target",
     )
@@ -105,13 +108,14 @@ def rolling_labels(purchases: DataFrame, products: DataFrame, target_brands: Seq
 def _mark_new_brands(order: OrderedGroups, lines: DataFrame) -> DataFrame:
     """Add ``is_new_brand``: 1 on a customer's first line of each brand, else 0."""
     same_brand = Window.partitionBy(*order.task_key, "brand").orderBy(*PURCHASE_ORDER)
-    marked = lines.withColumn("is_new_brand", (F.row_number().over(same_brand) == 1).cast("int"))
+    is_new = (F.row_number().over(same_brand) == 1).cast("int")
+    marked = lines.repartition(*order.task_key).withColumn("is_new_brand", is_new)
     if not order.has_heavy_groups:
         return marked
-    first_slices = lines.where(F.col(SLICE) > 0).groupBy("user_id", "brand").agg(F.min(SLICE).alias(SLICE))
+    first_slices = lines.where(order.is_heavy).groupBy("user_id", "brand").agg(F.min(SLICE).alias(SLICE))
     first_slices = materialize(first_slices, "first-slices").withColumn("in_first_slice", F.lit(True))
     marked = marked.join(broadcast_if_small(first_slices), [*order.task_key, "brand"], "left")
-    counts_here = (F.col(SLICE) == 0) | F.isnotnull("in_first_slice")
+    counts_here = ~order.is_heavy | F.isnotnull("in_first_slice")
     return marked.withColumn("is_new_brand", F.when(counts_here, F.col("is_new_brand")).otherwise(0))
 
 
@@ -157,27 +161,27 @@ def last_order_labels(purchases: DataFrame, products: DataFrame, target_brands:
 
 def leakage_flags(purchases: DataFrame, products: DataFrame, target_brands: Sequence[str]) -> DataFrame:
     """For each repeat customer, whether the label has copies, shares a basket, or hangs on a tie."""
-    order, lines = distinct_lines(purchases, products, "order_id")
+    order, lines = ordered_lines(purchases, products, "order_id")
     lines = lines.withColumn("target", is_target(F.col("brand"), target_brands))
     lines = order.annotate(lines, label=greatest(F.struct(*PURCHASE_ORDER, "order_id", "target"), "overall"))
     is_label = F.col("item_id") == F.col("label.item_id")
     is_simultaneous = F.col("purchased_at") == F.col("label.purchased_at")
     flags = {
-        "is_repeated": is_label & (F.col(COPIES) > 1),
-        "shares_order": ~is_label & (F.col("order_id") == F.col("label.order_id")),
-        "tie_decides": is_simultaneous & (F.col("target") != F.col("label.target")),
+        "is_repeated": F.sum(F.when(is_label, F.col(COPIES))) > 1,
+        "shares_order": F.count_if(~is_label & (F.col("order_id") == F.col("label.order_id"))) > 0,
+        "tie_decides": F.count_if(is_simultaneous & (F.col("target") != F.col("label.target"))) > 0,
     }
     customers = lines.groupBy("user_id").agg(
         F.sum(COPIES).alias("n_purchases"),
         F.max("label.item_id").alias("label_item_id"),
-        *[(F.count_if(flag) > 0).alias(name) for name, flag in flags.items()],
+        *[flag.alias(name) for name, flag in flags.items()],
     )
     return customers.where(F.col("n_purchases") > 1).select("user_id", F.col("label_item_id").alias("item_id"), *flags)
 
 
 def hold_back_last(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Each line once, with ``n_later`` purchases after it and ``n_history`` copies before the last one."""
-    order, lines = distinct_lines(purchases, products)
+    """The lines, with ``n_later`` purchases after each and ``n_history`` of its copies not the last one."""
+    order, lines = ordered_lines(purchases, products)
     lines = order.annotate(lines, n_later=summed(COPIES, "after"))
     return lines.withColumn("n_history", F.col(COPIES) - (F.col("n_later") == 0).cast("int"))
 
@@ -241,7 +245,8 @@ def next_purchase_outcomes(
     """Match each score with its customer's first purchase strictly after it.
 
     Scores and purchases are laid on one timeline per customer, so this as-of join forms no pairs.
-    At equal times purchases come first, which keeps them out of the score's future.
+    At equal times purchases come first, which keeps them out of the score's future. Of a score's
+    copies, only the one that no other follows is kept.
     """
     timeline = ["at", "is_score", "id"]
     scores = score_log.dropna(subset=["user_id", "scored_at", "score"])
@@ -252,7 +257,10 @@ def next_purchase_outcomes(
     )
     order = OrderedGroups(events, ["user_id"], timeline)
     purchase = F.when(~F.col("is_score"), F.struct("at", "id", "product_id"))
-    matched = order.annotate(order.distinct(events), next=least(purchase, "after")).where("is_score")
+    score_id = F.when(F.col("is_score"), F.col("id"))
+    following = {"next": nearest(purchase, "after"), "twin": nearest(score_id, "after")}
+    matched = order.annotate(order.fold_copies(events), **following)
+    matched = matched.where(F.col("is_score") & ~F.col("id").eqNullSafe(F.col("twin")))
     return describe_products(matched.withColumn("product_id", F.col("next.product_id")), products).select(
         F.col("id").alias("score_id"),
         "model_name",

@@ -20,6 +20,7 @@ from nextbuy.operators.skew import SAMPLES_PER_SLICE, is_among, slice_sample
 SLICE = "_slice"
 COPIES = "copies"
 
+_PLACE = "_place"
 _COPIES_PER_BLOCK = 1 << 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -28,17 +29,21 @@ Frame = Literal["before", "after", "overall"]
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over the rows of a group that lie strictly before or after a row, or over all."""
+    """An aggregate over the rows of a group that lie strictly before or after a row, or over all.
+
+    ``merge`` combines its result within the row's slice with that over the other slices.
+    """
 
     value: Column | str
     frame: Frame
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
+    follows_order: bool = False
 
 
 def summed(value: Column | str, frame: Frame) -> Measure:
     """The sum of ``value`` over the frame; 0 if the frame is empty."""
-    return Measure(value, frame, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    return Measure(value, frame, F.sum, lambda own, others: F.coalesce(own, F.lit(0)) + F.coalesce(others, F.lit(0)))
 
 
 def greatest(value: Column | str, frame: Frame) -> Measure:
@@ -46,9 +51,9 @@ def greatest(value: Column | str, frame: Frame) -> Measure:
     return Measure(value, frame, F.max, F.greatest)
 
 
-def least(value: Column | str, frame: Frame) -> Measure:
-    """The least non-null ``value`` in the frame; null if there is none."""
-    return Measure(value, frame, F.min, F.least)
+def nearest(value: Column | str, frame: Literal["before", "after"]) -> Measure:
+    """The closest non-null ``value`` before or after the row; null if there is none."""
+    return Measure(value, frame, lambda column: F.last(column, ignorenulls=True), F.coalesce, follows_order=True)
 
 
 class OrderedGroups:
@@ -56,17 +61,29 @@ class OrderedGroups:
 
     A row's slice depends on its group and order columns alone. The division therefore also fits
     any frame derived from ``rows`` that keeps those columns, and is the same for a rerun task.
+    Rows that tie in those columns must be copies of each other.
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
         self.group = list(group)
         self.order = list(order)
-        self._slice_number = _slice_number(rows.select(*group, *order), self.group, self.order)
+        self._place = F.struct(F.xxhash64(*group).alias("key"), *order)
+        self._heavy_keys, self._cuts = self._sample_cuts(rows)
 
     @property
     def has_heavy_groups(self) -> bool:
         """Whether any group is cut into slices."""
-        return self._slice_number is not None
+        return bool(self._heavy_keys)
+
+    @property
+    def has_heavy_copies(self) -> bool:
+        """Whether the copies of a single row fill a slice. No cut can separate those."""
+        return len(set(self._cuts)) < len(self._cuts)
+
+    @property
+    def is_heavy(self) -> Column:
+        """Whether a row belongs to a group that is cut into slices."""
+        return is_among(self.group, self._heavy_keys) if self.has_heavy_groups else F.lit(False)
 
     @property
     def task_key(self) -> list[str]:
@@ -74,59 +91,81 @@ class OrderedGroups:
         return [*self.group, SLICE] if self.has_heavy_groups else self.group
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``: 0 in ordinary groups; from 1, rising with the order, in heavy ones."""
+        """Add ``SLICE``, which rises with the order in heavy groups and is 0 in ordinary ones.
+
+        It counts the cuts below the row by binary search, one projection per halving, which keeps
+        the search inside generated code.
+        """
         if SLICE in rows.columns:
             return rows
-        return rows.withColumn(SLICE, self._slice_number if self.has_heavy_groups else F.lit(0))
-
-    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that stay whole, each with ``COPIES`` 1."""
-        return self.with_slice(rows).where(F.col(SLICE) == 0).withColumn(COPIES, F.lit(1).cast("bigint"))
-
-    def heavy_rows(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows of heavy groups with their ``COPIES``: no cut can separate equal rows."""
-        heavy = self.with_slice(rows).where(F.col(SLICE) > 0)
-        return heavy.groupBy(*heavy.columns).agg(F.count("*").alias(COPIES))
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """All distinct rows with their ``COPIES``, already partitioned as ``annotate`` needs them."""
-        counted = self.ordinary_rows(rows)
-        if self.has_heavy_groups:
-            counted = counted.unionByName(self.heavy_rows(rows))
-        values = [name for name in counted.columns if name != COPIES]
-        return counted.repartition(*self.task_key).groupBy(*values).agg(F.sum(COPIES).alias(COPIES))
-
-    def expand_copies(self, rows: DataFrame, number: str) -> DataFrame:
-        """Undo ``distinct``: one row per copy, numbered from 0. Long runs are made block by block."""
+        rows = rows.withColumns({SLICE: F.lit(0), _PLACE: F.when(self.is_heavy, self._place)})
+        places = ArrayType(rows.schema[_PLACE].dataType)
+        for stride in [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]:
+            midpoints = F.from_json(F.lit(f"[{','.join(self._cuts[stride - 1 :: 2 * stride])}]"), places, _EXACT_TIMES)
+            in_upper_half = F.when(F.get(midpoints, SLICE) < F.col(_PLACE), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + in_upper_half)
+        return rows.drop(_PLACE)
+
+    def fold_copies(self, rows: DataFrame) -> DataFrame:
+        """Add ``COPIES``, how many rows each stands for. Copies are merged only where they must be."""
+        single = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
+        if not self.has_heavy_copies:
+            return single
+        merged = rows.where(self.is_heavy).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+        return single.where(~self.is_heavy).unionByName(merged)
+
+    def unfold_copies(self, rows: DataFrame, number: str) -> DataFrame:
+        """Undo ``fold_copies``, numbering a row's copies from 0. Long runs are shared out in blocks."""
+        if not self.has_heavy_copies:
+            return rows.withColumn(number, F.lit(0))
         last = F.col(COPIES) - 1
         blocks = rows.withColumn(number, F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
+        blocks = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.task_key, number)
         end_of_block = F.least(last, F.col(number) + _COPIES_PER_BLOCK - 1)
         return blocks.withColumn(number, F.explode(F.sequence(number, end_of_block)))
 
-    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure. Rows must be unique in their group and order columns."""
+    def annotate(self, rows: DataFrame, *tie_break: str, **measures: Measure) -> DataFrame:
+        """Add one column per measure. Copies follow each other, ordered by ``tie_break`` if given."""
         rows = self.with_slice(rows)
-        annotated = rows.withColumns(
-            {name: m.aggregate(m.value).over(_window(self.task_key, self.order, m.frame)) for name, m in measures.items()}
-        )
+        order = [*self.order, *tie_break]
+        own = {name: m.aggregate(m.value).over(_window(self.task_key, order, m.frame)) for name, m in measures.items()}
+        annotated = rows.withColumns({name: m.merge(own[name], F.lit(None)) for name, m in measures.items()})
         if not self.has_heavy_groups:
-            return annotated.withColumns({name: m.merge(F.col(name), F.lit(None)) for name, m in measures.items()})
+            return annotated
 
         # One row per slice, so at most about twice MAX_SLICES rows whatever the size of the table.
         others = F.broadcast(self._across_slices(rows, measures))
-        merged = {
-            name: (F.coalesce if m.frame == "overall" else m.merge)(F.col("_others")[name], F.col(name))
-            for name, m in measures.items()
-        }
+        merged = {}
+        for name, measure in measures.items():
+            across = F.col("_others")[name]
+            is_complete = measure.frame == "overall"
+            merged[name] = F.coalesce(across, name) if is_complete else measure.merge(F.col(name), across)
         joined = annotated.join(others, F.struct(*self.task_key) == F.col("_task"), "left")
         return joined.withColumns(merged).drop("_task", "_others")
 
     def _across_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        slices = rows.where(F.col(SLICE) > 0).groupBy(*self.task_key)
-        totals = slices.agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-        across = [m.aggregate(name).over(_window(self.group, [SLICE], m.frame)).alias(name) for name, m in measures.items()]
+        slices = rows.where(self.is_heavy).groupBy(*self.task_key)
+        totals = slices.agg(*[self._whole_slice(measure).alias(name) for name, measure in measures.items()])
+        across = [m.aggregate(n).over(_window(self.group, [SLICE], m.frame)).alias(n) for n, m in measures.items()]
         return totals.select(F.struct(*self.task_key).alias("_task"), F.struct(*across).alias("_others"))
 
+    def _whole_slice(self, measure: Measure) -> Column:
+        if not measure.follows_order:
+            return measure.aggregate(measure.value)
+        at_the_edge = F.max_by if measure.frame == "before" else F.min_by
+        return at_the_edge(measure.value, F.when(F.isnotnull(measure.value), F.struct(*self.order)))
+
+    def _sample_cuts(self, rows: DataFrame) -> tuple[list[int], list[str]]:
+        """The hashes of the heavy groups, and the places at which they are cut, ascending, as JSON."""
+        rank = F.row_number().over(Window.partitionBy(f"{_PLACE}.key").orderBy(_PLACE))
+        as_json = F.transform(F.sort_array(F.collect_list(_PLACE)), lambda place: F.to_json(place, _EXACT_TIMES))
+        with slice_sample(rows.select(*self.group, *self.order)) as sample:
+            if sample is None:
+                return [], []
+            ranked = sample.select(self._place.alias(_PLACE)).withColumn("rank", rank)
+            cuts = ranked.where(F.col("rank") % SAMPLES_PER_SLICE == 0)
+            return cuts.agg(F.collect_set(f"{_PLACE}.key"), as_json).first()
+
 
 def _window(partition: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSpec:
     window = Window.partitionBy(*partition)
@@ -135,31 +174,3 @@ def _window(partition: Sequence[str], order: Sequence[str], frame: Frame) -> Win
     # Spark re-aggregates a shrinking frame for every row, so "after" grows a frame backwards instead.
     direction = F.asc if frame == "before" else F.desc
     return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _slice_number(rows: DataFrame, group: list[str], order: list[str]) -> Column | None:
-    """An expression for the slice of a row, or None if no group is heavy."""
-    sample = slice_sample(rows)
-    if sample is None:
-        return None
-    place = F.struct(F.xxhash64(*group).alias("key"), *order)
-    rank = F.row_number().over(Window.partitionBy("place.key").orderBy("place"))
-    ranked = sample.select(place.alias("place")).withColumn("rank", rank)
-    cuts = ranked.where(F.col("rank") % SAMPLES_PER_SLICE == 0)
-    heavy, n_cuts, cuts_json = cuts.agg(
-        F.collect_set("place.key"), F.count("*"), F.to_json(F.sort_array(F.collect_list("place")), _EXACT_TIMES)
-    ).first()
-    if not heavy:
-        return None
-    cut_points = F.from_json(F.lit(cuts_json), ArrayType(cuts.schema["place"].dataType), _EXACT_TIMES)
-    return F.when(is_among(group, heavy), 1 + _count_below(cut_points, n_cuts, place)).otherwise(0)
-
-
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than ``value``, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(ascending, passed + stride - 1) < value, passed + stride).otherwise(passed),
-    )

@@ -7,7 +7,7 @@ from nextbuy.config import TEXT_FEATURES
 from nextbuy.functions.records import csv_fields, json_numbers, plain_number
 from nextbuy.functions.text import normalise_missing
 from nextbuy.operators.ordered import OrderedGroups, summed
-from nextbuy.operators.skew import lookup_join
+from nextbuy.operators.skew import lookup_join, use_all_cores
 from nextbuy.sources.tables import EXAMPLE_COLUMNS
 from nextbuy.sources.workspace import materialize
 
@@ -19,7 +19,7 @@ METRIC_NAMES = {"train": "train_auc", "eval": "val_auc", "test": "test_auc"}
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields`` to raw dataset lines: their eight texts, or null if the line is malformed."""
-    return lines.withColumn("fields", csv_fields(F.col("line"), len(EXAMPLE_COLUMNS)))
+    return use_all_cores(lines).withColumn("fields", csv_fields(F.col("line"), len(EXAMPLE_COLUMNS)))
 
 
 def number_records(records: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def parse_run_reports(reports: DataFrame) -> DataFrame:
         .when((F.array_min(scores) < 0) | (F.array_max(scores) > 1), "out_of_range")
         .otherwise(ACCEPTED)
     )
-    return reports.withColumn("scores", json_numbers(F.col("body"), list(METRIC_NAMES))).withColumn("outcome", outcome)
+    parsed = use_all_cores(reports).withColumn("scores", json_numbers(F.col("body"), list(METRIC_NAMES)))
+    return parsed.withColumn("outcome", outcome)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def decile_gains(scored: DataFrame, group: Sequence[str], tie_break: str) -> Dat
     """Rows, positives, captured share and lift in each tenth of the ranking, best tenth first."""
     rows = scored.select(*group, "score", (-F.col("score")).alias("descending"), tie_break, "target")
     order = OrderedGroups(rows, group, ["descending", tie_break])
-    ranked = order.annotate(order.distinct(rows), start=summed(COPIES, "before"), n=summed(COPIES, "overall"))
+    ranked = order.annotate(order.fold_copies(rows), start=summed(COPIES, "before"), n=summed(COPIES, "overall"))
 
     # The copies of a row hold the ranks from start up to end, which may reach into several deciles.
     start, end, n, decile = F.col("start"), F.col("start") + F.col(COPIES), F.col("n"), F.col("decile")
@@ -138,7 +138,8 @@ def auc_interval(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 def current_scores(score_log: DataFrame) -> DataFrame:
     """Each model's latest ``score`` per customer, with its ``scored_at``. Undated scores are oldest."""
     usable = score_log.where(F.isnotnull("user_id") & F.isnotnull("score"))
-    latest = usable.groupBy("model_name", "user_id").agg(F.max(F.struct("scored_at", "score_id", "score")).alias("last"))
+    last = F.max(F.struct("scored_at", "score_id", "score")).alias("last")
+    latest = usable.groupBy("model_name", "user_id").agg(last)
     return latest.select("model_name", "user_id", "last.score", "last.scored_at")
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.operators.metrics import band_auc, class_counts, merge_bands, tied_bands
+from nextbuy.functions.numeric import total, whole_quotient
+from nextbuy.operators.metrics import band_auc, merge_bands, tied_bands
 
 # Quantile ranks are off by at most one row in this many.
 QUANTILE_ACCURACY = 10_000
@@ -16,6 +17,8 @@ HLL_REGISTER_BITS = 14
 # Tracking this many tokens keeps every count within 0.0005 of all occurrences.
 TRACKED_TOKENS = 6_000
 
+_CLASSES = {"n_positive": 1, "n_negative": 0}
+
 
 def estimated_auc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """``approx_auc`` with exact class counts: the exact ROC-AUC of evenly spaced class quantiles.
@@ -27,10 +30,13 @@ def estimated_auc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
         F.count("*").alias("n_rows"), F.percentile_approx("score", levels, QUANTILE_ACCURACY).alias("quantiles")
     )
     quantiles = classes.select(*group, "target", "n_rows", F.explode("quantiles").alias("score"))
-    points = quantiles.groupBy(*group, "score").agg(*class_counts())
+
+    # Each quantile counts as many rows as its class has, so the exact class sizes come along for free.
+    weights = {name: total(F.when(F.col("target") == target, F.col("n_rows"))) for name, target in _CLASSES.items()}
+    points = quantiles.groupBy(*group, "score").agg(*[weight.alias(name) for name, weight in weights.items()])
+    sizes = [whole_quotient(F.col(name), F.lit(AUC_QUANTILES)).alias(name) for name in _CLASSES]
     estimates = band_auc(merge_bands(tied_bands(points), group, "score"))
-    exact_counts = scored.groupBy(*group).agg(*class_counts())
-    return exact_counts.join(estimates.select(*group, F.col("roc_auc").alias("approx_auc")), list(group))
+    return estimates.select(*group, *sizes, F.col("roc_auc").alias("approx_auc"))
 
 
 def estimated_cutoffs(scored: DataFrame, group: Sequence[str], percentiles: Sequence[int]) -> DataFrame:

@@ -6,7 +6,8 @@ processed, never which rows are, so results don't depend on it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,10 @@ MAX_SLICES = 1 << 15
 SAMPLES_PER_SLICE = 32
 
 _MAX_FILES_TO_MEASURE = 256
+_ROWS_PER_ROW_GROUP = 500_000
+_ROWS_WORTH_A_TASK = 8_000
 _SALT = "_salt"
+_MATCHED = "_matched"
 
 
 def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
@@ -48,25 +52,66 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to be scanned in parallel, ahead of costly work per row."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if _is_small(rows) else rows
+def use_all_cores(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Deal out a modest table ahead of costly work per row: its few row groups would leave cores idle."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_rows > cores * _ROWS_PER_ROW_GROUP:
+        return rows
+    n_tasks = min(cores, n_rows // _ROWS_WORTH_A_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 1 else rows.coalesce(1)
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows for each slice, or None if the table needs no slicing."""
+@contextmanager
+def slice_sample(rows: DataFrame) -> Iterator[DataFrame | None]:
+    """Yield about ``SAMPLES_PER_SLICE`` rows for each slice, or None if the table needs no slicing.
+
+    The table is scanned once, at the rate for the smallest slices. That also tells its size, and the
+    sample of a larger table is thinned to match its larger slices.
+    """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    n_rows = rows.count()
-    slice_rows = max(_setting(rows, MIN_SLICE_ROWS), n_rows / min(4 * tasks, MAX_SLICES))
-    if n_rows <= 2 * slice_rows:
-        return None
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=SEED)
-
-
-def is_among(columns: Sequence[str], hashes: Sequence[int]) -> Column:
+    min_rows = _setting(rows, MIN_SLICE_ROWS)
+    rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    sample = rows.sample(rate, seed=SEED).persist()
+    try:
+        n_rows = sample.count() / rate
+        slice_rows = max(min_rows, n_rows / min(4 * tasks, MAX_SLICES))
+        thinned = sample.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows / rate), seed=SEED + 1)
+        yield thinned if n_rows > 2 * slice_rows else None
+    finally:
+        sample.unpersist()
+
+
+def is_among(columns: Sequence[str], hashes: Collection[int]) -> Column:
     """Whether the ``xxhash64`` of the columns is one of ``hashes``."""
-    return F.expr(f"xxhash64({', '.join(columns)}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    if not hashes:
+        return F.lit(False)
+    # One SQL text takes a single call to the JVM, where ``isin`` takes several for each value.
+    names, values = ", ".join(f"`{name}`" for name in columns), ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({names}) IN ({values})")
+
+
+def _heavy_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The hash of each heavy key, with the number of tasks that should share its rows."""
+    with slice_sample(rows.select(*key)) as sample:
+        if sample is None:
+            return {}
+        sizes = sample.groupBy(F.xxhash64(*key)).count().where(F.col("count") >= SAMPLES_PER_SLICE)
+        return {key_hash: math.ceil(2 * n_sampled / SAMPLES_PER_SLICE) for key_hash, n_sampled in sizes.collect()}
+
+
+def _with_salt(
+    rows: DataFrame, key: Sequence[str], spread: Collection[int], repeat: Collection[int], n: int
+) -> DataFrame:
+    """Give rows of the ``spread`` keys one of ``n`` salts, those of ``repeat`` all of them, others 0."""
+    # The partition number spreads exact copies too, and is the same when a lost task is rerun.
+    any_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n))
+    salted = rows.withColumn(_SALT, F.when(is_among(key, spread), any_salt).otherwise(0))
+    if not repeat:
+        return salted
+    salts = F.when(is_among(key, repeat), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(_SALT))
+    return salted.withColumn(_SALT, F.explode(salts))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -76,19 +121,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     only their partners in ``lookup`` are repeated; all other keys are joined as usual. The key
     columns must have the same types on both sides.
     """
-    on = list(on)
     if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    sample = slice_sample(rows.select(*on))
-    heavy = []
-    if sample is not None:
-        sizes = sample.groupBy(F.xxhash64(*on).alias("key")).agg(F.count("*").alias("n"))
-        heavy = sizes.where(F.col("n") >= SAMPLES_PER_SLICE).collect()
-    if not heavy:
-        return rows.join(lookup, on, how)
-    n_salts = math.ceil(2 * max(row.n for row in heavy) / SAMPLES_PER_SLICE)
-    salts = F.when(is_among(on, [row.key for row in heavy]), n_salts).otherwise(1)
-    # The partition number spreads exact copies too, and is the same when a lost task is rerun.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return _salted_join(rows, _heavy_keys(rows, on), lookup, {}, on, how)
+
+
+def many_to_many_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``lookup_join`` for a right side that may have heavy keys of its own."""
+    if _is_small(right):
+        return left.join(F.broadcast(right), list(on), "left")
+    right = right.dropna(subset=list(on))
+    heavy_left = _heavy_keys(left, on)
+    heavy_right = {key: n for key, n in _heavy_keys(right, on).items() if key not in heavy_left}
+    joined = _salted_join(left, heavy_left, right.withColumn(_MATCHED, F.lit(True)), heavy_right, on, "left")
+    # A key that is heavy on the right has partners, even if none of them drew a given salt.
+    return joined.where(F.isnotnull(_MATCHED) | ~is_among(on, heavy_right)).drop(_MATCHED)
+
+
+def _salted_join(
+    left: DataFrame, heavy_left: dict, right: DataFrame, heavy_right: dict, on: Sequence[str], how: str
+) -> DataFrame:
+    if not heavy_left and not heavy_right:
+        return left.join(right, list(on), how)
+    n_salts = max((heavy_left | heavy_right).values())
+    left = _with_salt(left, on, heavy_left, heavy_right, n_salts)
+    right = _with_salt(right, on, heavy_right, heavy_left, n_salts)
+    return left.join(right, [*on, _SALT], how).drop(_SALT)

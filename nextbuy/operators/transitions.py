@@ -1,14 +1,14 @@
 """Which brand follows which, as a Markov chain over the catalogue's brands."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.numeric import ratio_or_zero
-from nextbuy.operators.labels import distinct_lines
-from nextbuy.operators.ordered import COPIES, least
-from nextbuy.operators.purchases import PURCHASE_ORDER
+from nextbuy.operators.labels import ordered_lines
+from nextbuy.operators.ordered import COPIES, nearest
 from nextbuy.operators.skew import broadcast_if_small
 from nextbuy.sources.workspace import materialize
 
@@ -22,9 +22,10 @@ def steps_from_line(next_brand: Column, copies: Column) -> Column:
 
 def _steps(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Steps between a customer's neighbouring purchases; ``to_brand`` is null after the last one."""
-    order, lines = distinct_lines(purchases, products)
-    lines = order.annotate(lines, next=least(F.struct(*PURCHASE_ORDER, "brand"), "after"))
-    return lines.select("user_id", F.col("brand").alias("from_brand"), steps_from_line(F.col("next.brand"), F.col(COPIES)))
+    order, lines = ordered_lines(purchases, products)
+    lines = order.annotate(lines, next_brand=nearest("brand", "after"))
+    steps = steps_from_line(F.col("next_brand"), F.col(COPIES))
+    return lines.select("user_id", F.col("brand").alias("from_brand"), steps)
 
 
 def transition_counts(purchases: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,23 +43,18 @@ def reach_probabilities(
 ) -> DataFrame:
     """The chance of reaching a target brand from each brand within 1 to ``max_horizon`` steps.
 
-    The purchases are read once. Each further horizon is one join on the brand-by-brand table, and
-    carries the shorter horizons along as columns, so the plan is a chain and nothing is redone.
+    The purchases are read once. Each further horizon is one join on the brand-by-brand table.
     """
     edges = _steps(purchases, products).groupBy("from_brand", "to_brand").agg(F.sum("n").alias("n"))
     edges = materialize(edges, "transitions")
     weight = F.when(F.isnotnull("to_brand"), F.col("n"))
-    arrives = F.col("to_brand").isin(list(target_brands))
-
-    def within(horizon: int) -> Column:
-        afterwards = F.col(str(horizon - 1)) if horizon > 1 else F.lit(0.0)
-        reached = F.sum(weight * F.when(arrives, 1.0).otherwise(afterwards))
-        return ratio_or_zero(reached, F.sum(weight)).alias(str(horizon))
-
-    horizons = [within(horizon) for horizon in range(1, max_horizon + 1)]
-    reach = edges.groupBy("from_brand").agg(horizons[0])
-    for horizon in range(2, max_horizon + 1):
-        onwards = broadcast_if_small(reach.withColumnRenamed("from_brand", "to_brand"))
-        reach = edges.join(onwards, "to_brand", "left").groupBy("from_brand").agg(*horizons[:horizon])
-    by_horizon = reach.withColumnRenamed("from_brand", "brand").unpivot("brand", None, "horizon", "probability")
-    return by_horizon.withColumn("horizon", F.col("horizon").cast("int"))
+    chance = F.when(F.col("to_brand").isin(list(target_brands)), 1.0).otherwise(F.col("probability"))
+    probability = ratio_or_zero(F.sum(weight * chance), F.sum(weight)).alias("probability")
+
+    horizons = []
+    onward_edges = edges.withColumn("probability", F.lit(0.0))
+    for horizon in range(1, max_horizon + 1):
+        reach = materialize(onward_edges.groupBy(F.col("from_brand").alias("brand")).agg(probability), "reach")
+        horizons.append(reach.select("brand", F.lit(horizon).alias("horizon"), "probability"))
+        onward_edges = edges.join(broadcast_if_small(reach.withColumnRenamed("brand", "to_brand")), "to_brand", "left")
+    return reduce(DataFrame.union, horizons)

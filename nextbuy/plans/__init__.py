@@ -1,4 +1,4 @@
-"""The batch jobs: each reads tables from the folder ``source`` and returns its result as a frame.
+"""The batch jobs: each reads tables of the data set ``source`` and returns its result as a frame.
 
 A job that stores anything takes an ``output`` folder. Without one it writes to a new folder under
 ``spark.checkpoint.dir``.

@@ -27,4 +27,5 @@ def model_agreement(spark: SparkSession, source: str) -> DataFrame:
 def score_outcome_backtest(spark: SparkSession, source: str) -> DataFrame:
     """Match each logged score with the customer's next purchase, to judge it by what really happened."""
     shop = Shop(spark, source)
-    return next_purchase_outcomes(read_table(spark, source, "score_log"), shop.purchases, shop.products, shop.target_brands)
+    score_log = read_table(spark, source, "score_log")
+    return next_purchase_outcomes(score_log, shop.purchases, shop.products, shop.target_brands)

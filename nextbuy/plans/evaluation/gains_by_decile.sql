@@ -8,7 +8,7 @@ WITH deciles AS (
     GROUP BY model_name, decile
 )
 SELECT *,
-       sum(n_positive) OVER (PARTITION BY model_name ORDER BY decile) / nullif(sum(n_positive) OVER model, 0) AS captured,
+       sum(n_positive) OVER (model ORDER BY decile) / nullif(sum(n_positive) OVER model, 0) AS captured,
        n_positive / n_rows / nullif(sum(n_positive) OVER model / sum(n_rows) OVER model, 0) AS lift
 FROM deciles
 WINDOW model AS (PARTITION BY model_name)

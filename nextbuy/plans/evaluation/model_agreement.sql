@@ -3,7 +3,9 @@ WITH shared AS (
     FROM current_scores a JOIN current_scores b ON a.user_id = b.user_id AND a.model_name < b.model_name
 ),
 ranked AS (
-    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x, (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
+    SELECT *,
+           (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x,
+           (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
     FROM shared
     WINDOW by_x AS (PARTITION BY model_a, model_b ORDER BY x), by_y AS (PARTITION BY model_a, model_b ORDER BY y)
 )

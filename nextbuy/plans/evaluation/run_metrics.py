@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.operators.parsing import latest_run_metrics, parse_run_reports, rejected
-from nextbuy.session import concurrently
 from nextbuy.sources.outputs import publish_table
 from nextbuy.sources.stored_table import StoredTable
 from nextbuy.sources.tables import read_table
@@ -23,5 +22,6 @@ def log_run_metrics(spark: SparkSession, source: str, output: str | None = None)
     parsed = materialize(parse_run_reports(read_table(spark, source, "run_reports")), "reports")
     invalid = rejected(parsed, "report_id", "run_id", "finished_at", "body")
     table = open_metrics_table(spark, f"{folder}/metrics")
-    concurrently(spark, [lambda: table.upsert(latest_run_metrics(parsed)), lambda: publish_table(invalid, f"{folder}/rejected")])
+    publish_table(invalid, f"{folder}/rejected")
+    table.upsert(latest_run_metrics(parsed))
     return table.read()

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from nextbuy.config import MISSING
 from nextbuy.functions.text import or_missing
 from nextbuy.operators import metrics, ranking, sketches
-from nextbuy.operators.calibration import isotonic_fit
+from nextbuy.operators.calibration import apply_calibration, isotonic_fit
 from nextbuy.operators.skew import lookup_join
 from nextbuy.sources.outputs import publish_table
 from nextbuy.sources.tables import read_table
 from nextbuy.sources.workspace import materialize, output_folder
 
 BY_MODEL = ("model_name",)
+PERCENTILES = (50, 75, 90, 95, 99)
 
 
 def _labelled_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -86,7 +87,17 @@ def isotonic_score_calibration(spark: SparkSession, source: str, output: str | N
     return publish_table(fit, f"{output_folder(spark, output, 'calibration')}/calibration")
 
 
-def approx_score_cutoffs(spark: SparkSession, source: str, percentiles: Sequence[int] = (50, 75, 90, 95, 99)) -> DataFrame:
+def calibrated_customer_scores(spark: SparkSession, source: str, calibration_path: str | None = None) -> DataFrame:
+    """Each customer's current score per model, with the real purchase probability that it stands for.
+
+    The map is the stored one at ``calibration_path``, or else is learned from the log first.
+    """
+    fit = spark.read.parquet(calibration_path) if calibration_path else isotonic_score_calibration(spark, source)
+    current = materialize(ranking.current_scores(read_table(spark, source, "score_log")), "current-scores")
+    return apply_calibration(current, fit, BY_MODEL).select(*BY_MODEL, "user_id", "scored_at", "score", "calibrated")
+
+
+def approx_score_cutoffs(spark: SparkSession, source: str, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimate the score above which an offer reaches a given share of a model's rows, labelled or not."""
     scored = read_table(spark, source, "score_log").where(F.isnotnull("score"))
     return sketches.estimated_cutoffs(scored, BY_MODEL, percentiles)

@@ -1,8 +1,8 @@
 WITH counted AS (
     SELECT example_id, split, feature,
-           CASE WHEN split = 'train' THEN count(train_target) OVER earlier ELSE count(train_target) OVER everyone END AS n,
-           CASE WHEN split = 'train' THEN sum(train_target) OVER earlier ELSE sum(train_target) OVER everyone END AS s
-    FROM (SELECT *, CASE WHEN split = 'train' THEN target END AS train_target FROM token_occurrences WHERE NOT is_history)
+           CASE WHEN split = 'train' THEN count(label) OVER earlier ELSE count(label) OVER everyone END AS n,
+           CASE WHEN split = 'train' THEN sum(label) OVER earlier ELSE sum(label) OVER everyone END AS s
+    FROM (SELECT *, CASE WHEN split = 'train' THEN target END AS label FROM token_occurrences WHERE NOT is_history)
     WINDOW everyone AS (PARTITION BY feature, token),
            earlier AS (PARTITION BY feature, token ORDER BY example_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),

@@ -64,7 +64,8 @@ def refresh_training_dataset(spark: SparkSession, source: str, output: str | Non
 def label_changes_after_updates(spark: SparkSession, source: str) -> DataFrame:
     """The customers whose label appears, disappears or flips once the late updates are applied."""
     shop = Shop(spark, source)
-    return changes.changed_labels(shop.items, read_table(spark, source, "item_updates"), shop.products, shop.target_brands)
+    updates = read_table(spark, source, "item_updates")
+    return changes.changed_labels(shop.items, updates, shop.products, shop.target_brands)
 
 
 def upsert_latest_scores(spark: SparkSession, source: str, output: str | None = None, n_batches: int = 2) -> DataFrame:

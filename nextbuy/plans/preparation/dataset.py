@@ -1,11 +1,11 @@
 """Building the labelled dataset from the raw tables, and splitting it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import EXAMPLE_KEY, EXCLUDED_STATUS, SEED
-from nextbuy.operators.histories import labelled_examples
 from nextbuy.operators.purchases import extract_size
 from nextbuy.operators.splitting import stratified_split
 from nextbuy.plans.shop import Shop
@@ -27,11 +27,22 @@ def build_training_dataset(
     A customer's purchases are put in time order. The last one gives the target, 1 if its brand is a
     target brand, and the earlier ones give the brand, department and category histories.
     """
-    folder = output_folder(spark, output, "dataset")
-    dataset, n_extracted = _build(Shop(spark, source, excluded_status, target_brands))
-    write_examples(dataset, f"{folder}/dataset")
-    report(spark, {"extracted_rows": n_extracted}, f"{folder}/report.json")
-    return dataset
+    return _write_dataset(Shop(spark, source, excluded_status, target_brands), output, compact=False)
+
+
+def compact_training_dataset(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    excluded_status: str = EXCLUDED_STATUS,
+    target_brands: Sequence[str] | None = None,
+) -> DataFrame:
+    """The training dataset with each history's values listed once, by code point, written to ``dataset``.
+
+    It trains the very same model, and no row is larger than the catalogue. Use it where one account's
+    full history would outgrow a single text, which Spark limits to 2 GB.
+    """
+    return _write_dataset(Shop(spark, source, excluded_status, target_brands), output, compact=True)
 
 
 def prepare_split_files(
@@ -41,23 +52,30 @@ def prepare_split_files(
     excluded_status: str = EXCLUDED_STATUS,
     target_brands: Sequence[str] | None = None,
     seed: int = SEED,
+    compact: bool = False,
 ) -> DataFrame:
     """Build the dataset and write it as ``train``, ``validation`` and ``test`` CSV outputs.
 
-    The split is 80/10/10 within each class, and the same for a seed however the input is laid out.
+    The split is 80/10/10 within each class, and the same for a seed however the input is laid out. With
+    ``compact`` the histories are those of ``compact_training_dataset``.
     """
     folder = output_folder(spark, output, "splits")
-    dataset, n_extracted = _build(Shop(spark, source, excluded_status, target_brands))
+    dataset, n_extracted = _build(Shop(spark, source, excluded_status, target_brands), compact)
     split = stratified_split(dataset, EXAMPLE_KEY, seed)
     write_splits(split.examples, split_paths(folder))
     report(spark, {"extracted_rows": n_extracted, **split.sizes}, f"{folder}/report.json")
     return split.examples
 
 
-def _build(shop: Shop) -> tuple[DataFrame, int]:
+def _write_dataset(shop: Shop, output: str | None, compact: bool) -> DataFrame:
+    folder = output_folder(shop.spark, output, "dataset")
+    dataset, n_extracted = _build(shop, compact)
+    write_examples(dataset, f"{folder}/dataset")
+    report(shop.spark, {"extracted_rows": n_extracted}, f"{folder}/report.json")
+    return dataset
+
+
+def _build(shop: Shop, compact: bool) -> tuple[DataFrame, int]:
     """The stored dataset, and the number of rows in the extract behind it."""
-    examples = labelled_examples(shop.purchases, shop.users, shop.products, shop.target_brands)
-    dataset, n_extracted = concurrently(
-        shop.spark, [lambda: materialize(examples, "dataset"), lambda: extract_size(shop.lines, shop.users)]
-    )
-    return dataset, n_extracted
+    count_extract = partial(extract_size, shop.lines, shop.users)
+    return tuple(concurrently(shop.spark, [lambda: materialize(shop.examples(compact), "dataset"), count_extract]))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from nextbuy.config import SEED, TEST, TRAIN, VALIDATION
 from nextbuy.operators.parsing import accepted, number_records, parse_examples, rejected, with_fields
 from nextbuy.operators.splitting import stratified_split
-from nextbuy.session import concurrently
 from nextbuy.sources.csv_files import read_records, read_splits, split_paths, write_splits
 from nextbuy.sources.outputs import publish_table, report, require_apart
 from nextbuy.sources.tables import EXAMPLE_COLUMNS, read_table
@@ -46,9 +45,9 @@ def split_dataset_csv(
         records = with_fields(read_table(spark, source, "dataset_csv"))
 
     parsed = materialize(parse_examples(records), "parsed")
+    publish_table(rejected(parsed, "line_id", "line"), f"{folder}/rejected")
     split = stratified_split(accepted(parsed).select("line_id", *EXAMPLE_COLUMNS), ["line_id"], seed)
-    set_aside = rejected(parsed, "line_id", "line")
-    concurrently(spark, [lambda: write_splits(split.examples, paths), lambda: publish_table(set_aside, f"{folder}/rejected")])
+    write_splits(split.examples, paths)
     report(spark, split.sizes, f"{folder}/report.json")
     return split.examples
 

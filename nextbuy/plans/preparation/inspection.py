@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from nextbuy.operators.quality import funnel, source_faults
 from nextbuy.plans.shop import Shop
 from nextbuy.session import concurrently
-from nextbuy.sources import files
-from nextbuy.sources.tables import SCHEMAS, read_table, table_path
+from nextbuy.sources.tables import SCHEMAS, has_table, read_as_stored, read_table
 
 
 def table_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The shop's tables that are stored in ``source``, with their actual columns and row counts."""
-    stored = [table for table in SCHEMAS if files.exists(spark, table_path(source, table))]
+    stored = [table for table in SCHEMAS if has_table(spark, source, table)]
     if not stored:
         raise FileNotFoundError(f"{source} holds none of the shop's tables")
     return reduce(DataFrame.union, concurrently(spark, [partial(_describe, spark, source, table) for table in stored]))
 
 
 def _describe(spark: SparkSession, source: str, table: str) -> DataFrame:
-    rows = spark.read.parquet(table_path(source, table))
+    rows = read_as_stored(spark, source, table)
     return rows.agg(
         F.lit(table).alias("table_name"), F.lit(rows.columns).alias("column_names"), F.count("*").alias("n_rows")
     )

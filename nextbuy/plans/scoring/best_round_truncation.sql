@@ -15,6 +15,7 @@ quality AS (
 SELECT split, tree_no AS best_tree_no, roc_auc, label_auc
 FROM quality
 WHERE tree_no = coalesce(
-    (SELECT tree_no FROM quality WHERE split = 'validation' AND roc_auc IS NOT NULL ORDER BY roc_auc DESC, tree_no LIMIT 1),
+    (SELECT tree_no FROM quality WHERE split = 'validation' AND roc_auc IS NOT NULL
+     ORDER BY roc_auc DESC, tree_no LIMIT 1),
     (SELECT max(tree_no) FROM saved_trees)
 )

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from nextbuy.config import FEATURES, TEST, TEXT_FEATURES, VALIDATION
 from nextbuy.models import scoring
 from nextbuy.models.learning_curve import auc_by_round, best_round, curve_table, learning_curve
-from nextbuy.models.trees import TreeModel, load_model, save_model
+from nextbuy.models.trees import TreeModel, load_model, model_of, save_model
 from nextbuy.operators.histories import bags
 from nextbuy.operators.metrics import roc_auc
 from nextbuy.operators.splitting import of_split
 from nextbuy.plans.shop import Shop
 from nextbuy.sources.csv_files import read_examples
 from nextbuy.sources.outputs import publish_table, report, require_apart
-from nextbuy.sources.tables import read_table, table_path
+from nextbuy.sources.tables import CATALOG, read_table, table_path
 from nextbuy.sources.workspace import local_table, materialize, output_folder
 
 # The evaluation report, with the values of a test split without rows.
@@ -27,9 +27,9 @@ EMPTY_EVALUATION = {"roc_auc": None, "accuracy": None, "precision": 0.0, "recall
 
 def _load(spark: SparkSession, source: str, model_path: str | None, *outputs: str) -> TreeModel:
     """Load the model, after making sure that none of the job's outputs would touch it."""
-    path = model_path or table_path(source, "saved_trees")
-    require_apart(spark, path, *outputs)
-    return load_model(spark, path)
+    if model_path or not source.startswith(CATALOG):
+        require_apart(spark, model_path or table_path(source, "saved_trees"), *outputs)
+    return model_of(spark, source, model_path)
 
 
 def evaluate_saved_model(
@@ -125,3 +125,11 @@ def score_attributions(spark: SparkSession, source: str, model_path: str | None
         F.lit(scoring.base_margin(model)).alias("base_margin"),
         *[F.col("by")[feature].alias(f"by_{feature}") for feature in ("age", *TEXT_FEATURES)],
     )
+
+
+def feature_importance(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    """How much each feature moves the model's margins: the mean size of its Shapley values."""
+    shares = score_attributions(spark, source, model_path)
+    means = shares.agg(*[F.avg(F.abs(f"by_{feature}")).alias(feature) for feature in FEATURES])
+    by_feature = means.withColumn("all", sum(map(F.col, FEATURES))).unpivot("all", FEATURES, "feature", "importance")
+    return by_feature.select("feature", "importance", F.try_divide("importance", "all").alias("share"))

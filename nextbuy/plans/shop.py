@@ -7,13 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import EXCLUDED_STATUS
+from nextbuy.operators.histories import bags_ending_in_last_purchase, labelled_bags, labelled_examples
 from nextbuy.operators.purchases import kept_lines, purchases_of
 from nextbuy.sources.tables import read_table, read_target_brands
 
 
 @dataclass(frozen=True)
 class Shop:
-    """The data set in the folder ``source``. A table is opened only when a job asks for it."""
+    """The data set ``source``. A table is opened only when a job asks for it."""
 
     spark: SparkSession
     source: str
@@ -49,3 +50,10 @@ class Shop:
     def purchases(self) -> DataFrame:
         """The lines that aren't cancelled and have a customer and a time."""
         return purchases_of(self.items, self.excluded_status)
+
+    def examples(self, compact: bool = False) -> DataFrame:
+        """One labelled example per repeat customer and profile; ``compact`` ones hold bags, not sequences."""
+        tables = self.purchases, self.users, self.products
+        if compact:
+            return labelled_bags(bags_ending_in_last_purchase(*tables), self.target_brands)
+        return labelled_examples(*tables, self.target_brands)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from nextbuy.config import EXAMPLE_KEY, EXCLUDED_STATUS, SPLITS
 from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from nextbuy.models.scoring import quality_by_split
-from nextbuy.operators.histories import labelled_examples
 from nextbuy.operators.parsing import METRIC_NAMES
 from nextbuy.operators.splitting import stratified_split
 from nextbuy.plans.evaluation.run_metrics import METRICS_SCHEMA, open_metrics_table
@@ -19,10 +18,13 @@ from nextbuy.plans.shop import Shop
 from nextbuy.plans.training.classifier import train_into
 from nextbuy.sources import files
 from nextbuy.sources.outputs import publishing, report
+from nextbuy.sources.tables import EXAMPLE_COLUMNS, as_ddl
 from nextbuy.sources.workspace import local_table, output_folder
 
 log = logging.getLogger(__name__)
 
+DATASET_SCHEMA = as_ddl({"user_id": "bigint", **EXAMPLE_COLUMNS})
+
 
 class _Run:
     """The stages of a run, each published as one folder once it is complete.
@@ -59,6 +61,7 @@ def end_to_end_training_run(
     settings: BoostingSettings = DEFAULT_BOOSTING,
     excluded_status: str = EXCLUDED_STATUS,
     target_brands: Sequence[str] | None = None,
+    compact: bool = False,
     run_id: int = 1,
     metrics_table: str | None = None,
     fresh: bool = False,
@@ -68,21 +71,23 @@ def end_to_end_training_run(
     The stages write ``dataset``, ``splits``, ``training`` and ``metrics`` under ``output``, and each
     reads what the one before stored. Running again with the same ``output`` skips the finished stages
     unless ``fresh`` is set; other boosting settings retrain on the splits that are there. The scores
-    are logged under ``run_id`` in ``metrics_table``, which several runs may share.
+    are logged under ``run_id`` in ``metrics_table``, which several runs may share. With ``compact``
+    the stored histories are those of ``compact_training_dataset``, and the model is the same.
     """
     folder = output_folder(spark, output, "run")
     shop = Shop(spark, source, excluded_status, target_brands)
 
     def build_dataset(draft: str) -> None:
-        labelled_examples(shop.purchases, shop.users, shop.products, shop.target_brands).write.parquet(draft)
+        shop.examples(compact).write.parquet(draft)
 
     def split_dataset(draft: str) -> None:
-        split = stratified_split(spark.read.parquet(f"{folder}/dataset"), EXAMPLE_KEY, settings.seed)
+        dataset = spark.read.schema(DATASET_SCHEMA).parquet(f"{folder}/dataset")
+        split = stratified_split(dataset, EXAMPLE_KEY, settings.seed)
         split.examples.write.parquet(draft, partitionBy="split")
         report(spark, split.sizes, f"{draft}/_sizes.json")
 
     def train_model(draft: str) -> None:
-        train_into(draft, spark.read.parquet(f"{folder}/splits"), settings)
+        train_into(draft, spark.read.schema(f"{DATASET_SCHEMA}, split string").parquet(f"{folder}/splits"), settings)
 
     def log_metrics(draft: str) -> None:
         scores = files.read_json(spark, f"{folder}/training/scores.json")
@@ -92,7 +97,8 @@ def end_to_end_training_run(
         report(spark, logged, f"{draft}/metrics.json")
 
     run = _Run(spark, folder, fresh)
-    run.stage("dataset", build_dataset, excluded_status=excluded_status, target_brands=target_brands and list(target_brands))
+    chosen_brands = None if target_brands is None else sorted(target_brands)
+    run.stage("dataset", build_dataset, source=source, excluded=excluded_status, brands=chosen_brands, compact=compact)
     run.stage("splits", split_dataset)
     run.stage("training", train_model, **asdict(settings))
     run.stage("metrics", log_metrics, run_id=run_id, metrics_table=metrics_table)

@@ -13,7 +13,7 @@ from nextbuy.config import TEST, TRAIN
 from nextbuy.models import linear
 from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings, boost
 from nextbuy.models.scoring import model_auc, with_scores
-from nextbuy.models.training import train
+from nextbuy.models.training import train_each
 from nextbuy.operators.metrics import roc_auc
 from nextbuy.operators.splitting import of_split
 from nextbuy.session import concurrently
@@ -21,7 +21,9 @@ from nextbuy.sources.outputs import publish_table, report
 from nextbuy.sources.tables import read_table
 from nextbuy.sources.workspace import local_table, output_folder
 
-TRIALS_SCHEMA = "depth int, learning_rate double, best_round int, validation_auc double, is_best boolean, test_auc double"
+TRIALS_SCHEMA = (
+    "depth int, learning_rate double, best_round int, validation_auc double, is_best boolean, test_auc double"
+)
 
 
 def cross_validated_scores(
@@ -68,8 +70,8 @@ def tune_boosting_settings(
     Among equals the shallower trees win, and then the slower rate.
     """
     examples = read_table(spark, source, "examples")
-    grid = [replace(settings, depth=d, learning_rate=rate) for d, rate in product(sorted(depths), sorted(learning_rates))]
-    trials = concurrently(spark, [partial(train, examples, candidate) for candidate in grid])
+    grid = product(sorted(depths), sorted(learning_rates))
+    trials = train_each(examples, [replace(settings, depth=depth, learning_rate=rate) for depth, rate in grid])
     winner = max(trials, key=lambda trial: trial.validation_auc or 0.0)
     winner.save(spark, output_folder(spark, output, "tuning"))
     test_auc = model_auc(of_split(examples, TEST), winner.model)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from nextbuy.config import SPLITS, TEXT_FEATURES
 from nextbuy.functions.text import normalise_missing
 from nextbuy.session import concurrently
+from nextbuy.sources import files
 from nextbuy.sources.outputs import publishing
-from nextbuy.sources.tables import EXAMPLE_COLUMNS, require_columns
+from nextbuy.sources.tables import EXAMPLE_COLUMNS, as_ddl, require_columns
 
 KEY_COLUMNS = ("example_id", "user_id", "line_id")
 
@@ -21,6 +22,8 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # Left unset, the parser takes NUL for this character and drops it next to quotes and line breaks.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -50,6 +53,8 @@ def _reader(spark: SparkSession):
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is no CSV file or folder at {path}")
     names = _reader(spark).csv(path).columns
     require_columns(path, names, list(EXAMPLE_COLUMNS))
     return names
@@ -63,7 +68,7 @@ def read_examples(spark: SparkSession, path: str) -> DataFrame:
     header = _header(spark, path)
     keys = [name for name in KEY_COLUMNS if name in header]
     kinds = {**dict.fromkeys(keys, "bigint"), "target": "int"}
-    schema = ", ".join(f"`{name}` {kinds.get(name, 'string')}" for name in header)
+    schema = as_ddl({name: kinds.get(name, "string") for name in header})
     target = F.col("target")
     cleaned = {
         **{name: normalise_missing(F.col(name)) for name in TEXT_FEATURES},
@@ -87,12 +92,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ``fields``: the eight example fields as text, or null if the record doesn't fit the header.
     """
     header = _header(spark, path)
-    schema = ", ".join(f"`{name}` string" for name in [*header, "_broken"])
+    schema = as_ddl(dict.fromkeys([*header, "_broken"], "string"))
     records = _reader(spark).csv(path, schema, columnNameOfCorruptRecord="_broken")
     rewritten = F.to_csv(F.struct(*[f"`{name}`" for name in header]), {k: str(v) for k, v in _DIALECT.items()})
+    fields = F.array(*[F.coalesce(name, F.lit("")) for name in EXAMPLE_COLUMNS])
     return records.select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("position"),
         F.coalesce("_broken", rewritten).alias("line"),
-        F.when(F.isnull("_broken"), F.array(*[F.coalesce(name, F.lit("")) for name in EXAMPLE_COLUMNS])).alias("fields"),
+        F.when(F.isnull("_broken"), fields).alias("fields"),
     )

@@ -35,9 +35,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The length of one file."""
+    """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def modified_at(spark: SparkSession, path: str) -> int:

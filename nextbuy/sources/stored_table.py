@@ -3,7 +3,8 @@
 Every write goes to a folder of its own and then takes effect through one small numbered JSON file
 that lists the table's folders. A stop at any point therefore leaves the old or the new table. An
 upsert writes only the rows that changed, so its cost follows the batch and not the table; reading
-applies the pending changes, and they are folded into the base when they pile up.
+applies the pending changes. When they pile up they are folded into one, and the whole table is
+rewritten only once they amount to a good share of it.
 
 A table has one writer at a time. Folders that are no longer listed stay for readers in flight.
 """
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from nextbuy.sources import files
 
 MAX_PENDING_CHANGES = 16
+MAX_PENDING_SHARE = 0.25
 
 _DELETED = "_deleted"
 _STEP = "_step"
@@ -27,6 +29,7 @@ _STEP = "_step"
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
+    key: list[str] = field(default_factory=list)
     schema: dict | None = None
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
@@ -34,16 +37,21 @@ class _Version:
 
 
 class StoredTable:
-    """The table in the folder ``path``. With a ``key`` it takes upserts, without one appends."""
+    """The table in the folder ``path``. With a ``key`` it takes upserts, without one appends.
+
+    The key is stored with the table, so only whoever creates it has to name it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = list(key)
         names = [name for name in files.list_names(spark, f"{self.path}/_versions") if name.endswith(".json")]
-        self._version = _Version()
+        self._version = _Version(key=list(key))
         if names:
             self._version = _Version(**files.read_json(spark, f"{self.path}/_versions/{names[-1]}"))
+        self.key = self._version.key
+        if key and list(key) != self.key:
+            raise ValueError(f"the table at {self.path} has the key {self.key}, not {list(key)}")
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -59,13 +67,8 @@ class StoredTable:
             raise FileNotFoundError(f"there is no stored table at {self.path}")
         base = self._scan(self._version.base)
         if self._version.changes:
-            steps = [self._scan([name]).withColumn(_STEP, F.lit(i)) for i, name in enumerate(self._version.changes)]
-            changes = latest = reduce(DataFrame.unionByName, steps)
-            if len(steps) > 1:
-                age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_STEP)))
-                latest = changes.withColumn(_STEP, age).where(F.col(_STEP) == 1)
-            untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-            base = latest.where(F.isnull(_DELETED)).drop(_STEP).unionByName(untouched)
+            untouched = base.join(self._scan(self._version.changes).select(*self.key), self.key, "left_anti")
+            base = self._latest_changes().where(F.isnull(_DELETED)).unionByName(untouched)
         return base.drop(_DELETED)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -93,7 +96,7 @@ class StoredTable:
             change = rows.unionByName(clear.select(*self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         self._commit(batch_id, schema=rows.schema.jsonValue(), changes=[*self._version.changes, self._write(change)])
         if len(self._version.changes) > MAX_PENDING_CHANGES:
-            self.compact()
+            self._fold_changes()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it needs no join."""
@@ -105,6 +108,24 @@ class StoredTable:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in used]
 
+    def _latest_changes(self) -> DataFrame:
+        """For each changed key, the rows and tombstone of the last change that names it."""
+        steps = [self._scan([name]).withColumn(_STEP, F.lit(step)) for step, name in enumerate(self._version.changes)]
+        changes = reduce(DataFrame.unionByName, steps)
+        if len(steps) > 1:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_STEP)))
+            changes = changes.withColumn(_STEP, age).where(F.col(_STEP) == 1)
+        return changes.drop(_STEP)
+
+    def _fold_changes(self) -> None:
+        if self._size(self._version.changes) > MAX_PENDING_SHARE * self._size(self._version.base):
+            self.compact()
+        else:
+            self._commit(changes=[self._write(self._latest_changes())])
+
+    def _size(self, names: Sequence[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in names)
+
     def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._version.schema).add(_DELETED, "boolean")
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])

@@ -1,14 +1,20 @@
-"""The shop's source tables: their declared schemas and readers for batch and stream."""
+"""The shop's source tables: their declared schemas and readers for batch and stream.
 
-from collections.abc import Sequence
+A data set is named by its ``source``: a folder with one ``<table>.parquet`` per table, or
+``catalog:<database>`` for tables that the session's catalog knows, such as those of a warehouse.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULT_TARGET_BRANDS
 from nextbuy.sources import files
 from nextbuy.sources.workspace import collect_at_most
 
+CATALOG = "catalog:"
 MAX_TARGET_BRANDS = 10_000
 
 _ORDER_LINE = {
@@ -77,9 +83,14 @@ def require_columns(path: str, found: Sequence[str], declared: Sequence[str]) ->
         raise MissingColumnsError(f"{path} lacks the column(s) {', '.join(missing)}")
 
 
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types as a schema that Spark's readers take."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
 def schema_of(table: str) -> str:
-    """The declared schema of a source table, as DDL."""
-    return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
+    """The declared schema of a source table."""
+    return as_ddl(SCHEMAS[table])
 
 
 def table_path(source: str, table: str) -> str:
@@ -106,30 +117,58 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(path).select(*SCHEMAS[table])
 
 
+def _catalog_name(source: str, table: str) -> str | None:
+    return f"{source.removeprefix(CATALOG)}.{table}" if source.startswith(CATALOG) else None
+
+
+def _as_declared(rows: DataFrame, name: str, table: str) -> DataFrame:
+    require_columns(name, rows.columns, list(SCHEMAS[table]))
+    return rows.select(*[F.col(column).cast(kind) for column, kind in SCHEMAS[table].items()])
+
+
+def has_table(spark: SparkSession, source: str, table: str) -> bool:
+    """Whether the data set holds the table."""
+    if name := _catalog_name(source, table):
+        return spark.catalog.tableExists(name)
+    return files.exists(spark, table_path(source, table))
+
+
+def read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Read one table of the data set with whatever columns it has."""
+    if name := _catalog_name(source, table):
+        return spark.table(name)
+    return spark.read.parquet(table_path(source, table))
+
+
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read one table of the data set in the folder ``source`` with its declared schema."""
+    """Read one table of the data set with its declared schema."""
+    if name := _catalog_name(source, table):
+        return _as_declared(spark.table(name), name, table)
     return read_path(spark, table_path(source, table), table)
 
 
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
     """Follow a table as files are added to it, oldest first."""
+    # By default a file stream skips files dated more than a week before the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if name := _catalog_name(source, table):
+        return _as_declared(reader.table(name), name, table)
+
     path = table_path(source, table)
     is_folder = files.is_folder(spark, path)
-    if not is_folder or any(not name.startswith(("_", ".")) for name in files.list_names(spark, path)):
+    if not is_folder or any(not entry.startswith(("_", ".")) for entry in files.list_names(spark, path)):
         require_columns(path, stored_columns(spark, path), list(SCHEMAS[table]))
     if not is_folder:
         # A file stream takes a folder or a pattern, so a table that is one file is named by a pattern.
         path = table_path(source, f"{{{table}}}")
-    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
-    # By default a file stream skips files dated more than a week before the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(path).select(*SCHEMAS[table])
+    return reader.schema(schema_of(table)).parquet(path).select(*SCHEMAS[table])
 
 
 def read_target_brands(spark: SparkSession, source: str, chosen: Sequence[str] | None = None) -> list[str]:
     """The offer's brands: the chosen ones, else the data set's list, else the standing offer."""
     if chosen is not None:
         return list(chosen)
-    if not files.exists(spark, table_path(source, "target_brands")):
+    if not has_table(spark, source, "target_brands"):
         return list(DEFAULT_TARGET_BRANDS)
     listed = read_table(spark, source, "target_brands").dropna()
     return [row.brand for row in collect_at_most(listed, MAX_TARGET_BRANDS, "target brands")]

@@ -4,6 +4,7 @@ A result that several steps read is written there as Parquet. That cuts its line
 loss of any executor, and gives later steps column pruning and a known size.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from nextbuy.session import is_local
 from nextbuy.sources.files import OwnFolder
 
+log = logging.getLogger(__name__)
+
 _intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """The folder a job writes to: the requested one, or else a new one in the shared folder."""
-    return requested.rstrip("/") if requested else OwnFolder(spark, f"{shared_folder(spark)}/outputs", job).path
+    folder = requested.rstrip("/") if requested else OwnFolder(spark, f"{shared_folder(spark)}/outputs", job).path
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

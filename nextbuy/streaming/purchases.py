@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.models.scoring import customer_scores
-from nextbuy.models.trees import load_model
+from nextbuy.models.trees import model_of
 from nextbuy.operators.histories import bags
 from nextbuy.operators.purchases import PURCHASE_ORDER, describe_products, extract, is_target, kept_lines, purchases_of
 from nextbuy.operators.skew import broadcast_if_small
 from nextbuy.plans.preparation.extract import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from nextbuy.plans.shop import Shop
-from nextbuy.sources.tables import stream_table, table_path
+from nextbuy.sources.tables import stream_table
 from nextbuy.sources.workspace import output_folder
 from nextbuy.streaming.runner import CATCH_UP, StreamSettings, first_arrivals, maintain_table
 
@@ -75,7 +75,7 @@ def stream_customer_scores(
     can't change it, so no line ids need to be remembered.
     """
     shop = Shop(spark, source)
-    model = load_model(spark, model_path or table_path(source, "saved_trees"))
+    model = model_of(spark, source, model_path)
 
     def rescore(changed: DataFrame) -> DataFrame:
         return customer_scores(changed, _users_in(changed, shop.users), model).select("user_id", "score")

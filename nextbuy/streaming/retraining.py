@@ -55,7 +55,8 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Follow ``order_items``, retrain whenever purchases have grown by ``min_growth``, promote if better."""
     items = stream_table(spark, source, "order_items", pace.files_per_batch)
-    return retrain_on_stream(items, Shop(spark, source), output_folder(spark, output, "serving"), pace, settings, min_growth)
+    folder = output_folder(spark, output, "serving")
+    return retrain_on_stream(items, Shop(spark, source), folder, pace, settings, min_growth)
 
 
 def retrain_on_stream(
@@ -82,7 +83,8 @@ def retrain_on_stream(
         if decisions.has_batch(batch_id):
             return
         so_far, last = purchases.read(), _last_decision(decisions)
-        decision = Decision(batch_id, so_far.count(), "waiting", None, None, None, last.serving_batch_id, last.last_trained_on)
+        unchanged = {"serving_batch_id": last.serving_batch_id, "last_trained_on": last.last_trained_on}
+        decision = Decision(batch_id, so_far.count(), "waiting", **unchanged)
         if decision.n_purchases > (1 + min_growth) * last.last_trained_on:
             with releasing_intermediates():
                 decision = _challenge(decision, so_far, shop, folder, settings)
@@ -114,7 +116,9 @@ def _last_decision(decisions: StoredTable) -> Decision:
     return Decision(**decisions.read().orderBy(F.desc("batch_id")).first().asDict())
 
 
-def _challenge(waiting: Decision, purchases: DataFrame, shop: Shop, folder: str, settings: BoostingSettings) -> Decision:
+def _challenge(
+    waiting: Decision, purchases: DataFrame, shop: Shop, folder: str, settings: BoostingSettings
+) -> Decision:
     """Train and store a challenger and compare it with the serving model, if the data allows that yet."""
     labelled = labelled_bags(bags_ending_in_last_purchase(purchases, shop.users, shop.products), shop.target_brands)
     examples = materialize(standing_hold_out(labelled, settings.seed), "examples")

@@ -30,7 +30,8 @@ def stream_model_monitor(
         *confusion_counts(F.col("score") > DECISION_THRESHOLD),
     )
     monitor = with_class_metrics(windows).withColumn("window_start", F.col("window.start").cast("date"))
-    monitor = monitor.select("model_name", "window_start", "n_scores", "n_labelled", "mean_score", "precision", "recall")
+    figures = ("n_scores", "n_labelled", "mean_score", "precision", "recall")
+    monitor = monitor.select("model_name", "window_start", *figures)
     return maintain_table(monitor, output_folder(spark, output, "monitor"), pace, key=("model_name", "window_start"))
 
 

@@ -1,9 +1,12 @@
 """Comparing a job's rows with those of a SQL statement."""
 
+import json
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -63,3 +66,23 @@ def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted
+
+
+def pairwise_auc(rows: list[dict], score: str = "score") -> float:
+    """ROC-AUC by looking at every (positive, negative) pair."""
+    positives = np.array([row[score] for row in rows if row["target"] == 1])[:, None]
+    negatives = np.array([row[score] for row in rows if row["target"] == 0])
+    return float(((positives > negatives) + (positives == negatives) / 2).mean())
+
+
+def grouped(rows: list[dict], key: str) -> dict:
+    """The rows by their value of ``key``."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[key]].append(row)
+    return dict(groups)
+
+
+def read_json(path: Path):
+    """The content of a JSON file."""
+    return json.loads(path.read_text())
