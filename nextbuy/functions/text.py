@@ -56,3 +56,8 @@ def repeated(value: Column, times: Column) -> Column:
     """The value ``times`` times over, joined by the separator."""
     all_but_one = F.repeat(F.concat(value, F.lit(SEPARATOR)), (times - 1).cast("int"))
     return F.when(times == 1, value).otherwise(F.concat(all_but_one, value))
+
+
+def folder_name(text: Column) -> Column:
+    """The text if every file system takes it as a name, else its hash."""
+    return F.when(text.rlike(r"\A[A-Za-z0-9_.-]{1,100}\z"), text).otherwise(F.md5(text))

@@ -18,6 +18,7 @@ JOBS = (
     extract.purchase_counts,
     extract.recurrent_purchases,
     extract.purchase_sequences,
+    extract.purchase_sequence_segments,
     extract.last_purchase_label,
     dataset.build_training_dataset,
     dataset.compact_training_dataset,

@@ -3,7 +3,8 @@
 One scan adds up the trees and records every round on the way. Losses are summed in place. For the
 AUC each task sends its distinct margins as arrays, one per round and *band* of margins, so a round
 costs Spark a few rows per batch rather than one per example. Each band is then ranked by one task.
-Bands follow sampled quantiles and are as many as it takes to keep them to ``BAND_ROWS`` examples.
+Bands follow sampled quantiles and hold about ``BAND_ROWS`` examples, or more where that would make
+over ``MAX_BANDS`` of them; so the sample and the borders stay small at any size.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from nextbuy.session import concurrently
 from nextbuy.sources.workspace import collect_at_most, local_table
 
 BAND_ROWS = 4_000_000
+MAX_BANDS = 8_192
 CURVE_SCHEMA = "tree_no bigint, train_logloss double, validation_logloss double, validation_auc double"
 
 _SAMPLES_PER_BAND = 32
@@ -107,7 +109,7 @@ def _loss_by_round(model: TreeModel, examples: DataFrame) -> dict[tuple[int, str
 def auc_by_round(model: TreeModel, examples: DataFrame, band_rows: int = BAND_ROWS) -> dict[int, float | None]:
     """The exact ROC-AUC of the examples after each tree, by the tree's number."""
     rows, n_rows = examples.select(*FEATURES, "target"), examples.count()
-    borders = _band_borders(model, rows, band_rows) if n_rows > band_rows else {}
+    borders = _band_borders(model, rows, max(band_rows, n_rows // MAX_BANDS)) if n_rows > band_rows else {}
     margins = use_all_cores(rows, n_rows).mapInArrow(partial(_margins_by_band, model, borders), _MARGINS_SCHEMA)
     bands = margins.groupBy("tree_no", "band").applyInArrow(_rank_band, _BAND_SCHEMA)
     aucs = band_auc(merge_bands(bands, ["tree_no"], "band")).select("tree_no", "roc_auc")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import HISTORIES, PROFILE, SEPARATOR
+from nextbuy.functions.numeric import whole_quotient
 from nextbuy.functions.text import last_piece, repeated, without_last_piece
-from nextbuy.operators.ordered import COPIES, SLICE
+from nextbuy.operators.ordered import COPIES, SLICE, summed
 from nextbuy.operators.purchases import (
     PURCHASE_ORDER,
     describe_products,
@@ -22,16 +23,34 @@ from nextbuy.operators.purchases import (
     join_profiles,
 )
 
+# This many purchases make a row of about 150 MB. Spark's hard limit is 2 GB.
+LONGEST_PRACTICAL_SEQUENCE = 5_000_000
+
 _SUMMARY = {"n_purchases": F.sum, "first_at": F.min, "last_at": F.max}
 
 
 def sequences(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """One row per customer with ``n_purchases``, ``first_at``, ``last_at`` and the three sequences."""
+    return _in_sequence(purchases, products, _as_text).select("user_id", *_SUMMARY, *HISTORIES)
+
+
+def sequence_segments(purchases: DataFrame, products: DataFrame, length: int) -> DataFrame:
+    """The ``sequences`` in rows of at most ``length`` purchases, numbered by ``segment`` from 1."""
+    lines = purchases.select("user_id", "product_id", *PURCHASE_ORDER)
+    order = in_purchase_order(lines)
+    numbered = order.unfold_copies(order.annotate(order.fold_copies(lines), earlier=summed(COPIES, "before")), "copy")
+    segment = whole_quotient(F.col("earlier") + F.col("copy"), F.lit(length)) + 1
+    runs = _runs(numbered.withColumns({"segment": segment, COPIES: F.lit(1)}), products, ["user_id", "segment"])
+    return _as_text(runs).select("user_id", "segment", *_SUMMARY, *HISTORIES)
+
+
+def sequences_fit_in_rows(purchases: DataFrame) -> bool:
+    """Whether even the busiest account's sequences are short enough to be handled as single texts."""
+    return purchases.groupBy("user_id").count().where(F.col("count") > LONGEST_PRACTICAL_SEQUENCE).isEmpty()
 
-    def spell_out(runs: DataFrame) -> DataFrame:
-        return runs.withColumns({name: F.array_join(f"run.{name}", SEPARATOR) for name in HISTORIES})
 
-    return _in_sequence(purchases, products, spell_out).select("user_id", *_SUMMARY, *HISTORIES)
+def _as_text(runs: DataFrame) -> DataFrame:
+    return runs.withColumns({name: F.array_join(f"run.{name}", SEPARATOR) for name in HISTORIES})
 
 
 def labelled_examples(

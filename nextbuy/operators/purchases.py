@@ -9,7 +9,8 @@ from nextbuy.config import CATEGORIES, EXCLUDED_STATUS, HISTORIES, MISSING, PROF
 from nextbuy.functions.numeric import total
 from nextbuy.functions.text import or_missing
 from nextbuy.operators.ordered import OrderedGroups
-from nextbuy.operators.skew import broadcast_if_small, lookup_join, many_to_many_left_join
+from nextbuy.operators.skew import broadcast_if_small, many_to_many_left_join
+from nextbuy.sources.workspace import materialize
 
 # Lines of one basket often share their time, so the line's id completes the order.
 PURCHASE_ORDER = ("purchased_at", "item_id")
@@ -94,12 +95,10 @@ def count_purchases(lines: DataFrame, users: DataFrame) -> DataFrame:
 def repeat_customer_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """The extract of customers with more than one purchase, with that count and missing text filled."""
     repeat_customers = count_purchases(lines, users).where(F.col("n_purchases") > 1)
-    profiles = users.groupBy(F.col("id").alias("user_id"), *PROFILE).agg(F.count("*").alias("profile_rows"))
-    customers = repeat_customers.join(profiles, "user_id", "left").fillna(1, ["profile_rows"])
-    theirs = lookup_join(lines.select("user_id", "product_id", *PURCHASE_ORDER), customers, ["user_id"], "inner")
-    # Equal ``users`` rows travel through both joins as one, and repeat their lines only now.
-    repeated = theirs.withColumn("profile_rows", F.explode(F.sequence(F.lit(1), "profile_rows"))).drop("profile_rows")
-    return join_products(repeated, products).fillna(MISSING, list(TEXT_FEATURES))
+    customers = join_users(materialize(repeat_customers, "repeat-customers"), users.drop("created_at"))
+    narrow = lines.select("user_id", "product_id", *PURCHASE_ORDER)
+    theirs = many_to_many_left_join(narrow, customers, ["user_id"]).where(F.isnotnull("n_purchases"))
+    return join_products(theirs, products).fillna(MISSING, list(TEXT_FEATURES))
 
 
 def distinct_profiles(users: DataFrame) -> DataFrame:

@@ -56,10 +56,8 @@ def use_all_cores(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Deal out a modest table ahead of costly work per row: its few row groups would leave cores idle."""
     n_rows = rows.count() if n_rows is None else n_rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows > cores * _ROWS_PER_ROW_GROUP:
-        return rows
     n_tasks = min(cores, n_rows // _ROWS_WORTH_A_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 1 else rows.coalesce(1)
+    return rows.repartition(n_tasks) if n_tasks > 1 and n_rows <= cores * _ROWS_PER_ROW_GROUP else rows
 
 
 @contextmanager

@@ -1,8 +1,8 @@
 """What the logged scores mean for individual customers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from nextbuy.functions.text import folder_name
 from nextbuy.operators import ranking
 from nextbuy.operators.labels import next_purchase_outcomes
 from nextbuy.plans.shop import Shop
@@ -14,7 +14,8 @@ from nextbuy.sources.workspace import output_folder
 def offer_audience(spark: SparkSession, source: str, output: str | None = None, size: int = 500) -> DataFrame:
     """Each model's customers with the highest current score, written as one list each in ``audiences``."""
     best = ranking.top_customers(ranking.current_scores(read_table(spark, source, "score_log")), size)
-    lists = best.select("model_name", "position", "user_id", "score", "scored_at", F.col("model_name").alias("model"))
+    lists = best.select("model_name", "position", "user_id", "score", "scored_at")
+    lists = lists.withColumn("model", folder_name(lists["model_name"]))
     destination = f"{output_folder(spark, output, 'audiences')}/audiences"
     return publish_table(lists, destination, partition_by="model").drop("model")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import EXCLUDED_STATUS, HISTORIES, PROFILE
 from nextbuy.operators import purchases
-from nextbuy.operators.histories import sequences
+from nextbuy.operators.histories import sequence_segments, sequences
 from nextbuy.operators.labels import last_purchases
 from nextbuy.plans.shop import Shop
 from nextbuy.sources.outputs import report
@@ -58,6 +58,12 @@ def purchase_sequences(spark: SparkSession, source: str) -> DataFrame:
     return sequences(shop.purchases, shop.products)
 
 
+def purchase_sequence_segments(spark: SparkSession, source: str, length: int = 100) -> DataFrame:
+    """The complete sequences in numbered segments of ``length`` purchases, for accounts of any size."""
+    shop = Shop(spark, source)
+    return sequence_segments(shop.purchases, shop.products, length)
+
+
 def last_purchase_label(spark: SparkSession, source: str, target_brands: Sequence[str] | None = None) -> DataFrame:
     """Each repeat customer's last purchase, and whether its brand is a target brand."""
     shop = Shop(spark, source, chosen_brands=target_brands)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nextbuy.config import EXAMPLE_KEY, EXCLUDED_STATUS, SPLITS
 from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from nextbuy.models.scoring import quality_by_split
+from nextbuy.operators.histories import sequences_fit_in_rows
 from nextbuy.operators.parsing import METRIC_NAMES
 from nextbuy.operators.splitting import stratified_split
 from nextbuy.plans.evaluation.run_metrics import METRICS_SCHEMA, open_metrics_table
@@ -61,7 +62,6 @@ def end_to_end_training_run(
     settings: BoostingSettings = DEFAULT_BOOSTING,
     excluded_status: str = EXCLUDED_STATUS,
     target_brands: Sequence[str] | None = None,
-    compact: bool = False,
     run_id: int = 1,
     metrics_table: str | None = None,
     fresh: bool = False,
@@ -71,14 +71,14 @@ def end_to_end_training_run(
     The stages write ``dataset``, ``splits``, ``training`` and ``metrics`` under ``output``, and each
     reads what the one before stored. Running again with the same ``output`` skips the finished stages
     unless ``fresh`` is set; other boosting settings retrain on the splits that are there. The scores
-    are logged under ``run_id`` in ``metrics_table``, which several runs may share. With ``compact``
-    the stored histories are those of ``compact_training_dataset``, and the model is the same.
+    are logged under ``run_id`` in ``metrics_table``, which several runs may share. If an account has
+    too many purchases for one row, the histories are stored compactly, which gives the same model.
     """
     folder = output_folder(spark, output, "run")
     shop = Shop(spark, source, excluded_status, target_brands)
 
     def build_dataset(draft: str) -> None:
-        shop.examples(compact).write.parquet(draft)
+        shop.examples(compact=not sequences_fit_in_rows(shop.purchases)).write.parquet(draft)
 
     def split_dataset(draft: str) -> None:
         dataset = spark.read.schema(DATASET_SCHEMA).parquet(f"{folder}/dataset")
@@ -98,7 +98,7 @@ def end_to_end_training_run(
 
     run = _Run(spark, folder, fresh)
     chosen_brands = None if target_brands is None else sorted(target_brands)
-    run.stage("dataset", build_dataset, source=source, excluded=excluded_status, brands=chosen_brands, compact=compact)
+    run.stage("dataset", build_dataset, source=source, excluded=excluded_status, brands=chosen_brands)
     run.stage("splits", split_dataset)
     run.stage("training", train_model, **asdict(settings))
     run.stage("metrics", log_metrics, run_id=run_id, metrics_table=metrics_table)

@@ -1,9 +1,10 @@
 """Examples as CSV files with a header and RFC 4180 quoting: the hand-over format between jobs."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.config import SPLITS, TEXT_FEATURES
@@ -36,19 +37,25 @@ def split_paths(folder: str) -> dict[str, str]:
 
 def write_examples(examples: DataFrame, destination: str) -> None:
     """Publish examples as CSV: their key if they have one, the features, and the target last."""
-    keys = [name for name in KEY_COLUMNS if name in examples.columns]
     with publishing(examples.sparkSession, destination) as draft:
-        writer = examples.select(*keys, *EXAMPLE_COLUMNS).write
-        writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(draft)
+        _write(examples, draft)
 
 
 def write_splits(examples: DataFrame, paths: Mapping[str, str]) -> None:
-    """Publish one CSV output per split."""
-    writes = [partial(write_examples, examples.where(F.col("split") == split), path) for split, path in paths.items()]
-    concurrently(examples.sparkSession, writes)
+    """Publish one CSV output per split, none of them before all are written: splits must match."""
+    spark = examples.sparkSession
+    with ExitStack() as outputs:
+        drafts = {split: outputs.enter_context(publishing(spark, path)) for split, path in paths.items()}
+        concurrently(spark, [partial(_write, examples.where(F.col("split") == s), to) for s, to in drafts.items()])
+
+
+def _write(examples: DataFrame, folder: str) -> None:
+    keys = [name for name in KEY_COLUMNS if name in examples.columns]
+    writer = examples.select(*keys, *EXAMPLE_COLUMNS).write
+    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
 
 

@@ -7,7 +7,7 @@ replaces is kept under ``_replaced`` in the same parent folder, where Spark's re
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from itertools import permutations
 from typing import Any
@@ -29,10 +29,13 @@ def _replacing(spark: SparkSession, destination: str) -> Iterator[str]:
     parent, name = files.qualified(spark, destination).rsplit("/", 1)
     with files.OwnFolder(spark, parent, "_staging") as staging:
         yield f"{staging}/{name}"
-        if files.exists(spark, destination):
-            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            files.move(spark, destination, f"{parent}/_replaced/{name}-{stamp}")
-        files.move(spark, f"{staging}/{name}", destination)
+        with ExitStack() as on_failure:
+            if files.exists(spark, destination):
+                aside = f"{parent}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+                files.move(spark, destination, aside)
+                on_failure.callback(files.move, spark, aside, destination)
+            files.move(spark, f"{staging}/{name}", destination)
+            on_failure.pop_all()
 
 
 @contextmanager

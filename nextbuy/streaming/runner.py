@@ -1,8 +1,9 @@
 """What the streaming jobs share: taking each row once, and committing each micro-batch once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_session_settings_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,12 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     wanted = dict(_STATE_SETTINGS)
     if is_local(spark):
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
+    with _session_settings_lock, ExitStack() as restore:
+        for name, value in wanted.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def follow(

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from nextbuy.operators.skew import BROADCAST_BYTES, MIN_SLICE_ROWS
 from nextbuy.session import get_session
-from tests.shops import awkward_tables, write_tables
+from tests.shops import awkward_tables, treated_as_large, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -35,13 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make tiny tables take the paths of huge ones: sliced groups, salted joins, no broadcast hints."""
-    settings = {MIN_SLICE_ROWS[0]: "8", BROADCAST_BYTES[0]: "0"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with treated_as_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

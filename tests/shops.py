@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from nextbuy.config import CATEGORIES, HISTORIES
+from nextbuy.operators.skew import BROADCAST_BYTES, MIN_SLICE_ROWS
 from nextbuy.sources.tables import EXAMPLE_COLUMNS, SCHEMAS
 
 _TEST = pa.struct({"feature": pa.string(), "token": pa.string(), "border": pa.float64()})
@@ -35,6 +37,17 @@ VALUES = {
 }
 
 
+@contextmanager
+def treated_as_large(spark, enabled: bool = True):
+    """Make tiny tables take the paths of huge ones: sliced groups, salted joins, no broadcasts by size."""
+    settings = {MIN_SLICE_ROWS[0]: "8", BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with ExitStack() as restore:
+        for name, value in settings.items() if enabled else ():
+            spark.conf.set(name, value)
+            restore.callback(spark.conf.unset, name)
+        yield
+
+
 def as_arrow(table: str, rows: list[dict]) -> pa.Table:
     """The rows with the table's declared schema; a column that a row leaves out is null."""
     return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()}))
@@ -168,7 +181,7 @@ def _tree(draw: random.Random, number: int) -> dict:
 
 
 def _score(draw: random.Random, times: list[datetime], score_id: int) -> dict:
-    model = draw.choice(["busy", "busy", "busy", "coarse", "constant", "one/class", "", "Ｚ", "𝐙"])
+    model = draw.choice(["busy", "busy", "busy", "coarse", "constant", "one/class", "", "Ｚ", "𝐙" * 200])
     few_scores = {"coarse": [0.0, 0.1, 0.3, 0.5, 0.7, 1.0], "constant": [0.5]}
     scores = few_scores.get(model, [draw.random(), round(draw.random(), 1)])
     return {

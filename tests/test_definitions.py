@@ -1,19 +1,40 @@
 """Every job with an exact result returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nextbuy.definitions import sql_definition
 from nextbuy.jobs import JOBS
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_same_table, run_sql
+from tests.shops import awkward_tables, treated_as_large, write_tables
+
+
+@pytest.fixture(scope="module")
+def lopsided_shop(tmp_path_factory) -> str:
+    """No train split, one class in validation, no updates or reports, and missing brands on offer."""
+    tables = awkward_tables(seed=5)
+    for example in tables["examples"]:
+        if example["split"] != "test":
+            example.update(split="validation", target=0)
+    tables |= {"target_brands": [{"brand": "NA"}, {"brand": ""}], "item_updates": [], "run_reports": [], "users": []}
+    return write_tables(tmp_path_factory.mktemp("lopsided"), **tables)
 
-every_exact_job = pytest.mark.parametrize("job", list(filter(sql_definition, JOBS)), ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["small_shop", "lopsided_shop", "awkward_shop"])
+def results(spark, request):
+    """A shop, and the selected jobs' results on it. The jobs are tiny, so they run side by side.
 
-@every_exact_job
-def test_on_the_small_shop(spark, small_shop, job):
-    assert_matches_definition(job(spark, small_shop), job, small_shop)
+    The awkward shop is run with the plans for large tables.
+    """
+    source = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [parameters["job"] for parameters in selected if parameters["results"] == request.param]
+    with treated_as_large(spark, request.param == "awkward_shop"), ThreadPoolExecutor(6) as pool:
+        return source, {job: pool.submit(lambda job=job: job(spark, source).toArrow()) for job in jobs}
 
 
-@every_exact_job
-def test_on_awkward_rows_with_the_plans_for_large_tables(spark, awkward_shop, as_if_large, job):
-    assert_matches_definition(job(spark, awkward_shop), job, awkward_shop)
+@pytest.mark.parametrize("job", list(filter(sql_definition, JOBS)), ids=lambda job: job.__name__)
+def test_result_equals_definition(results, job):
+    source, by_job = results
+    assert_same_table(by_job[job].result(), run_sql(source, sql_definition(job)))

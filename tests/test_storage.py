@@ -37,6 +37,21 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "scores")).first().value == "old"
 
 
+def test_a_failed_rename_brings_the_earlier_output_back(spark, tmp_path, monkeypatch):
+    move = files.move
+
+    def refuse_drafts(session, source, destination):
+        if "_staging" in source:
+            raise OSError("refused")
+        move(session, source, destination)
+
+    publish_json(spark, "old", str(tmp_path / "report.json"))
+    monkeypatch.setattr(files, "move", refuse_drafts)
+    with pytest.raises(OSError, match="refused"):
+        publish_json(spark, "new", str(tmp_path / "report.json"))
+    assert read_json(tmp_path / "report.json") == "old"
+
+
 def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.json").write_text("[1]")
     with pytest.raises(FileExistsError):

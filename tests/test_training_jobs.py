@@ -9,6 +9,7 @@ import pytest
 from nextbuy.config import SPLITS
 from nextbuy.models.boosting import BoostingSettings
 from nextbuy.models.trees import load_model
+from nextbuy.operators import histories
 from nextbuy.plans.evaluation.run_metrics import open_metrics_table
 from nextbuy.plans.scoring.stored_model import (
     best_round_truncation,
@@ -140,10 +141,17 @@ def test_the_future_decides_targets_and_no_score(spark, medium_shop, tmp_path):
     assert scores_by("user_id", other_future) == scores_by("user_id", result)
 
 
-def test_compact_histories_train_the_same_model(spark, small_shop, tmp_path):
-    for name, compact in (("full", False), ("compact", True)):
-        end_to_end.end_to_end_training_run(spark, small_shop, str(tmp_path / name), QUICK, compact=compact)
-    assert_same_table(*[spark.read.parquet(str(model)).toArrow() for model in tmp_path.glob("*/training/model")])
+def test_a_run_with_an_oversized_account_stores_bags_and_trains_the_same(spark, small_shop, tmp_path, monkeypatch):
+    def run(name: str):
+        end_to_end.end_to_end_training_run(spark, small_shop, str(tmp_path / name), QUICK)
+        longest = max(len(row["brand"]) for row in rows_of(spark.read.parquet(str(tmp_path / name / "dataset"))))
+        return longest, spark.read.parquet(str(tmp_path / name / "training/model")).toArrow()
+
+    longest_sequence, model = run("sequences")
+    monkeypatch.setattr(histories, "LONGEST_PRACTICAL_SEQUENCE", 10)
+    longest_bag, model_from_bags = run("bags")
+    assert longest_bag < longest_sequence
+    assert_same_table(model_from_bags, model)
 
 
 def test_a_run_resumes_after_a_failed_stage_and_starts_over_on_request(spark, medium_shop, tmp_path, monkeypatch):
