@@ -19,6 +19,11 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def repeatable_sum(value: Column, decimals: int) -> Column:
+    """An aggregate sum of doubles that doesn't depend on the order in which tasks deliver them."""
+    return F.sum(value.cast(f"decimal(38, {decimals})")).cast("double")
+
+
 def total(value: Column | str) -> Column:
     """An aggregate sum that is 0, not null, over no values."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -6,8 +6,9 @@ Here one pass serves ``trees_per_pass`` rounds. It sums the gradient and curvatu
 * per condition, which ranks every token and age border for the next pass, and
 * per *cell*, a combination of outcomes of the ``POOL_SIZE`` conditions that ranked best last time.
 
-Any tree over the pooled conditions is constant on each cell. The cell sums therefore give the
-second-order loss of all such trees on all rows, and the next rounds are boosted on them alone.
+Any tree over the pooled conditions is constant on each cell, so the next rounds are boosted on the
+cells alone. Between passes a cell's loss follows a logistic curve with the cell's slope and
+curvature. That is exact if its rows share one margin, and right to second order otherwise.
 
 Every train row counts in every pass. What comes back from a pass is at most ``2**POOL_SIZE`` cells
 and a shortlist, whatever the number of rows or tokens. Tasks keep no state, so a lost executor costs
@@ -19,6 +20,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +42,9 @@ _AGE_BORDERS_PER_POOL = 2
 _SHORTLIST = 1024
 _GRID = 2.0**-20
 _CELL = ""
-_SUMS_SCHEMA = "feature string, token string, number int, gradient double, curvature double"
+# Conditions need the first two sums; cells also the weight that the model expects of each target.
+_SUMS = ("gradient", "curvature", "expected_positive", "expected_negative")
+_SUMS_SCHEMA = ", ".join(["feature string, token string, number int", *[f"{name} double" for name in _SUMS]])
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class BoostingSettings:
 
     rounds: int = 200
     depth: int = 4
-    learning_rate: float = 0.05
+    learning_rate: float = 0.1
     l2: float = 10.0
     seed: int = SEED
     trees_per_pass: int = 20
@@ -65,11 +69,10 @@ DEFAULT_BOOSTING = BoostingSettings()
 
 
 class _Sums(NamedTuple):
-    """Gradient and curvature of the loss, summed for each of ``keys``."""
+    """``values`` has one row per sum, in the order of ``_SUMS``, and one column for each of ``keys``."""
 
     keys: np.ndarray | list[Condition]
-    gradient: np.ndarray
-    curvature: np.ndarray
+    values: np.ndarray
 
 
 def boost(train: DataFrame, settings: BoostingSettings) -> TreeModel:
@@ -109,12 +112,16 @@ def _on_grid(values):
     return np.round(values / _GRID) * _GRID
 
 
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
 def _one_pass(
     rows: DataFrame, model: TreeModel, prior: float, weights: dict[int, float], pool: Sequence[Condition]
 ) -> tuple[_Sums, _Sums]:
     """The sums of every cell, and of the conditions with the steepest gradient."""
     partial_sums = rows.mapInArrow(partial(_partial_sums, model, prior, weights, pool), _SUMS_SCHEMA)
-    sums = partial_sums.groupBy("feature", "token", "number").sum("gradient", "curvature").toDF(*partial_sums.columns)
+    sums = partial_sums.groupBy("feature", "token", "number").sum(*_SUMS).toDF(*partial_sums.columns)
     cells_then_steepest = F.expr(f"feature != '{_CELL}'"), F.expr("-gradient * gradient / (curvature + 1)")
     table = sums.orderBy(*cells_then_steepest, "feature", "token", "number").limit(2**POOL_SIZE + _SHORTLIST).toArrow()
 
@@ -125,8 +132,8 @@ def _one_pass(
         for feature, token, number in zip(*shortlist.select(["feature", "token", "number"]).to_pydict().values())
     ]
     return (
-        _Sums(cells["number"].to_numpy(), cells["gradient"].to_numpy(), cells["curvature"].to_numpy()),
-        _Sums(conditions, shortlist["gradient"].to_numpy(), shortlist["curvature"].to_numpy()),
+        _Sums(cells["number"].to_numpy(), np.array([cells[name].to_numpy() for name in _SUMS])),
+        _Sums(conditions, np.array([shortlist[name].to_numpy() for name in _SUMS])),
     )
 
 
@@ -140,12 +147,12 @@ def _partial_sums(
     """Inside a task: reduce each batch of examples to its sums per cell, age border and token."""
     for batch in batches:
         examples, target = ExampleBatch(batch), batch["target"].to_numpy()
-        probability = 1 / (1 + np.exp(-prior - model.margins(examples)))
-        weight = np.where(target == 1, weights[1], weights[0])
-        derivatives = _on_grid(weight * np.array([probability - target, probability * (1 - probability)]))
+        p, weight = _sigmoid(prior + model.margins(examples)), np.where(target == 1, weights[1], weights[0])
+        terms = _on_grid(weight * np.array([p - target, p * (1 - p), p, 1 - p]))
+        derivatives = terms[:2]
 
         cells, cell_of_row = np.unique(2 ** np.arange(len(pool)) @ examples.evaluate(pool), return_inverse=True)
-        yield _sums_batch(_CELL, _sum_by(cell_of_row, derivatives, len(cells)), numbers=cells)
+        yield _sums_batch(_CELL, _sum_by(cell_of_row, terms, len(cells)), numbers=cells)
 
         borders_passed = np.searchsorted(AGE_BORDERS, np.nan_to_num(examples.age, nan=-np.inf))
         by_age = _sum_by(borders_passed, derivatives, len(AGE_BORDERS) + 1)
@@ -168,8 +175,7 @@ def _sums_batch(feature: str, sums: np.ndarray, tokens: pa.Array | None = None,
             "feature": pa.repeat(feature, size),
             "token": pa.nulls(size, pa.string()) if tokens is None else tokens,
             "number": pa.nulls(size, pa.int32()) if numbers is None else pa.array(numbers, pa.int32()),
-            "gradient": sums[0],
-            "curvature": sums[1],
+            **dict(zip_longest(_SUMS, sums, fillvalue=pa.nulls(size, pa.float64()))),
         }
     )
 
@@ -191,8 +197,7 @@ def _boost_on_cells(
     """The trees with these numbers, each grown greedily level by level, and the sums they leave."""
     outcomes = _outcomes(cells, pool)
     holding_condition, holding_cell = np.nonzero(outcomes)
-    sums = np.array([cells.gradient, cells.curvature])
-    trees = []
+    trees, shift, sums = [], np.zeros(len(cells.keys)), cells.values[:2]
     for number in numbers:
         chosen: list[int] = []
         leaf = np.zeros(len(cells.keys), np.int64)
@@ -206,16 +211,30 @@ def _boost_on_cells(
         gradient, curvature = _sum_by(leaf, sums, 2 ** len(chosen))
         leaves = _on_grid(-settings.learning_rate * gradient / (curvature + settings.l2))
         trees.append(Tree(number, tuple(pool[index] for index in chosen), leaves))
-        sums[0] += sums[1] * leaves[leaf]
-    return trees, cells._replace(gradient=sums[0])
+        shift += leaves[leaf]
+        sums = _after_shift(cells, shift)
+    return trees, _Sums(cells.keys, sums)
+
+
+def _after_shift(cells: _Sums, shift: np.ndarray) -> np.ndarray:
+    """Each cell's gradient and curvature once the margins of its rows have moved by ``shift``.
+
+    A parabola would do for small shifts, but lets a strong signal for a rare class overshoot for good.
+    """
+    gradient, curvature = cells.values[:2]
+    positive, negative = np.maximum(cells.values[2:], _GRID)
+    weight = positive + negative
+    steepness = curvature * weight / (positive * negative)
+    p = _sigmoid(np.log(positive / negative) + steepness * shift)
+    return np.array([gradient + weight * p - positive, steepness * weight * p * (1 - p)])
 
 
 def _next_pool(
     cells: _Sums, pool: Sequence[Condition], candidates: _Sums, settings: BoostingSettings, random: np.random.Generator
 ) -> list[Condition]:
     """The conditions with the most left to gain. The seed jitters the ranking among near equals."""
-    by_cell = np.array([cells.gradient, cells.curvature])
-    sums = dict(zip(candidates.keys, zip(candidates.gradient, candidates.curvature)))
+    by_cell = cells.values[:2]
+    sums = dict(zip(candidates.keys, candidates.values[:2].T))
     sums.update(zip(pool, (_outcomes(cells, pool)[:, None, :] * by_cell).sum(axis=2)))
     gain = _split_gain(np.array(list(sums.values())).T, by_cell.sum(axis=1, keepdims=True), settings.l2)
     gain *= random.uniform(0.9, 1.1, len(gain))

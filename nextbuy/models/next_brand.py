@@ -2,7 +2,7 @@
 
 With n(b) of a customer's n earlier purchases of brand b, and a the latest of them,
 
-    score(b)     = (n(b) + HABIT_PRIOR * follows(b, a)) / (n + HABIT_PRIOR)
+    score(b)      = (n(b) + HABIT_PRIOR * follows(b, a)) / (n + HABIT_PRIOR)
     follows(b, a) = (steps from a to b + STEP_PRIOR * share of b) / (steps from a + STEP_PRIOR)
 
 The model is the tables of shares and steps. A brand that the customer never bought scores by
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.numeric import total
-from nextbuy.operators.labels import ordered_lines
 from nextbuy.operators.ordered import COPIES, nearest, summed
+from nextbuy.operators.purchases import ordered_lines
 from nextbuy.operators.skew import broadcast_if_small, lookup_join
 from nextbuy.operators.transitions import steps_from_line
 from nextbuy.sources.outputs import publish_json, publish_table

@@ -18,7 +18,7 @@ from nextbuy.functions.numeric import sigmoid
 from nextbuy.models.trees import ExampleBatch, Tree, TreeModel
 from nextbuy.operators.metrics import class_metrics, overall_auc, roc_auc
 from nextbuy.operators.purchases import join_profiles
-from nextbuy.sources.workspace import materialize
+from nextbuy.sources.workspace import materialize, releasing_intermediates
 
 
 def _per_example(compute: Callable[[ExampleBatch], Sequence[np.ndarray]], names: Sequence[str]) -> Column:
@@ -46,7 +46,8 @@ def stored_margins(examples: DataFrame, model: TreeModel) -> DataFrame:
 
 def model_auc(examples: DataFrame, model: TreeModel) -> float | None:
     """The model's exact ROC-AUC on the examples; None without both classes."""
-    return overall_auc(stored_margins(examples, model).withColumnRenamed("margin", "score"))
+    with releasing_intermediates():
+        return overall_auc(stored_margins(examples, model).withColumnRenamed("margin", "score"))
 
 
 def quality_by_split(margins: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def labelled_examples(
         times = F.col("profile_rows")
         return join_profiles(runs, users).withColumns({name: _joined(f"run.{name}", times) for name in HISTORIES})
 
-    return _cut_off_label(_in_sequence(purchases, products, spell_out), target_brands)
+    return cut_off_label(_in_sequence(purchases, products, spell_out), target_brands)
 
 
 def _joined(values: str, times: Column) -> Column:
@@ -109,7 +109,8 @@ def _runs(lines: DataFrame, products: DataFrame, key: Sequence[str]) -> DataFram
     )
 
 
-def _cut_off_label(customers: DataFrame, target_brands: Sequence[str]) -> DataFrame:
+def cut_off_label(customers: DataFrame, target_brands: Sequence[str]) -> DataFrame:
+    """Make examples of the repeat customers among histories that end in the last purchase."""
     return customers.where(F.col("n_purchases") * F.col("user_rows") > 1).select(
         "user_id",
         *PROFILE,
@@ -127,7 +128,7 @@ def bags(purchases: DataFrame, products: DataFrame) -> DataFrame:
 def bags_ending_in_last_purchase(purchases: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """One row per customer and profile: bags of the earlier purchases, followed by the last one.
 
-    The rows can be scored as they are, and ``labelled_bags`` turns them into training examples.
+    The rows can be scored as they are, and ``cut_off_label`` turns them into training examples.
     """
     kinds = describe_products(purchases, products).groupBy("user_id", *HISTORIES)
     counted = kinds.agg(F.max(F.struct(*PURCHASE_ORDER)).alias("latest"), F.count("*").alias("n"))
@@ -140,8 +141,3 @@ def bags_ending_in_last_purchase(purchases: DataFrame, users: DataFrame, product
     earlier = {name: F.sort_array(F.array_distinct(F.slice(f"kinds.{name}", 1, n_earlier))) for name in HISTORIES}
     texts = [F.concat_ws(SEPARATOR, earlier[name], last[name]).alias(name) for name in HISTORIES]
     return join_profiles(customers, users).select("user_id", "n_purchases", "user_rows", *PROFILE, *texts)
-
-
-def labelled_bags(customers: DataFrame, target_brands: Sequence[str]) -> DataFrame:
-    """The rows of ``labelled_examples`` with bags for sequences, from ``bags_ending_in_last_purchase``."""
-    return _cut_off_label(customers, target_brands)

@@ -1,7 +1,6 @@
-"""Ways to label customers by what they bought next, and features that stop short of the label.
+"""Ways to label customers by what they bought next.
 
-Purchases are shuffled with their ``product_id`` only, wherever the product's text can be added
-afterwards. Lists of brands are distinct, so the catalogue bounds them.
+Every list of brands in here is distinct, so the catalogue bounds it however much an account buys.
 """
 
 from collections.abc import Sequence
@@ -10,10 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextbuy.functions.numeric import total
 from nextbuy.functions.text import last_piece
 from nextbuy.operators.ordered import COPIES, SLICE, OrderedGroups, greatest, nearest, summed
-from nextbuy.operators.purchases import PURCHASE_ORDER, describe_products, in_purchase_order, is_target
+from nextbuy.operators.purchases import PURCHASE_ORDER, describe_products, is_target, ordered_lines
 from nextbuy.operators.skew import broadcast_if_small
 from nextbuy.sources.workspace import materialize
 
@@ -68,13 +66,6 @@ def examples_as_of(
     return examples.select("cutoff", "user_id", "n_history", "brands", "last_brand", target)
 
 
-def ordered_lines(purchases: DataFrame, products: DataFrame, *keep: str) -> tuple[OrderedGroups, DataFrame]:
-    """The purchase order, and the lines with their ``COPIES`` and product, ready to be annotated."""
-    lines = purchases.select("user_id", "product_id", *PURCHASE_ORDER, *keep)
-    order = in_purchase_order(lines)
-    return order, order.with_slice(describe_products(order.fold_copies(lines), products))
-
-
 def rolling_labels(purchases: DataFrame, products: DataFrame, target_brands: Sequence[str]) -> DataFrame:
     """Every purchase after a customer's first as an example, with features from the earlier ones."""
     order, lines = ordered_lines(purchases, products)
@@ -177,95 +168,3 @@ def leakage_flags(purchases: DataFrame, products: DataFrame, target_brands: Sequ
         *[flag.alias(name) for name, flag in flags.items()],
     )
     return customers.where(F.col("n_purchases") > 1).select("user_id", F.col("label_item_id").alias("item_id"), *flags)
-
-
-def hold_back_last(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """The lines, with ``n_later`` purchases after each and ``n_history`` of its copies not the last one."""
-    order, lines = ordered_lines(purchases, products)
-    lines = order.annotate(lines, n_later=summed(COPIES, "after"))
-    return lines.withColumn("n_history", F.col(COPIES) - (F.col("n_later") == 0).cast("int"))
-
-
-def price_features(purchases: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Prices and tenure of each repeat customer's purchases before the last one."""
-    history = hold_back_last(purchases, products).where(F.col("n_history") > 0)
-    price, is_latest = F.col("retail_price"), F.col("n_later") <= 1
-    n_priced = total(F.when(price.isNotNull(), F.col("n_history")))
-    customers = history.groupBy("user_id").agg(
-        F.sum("n_history").alias("n_purchases"),
-        n_priced.alias("n_priced"),
-        F.try_divide(F.sum(price * F.col("n_history")), n_priced).alias("mean_price"),
-        F.max(price).alias("max_price"),
-        F.max(F.when(is_latest, price)).alias("last_price"),
-        F.max("purchased_at").cast("date").alias("last_day"),
-    )
-    sign_ups = users.groupBy(F.col("id").alias("user_id")).agg(F.min("created_at").cast("date").alias("first_day"))
-    return customers.join(sign_ups, "user_id", "left").select(
-        "user_id",
-        F.col("n_purchases").alias("n_history"),
-        "n_priced",
-        "mean_price",
-        "max_price",
-        "last_price",
-        F.datediff("last_day", "first_day").alias("tenure_days"),
-    )
-
-
-def favourite_brands(purchases: DataFrame, products: DataFrame, target_brands: Sequence[str]) -> DataFrame:
-    """Each repeat customer's most bought earlier brand, the latest among equals, beside the last one."""
-    in_history = F.col("n_history") > 0
-    per_brand = (
-        hold_back_last(purchases, products)
-        .groupBy("user_id", "brand")
-        .agg(
-            F.sum("n_history").alias("n"),
-            F.max(F.when(in_history, -F.col("n_later"))).alias("freshness"),
-            F.bool_or(F.col("n_later") == 0).alias("is_last"),
-        )
-    )
-    customers = per_brand.groupBy("user_id").agg(
-        F.max_by("brand", F.struct("n", "freshness")).alias("predicted_brand"),
-        F.max_by("brand", "is_last").alias("actual_brand"),
-        F.sum("n").alias("n_history"),
-        F.sum(F.col("n") * is_target(F.col("brand"), target_brands)).alias("n_target"),
-    )
-    return customers.where(in_history).select(
-        "user_id",
-        "predicted_brand",
-        "actual_brand",
-        (F.col("predicted_brand") == F.col("actual_brand")).alias("is_hit"),
-        (F.col("n_target") / F.col("n_history")).alias("target_share"),
-        is_target(F.col("actual_brand"), target_brands).alias("target"),
-    )
-
-
-def next_purchase_outcomes(
-    score_log: DataFrame, purchases: DataFrame, products: DataFrame, target_brands: Sequence[str]
-) -> DataFrame:
-    """Match each score with its customer's first purchase strictly after it.
-
-    Scores and purchases are laid on one timeline per customer, so this as-of join forms no pairs.
-    At equal times purchases come first, which keeps them out of the score's future. Of a score's
-    copies, only the one that no other follows is kept.
-    """
-    timeline = ["at", "is_score", "id"]
-    scores = score_log.dropna(subset=["user_id", "scored_at", "score"])
-    scores = scores.select("user_id", "scored_at", F.lit(True), "score_id", "model_name", "score")
-    bought = purchases.select("user_id", "purchased_at", F.lit(False), "item_id", "product_id")
-    events = scores.toDF("user_id", *timeline, "model_name", "score").unionByName(
-        bought.toDF("user_id", *timeline, "product_id"), allowMissingColumns=True
-    )
-    order = OrderedGroups(events, ["user_id"], timeline)
-    purchase = F.when(~F.col("is_score"), F.struct("at", "id", "product_id"))
-    score_id = F.when(F.col("is_score"), F.col("id"))
-    following = {"next": nearest(purchase, "after"), "twin": nearest(score_id, "after")}
-    matched = order.annotate(order.fold_copies(events), **following)
-    matched = matched.where(F.col("is_score") & ~F.col("id").eqNullSafe(F.col("twin")))
-    return describe_products(matched.withColumn("product_id", F.col("next.product_id")), products).select(
-        F.col("id").alias("score_id"),
-        "model_name",
-        "score",
-        F.col("next.id").alias("next_item_id"),
-        F.col("next.at").alias("next_purchased_at"),
-        F.when(F.isnotnull("next"), is_target(F.col("brand"), target_brands)).alias("outcome"),
-    )

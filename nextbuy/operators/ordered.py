@@ -159,7 +159,7 @@ class OrderedGroups:
         """The hashes of the heavy groups, and the places at which they are cut, ascending, as JSON."""
         rank = F.row_number().over(Window.partitionBy(f"{_PLACE}.key").orderBy(_PLACE))
         as_json = F.transform(F.sort_array(F.collect_list(_PLACE)), lambda place: F.to_json(place, _EXACT_TIMES))
-        with slice_sample(rows.select(*self.group, *self.order)) as sample:
+        with slice_sample(rows.select(*self.group, *self.order), self.group) as sample:
             if sample is None:
                 return [], []
             ranked = sample.select(self._place.alias(_PLACE)).withColumn("rank", rank)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.config import DECISION_THRESHOLD
-from nextbuy.functions.numeric import ratio_or_zero, total, whole_quotient
+from nextbuy.functions.numeric import ratio_or_zero, repeatable_sum, total, whole_quotient
 from nextbuy.operators.metrics import score_counts
 from nextbuy.operators.ordered import COPIES, OrderedGroups, summed
 from nextbuy.operators.skew import lookup_join
@@ -111,9 +111,9 @@ def auc_interval(scored: DataFrame, group: Sequence[str]) -> DataFrame:
         _cumulative_counts(scored, group)
         .groupBy(*group)
         .agg(
-            F.sum(positives * beaten).alias("wins"),
-            F.sum(positives * of_positive**2).alias("positive_squares"),
-            F.sum(negatives * of_negative**2).alias("negative_squares"),
+            repeatable_sum(positives * beaten, decimals=1).alias("wins"),
+            repeatable_sum(positives * of_positive**2, decimals=20).alias("positive_squares"),
+            repeatable_sum(negatives * of_negative**2, decimals=20).alias("negative_squares"),
             F.sum(positives).alias("n_positive"),
             F.sum(negatives).alias("n_negative"),
         )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import SEED
+from nextbuy.functions.numeric import total
 from nextbuy.sources import files
 
 # Session settings, with their defaults.
@@ -61,8 +62,8 @@ def use_all_cores(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
 
 
 @contextmanager
-def slice_sample(rows: DataFrame) -> Iterator[DataFrame | None]:
-    """Yield about ``SAMPLES_PER_SLICE`` rows for each slice, or None if the table needs no slicing.
+def slice_sample(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame | None]:
+    """Yield about ``SAMPLES_PER_SLICE`` rows for each slice, or None if no ``key`` is heavy.
 
     The table is scanned once, at the rate for the smallest slices. That also tells its size, and the
     sample of a larger table is thinned to match its larger slices.
@@ -73,10 +74,11 @@ def slice_sample(rows: DataFrame) -> Iterator[DataFrame | None]:
     rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
     sample = rows.sample(rate, seed=SEED).persist()
     try:
-        n_rows = sample.count() / rate
+        counts = sample.groupBy(*key).count().agg(total("count"), F.coalesce(F.max("count"), F.lit(0))).first()
+        n_rows, n_rows_of_top_key = (n_sampled / rate for n_sampled in counts)
         slice_rows = max(min_rows, n_rows / min(4 * tasks, MAX_SLICES))
         thinned = sample.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows / rate), seed=SEED + 1)
-        yield thinned if n_rows > 2 * slice_rows else None
+        yield thinned if n_rows_of_top_key > slice_rows else None
     finally:
         sample.unpersist()
 
@@ -92,7 +94,7 @@ def is_among(columns: Sequence[str], hashes: Collection[int]) -> Column:
 
 def _heavy_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The hash of each heavy key, with the number of tasks that should share its rows."""
-    with slice_sample(rows.select(*key)) as sample:
+    with slice_sample(rows.select(*key), key) as sample:
         if sample is None:
             return {}
         sizes = sample.groupBy(F.xxhash64(*key)).count().where(F.col("count") >= SAMPLES_PER_SLICE)

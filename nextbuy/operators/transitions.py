@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.numeric import ratio_or_zero
-from nextbuy.operators.labels import ordered_lines
 from nextbuy.operators.ordered import COPIES, nearest
+from nextbuy.operators.purchases import ordered_lines
 from nextbuy.operators.skew import broadcast_if_small
 from nextbuy.sources.workspace import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.operators.labels import favourite_brands
+from nextbuy.operators.habits import favourite_brands
 from nextbuy.operators.purchases import describe_products
 from nextbuy.operators.sketches import estimated_buyers
 from nextbuy.operators.transitions import reach_probabilities, transition_counts

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextbuy.operators import labels
+from nextbuy.operators import habits, labels
 from nextbuy.plans.shop import Shop
 
 QUARTER_STARTS = (date(2024, 1, 1), date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1))
@@ -41,4 +41,4 @@ def label_leakage_audit(spark: SparkSession, source: str) -> DataFrame:
 def history_price_features(spark: SparkSession, source: str) -> DataFrame:
     """Price and tenure features of each repeat customer, leaving out the purchase that is the label."""
     shop = Shop(spark, source)
-    return labels.price_features(shop.purchases, shop.users, shop.products)
+    return habits.price_features(shop.purchases, shop.users, shop.products)

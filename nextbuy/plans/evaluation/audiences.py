@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.functions.text import folder_name
 from nextbuy.operators import ranking
-from nextbuy.operators.labels import next_purchase_outcomes
+from nextbuy.operators.backtest import next_purchase_outcomes
 from nextbuy.plans.shop import Shop
 from nextbuy.sources.outputs import publish_table
 from nextbuy.sources.tables import read_table

@@ -11,7 +11,7 @@ from nextbuy.plans.shop import Shop
 from nextbuy.session import concurrently
 from nextbuy.sources.stored_table import StoredTable
 from nextbuy.sources.tables import read_table
-from nextbuy.sources.workspace import materialize, output_folder
+from nextbuy.sources.workspace import materialize, output_folder, releasing_intermediates
 
 
 def _stored_lines(shop: Shop, folder: str) -> StoredTable:
@@ -45,19 +45,20 @@ def refresh_training_dataset(spark: SparkSession, source: str, output: str | Non
     if not dataset.exists():
         dataset.overwrite(examples_of(current))
 
-    newer, touched = concurrently(
-        spark,
-        [
-            lambda: materialize(changes.newer_lines(current, updates), "newer-lines"),
-            lambda: materialize(changes.touched_customers(current, updates), "touched-customers"),
-        ],
-    )
-    unchanged = lookup_join(current, touched, ["user_id"], "left_semi").join(newer, "id", "left_anti")
-    their_lines = materialize(unchanged.unionByName(newer), "touched-lines")
-
-    # The dataset goes first. Until the lines follow, a rerun still finds a moved line's former owner.
-    dataset.upsert(examples_of(their_lines), clear=touched)
-    lines.upsert(newer)
+    with releasing_intermediates():
+        newer, touched = concurrently(
+            spark,
+            [
+                lambda: materialize(changes.newer_lines(current, updates), "newer-lines"),
+                lambda: materialize(changes.touched_customers(current, updates), "touched-customers"),
+            ],
+        )
+        unchanged = lookup_join(current, touched, ["user_id"], "left_semi").join(newer, "id", "left_anti")
+        their_lines = materialize(unchanged.unionByName(newer), "touched-lines")
+
+        # The dataset goes first. Until the lines follow, a rerun still finds a moved line's former owner.
+        dataset.upsert(examples_of(their_lines), clear=touched)
+        lines.upsert(newer)
     return dataset.read()
 
 

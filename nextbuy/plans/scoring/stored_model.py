@@ -19,7 +19,7 @@ from nextbuy.plans.shop import Shop
 from nextbuy.sources.csv_files import read_examples
 from nextbuy.sources.outputs import publish_table, report, require_apart
 from nextbuy.sources.tables import CATALOG, read_table, table_path
-from nextbuy.sources.workspace import local_table, materialize, output_folder
+from nextbuy.sources.workspace import local_table, materialize, output_folder, releasing_intermediates
 
 # The evaluation report, with the values of a test split without rows.
 EMPTY_EVALUATION = {"roc_auc": None, "accuracy": None, "precision": 0.0, "recall": 0.0, "f1_score": 0.0}
@@ -51,7 +51,9 @@ def evaluate_on_file(spark: SparkSession, model_path: str, test_path: str, outpu
 
 def _evaluate(model: TreeModel, test: DataFrame, destination: str) -> DataFrame:
     spark = test.sparkSession
-    found = scoring.quality_by_split(scoring.stored_margins(test, model)).first() or {"n_rows": 0, **EMPTY_EVALUATION}
+    with releasing_intermediates():
+        found = scoring.quality_by_split(scoring.stored_margins(test, model)).first()
+    found = found or {"n_rows": 0, **EMPTY_EVALUATION}
     metrics = {name: found[name] for name in EMPTY_EVALUATION}
     report(spark, metrics, destination)
     schema = ", ".join(["n_rows bigint", *[f"{name} double" for name in metrics]])

@@ -1,5 +1,7 @@
 """The training job, on three splits that are handed to it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import TEST, TRAIN, VALIDATION
@@ -7,10 +9,11 @@ from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from nextbuy.models.scoring import with_scores
 from nextbuy.models.training import train
 from nextbuy.operators.metrics import class_metrics
+from nextbuy.session import concurrently
 from nextbuy.sources.csv_files import KEY_COLUMNS, read_splits
 from nextbuy.sources.outputs import publish_table, report
 from nextbuy.sources.tables import read_table
-from nextbuy.sources.workspace import materialize, output_folder
+from nextbuy.sources.workspace import materialize, output_folder, releasing_intermediates
 
 # The keys of a run's score file, by split.
 SCORE_KEYS = {TRAIN: "train", VALIDATION: "eval", TEST: "test"}
@@ -38,18 +41,19 @@ def train_on_files(
 ) -> DataFrame:
     """Train and save the classifier from three CSV files or folders, such as the split jobs write."""
     examples = read_splits(spark, {TRAIN: train_path, VALIDATION: validation_path, TEST: test_path})
-    return train_into(output_folder(spark, output, "training"), materialize(examples, "examples"), settings)
+    with releasing_intermediates():
+        return train_into(output_folder(spark, output, "training"), materialize(examples, "examples"), settings)
 
 
 def train_into(folder: str, examples: DataFrame, settings: BoostingSettings) -> DataFrame:
     """Train on split examples, write all results to the folder, and return the stored predictions."""
     spark = examples.sparkSession
     trained = train(examples, settings)
-    trained.save(spark, folder)
-
     keys = [name for name in KEY_COLUMNS if name in examples.columns]
     scored = with_scores(examples, trained.model).select(*keys, "split", "target", "margin", "score", "prediction")
-    predictions = publish_table(scored, f"{folder}/predictions")
+    writes = [partial(publish_table, scored, f"{folder}/predictions"), partial(trained.save, spark, folder)]
+    predictions, _ = concurrently(spark, writes)
+
     of_the_splits = predictions.where(predictions["split"].isin(*SCORE_KEYS))
     label_auc = dict(class_metrics(of_the_splits, ["split"]).select("split", "label_auc").collect())
     report(spark, {key: label_auc.get(split) for split, key in SCORE_KEYS.items()}, f"{folder}/scores.json")

@@ -10,13 +10,13 @@ from nextbuy.models import next_brand
 from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from nextbuy.models.scoring import best_profile_scores
 from nextbuy.models.training import train
-from nextbuy.operators.histories import bags_ending_in_last_purchase, labelled_bags
+from nextbuy.operators.histories import bags_ending_in_last_purchase, cut_off_label
 from nextbuy.operators.labels import first_purchase_targets
 from nextbuy.operators.metrics import overall_auc
 from nextbuy.operators.splitting import stratified_split
 from nextbuy.plans.shop import Shop
 from nextbuy.sources.outputs import publish_table, report
-from nextbuy.sources.workspace import materialize, output_folder
+from nextbuy.sources.workspace import materialize, output_folder, releasing_intermediates
 
 START_OF_FUTURE = date(2024, 7, 1)
 
@@ -30,7 +30,8 @@ def train_and_score_customers(
     with its log and settings, and the table ``scores``.
     """
     folder, shop = output_folder(spark, output, "customer-scores"), Shop(spark, source)
-    return publish_table(_learn_and_score(shop, shop.purchases, settings, folder), f"{folder}/scores")
+    with releasing_intermediates():
+        return publish_table(_learn_and_score(shop, shop.purchases, settings, folder), f"{folder}/scores")
 
 
 def out_of_time_validation(
@@ -40,19 +41,20 @@ def out_of_time_validation(
     settings: BoostingSettings = DEFAULT_BOOSTING,
     cutoff: date = START_OF_FUTURE,
 ) -> DataFrame:
-    """Train and score on purchases before ``cutoff``, and judge by each customer's first one after it."""
+    """Train and score on purchases before ``cutoff``, and check against each customer's first one after it."""
     folder, shop = output_folder(spark, output, "out-of-time"), Shop(spark, source)
     is_past = F.col("purchased_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    scores = _learn_and_score(shop, shop.purchases.where(is_past), settings, folder)
     outcomes = first_purchase_targets(shop.purchases.where(~is_past), shop.products, shop.target_brands)
-    judged = publish_table(outcomes.join(scores, "user_id").select("user_id", "target", "score"), f"{folder}/scores")
-    report(spark, {"future_roc_auc": overall_auc(judged)}, f"{folder}/report.json")
-    return judged
+    with releasing_intermediates():
+        scores = _learn_and_score(shop, shop.purchases.where(is_past), settings, folder)
+        checked = publish_table(outcomes.join(scores.drop("n_purchases"), "user_id"), f"{folder}/scores")
+    report(spark, {"future_roc_auc": overall_auc(checked)}, f"{folder}/report.json")
+    return checked
 
 
 def _learn_and_score(shop: Shop, purchases: DataFrame, settings: BoostingSettings, folder: str) -> DataFrame:
     customers = materialize(bags_ending_in_last_purchase(purchases, shop.users, shop.products), "customers")
-    examples = labelled_bags(customers, shop.target_brands)
+    examples = cut_off_label(customers, shop.target_brands)
     trained = train(stratified_split(examples, EXAMPLE_KEY, settings.seed, with_test=False).examples, settings)
     trained.save(shop.spark, folder)
     return best_profile_scores(customers, trained.model, "n_purchases").drop("margin")
@@ -65,9 +67,10 @@ def next_brand_model(spark: SparkSession, source: str, output: str | None = None
     actual brand is among theirs.
     """
     folder, shop = output_folder(spark, output, "next-brand"), Shop(spark, source)
-    lines = materialize(next_brand.learning_lines(shop.purchases, shop.products), "learning-lines")
-    model = next_brand.fit_brand_model(lines).save(f"{folder}/model")
-    ranked = publish_table(next_brand.recommend(lines, model, n_brands), f"{folder}/recommendations")
+    with releasing_intermediates():
+        lines = materialize(next_brand.learning_lines(shop.purchases, shop.products), "learning-lines")
+        model = next_brand.fit_brand_model(lines).save(f"{folder}/model")
+        ranked = publish_table(next_brand.recommend(lines, model, n_brands), f"{folder}/recommendations")
     n_customers = F.count_if(F.col("position") == 1)
     hit_rate = F.try_divide(F.count_if(F.col("brand") == F.col("actual_brand")), n_customers)
     figures = ranked.agg(n_customers.alias("customers"), hit_rate.alias("hit_rate")).first()

@@ -21,6 +21,7 @@ from nextbuy.sources import files
 
 MAX_PENDING_CHANGES = 16
 MAX_PENDING_SHARE = 0.25
+MAX_APPENDED_FOLDERS = 256
 
 _DELETED = "_deleted"
 _STEP = "_step"
@@ -80,6 +81,8 @@ class StoredTable:
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
         self._commit(batch_id, schema=rows.schema.jsonValue(), base=[*self._version.base, self._write(rows)])
+        if len(self._version.base) > MAX_APPENDED_FOLDERS:
+            self._fold_appends()
 
     def upsert(self, rows: DataFrame, batch_id: int = -1, clear: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in ``rows``, and drop those of the keys in ``clear``.
@@ -123,6 +126,12 @@ class StoredTable:
         else:
             self._commit(changes=[self._write(self._latest_changes())])
 
+    def _fold_appends(self) -> None:
+        """Merge the smaller half of the folders, so that large ones are rarely rewritten."""
+        by_size = sorted(self._version.base, key=lambda name: self._size([name]), reverse=True)
+        half = len(by_size) // 2
+        self._commit(base=[*by_size[:half], self._write(self._scan(by_size[half:]).drop(_DELETED))])
+
     def _size(self, names: Sequence[str]) -> int:
         return sum(files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in names)
 

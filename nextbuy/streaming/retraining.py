@@ -15,7 +15,7 @@ from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from nextbuy.models.scoring import model_auc
 from nextbuy.models.training import train
 from nextbuy.models.trees import load_model
-from nextbuy.operators.histories import bags_ending_in_last_purchase, labelled_bags
+from nextbuy.operators.histories import bags_ending_in_last_purchase, cut_off_label
 from nextbuy.operators.purchases import PURCHASE_ORDER, purchases_of
 from nextbuy.operators.splitting import of_split, standing_hold_out
 from nextbuy.plans.shop import Shop
@@ -120,7 +120,7 @@ def _challenge(
     waiting: Decision, purchases: DataFrame, shop: Shop, folder: str, settings: BoostingSettings
 ) -> Decision:
     """Train and store a challenger and compare it with the serving model, if the data allows that yet."""
-    labelled = labelled_bags(bags_ending_in_last_purchase(purchases, shop.users, shop.products), shop.target_brands)
+    labelled = cut_off_label(bags_ending_in_last_purchase(purchases, shop.users, shop.products), shop.target_brands)
     examples = materialize(standing_hold_out(labelled, settings.seed), "examples")
     class_sizes = [row["count"] for row in examples.groupBy("split", "target").count().collect()]
     if len(class_sizes) < 2 * len((TRAIN, VALIDATION)):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nextbuy.config import EXAMPLE_KEY, HISTORIES
-from nextbuy.operators.histories import bags_ending_in_last_purchase, labelled_bags, labelled_examples
+from nextbuy.operators.histories import bags_ending_in_last_purchase, cut_off_label, labelled_examples
 from nextbuy.plans.preparation.dataset import build_training_dataset
 from nextbuy.plans.shop import Shop
 from nextbuy.sources.tables import MissingColumnsError
@@ -118,5 +118,5 @@ def test_bags_hold_the_same_tokens_and_labels_as_sequences(spark, awkward_shop):
 
     shop = Shop(spark, awkward_shop)
     tables = shop.purchases, shop.users, shop.products
-    from_bags = labelled_bags(bags_ending_in_last_purchase(*tables), shop.target_brands)
+    from_bags = cut_off_label(bags_ending_in_last_purchase(*tables), shop.target_brands)
     assert as_a_model_sees(from_bags) == as_a_model_sees(labelled_examples(*tables, shop.target_brands))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from nextbuy.config import CATEGORIES, FEATURES, HISTORIES
+from nextbuy.models import boosting
 from nextbuy.models.boosting import BoostingSettings, boost
 from nextbuy.models.learning_curve import auc_by_round, best_round
 from nextbuy.models.next_brand import HABIT_PRIOR, STEP_PRIOR
@@ -66,12 +67,19 @@ def test_every_tree_is_a_newton_step_on_all_rows(spark, awkward_shop, rounds, tr
         margin += step[leaf]
 
 
-def test_the_model_does_not_depend_on_row_order_or_batching(spark, small_shop):
+def test_the_model_depends_on_neither_partitions_nor_batches_nor_the_cache(spark, small_shop, monkeypatch):
     examples, settings = read_table(spark, small_shop, "examples"), BoostingSettings(rounds=40)
     first = boost(examples, settings)
+    next_pool = boosting._next_pool
+
+    def lose_the_cache_between_passes(*arguments):
+        spark.catalog.clearCache()
+        return next_pool(*arguments)
+
+    monkeypatch.setattr(boosting, "_next_pool", lose_the_cache_between_passes)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     try:
-        assert plain(boost(examples.orderBy("city", "age"), settings)) == plain(first)
+        assert plain(boost(examples.repartition(5, "city"), settings)) == plain(first)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
@@ -83,6 +91,18 @@ def test_age_is_learned_as_a_number(spark, tmp_path):
     assert tree.conditions == (Condition("age", border=47.0),)
 
 
+def test_a_strong_signal_for_a_very_rare_class_is_approached_without_overshooting(spark, tmp_path):
+    fans = [{"brand": "Aster", "target": int(n < 30)} for n in range(1_000)]
+    others = [{"brand": "Gorse", "target": int(n < 10)} for n in range(39_000)]
+    examples = read_table(spark, write_tables(tmp_path, examples=fans + others), "examples")
+    model = boost(examples, BoostingSettings(rounds=100, depth=1, learning_rate=0.1))
+
+    fan = dict.fromkeys(FEATURES) | fans[0]
+    margins = np.cumsum([tree.leaves[leaf_of(tree, fan)] for tree in model.trees])
+    best_margin = math.log(math.sqrt(39_960 / 40) * 30 / 970)
+    assert margins[-1] == pytest.approx(best_margin, abs=0.01) and margins.max() < best_margin + 0.01
+
+
 def test_training_needs_both_classes(spark, tmp_path):
     source = write_tables(tmp_path, examples=[{"example_id": n, "split": "train", "target": 0} for n in range(9)])
     with pytest.raises(ValueError, match="both targets"):

@@ -100,6 +100,15 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_folding(spark, tmp_path,
     assert table.unused_folders() and at_the_start.count() == 4
 
 
+def test_many_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_APPENDED_FOLDERS", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for batch_id in range(7):
+        table.append(pairs(spark, (batch_id, "a")), batch_id)
+    assert content(table) == [(batch_id, "a") for batch_id in range(7)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3 and table.has_batch(6)
+
+
 def test_a_stop_before_the_commit_leaves_the_old_table(spark, tmp_path, monkeypatch):
     def stop(*arguments):
         raise RuntimeError("stopped")
