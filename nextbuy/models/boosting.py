@@ -108,7 +108,7 @@ def _grow_model(rows: DataFrame, counts: dict[int, int], settings: BoostingSetti
     return TreeModel((trees[0]._replace(leaves=trees[0].leaves + prior), *trees[1:]))
 
 
-def _on_grid(values):
+def _on_grid(values: np.ndarray | float) -> np.ndarray | float:
     return np.round(values / _GRID) * _GRID
 
 
@@ -168,7 +168,9 @@ def _sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(index, row, size) for row in values], dtype=float)
 
 
-def _sums_batch(feature: str, sums: np.ndarray, tokens: pa.Array | None = None, numbers=None) -> pa.RecordBatch:
+def _sums_batch(
+    feature: str, sums: np.ndarray, tokens: pa.Array | None = None, numbers: np.ndarray | None = None
+) -> pa.RecordBatch:
     size = sums.shape[1]
     return pa.record_batch(
         {
@@ -239,5 +241,6 @@ def _next_pool(
     gain = _split_gain(np.array(list(sums.values())).T, by_cell.sum(axis=1, keepdims=True), settings.l2)
     gain *= random.uniform(0.9, 1.1, len(gain))
     ranked = [condition for _, condition in sorted(zip(-gain, sums), key=lambda entry: entry[0])]
+    # Neighbouring age borders say nearly the same, and a stored test never has an empty token.
     surplus_ages = set([condition for condition in ranked if condition.feature == "age"][_AGE_BORDERS_PER_POOL:])
     return [condition for condition in ranked if condition not in surplus_ages and condition.token != ""][:POOL_SIZE]

@@ -17,7 +17,7 @@ from nextbuy.config import FEATURES
 from nextbuy.functions.numeric import sigmoid
 from nextbuy.models.trees import ExampleBatch, Tree, TreeModel
 from nextbuy.operators.metrics import class_metrics, overall_auc, roc_auc
-from nextbuy.operators.purchases import join_profiles
+from nextbuy.operators.purchases import distinct_profiles, join_profiles
 from nextbuy.sources.workspace import materialize, releasing_intermediates
 
 
@@ -65,7 +65,7 @@ def best_profile_scores(profiles: DataFrame, model: TreeModel, *keep: str) -> Da
 
 def customer_scores(bags: DataFrame, users: DataFrame, model: TreeModel) -> DataFrame:
     """Score customers from the bags of their purchases and their profiles in ``users``."""
-    return best_profile_scores(join_profiles(bags, users), model)
+    return best_profile_scores(join_profiles(bags, distinct_profiles(users)), model)
 
 
 def _feature_bits(tree: Tree) -> dict[str, int]:

@@ -6,7 +6,7 @@ catalogue, however much an account buys. Models ask only whether a token occurs
 two apart, so jobs that go straight from order lines to a model or a score use bags.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,16 @@ from nextbuy.functions.text import last_piece, repeated, without_last_piece
 from nextbuy.operators.ordered import COPIES, SLICE, summed
 from nextbuy.operators.purchases import (
     PURCHASE_ORDER,
+    count_purchases,
     describe_products,
+    distinct_profiles,
     in_purchase_order,
     is_target,
+    join_products,
     join_profiles,
 )
+from nextbuy.operators.skew import broadcast_if_small
+from nextbuy.sources.workspace import materialize
 
 # This many purchases make a row of about 150 MB. Spark's hard limit is 2 GB.
 LONGEST_PRACTICAL_SEQUENCE = 5_000_000
@@ -31,7 +36,7 @@ _SUMMARY = {"n_purchases": F.sum, "first_at": F.min, "last_at": F.max}
 
 def sequences(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """One row per customer with ``n_purchases``, ``first_at``, ``last_at`` and the three sequences."""
-    return _in_sequence(purchases, products, _as_text).select("user_id", *_SUMMARY, *HISTORIES)
+    return _in_sequence(purchases, products).select("user_id", *_SUMMARY, *HISTORIES)
 
 
 def sequence_segments(purchases: DataFrame, products: DataFrame, length: int) -> DataFrame:
@@ -44,13 +49,9 @@ def sequence_segments(purchases: DataFrame, products: DataFrame, length: int) ->
     return _as_text(runs).select("user_id", "segment", *_SUMMARY, *HISTORIES)
 
 
-def sequences_fit_in_rows(purchases: DataFrame) -> bool:
+def sequences_fit_in_rows(purchases: DataFrame, users: DataFrame) -> bool:
     """Whether even the busiest account's sequences are short enough to be handled as single texts."""
-    return purchases.groupBy("user_id").count().where(F.col("count") > LONGEST_PRACTICAL_SEQUENCE).isEmpty()
-
-
-def _as_text(runs: DataFrame) -> DataFrame:
-    return runs.withColumns({name: F.array_join(f"run.{name}", SEPARATOR) for name in HISTORIES})
+    return count_purchases(purchases, users).where(F.col("n_purchases") > LONGEST_PRACTICAL_SEQUENCE).isEmpty()
 
 
 def labelled_examples(
@@ -61,33 +62,25 @@ def labelled_examples(
     The result is that of joining ``users`` to every line first, where a repeated ``users`` row
     repeats each purchase. Joining after the aggregation gives the same and moves far less data.
     """
+    return cut_off_label(_in_sequence(purchases, products, distinct_profiles(users)), target_brands)
 
-    def spell_out(runs: DataFrame) -> DataFrame:
-        times = F.col("profile_rows")
-        return join_profiles(runs, users).withColumns({name: _joined(f"run.{name}", times) for name in HISTORIES})
-
-    return cut_off_label(_in_sequence(purchases, products, spell_out), target_brands)
-
-
-def _joined(values: str, times: Column) -> Column:
-    each_repeated = F.transform(values, lambda value: repeated(value, times))
-    return F.array_join(F.when(times == 1, F.col(values)).otherwise(each_repeated), SEPARATOR)
 
+def _in_sequence(purchases: DataFrame, products: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """The sequences of each customer, or of each of their ``profiles`` if those are given.
 
-def _in_sequence(purchases: DataFrame, products: DataFrame, spell_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Sort purchases into runs that ``spell_out`` turns into text.
-
-    An ordinary customer is one run. A heavy account is sorted as many runs in parallel, whose texts
-    only have to be strung together.
+    An ordinary customer's purchases are sorted as one *run*. A heavy account is sorted and turned into
+    text as many runs in parallel, and the task that makes its row only strings those texts together.
     """
     lines = purchases.select("user_id", "product_id", *PURCHASE_ORDER)
     order = in_purchase_order(lines)
     lines = order.fold_copies(lines)
-    whole = spell_out(_runs(lines.where(~order.is_heavy), products, ["user_id"])).drop("run")
+    whole = _as_text(_runs(lines.where(~order.is_heavy), products, ["user_id"]), profiles)
     if not order.has_heavy_groups:
         return whole
 
-    pieces = spell_out(_runs(order.with_slice(lines.where(order.is_heavy)), products, order.task_key))
+    if profiles is not None:
+        profiles = broadcast_if_small(materialize(profiles.where(order.is_heavy), "heavy-profiles"))
+    pieces = _as_text(_runs(order.with_slice(lines.where(order.is_heavy)), products, order.task_key), profiles)
     customer = [name for name in whole.columns if name not in (*_SUMMARY, *HISTORIES)]
     in_order = {name: F.sort_array(F.collect_list(F.struct(SLICE, name)))[name] for name in HISTORIES}
     strung = pieces.groupBy(*customer).agg(
@@ -109,6 +102,18 @@ def _runs(lines: DataFrame, products: DataFrame, key: Sequence[str]) -> DataFram
     )
 
 
+def _as_text(runs: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """Join each run's values; with ``profiles``, once per profile and each value once per ``users`` row."""
+    times = F.lit(1) if profiles is None else F.col("profile_rows")
+
+    def joined(values: Column) -> Column:
+        each_repeated = F.transform(values, lambda value: repeated(value, times))
+        return F.array_join(F.when(times == 1, values).otherwise(each_repeated), SEPARATOR)
+
+    rows = runs if profiles is None else join_profiles(runs, profiles)
+    return rows.withColumns({name: joined(F.col("run")[name]) for name in HISTORIES}).drop("run")
+
+
 def cut_off_label(customers: DataFrame, target_brands: Sequence[str]) -> DataFrame:
     """Make examples of the repeat customers among histories that end in the last purchase."""
     return customers.where(F.col("n_purchases") * F.col("user_rows") > 1).select(
@@ -130,9 +135,12 @@ def bags_ending_in_last_purchase(purchases: DataFrame, users: DataFrame, product
 
     The rows can be scored as they are, and ``cut_off_label`` turns them into training examples.
     """
-    kinds = describe_products(purchases, products).groupBy("user_id", *HISTORIES)
+    # All unknown products count as one, so no customer has more kinds than the catalogue has products.
+    known = join_products(purchases, products.select("id", F.col("id").alias("known_id")))
+    kinds = known.groupBy("user_id", F.col("known_id").alias("product_id"))
     counted = kinds.agg(F.max(F.struct(*PURCHASE_ORDER)).alias("latest"), F.count("*").alias("n"))
-    customers = counted.groupBy("user_id").agg(
+    described = describe_products(counted.repartition("user_id"), products)
+    customers = described.groupBy("user_id").agg(
         F.sum("n").alias("n_purchases"),
         F.sort_array(F.collect_list(F.struct("latest", "n", *HISTORIES))).alias("kinds"),
     )
@@ -140,4 +148,5 @@ def bags_ending_in_last_purchase(purchases: DataFrame, users: DataFrame, product
     n_earlier = F.size("kinds") - (last["n"] * F.col("profile_rows") == 1).cast("int")
     earlier = {name: F.sort_array(F.array_distinct(F.slice(f"kinds.{name}", 1, n_earlier))) for name in HISTORIES}
     texts = [F.concat_ws(SEPARATOR, earlier[name], last[name]).alias(name) for name in HISTORIES]
-    return join_profiles(customers, users).select("user_id", "n_purchases", "user_rows", *PROFILE, *texts)
+    profiled = join_profiles(customers, distinct_profiles(users))
+    return profiled.select("user_id", "n_purchases", "user_rows", *PROFILE, *texts)

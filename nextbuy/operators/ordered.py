@@ -124,8 +124,14 @@ class OrderedGroups:
         end_of_block = F.least(last, F.col(number) + _COPIES_PER_BLOCK - 1)
         return blocks.withColumn(number, F.explode(F.sequence(number, end_of_block)))
 
-    def annotate(self, rows: DataFrame, *tie_break: str, **measures: Measure) -> DataFrame:
-        """Add one column per measure. Copies follow each other, ordered by ``tie_break`` if given."""
+    def annotate(
+        self, rows: DataFrame, *tie_break: str, aggregated_from: DataFrame | None = None, **measures: Measure
+    ) -> DataFrame:
+        """Add one column per measure. Copies follow each other, ordered by ``tie_break`` if given.
+
+        If ``rows`` hold sums of the rows ``aggregated_from``, the slices' totals are taken from those
+        directly, so that the aggregation runs only once.
+        """
         rows = self.with_slice(rows)
         order = [*self.order, *tie_break]
         own = {name: m.aggregate(m.value).over(_window(self.task_key, order, m.frame)) for name, m in measures.items()}
@@ -134,7 +140,7 @@ class OrderedGroups:
             return annotated
 
         # One row per slice, so at most about twice MAX_SLICES rows whatever the size of the table.
-        others = F.broadcast(self._across_slices(rows, measures))
+        others = F.broadcast(self._across_slices(rows if aggregated_from is None else aggregated_from, measures))
         merged = {}
         for name, measure in measures.items():
             across = F.col("_others")[name]
@@ -144,7 +150,7 @@ class OrderedGroups:
         return joined.withColumns(merged).drop("_task", "_others")
 
     def _across_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        slices = rows.where(self.is_heavy).groupBy(*self.task_key)
+        slices = self.with_slice(rows.where(self.is_heavy)).groupBy(*self.task_key)
         totals = slices.agg(*[self._whole_slice(measure).alias(name) for name, measure in measures.items()])
         across = [m.aggregate(n).over(_window(self.group, [SLICE], m.frame)).alias(n) for n, m in measures.items()]
         return totals.select(F.struct(*self.task_key).alias("_task"), F.struct(*across).alias("_others"))

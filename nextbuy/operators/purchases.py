@@ -109,17 +109,19 @@ def repeat_customer_lines(lines: DataFrame, users: DataFrame, products: DataFram
 
 
 def distinct_profiles(users: DataFrame) -> DataFrame:
-    """One row per customer and profile, as models see it; ``profile_rows`` counts its ``users`` rows."""
+    """One row per customer and profile, as models see it.
+
+    ``profile_rows`` and ``user_rows`` say how many ``users`` rows have this profile and this id.
+    """
     profile = [*[or_missing(name).alias(name) for name in CATEGORIES], F.col("age").cast("double").alias("age")]
-    return users.groupBy(F.col("id").alias("user_id"), *profile).agg(F.count("*").alias("profile_rows"))
+    profiles = users.groupBy(F.col("id").alias("user_id"), *profile).agg(F.count("*").alias("profile_rows"))
+    return profiles.withColumn("user_rows", F.sum("profile_rows").over(Window.partitionBy("user_id")))
 
 
-def join_profiles(customers: DataFrame, users: DataFrame) -> DataFrame:
-    """Give rows that are already aggregated per customer each of the customer's distinct profiles.
+def join_profiles(customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Give rows that are already aggregated per customer each of the customer's ``distinct_profiles``.
 
-    ``profile_rows`` and ``user_rows`` say how many ``users`` rows have this profile and this id. A
-    customer without any counts as having one row of missing values.
+    A customer without any counts as having one ``users`` row of missing values.
     """
-    user_rows = F.sum("profile_rows").over(Window.partitionBy("user_id"))
-    joined = customers.join(distinct_profiles(users).withColumn("user_rows", user_rows), "user_id", "left")
+    joined = customers.join(profiles, "user_id", "left")
     return joined.fillna({**dict.fromkeys(CATEGORIES, MISSING), "profile_rows": 1, "user_rows": 1})

@@ -23,6 +23,7 @@ def _cumulative_counts(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per distinct score: ``tp`` and ``fp`` at or above it, and the group's ``positives`` and ``negatives``."""
     counts = OrderedGroups(scored, group, ["score"]).annotate(
         score_counts(scored, group),
+        aggregated_from=scored.withColumns({"n_positive": F.col("target"), "n_negative": 1 - F.col("target")}),
         positives_above=summed("n_positive", "after"),
         negatives_above=summed("n_negative", "after"),
         positives=summed("n_positive", "overall"),
@@ -179,6 +180,9 @@ def _centred_ranks(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """The mean ``rank`` of each distinct score's rows, less the mean rank of the whole group."""
     counts = scores.groupBy(*group, "score").count()
     placed = OrderedGroups(scores, group, ["score"]).annotate(
-        counts, below=summed("count", "before"), n=summed("count", "overall")
+        counts,
+        aggregated_from=scores.withColumn("count", F.lit(1)),
+        below=summed("count", "before"),
+        n=summed("count", "overall"),
     )
     return placed.select(*group, "score", (F.col("below") + (F.col("count") - F.col("n")) / 2).alias("rank"))

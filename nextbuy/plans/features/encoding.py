@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextbuy.config import HISTORIES, TEXT_FEATURES, TRAIN
 from nextbuy.operators import features
 from nextbuy.operators.sketches import estimated_frequent
+from nextbuy.operators.skew import use_all_cores
 from nextbuy.operators.splitting import of_split
 from nextbuy.sources.outputs import publish_table
 from nextbuy.sources.tables import read_table
@@ -18,7 +19,7 @@ def split_class_weights(spark: SparkSession, source: str) -> DataFrame:
 
 def history_tokens(spark: SparkSession, source: str) -> DataFrame:
     """The tokens of each example's three histories, with how often and how recently each occurs."""
-    return features.token_usage(read_table(spark, source, "examples"))
+    return features.token_usage(use_all_cores(read_table(spark, source, "examples")))
 
 
 def token_dictionary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -33,7 +34,7 @@ def encoded_feature_sets(spark: SparkSession, source: str, output: str | None =
     folder = output_folder(spark, output, "feature-sets")
     dictionary = publish_table(features.fit_dictionary(examples, TEXT_FEATURES), f"{folder}/dictionary")
     weights = features.class_weights(features.count_classes(of_split(examples, TRAIN)))
-    return features.encode(examples, dictionary, weights)
+    return features.encode(use_all_cores(examples), dictionary, weights)
 
 
 def category_target_encoding(spark: SparkSession, source: str) -> DataFrame:

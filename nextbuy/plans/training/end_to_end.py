@@ -78,7 +78,7 @@ def end_to_end_training_run(
     shop = Shop(spark, source, excluded_status, target_brands)
 
     def build_dataset(draft: str) -> None:
-        shop.examples(compact=not sequences_fit_in_rows(shop.purchases)).write.parquet(draft)
+        shop.examples(compact=not sequences_fit_in_rows(shop.purchases, shop.users)).write.parquet(draft)
 
     def split_dataset(draft: str) -> None:
         dataset = spark.read.schema(DATASET_SCHEMA).parquet(f"{folder}/dataset")
