@@ -8,7 +8,8 @@ Here one pass serves ``trees_per_pass`` rounds. It sums the gradient and curvatu
 
 Any tree over the pooled conditions is constant on each cell, so the next rounds are boosted on the
 cells alone. Between passes a cell's loss follows a logistic curve with the cell's slope and
-curvature. That is exact if its rows share one margin, and right to second order otherwise.
+curvature. That is exact if its rows share one margin, and right to second order otherwise. The
+price of the saved passes is that a condition must matter on its own before trees can combine it.
 
 Every train row counts in every pass. What comes back from a pass is at most ``2**POOL_SIZE`` cells
 and a shortlist, whatever the number of rows or tokens. Tasks keep no state, so a lost executor costs

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import FEATURES, SEED, TRAIN, VALIDATION
 from nextbuy.models.trees import MAX_TREES, ExampleBatch, TreeModel
-from nextbuy.operators.features import class_weights
+from nextbuy.operators.features import class_weights, count_classes, weight_of_target
 from nextbuy.operators.metrics import band_auc, merge_bands
 from nextbuy.operators.skew import use_all_cores
 from nextbuy.operators.splitting import of_split
@@ -31,6 +31,7 @@ MAX_BANDS = 8_192
 CURVE_SCHEMA = "tree_no bigint, train_logloss double, validation_logloss double, validation_auc double"
 
 _SAMPLES_PER_BAND = 32
+_LOSSES_SCHEMA = "tree_no bigint, split string, loss double, weight double"
 _MARGINS_SCHEMA = "tree_no bigint, band int, margins array<double>, positives array<int>, negatives array<int>"
 _BAND_SCHEMA = "tree_no bigint, band int, n_positive bigint, n_negative bigint, wins double"
 
@@ -77,33 +78,27 @@ def _replay(model: TreeModel, batch: pa.RecordBatch) -> Iterator[tuple[int, np.n
 
 def _loss_by_round(model: TreeModel, examples: DataFrame) -> dict[tuple[int, str], float]:
     """Weighted mean log loss by tree and split. A class that train lacks weighs 1."""
-    rows = use_all_cores(examples.where(F.col("split").isin(TRAIN, VALIDATION)).select(*FEATURES, "split", "target"))
-    kinds = [(split, target) for split in (TRAIN, VALIDATION) for target in (0, 1)]
-
-    def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_rows, losses = np.zeros(len(kinds), np.int64), np.zeros((len(model.trees), len(kinds)))
-        for batch in batches:
-            target = batch["target"].to_numpy()
-            kind = 2 * pc.equal(batch["split"], VALIDATION).to_numpy(zero_copy_only=False) + target
-            n_rows += np.bincount(kind, minlength=len(kinds))
-            for loss, (_, margins) in zip(losses, _replay(model, batch)):
-                loss += np.bincount(kind, np.logaddexp(0, (1 - 2 * target) * margins), len(kinds))
-        index, kind = np.indices(losses.shape).reshape(2, -1)
-        yield pa.record_batch({"index": index, "kind": kind, "n_rows": n_rows[kind], "loss": losses.ravel()})
-
-    partial_sums = rows.mapInArrow(sum_losses, "index bigint, kind bigint, n_rows bigint, loss double")
-    sums = partial_sums.groupBy("index", "kind").sum("n_rows", "loss")
-    counts, losses = {}, {}
-    for index, kind, n_rows, loss in collect_at_most(sums, len(kinds) * MAX_TREES, "loss sums"):
-        counts[kinds[kind]], losses[index, kinds[kind]] = n_rows, loss
-    weights = {0: 1.0, 1: 1.0} | class_weights({t: counts[TRAIN, t] for t in (0, 1) if counts.get((TRAIN, t))})
-    split_weight = {split: sum(w * counts.get((split, t), 0) for t, w in weights.items()) for split, _ in kinds}
-    return {
-        (tree.number, split): sum(w * losses[index, (split, t)] for t, w in weights.items()) / split_weight[split]
-        for index, tree in enumerate(model.trees)
-        for split in split_weight
-        if split_weight[split]
-    }
+    counts = count_classes(of_split(examples, TRAIN))
+    weight = F.coalesce(weight_of_target(class_weights(counts)), F.lit(1.0)).alias("weight")
+    rows = examples.where(F.col("split").isin(TRAIN, VALIDATION)).select(*FEATURES, "split", "target", weight)
+    sums = use_all_cores(rows, sum(counts.values())).mapInArrow(partial(_loss_sums, model), _LOSSES_SCHEMA)
+    means = sums.groupBy("tree_no", "split").agg(F.sum("loss") / F.sum("weight"))
+    return {(tree_no, split): loss for tree_no, split, loss in collect_at_most(means, 2 * MAX_TREES, "losses")}
+
+
+def _loss_sums(model: TreeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task: the weighted loss and the weight of each batch, by tree and split."""
+    for batch in batches:
+        sign, weight = 1 - 2 * batch["target"].to_numpy(), batch["weight"].to_numpy()
+        splits = batch["split"].dictionary_encode()
+        split_of_row, names = splits.indices.to_numpy(), splits.dictionary.to_pylist()
+        weights = np.bincount(split_of_row, weight)
+        sums = []
+        for tree_no, margins in _replay(model, batch):
+            losses = np.bincount(split_of_row, weight * np.logaddexp(0, sign * margins))
+            for split, loss, split_weight in zip(names, losses, weights):
+                sums.append({"tree_no": tree_no, "split": split, "loss": loss, "weight": split_weight})
+        yield pa.RecordBatch.from_pylist(sums)
 
 
 def auc_by_round(model: TreeModel, examples: DataFrame, band_rows: int = BAND_ROWS) -> dict[int, float | None]:
@@ -147,7 +142,7 @@ def _margins_by_band(
             )
 
 
-def _count_by_margin(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray):
+def _count_by_margin(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> tuple[np.ndarray, ...]:
     distinct, index = np.unique(margins, return_inverse=True)
     return distinct, np.bincount(index, positives), np.bincount(index, negatives)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import CATEGORIES, HISTORIES, TEXT_FEATURES, TRAIN
+from nextbuy.functions.numeric import total
 from nextbuy.functions.text import or_missing
 from nextbuy.operators.features import held_tokens, train_target_rate
 from nextbuy.operators.skew import lookup_join
@@ -50,28 +51,31 @@ def unseen_coverage(examples: DataFrame) -> DataFrame:
 
 def stability_against_train(examples: DataFrame) -> DataFrame:
     """The population stability index of each held-out split against train, for each feature."""
-    sizes = dict(collect_at_most(examples.groupBy("split").count(), MAX_SPLITS, "splits"))
-    n_train = sizes.pop(TRAIN, 0)
-    bins = {**{name: or_missing(name) for name in CATEGORIES}, "age": _age_band(), "target": F.col("target")}
-    binned = examples.select("split", *[value.cast("string").alias(name) for name, value in bins.items()])
-
-    # Train is compared with itself as well and dropped at the end, so that the list is never empty.
-    sides = [
-        F.struct(F.lit(split).alias("split"), F.lit(size).alias("size"), F.count_if(F.col("split") == split).alias("n"))
-        for split, size in {TRAIN: n_train, **sizes}.items()
-    ]
-    by_bin = binned.unpivot("split", None, "feature", "bin").groupBy("feature", "bin")
-    per_bin = by_bin.agg(F.array(*sides).alias("sides"))
-    per_bin = materialize(per_bin.select("feature", "sides"), "bins")
-    compared = per_bin.select("feature", F.col("sides")[0]["n"].alias("n_in_train"), F.inline("sides"))
-    compared = compared.where((F.col("split") != TRAIN) & (F.col("n") + F.col("n_in_train") > 0))
-
-    # One row per split and feature, of which there are at most 5 * MAX_SPLITS.
-    n_bins = F.broadcast(compared.groupBy("split", "feature").agg(F.count("*").alias("n_bins")))
-    share = (F.col("n") + BIN_SMOOTHING) / (F.col("size") + BIN_SMOOTHING * F.col("n_bins"))
-    train_share = (F.col("n_in_train") + BIN_SMOOTHING) / (n_train + BIN_SMOOTHING * F.col("n_bins"))
+    bins = materialize(_smoothed_bins(examples), "bins")
+    totals = bins.groupBy("split", "feature").agg(
+        F.count("*").alias("n_bins"), F.sum("in_split").alias("split_total"), F.sum("in_train").alias("train_total")
+    )
+    share, train_share = F.col("in_split") / F.col("split_total"), F.col("in_train") / F.col("train_total")
     index = F.sum((share - train_share) * F.log(share / train_share)).alias("stability_index")
-    return compared.join(n_bins, ["split", "feature"]).groupBy("split", "feature", "n_bins").agg(index)
+    # The totals have one row per split and feature: at most 5 * MAX_SPLITS.
+    return bins.join(F.broadcast(totals), ["split", "feature"]).groupBy("split", "feature", "n_bins").agg(index)
+
+
+def _smoothed_bins(examples: DataFrame) -> DataFrame:
+    """For each held-out split, the bins that it or train has, with their smoothed sizes on both sides."""
+    is_train = F.col("split") == TRAIN
+    held_out = collect_at_most(examples.where(~is_train).select("split").distinct(), MAX_SPLITS, "splits")
+    bin_of = {**{name: or_missing(name) for name in CATEGORIES}, "age": _age_band(), "target": F.col("target")}
+    binned = examples.select("split", *[value.cast("string").alias(name) for name, value in bin_of.items()])
+    sizes = binned.unpivot("split", None, "feature", "bin").groupBy("split", "feature", "bin").count()
+
+    # Train's bins take part in every comparison, another split's only in its own.
+    every_comparison = F.lit([row.split for row in held_out]).cast("array<string>")
+    compared = sizes.withColumn("comparison", F.explode(F.when(is_train, every_comparison).otherwise(F.array("split"))))
+    return compared.groupBy(F.col("comparison").alias("split"), "feature", "bin").agg(
+        (total(F.when(~is_train, F.col("count"))) + BIN_SMOOTHING).alias("in_split"),
+        (total(F.when(is_train, F.col("count"))) + BIN_SMOOTHING).alias("in_train"),
+    )
 
 
 def segment_rates(examples: DataFrame) -> DataFrame:

@@ -145,8 +145,15 @@ def bags_ending_in_last_purchase(purchases: DataFrame, users: DataFrame, product
         F.sort_array(F.collect_list(F.struct("latest", "n", *HISTORIES))).alias("kinds"),
     )
     last = F.element_at("kinds", -1)
-    n_earlier = F.size("kinds") - (last["n"] * F.col("profile_rows") == 1).cast("int")
-    earlier = {name: F.sort_array(F.array_distinct(F.slice(f"kinds.{name}", 1, n_earlier))) for name in HISTORIES}
-    texts = [F.concat_ws(SEPARATOR, earlier[name], last[name]).alias(name) for name in HISTORIES]
+    earlier = F.slice("kinds", 1, F.size("kinds") - (last["n"] == 1).cast("int"))
+    values = [F.array_distinct(earlier[name]).alias(name) for name in HISTORIES]
+    customers = customers.select("user_id", "n_purchases", last.alias("last"), *values)
+
+    def text(name: str) -> Column:
+        # A repeated ``users`` row repeats the last purchase, which makes it an earlier one as well.
+        last_value = F.col("last")[name]
+        bag = F.when(F.col("profile_rows") > 1, F.array_union(name, F.array(last_value))).otherwise(F.col(name))
+        return F.concat_ws(SEPARATOR, F.sort_array(bag), last_value).alias(name)
+
     profiled = join_profiles(customers, distinct_profiles(users))
-    return profiled.select("user_id", "n_purchases", "user_rows", *PROFILE, *texts)
+    return profiled.select("user_id", "n_purchases", "user_rows", *PROFILE, *map(text, HISTORIES))

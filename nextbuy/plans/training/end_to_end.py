@@ -98,7 +98,7 @@ def end_to_end_training_run(
 
     run = _Run(spark, folder, fresh)
     chosen_brands = None if target_brands is None else sorted(target_brands)
-    run.stage("dataset", build_dataset, source=source, excluded=excluded_status, brands=chosen_brands)
+    run.stage("dataset", build_dataset, source=source.rstrip("/"), excluded=excluded_status, brands=chosen_brands)
     run.stage("splits", split_dataset)
     run.stage("training", train_model, **asdict(settings))
     run.stage("metrics", log_metrics, run_id=run_id, metrics_table=metrics_table)

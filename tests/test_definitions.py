@@ -9,6 +9,14 @@ from nextbuy.jobs import JOBS
 from tests.comparing import assert_same_table, run_sql
 from tests.shops import awkward_tables, treated_as_large, write_tables
 
+# The shop of each case, and whether it is run with the plans for large tables.
+CASES = {
+    "ordinary": ("small_shop", False),
+    "heavy keys": ("small_shop", True),
+    "awkward and lopsided": ("lopsided_shop", False),
+    "awkward with heavy copies": ("awkward_shop", True),
+}
+
 
 @pytest.fixture(scope="module")
 def lopsided_shop(tmp_path_factory) -> str:
@@ -21,16 +29,14 @@ def lopsided_shop(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("lopsided"), **tables)
 
 
-@pytest.fixture(scope="module", params=["small_shop", "lopsided_shop", "awkward_shop"])
+@pytest.fixture(scope="module", params=list(CASES))
 def results(spark, request):
-    """A shop, and the selected jobs' results on it. The jobs are tiny, so they run side by side.
-
-    The awkward shop is run with the plans for large tables.
-    """
-    source = request.getfixturevalue(request.param)
+    """A case's shop, and the selected jobs' results on it. The jobs are tiny, so they run side by side."""
+    shop, as_large = CASES[request.param]
+    source = request.getfixturevalue(shop)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     jobs = [parameters["job"] for parameters in selected if parameters["results"] == request.param]
-    with treated_as_large(spark, request.param == "awkward_shop"), ThreadPoolExecutor(6) as pool:
+    with treated_as_large(spark, as_large), ThreadPoolExecutor(6) as pool:
         return source, {job: pool.submit(lambda job=job: job(spark, source).toArrow()) for job in jobs}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nextbuy.operators.ordered import COPIES, SLICE, OrderedGroups, greatest, nearest, summed
 from nextbuy.operators.skew import BROADCAST_BYTES, broadcast_if_small, lookup_join, many_to_many_left_join
 from nextbuy.sources.tables import read_table
-from nextbuy.sources.workspace import local_table
+from nextbuy.sources.workspace import local_table, materialize
 from tests.comparing import grouped, rows_of
 
 N_ROWS = 3_000
@@ -92,6 +92,24 @@ def test_a_left_join_with_heavy_keys_on_both_sides_equals_a_plain_one(spark, eve
     assert Counter(salted.collect()) == Counter(events.join(right, "name", "left").collect())
 
 
+def test_rerun_tasks_send_every_row_where_the_lost_ones_did(spark, events, as_if_large):
+    """If one side of a shuffle is lost and computed again, it must still fit the side that survived."""
+    rows = materialize(events.repartition(3), "events")
+    lookup = local_table(spark, [("heavy", 1)], "name string, partner int")
+    order = OrderedGroups(rows, ["name"], ["at", "id"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for shuffled in (lookup_join(rows, lookup, ["name"], "left"), order.annotate(rows, n=summed("id", "before"))):
+            first, again = (dict(_with_partition(shuffled)) for _ in range(2))
+            assert first == again and max(Counter(first.values()).values()) < N_ROWS / 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _with_partition(rows) -> list[tuple[int, int]]:
+    return [(row["id"], row["partition"]) for row in rows_of(rows.withColumn("partition", F.spark_partition_id()))]
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, awkward_shop):
     products = read_table(spark, awkward_shop, "products")
     of_unknown_size = spark.range(3)
