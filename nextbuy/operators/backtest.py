@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.operators.ordered import OrderedGroups, nearest
 from nextbuy.operators.purchases import describe_products, is_target
+from nextbuy.operators.skew import many_to_many_join
+
+CONVERSION_DAYS = 30
 
 
 def next_purchase_outcomes(
@@ -39,3 +42,23 @@ def next_purchase_outcomes(
         F.col("next.at").alias("next_purchased_at"),
         F.when(F.isnotnull("next"), is_target(F.col("brand"), target_brands)).alias("outcome"),
     )
+
+
+def conversion_period(time: str) -> Column:
+    """The number of the ``CONVERSION_DAYS``-long period that a time lies in."""
+    return F.floor(F.unix_date(F.col(time).cast("date")) / CONVERSION_DAYS)
+
+
+def conversions(offers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each offer with its customer's purchases in the ``CONVERSION_DAYS`` after it.
+
+    Those lie in the offer's period or the next, so the range join is an equi-join on the period and
+    compares a row only with rows near it in time.
+    """
+    period = conversion_period("scored_at")
+    offers = offers.withColumn("period", F.explode(F.array(period, period + 1)))
+    purchases = purchases.withColumn("period", conversion_period("purchased_at"))
+    deadline = F.col("scored_at") + F.expr(f"INTERVAL {CONVERSION_DAYS} DAYS")
+    in_time = (F.col("purchased_at") > F.col("scored_at")) & (F.col("purchased_at") <= deadline)
+    matches = many_to_many_join(purchases, offers, ["user_id", "period"], "inner").where(in_time)
+    return matches.select("score_id", "item_id", "model_name", "user_id", "scored_at", "purchased_at")

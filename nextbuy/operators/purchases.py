@@ -9,7 +9,7 @@ from nextbuy.config import CATEGORIES, EXCLUDED_STATUS, HISTORIES, MISSING, PROF
 from nextbuy.functions.numeric import total
 from nextbuy.functions.text import or_missing
 from nextbuy.operators.ordered import OrderedGroups
-from nextbuy.operators.skew import broadcast_if_small, many_to_many_left_join
+from nextbuy.operators.skew import broadcast_if_small, many_to_many_join
 from nextbuy.sources.workspace import materialize
 
 # Lines of one basket often share their time, so the line's id completes the order.
@@ -56,7 +56,7 @@ def ordered_lines(purchases: DataFrame, products: DataFrame, *keep: str) -> tupl
 
 def join_users(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Add the customer's columns: one row per matching ``users`` row, or one of nulls."""
-    return many_to_many_left_join(lines, _keyed_by_user_id(users), ["user_id"])
+    return many_to_many_join(lines, _keyed_by_user_id(users), ["user_id"], "left")
 
 
 def _keyed_by_user_id(users: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def repeat_customer_lines(lines: DataFrame, users: DataFrame, products: DataFram
     repeat_customers = count_purchases(lines, users).where(F.col("n_purchases") > 1)
     customers = join_users(materialize(repeat_customers, "repeat-customers"), users.drop("created_at"))
     narrow = lines.select("user_id", "product_id", *PURCHASE_ORDER)
-    theirs = many_to_many_left_join(narrow, customers, ["user_id"]).where(F.isnotnull("n_purchases"))
+    theirs = many_to_many_join(narrow, customers, ["user_id"], "inner")
     return join_products(theirs, products).fillna(MISSING, list(TEXT_FEATURES))
 
 

@@ -126,14 +126,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return _salted_join(rows, _heavy_keys(rows, on), lookup, {}, on, how)
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left ``lookup_join`` for a right side that may have heavy keys of its own."""
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or left ``lookup_join`` for a right side that may have heavy keys of its own."""
     if _is_small(right):
-        return left.join(F.broadcast(right), list(on), "left")
+        return left.join(F.broadcast(right), list(on), how)
     right = right.dropna(subset=list(on))
     heavy_left = _heavy_keys(left, on)
     heavy_right = {key: n for key, n in _heavy_keys(right, on).items() if key not in heavy_left}
-    joined = _salted_join(left, heavy_left, right.withColumn(_MATCHED, F.lit(True)), heavy_right, on, "left")
+    joined = _salted_join(left, heavy_left, right.withColumn(_MATCHED, F.lit(True)), heavy_right, on, how)
     # A key that is heavy on the right has partners, even if none of them drew a given salt.
     return joined.where(F.isnotnull(_MATCHED) | ~is_among(on, heavy_right)).drop(_MATCHED)
 

@@ -22,7 +22,7 @@ from nextbuy.plans.shop import Shop
 from nextbuy.sources.stored_table import StoredTable
 from nextbuy.sources.tables import stream_table
 from nextbuy.sources.workspace import local_table, materialize, output_folder, releasing_intermediates
-from nextbuy.streaming.runner import CATCH_UP, StreamSettings, advance_state, first_arrivals, follow
+from nextbuy.streaming.runner import CATCH_UP, StreamSettings, append_once, first_arrivals, follow
 
 log = logging.getLogger(__name__)
 
@@ -76,10 +76,7 @@ def retrain_on_stream(
     purchases, decisions = StoredTable(shop.spark, f"{folder}/purchases"), _decisions(shop.spark, folder)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if purchases.has_batch(batch_id):
-            advance_state(batch)
-        else:
-            purchases.append(batch, batch_id)
+        append_once(purchases, batch, batch_id)
         if decisions.has_batch(batch_id):
             return
         so_far, last = purchases.read(), _last_decision(decisions)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.session import is_local
-from nextbuy.sources.files import OwnFolder
+from nextbuy.sources import files
 from nextbuy.sources.stored_table import StoredTable
 from nextbuy.sources.workspace import shared_folder
 
@@ -67,21 +67,34 @@ def follow(
     stream: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None], folder: str, settings: StreamSettings
 ) -> None:
     """Run the stream into ``on_batch``, with its checkpoint in the job's folder."""
+    spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
+    if not files.exists(spark, checkpoint):
+        # Batches would be numbered from 0 again, and be mistaken for those that the tables already hold.
+        if any(StoredTable(spark, f"{folder}/{name}").exists() for name in files.list_names(spark, folder)):
+            raise FileExistsError(f"{folder} holds stored tables but no checkpoint; start in a new folder")
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-    with _state_defaults(stream.sparkSession):
-        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    with _state_defaults(spark):
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def advance_state(batch: DataFrame) -> None:
+def _advance_state(batch: DataFrame) -> None:
     """Compute a replayed batch whose rows are already stored: only that saves the stream's state."""
     batch.write.format("noop").mode("append").save()
 
 
+def append_once(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch to the table, unless it is a replay of one that is already there."""
+    if table.has_batch(batch_id):
+        _advance_state(batch)
+    else:
+        table.append(batch, batch_id)
+
+
 def maintain_table(
     stream: DataFrame,
     folder: str,
@@ -101,12 +114,12 @@ def maintain_table(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
-            advance_state(batch)
+            _advance_state(batch)
         elif finish is None:
             commit(batch, batch_id)
         else:
             # A stateful batch must run exactly once. Read from storage, it can be sampled and re-planned.
-            with OwnFolder(spark, f"{shared_folder(spark)}/intermediate", "batch") as staged:
+            with files.OwnFolder(spark, f"{shared_folder(spark)}/intermediate", "batch") as staged:
                 batch.write.parquet(staged)
                 commit(finish(spark.read.schema(batch.schema).parquet(staged)), batch_id)
 

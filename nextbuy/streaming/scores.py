@@ -1,21 +1,25 @@
 """Tables that follow the arriving score log."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.config import DECISION_THRESHOLD
+from nextbuy.operators.backtest import conversion_period, conversions
 from nextbuy.operators.metrics import confusion_counts, with_class_metrics
 from nextbuy.operators.purchases import PURCHASE_ORDER, describe_products, purchases_of
+from nextbuy.operators.skew import lookup_join
 from nextbuy.plans.shop import Shop
+from nextbuy.sources.stored_table import StoredTable
 from nextbuy.sources.tables import stream_table
-from nextbuy.sources.workspace import output_folder
-from nextbuy.streaming.runner import CATCH_UP, StreamSettings, first_arrivals, maintain_table
-
-CONVERSION_DAYS = 30
+from nextbuy.sources.workspace import materialize, output_folder, releasing_intermediates
+from nextbuy.streaming.runner import CATCH_UP, StreamSettings, append_once, first_arrivals, follow, maintain_table
 
 # Windows are counted from 1 January 1970, a Thursday; the first Monday came four days later.
 FOUR_WEEKS_FROM_EVERY_MONDAY = {"windowDuration": "28 days", "slideDuration": "7 days", "startTime": "4 days"}
 
+_OFFER = ("score_id", "model_name", "user_id", "scored_at")
+_PURCHASE = ("user_id", *PURCHASE_ORDER)
+
 
 def stream_model_monitor(
     spark: SparkSession, source: str, output: str | None = None, pace: StreamSettings = CATCH_UP
@@ -36,36 +40,55 @@ def stream_model_monitor(
 
 
 def stream_offer_conversions(
-    spark: SparkSession, source: str, output: str | None = None, pace: StreamSettings = CATCH_UP, n_salts: int = 4
+    spark: SparkSession, source: str, output: str | None = None, pace: StreamSettings = CATCH_UP
 ) -> DataFrame:
     """Match each high score with the same customer's target-brand purchases in the following 30 days.
 
-    Either side may arrive first, however late. The streams meet on customer, 30-day period and a
-    salt, so a row is compared only with rows near it in time, and a busy account's matches of one
-    period are shared among ``n_salts`` tasks. ``n_salts`` must stay the same across restarts.
+    Either side may arrive first, however late, so both are kept in the table ``history``, and each
+    micro-batch is joined with the part of it that is near in time. Unlike a stream-stream join, that
+    can share out a busy account, and costs no state lookup per match.
     """
-    shop = Shop(spark, source)
-    deadline = F.col("scored_at") + F.expr(f"INTERVAL {CONVERSION_DAYS} DAYS")
+    folder = output_folder(spark, output, "conversions")
+    history, matches = StoredTable(spark, f"{folder}/history"), StoredTable(spark, f"{folder}/table")
 
-    log = stream_table(spark, source, "score_log", pace.files_per_batch)
-    is_offer = (F.col("score") > DECISION_THRESHOLD) & F.isnotnull("user_id") & F.isnotnull("scored_at")
-    offers = (
-        first_arrivals(log.where(is_offer).select("score_id", "model_name", "user_id", "scored_at"), "score_id")
-        .withColumn("period", F.explode(F.array(_period(F.col("scored_at")), _period(deadline))))
-        .withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
-    )
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_once(history, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        if not matches.has_batch(batch_id):
+            with releasing_intermediates():
+                matches.append(_matches_completed_by(batch_id, history.read()), batch_id)
+
+    events = _offers_and_purchases(Shop(spark, source), pace)
+    follow(events, "append", on_batch, folder, pace)
+    if not matches.exists():
+        nothing = spark.createDataFrame([], events.schema)
+        return _match(nothing, nothing)
+    return matches.read()
+
+
+def _offers_and_purchases(shop: Shop, pace: StreamSettings) -> DataFrame:
+    """Both streams as one, each row once and with its ``period``."""
+    log = stream_table(shop.spark, shop.source, "score_log", pace.files_per_batch)
+    offers = log.where(F.col("score") > DECISION_THRESHOLD).select(*_OFFER).dropna()
+    offers = first_arrivals(offers, "score_id").withColumn("period", conversion_period("scored_at"))
+
+    items = stream_table(shop.spark, shop.source, "order_items", pace.files_per_batch)
+    bought = describe_products(purchases_of(items), shop.products).where(F.col("brand").isin(shop.target_brands))
+    bought = first_arrivals(bought.select(*_PURCHASE), "item_id")
+    return offers.unionByName(bought.withColumn("period", conversion_period("purchased_at")), allowMissingColumns=True)
 
-    items = stream_table(spark, source, "order_items", pace.files_per_batch)
-    on_offer = describe_products(purchases_of(items), shop.products).where(F.col("brand").isin(shop.target_brands))
-    bought = first_arrivals(on_offer.select("user_id", *PURCHASE_ORDER), "item_id").withColumns(
-        {"period": _period(F.col("purchased_at")), "salt": F.pmod(F.hash("item_id"), F.lit(n_salts))}
-    )
 
-    in_time = (F.col("purchased_at") > F.col("scored_at")) & (F.col("purchased_at") <= deadline)
-    matches = offers.join(bought, ["user_id", "period", "salt"]).where(in_time)
-    matches = matches.select("score_id", "item_id", "model_name", "user_id", "scored_at", "purchased_at")
-    return maintain_table(matches, output_folder(spark, output, "conversions"), pace)
+def _matches_completed_by(batch_id: int, history: DataFrame) -> DataFrame:
+    """The matches whose later half came with this batch."""
+    if batch_id == 0:
+        return _match(history, history)
+    new = materialize(history.where(F.col("batch_id") == batch_id), "new-events")
+    # The calendar bounds the periods. The filters reach the scan and skip most of the history's files.
+    near = sorted({row.period + step for row in new.select("period").distinct().collect() for step in (-1, 0, 1)})
+    earlier = history.where((F.col("batch_id") < batch_id) & F.col("period").isin(near))
+    theirs = materialize(lookup_join(earlier, new.select("user_id").distinct(), ["user_id"], "left_semi"), "old-events")
+    return _match(new, new.unionByName(theirs)).union(_match(theirs, new))
 
 
-def _period(time: Column) -> Column:
-    return F.floor(F.unix_date(time.cast("date")) / CONVERSION_DAYS)
+def _match(with_offers: DataFrame, with_purchases: DataFrame) -> DataFrame:
+    offers = with_offers.where(F.isnotnull("score_id")).select(*_OFFER)
+    return conversions(offers, with_purchases.where(F.isnotnull("item_id")).select(*_PURCHASE))

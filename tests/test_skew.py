@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.operators.ordered import COPIES, SLICE, OrderedGroups, greatest, nearest, summed
-from nextbuy.operators.skew import BROADCAST_BYTES, broadcast_if_small, lookup_join, many_to_many_left_join
+from nextbuy.operators.skew import BROADCAST_BYTES, broadcast_if_small, lookup_join, many_to_many_join
 from nextbuy.sources.tables import read_table
 from nextbuy.sources.workspace import local_table, materialize
 from tests.comparing import grouped, rows_of
@@ -84,12 +84,13 @@ def test_a_salted_join_equals_a_plain_one(spark, events, as_if_large, how):
     assert Counter(salted.collect()) == Counter(events.join(lookup, "name", how).collect())
 
 
-def test_a_left_join_with_heavy_keys_on_both_sides_equals_a_plain_one(spark, events, as_if_large):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_with_heavy_keys_on_both_sides_equals_a_plain_one(spark, events, as_if_large, how):
     light = events.where(F.col("name").startswith("light")).first().name
     partners = [(light, 0)] * 300 + [("heavy", n) for n in range(40)] + [(None, 1)] * 100 + [("unmatched", 2)] * 100
     right = local_table(spark, partners, "name string, partner int")
-    salted = many_to_many_left_join(events, right, ["name"])
-    assert Counter(salted.collect()) == Counter(events.join(right, "name", "left").collect())
+    salted = many_to_many_join(events, right, ["name"], how)
+    assert Counter(salted.collect()) == Counter(events.join(right, "name", how).collect())
 
 
 def test_rerun_tasks_send_every_row_where_the_lost_ones_did(spark, events, as_if_large):

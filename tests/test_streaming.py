@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from nextbuy.models.boosting import BoostingSettings
 from nextbuy.models.trees import load_model
 from nextbuy.sources import files
+from nextbuy.sources.stored_table import StoredTable
 from nextbuy.streaming import purchases, scores
 from nextbuy.streaming.retraining import retrain_and_promote, serving_model_path
 from nextbuy.streaming.runner import StreamSettings
@@ -60,6 +61,12 @@ def test_a_stream_with_nothing_to_read_gives_no_rows_and_leaves_the_session_as_i
     assert spark.conf.getAll == settings
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, small_shop, tmp_path):
+    StoredTable(spark, str(tmp_path / "table")).append(spark.range(1), batch_id=0)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        purchases.stream_purchase_extract(spark, small_shop, str(tmp_path))
+
+
 def test_a_model_is_promoted_only_if_it_beats_the_serving_one(spark, medium_shop, tmp_path):
     static = {table: read_rows(medium_shop, table) for table in ("users", "products", "target_brands")}
     source, output = write_tables(tmp_path / "shop", **static), str(tmp_path / "out")
