@@ -24,11 +24,11 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def number_records(records: DataFrame) -> DataFrame:
     """Give the records of CSV files a ``line_id`` from 1, by file name and position in the file."""
-    records = materialize(records, "records")
-    per_file = records.groupBy("file").agg(F.min("position").alias("start"), F.count("*").alias("n"))
-    per_file = materialize(per_file.withColumn("input", F.lit(0)), "files")
-    counted = OrderedGroups(per_file, ["input"], ["file"]).annotate(per_file, earlier=summed("n", "before"))
-    numbered = lookup_join(records, counted.select("file", "start", "earlier"), ["file"], "inner")
+    records, block = materialize(records, "records"), ["file", "block"]
+    blocks = records.groupBy(*block).agg(F.min("position").alias("start"), F.count("*").alias("n"))
+    blocks = materialize(blocks.withColumn("input", F.lit(0)), "blocks")
+    counted = OrderedGroups(blocks, ["input"], block).annotate(blocks, earlier=summed("n", "before"))
+    numbered = lookup_join(records, counted.select(*block, "start", "earlier"), block, "inner")
     line_id = F.col("earlier") + F.col("position") - F.col("start") + 1
     return numbered.select(line_id.alias("line_id"), "line", "fields")
 

@@ -145,9 +145,19 @@ def current_scores(score_log: DataFrame) -> DataFrame:
 
 
 def top_customers(scores: DataFrame, size: int) -> DataFrame:
-    """Each model's ``size`` best customers by ``position``. Spark keeps only that many per task."""
-    position = F.row_number().over(Window.partitionBy("model_name").orderBy(F.desc("score"), "user_id"))
-    return scores.withColumn("position", position).where(F.col("position") <= size)
+    """Each model's ``size`` best customers, numbered by ``position``.
+
+    For a short list, Spark keeps only that many rows per task before it shuffles. For a longer one it
+    doesn't, so the models are ranked in slices.
+    """
+    if size <= int(scores.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        best_first = Window.partitionBy("model_name").orderBy(F.desc("score"), "user_id")
+        ranked = scores.withColumn("position", F.row_number().over(best_first))
+    else:
+        rows = materialize(scores, "current-scores").withColumn("descending", -F.col("score"))
+        order = OrderedGroups(rows, ["model_name"], ["descending", "user_id"])
+        ranked = order.annotate(rows, ahead=summed(F.lit(1), "before")).withColumn("position", F.col("ahead") + 1)
+    return ranked.where(F.col("position") <= size).select(*scores.columns, F.col("position").cast("int"))
 
 
 def agreement(scores: DataFrame) -> DataFrame:

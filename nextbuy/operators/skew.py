@@ -18,7 +18,7 @@ from nextbuy.functions.numeric import total
 from nextbuy.sources import files
 
 # Session settings, with their defaults.
-BROADCAST_BYTES = ("spark.nextbuy.broadcastBytes", 8 << 20)
+BROADCAST_BYTES = ("spark.nextbuy.broadcastBytes", 10 << 20)
 MIN_SLICE_ROWS = ("spark.nextbuy.minSliceRows", 50_000)
 
 MAX_SLICES = 1 << 15

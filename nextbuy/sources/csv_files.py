@@ -16,8 +16,10 @@ from nextbuy.sources.tables import EXAMPLE_COLUMNS, as_ddl, require_columns
 
 KEY_COLUMNS = ("example_id", "user_id", "line_id")
 
-# Fields may hold line breaks, so a file is read by one task. Bounded files keep reading parallel.
+# A file whose fields hold line breaks can only be read by one task, so written files are kept small.
+# Inputs made of larger files are checked for such fields, and are read in parallel if they have none.
 RECORDS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 512 << 20
 
 _DIALECT = {
     "header": True,
@@ -55,14 +57,18 @@ def _write(examples: DataFrame, folder: str) -> None:
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    lines = spark.read.text(path)
+    has_large_files = files.size_in_bytes(spark, path) > LARGE_FILE_BYTES * len(lines.inputFiles())
+    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    line_by_line = has_large_files and lines.where(ends_inside_quotes).isEmpty()
+    return spark.read.options(**_DIALECT, multiLine=not line_by_line, enforceSchema=False)
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no CSV file or folder at {path}")
-    names = _reader(spark).csv(path).columns
+    names = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
     require_columns(path, names, list(EXAMPLE_COLUMNS))
     return names
 
@@ -82,7 +88,8 @@ def read_examples(spark: SparkSession, path: str) -> DataFrame:
         "age": F.nanvl(F.col("age").try_cast("double"), F.lit(None)),
         "target": F.when(target.isin(0, 1), target).otherwise(F.raise_error(f"{path} has a target other than 0 or 1")),
     }
-    return _reader(spark).csv(path, schema, mode="FAILFAST").withColumns(cleaned).select(*keys, *EXAMPLE_COLUMNS)
+    records = _reader(spark, path).csv(path, schema, mode="FAILFAST")
+    return records.withColumns(cleaned).select(*keys, *EXAMPLE_COLUMNS)
 
 
 def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -95,16 +102,17 @@ def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV input of unknown quality without stopping at broken records.
 
-    Returns ``file``, ``position`` (rising by one within a file), the record's text as ``line``, and
-    ``fields``: the eight example fields as text, or null if the record doesn't fit the header.
+    Returns the ``file`` and ``block`` that a record lies in, its ``position`` (rising by one within the
+    block), its text as ``line``, and its eight example ``fields``, or null if it doesn't fit the header.
     """
     header = _header(spark, path)
     schema = as_ddl(dict.fromkeys([*header, "_broken"], "string"))
-    records = _reader(spark).csv(path, schema, columnNameOfCorruptRecord="_broken")
+    records = _reader(spark, path).csv(path, schema, columnNameOfCorruptRecord="_broken")
     rewritten = F.to_csv(F.struct(*[f"`{name}`" for name in header]), {k: str(v) for k, v in _DIALECT.items()})
     fields = F.array(*[F.coalesce(name, F.lit("")) for name in EXAMPLE_COLUMNS])
     return records.select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.coalesce("_broken", rewritten).alias("line"),
         F.when(F.isnull("_broken"), fields).alias("fields"),

@@ -24,9 +24,9 @@ def run_sql(source: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def ask(source: str, statement: str) -> list[dict]:
-    """The rows of a statement that may use the shared terms."""
-    return run_sql(source, with_shared_terms(statement)).to_pylist()
+def term(source: str, name: str) -> list[dict]:
+    """All rows of a table or of one of the shared terms, such as ``purchases``."""
+    return run_sql(source, with_shared_terms(f"FROM {name}")).to_pylist()
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from nextbuy.session import get_session
-from tests.shops import awkward_tables, treated_as_large, write_tables
+from tests.shops import AS_IF_LARGE, awkward_tables, session_settings, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with treated_as_large(spark):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -26,6 +26,9 @@ _ARROW_TYPES = {
     SCHEMAS["saved_trees"]["tests"]: pa.list_(_TEST),
 }
 
+# Tiny tables then take the paths of huge ones: sliced groups, salted joins, no broadcasts by size.
+AS_IF_LARGE = {MIN_SLICE_ROWS[0]: "8", BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 TARGETS = ["Aster", "Birch", "Céleste"]
 VALUES = {
     "gender": ["F", "M", "f", "", "NA", None],
@@ -38,11 +41,10 @@ VALUES = {
 
 
 @contextmanager
-def treated_as_large(spark, enabled: bool = True):
-    """Make tiny tables take the paths of huge ones: sliced groups, salted joins, no broadcasts by size."""
-    settings = {MIN_SLICE_ROWS[0]: "8", BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+def session_settings(spark, settings: dict[str, str]):
+    """Use settings, which the session must not have of its own, within a block."""
     with ExitStack() as restore:
-        for name, value in settings.items() if enabled else ():
+        for name, value in settings.items():
             spark.conf.set(name, value)
             restore.callback(spark.conf.unset, name)
         yield

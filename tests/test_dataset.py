@@ -12,7 +12,7 @@ from nextbuy.operators.histories import bags_ending_in_last_purchase, cut_off_la
 from nextbuy.plans.preparation.dataset import build_training_dataset
 from nextbuy.plans.shop import Shop
 from nextbuy.sources.tables import MissingColumnsError
-from tests.comparing import ask, grouped, read_json, rows_of
+from tests.comparing import grouped, read_json, rows_of, term
 from tests.shops import as_arrow, write_tables
 
 HANES, DIESEL, HURLEY, TWO_PIECES, UNKNOWN = range(5)
@@ -93,7 +93,7 @@ def test_the_dataset_is_written_as_csv_and_the_extract_is_counted(examples, sour
     parts = [list(csv.reader(path.read_text().splitlines())) for path in (output / "dataset").glob("*.csv")]
     assert {tuple(part[0]) for part in parts} == {(*EXAMPLE_KEY, *HISTORIES, "target")}
     assert sum(len(part) - 1 for part in parts) == sum(map(len, examples.values()))
-    assert [read_json(output / "report.json")] == ask(source, "SELECT count(*) AS extracted_rows FROM extracted_lines")
+    assert read_json(output / "report.json") == {"extracted_rows": len(term(source, "extracted_lines"))}
 
 
 def test_status_and_brands_are_parameters(spark, source):

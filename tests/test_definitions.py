@@ -7,14 +7,14 @@ import pytest
 from nextbuy.definitions import sql_definition
 from nextbuy.jobs import JOBS
 from tests.comparing import assert_same_table, run_sql
-from tests.shops import awkward_tables, treated_as_large, write_tables
+from tests.shops import AS_IF_LARGE, awkward_tables, session_settings, write_tables
 
-# The shop of each case, and whether it is run with the plans for large tables.
+# The shop of each case, and the session settings that it is run with.
 CASES = {
-    "ordinary": ("small_shop", False),
-    "heavy keys": ("small_shop", True),
-    "awkward and lopsided": ("lopsided_shop", False),
-    "awkward with heavy copies": ("awkward_shop", True),
+    "ordinary": ("small_shop", {}),
+    "heavy keys": ("small_shop", AS_IF_LARGE),
+    "awkward and lopsided": ("lopsided_shop", {}),
+    "awkward with heavy copies": ("awkward_shop", AS_IF_LARGE),
 }
 
 
@@ -32,11 +32,11 @@ def lopsided_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="module", params=list(CASES))
 def results(spark, request):
     """A case's shop, and the selected jobs' results on it. The jobs are tiny, so they run side by side."""
-    shop, as_large = CASES[request.param]
+    shop, settings = CASES[request.param]
     source = request.getfixturevalue(shop)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     jobs = [parameters["job"] for parameters in selected if parameters["results"] == request.param]
-    with treated_as_large(spark, as_large), ThreadPoolExecutor(6) as pool:
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
         return source, {job: pool.submit(lambda job=job: job(spark, source).toArrow()) for job in jobs}
 
 

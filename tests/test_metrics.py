@@ -1,13 +1,14 @@
 """Metrics on hand-worked cases, and estimates and fits against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from nextbuy.operators import metrics, sketches
 from nextbuy.plans.behaviour.brands import approx_brand_buyers
+from nextbuy.plans.evaluation.audiences import offer_audience
 from nextbuy.plans.evaluation.score_quality import (
     approx_roc_auc,
     approx_score_cutoffs,
@@ -16,7 +17,8 @@ from nextbuy.plans.evaluation.score_quality import (
 )
 from nextbuy.plans.features.encoding import approx_frequent_tokens
 from nextbuy.sources.workspace import local_table
-from tests.comparing import ask, grouped, pairwise_auc, rows_of
+from tests.comparing import assert_same_table, grouped, pairwise_auc, rows_of, term
+from tests.shops import session_settings
 
 both_shops = pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop"])
 
@@ -58,7 +60,7 @@ def test_pair_counts_beyond_64_bits_do_not_overflow(spark):
 @both_shops
 def test_estimated_auc_is_close_and_its_counts_are_exact(spark, request, shop):
     source = request.getfixturevalue(shop)
-    models = grouped(ask(source, "SELECT * FROM labelled_scores"), "model_name")
+    models = grouped(term(source, "labelled_scores"), "model_name")
     found = rows_of(approx_roc_auc(spark, source))
     assert sorted(row["model_name"] for row in found) == sorted(models)
     for row in found:
@@ -79,7 +81,7 @@ def test_estimated_auc_holds_for_crowded_and_tied_scores(spark):
 @both_shops
 def test_cutoffs_are_own_scores_at_the_right_rank(spark, request, shop):
     source = request.getfixturevalue(shop)
-    models = grouped(ask(source, "SELECT * FROM score_log WHERE score IS NOT NULL"), "model_name")
+    models = grouped([row for row in term(source, "score_log") if row["score"] is not None], "model_name")
     found = rows_of(approx_score_cutoffs(spark, source))
     assert len(found) == 5 * len(models)
     for row in found:
@@ -91,18 +93,16 @@ def test_cutoffs_are_own_scores_at_the_right_rank(spark, request, shop):
 @both_shops
 def test_buyer_estimates_are_close(spark, request, shop):
     source = request.getfixturevalue(shop)
-    exact = ask(
-        source,
-        """SELECT brand, year, max(is_target) = 1 AS is_target,
-                  count(*) AS n_purchases, count(DISTINCT user_id) AS buyers
-           FROM (SELECT *, year(created_at) AS year FROM purchases) GROUP BY brand, ROLLUP (year)""",
-    )
-    found = {(row["brand"], row["year"]): row for row in rows_of(approx_brand_buyers(spark, source))}
-    assert len(found) == len(exact)
-    for truth in exact:
-        row = found[truth["brand"], truth["year"]]
-        assert (row["is_target"], row["n_purchases"]) == (truth["is_target"], truth["n_purchases"])
-        assert row["approx_buyers"] == pytest.approx(truth["buyers"], rel=0.05, abs=2)
+    exact = defaultdict(list)
+    for purchase in term(source, "purchases"):
+        for year in (purchase["created_at"].year, None):
+            exact[purchase["brand"], year].append(purchase)
+    found = rows_of(approx_brand_buyers(spark, source))
+    assert Counter((row["brand"], row["year"]) for row in found) == Counter(list(exact))
+    for row in found:
+        bought = exact[row["brand"], row["year"]]
+        assert (row["is_target"], row["n_purchases"]) == (bought[0]["is_target"] == 1, len(bought))
+        assert row["approx_buyers"] == pytest.approx(len(grouped(bought, "user_id")), rel=0.05, abs=2)
 
 
 def assert_lists_the_frequent_tokens(found: list[dict], occurrences: list[dict]) -> None:
@@ -118,7 +118,7 @@ def assert_lists_the_frequent_tokens(found: list[dict], occurrences: list[dict])
 @both_shops
 def test_frequent_tokens_are_found(spark, request, shop):
     source = request.getfixturevalue(shop)
-    occurrences = ask(source, "SELECT feature, token FROM token_occurrences WHERE is_history AND split = 'train'")
+    occurrences = [row for row in term(source, "token_occurrences") if row["is_history"] and row["split"] == "train"]
     assert_lists_the_frequent_tokens(rows_of(approx_frequent_tokens(spark, source)), occurrences)
 
 
@@ -135,8 +135,11 @@ def test_isotonic_calibration_equals_the_max_min_formula(spark, request, awkward
     if sliced:
         request.getfixturevalue("as_if_large")
     found = rows_of(isotonic_score_calibration(spark, awkward_shop, str(tmp_path)))
-    counts = ask(awkward_shop, "SELECT model_name, score, count(*), sum(target) FROM labelled_scores GROUP BY ALL")
-    assert sorted(tuple(row.values())[:4] for row in found) == sorted(tuple(row.values()) for row in counts)
+    targets = defaultdict(list)
+    for row in term(awkward_shop, "labelled_scores"):
+        targets[row["model_name"], row["score"]].append(row["target"])
+    counts = [(*point, len(labels), sum(labels)) for point, labels in targets.items()]
+    assert sorted(tuple(row.values())[:4] for row in found) == sorted(counts)
     assert spark.read.parquet(str(tmp_path / "calibration")).count() == len(found)
 
     for points in grouped(found, "model_name").values():
@@ -152,7 +155,14 @@ def test_a_stored_calibration_is_applied_as_a_step_function(spark, awkward_shop,
     steps = [("busy", 0.2, 0.1), ("busy", 0.3, 0.1), ("busy", 0.7, 0.4), ("coarse", 0.5, 0.25)]
     local_table(spark, steps, "model_name string, score double, calibrated double").write.parquet(str(tmp_path / "map"))
     found = rows_of(calibrated_customer_scores(spark, awkward_shop, str(tmp_path / "map")))
-    assert [{"n": len(found)}] == ask(awkward_shop, "SELECT count(*) AS n FROM current_scores")
+    assert len(found) == len(term(awkward_shop, "current_scores"))
     for row in found:
         by_model = {"busy": 0.4 if row["score"] >= 0.7 else 0.1, "coarse": 0.25}
         assert row["calibrated"] == by_model.get(row["model_name"])
+
+
+def test_a_long_audience_is_ranked_like_a_short_one_and_listed_per_model(spark, awkward_shop, as_if_large, tmp_path):
+    short = offer_audience(spark, awkward_shop, str(tmp_path), size=12).toArrow()
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "5"}):
+        assert_same_table(offer_audience(spark, awkward_shop, size=12).toArrow(), short)
+    assert spark.read.parquet(str(tmp_path / "audiences/model=busy")).count() == 12

@@ -17,8 +17,8 @@ from nextbuy.plans.scoring.stored_model import feature_importance, score_attribu
 from nextbuy.plans.training.customers import next_brand_model
 from nextbuy.plans.training.selection import logistic_baseline
 from nextbuy.sources.tables import read_table, table_path
-from tests.comparing import ask, grouped, read_json, rows_of
-from tests.shops import read_rows, write_tables
+from tests.comparing import grouped, read_json, rows_of, term
+from tests.shops import read_rows, session_settings, write_tables
 
 
 def held(example: dict) -> set[tuple[str, str]]:
@@ -77,11 +77,8 @@ def test_the_model_depends_on_neither_partitions_nor_batches_nor_the_cache(spark
         return next_pool(*arguments)
 
     monkeypatch.setattr(boosting, "_next_pool", lose_the_cache_between_passes)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
-    try:
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         assert plain(boost(examples.repartition(5, "city"), settings)) == plain(first)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_age_is_learned_as_a_number(spark, tmp_path):
@@ -183,7 +180,7 @@ def test_the_linear_model_reaches_the_minimum_that_newton_finds(spark, request,
 
 
 def test_recommendations_are_the_best_of_all_brands_by_the_formula(spark, awkward_shop, as_if_large):
-    purchases = ask(awkward_shop, "SELECT * FROM numbered_purchases ORDER BY position")
+    purchases = sorted(term(awkward_shop, "numbered_purchases"), key=lambda row: row["position"])
     bought = {user: [row["brand"] for row in rows] for user, rows in grouped(purchases, "user_id").items()}
     learned = {user: brands[:-1] or brands for user, brands in bought.items()}
     popularity = Counter(itertools.chain(*learned.values()))
@@ -206,7 +203,7 @@ def test_recommendations_are_the_best_of_all_brands_by_the_formula(spark, awkwar
 
 def test_recommendations_hit_twice_as_often_as_the_best_sellers(spark, medium_shop, tmp_path):
     found = rows_of(next_brand_model(spark, medium_shop, str(tmp_path)))
-    best_sellers = ask(medium_shop, "SELECT brand FROM purchases GROUP BY brand ORDER BY count(*) DESC LIMIT 3")
+    best_sellers = dict(Counter(row["brand"] for row in term(medium_shop, "purchases")).most_common(3))
     hits = sum(row["brand"] == row["actual_brand"] for row in found)
-    assert hits >= 2 * sum({"brand": row["actual_brand"]} in best_sellers for row in found if row["position"] == 1)
+    assert hits >= 2 * sum(row["actual_brand"] in best_sellers for row in found if row["position"] == 1)
     assert read_json(tmp_path / "report.json")["hit_rate"] == pytest.approx(3 * hits / len(found))

@@ -16,11 +16,12 @@ from nextbuy.functions.records import csv_fields, plain_number
 from nextbuy.functions.text import MISSING_SPELLINGS
 from nextbuy.operators.parsing import parse_run_reports
 from nextbuy.plans.preparation.hand_over import examples_csv_round_trip, split_dataset_csv
+from nextbuy.sources import csv_files
 from nextbuy.sources.csv_files import read_examples
 from nextbuy.sources.tables import MissingColumnsError
 from nextbuy.sources.workspace import local_table
 from tests.comparing import rows_of
-from tests.shops import write_tables
+from tests.shops import session_settings, write_tables
 
 HEADER = "gender,country,city,age,brand,department,category,target"
 
@@ -124,3 +125,18 @@ def test_plain_csv_files_can_be_split(spark, tmp_path):
         (10, HEADER, "header"),
         (23, "F,a,b,30,x,y,z,yes", "bad_target"),
     ]
+
+
+@pytest.mark.parametrize(("city", "in_parallel"), [('A, "B"', True), ("Two\nLines", False)])
+def test_a_large_file_is_read_in_parallel_only_if_that_is_safe(spark, tmp_path, monkeypatch, city, in_parallel):
+    path = tmp_path / "dataset.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows(
+            [HEADER.split(","), *[["F", "Norland", city, n, "Aster", "Men", "Shirts", n % 2] for n in range(1, 300)]]
+        )
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        tasks = read_examples(spark, str(path)).select(F.spark_partition_id()).distinct().count()
+        rows = rows_of(split_dataset_csv(spark, str(path), csv_files=True))
+    assert (tasks > 1) == in_parallel
+    assert sorted((row["line_id"], row["age"], row["city"]) for row in rows) == [(n, n, city) for n in range(1, 300)]

@@ -12,6 +12,7 @@ from nextbuy.operators.skew import BROADCAST_BYTES, broadcast_if_small, lookup_j
 from nextbuy.sources.tables import read_table
 from nextbuy.sources.workspace import local_table, materialize
 from tests.comparing import grouped, rows_of
+from tests.shops import session_settings
 
 N_ROWS = 3_000
 
@@ -98,13 +99,10 @@ def test_rerun_tasks_send_every_row_where_the_lost_ones_did(spark, events, as_if
     rows = materialize(events.repartition(3), "events")
     lookup = local_table(spark, [("heavy", 1)], "name string, partner int")
     order = OrderedGroups(rows, ["name"], ["at", "id"])
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for shuffled in (lookup_join(rows, lookup, ["name"], "left"), order.annotate(rows, n=summed("id", "before"))):
             first, again = (dict(_with_partition(shuffled)) for _ in range(2))
             assert first == again and max(Counter(first.values()).values()) < N_ROWS / 3
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def _with_partition(rows) -> list[tuple[int, int]]:
@@ -116,8 +114,5 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, awkward_shop):
     of_unknown_size = spark.range(3)
     assert broadcast_if_small(products) is not products
     assert broadcast_if_small(of_unknown_size) is of_unknown_size
-    spark.conf.set(BROADCAST_BYTES[0], "100")
-    try:
+    with session_settings(spark, {BROADCAST_BYTES[0]: "100"}):
         assert broadcast_if_small(products) is products
-    finally:
-        spark.conf.unset(BROADCAST_BYTES[0])

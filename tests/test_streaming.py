@@ -12,7 +12,7 @@ from nextbuy.sources.stored_table import StoredTable
 from nextbuy.streaming import purchases, scores
 from nextbuy.streaming.retraining import retrain_and_promote, serving_model_path
 from nextbuy.streaming.runner import StreamSettings
-from tests.comparing import ask, assert_matches_definition, rows_of
+from tests.comparing import assert_matches_definition, grouped, rows_of, term
 from tests.shops import awkward_tables, deliver, read_rows, write_tables
 
 TABLE_JOBS = [
@@ -82,5 +82,5 @@ def test_a_model_is_promoted_only_if_it_beats_the_serving_one(spark, medium_shop
     assert [row["decision"] for row in found] == ["waiting", "promoted", "waiting", "promoted", "kept"]
     assert [row["serving_batch_id"] for row in found] == [None, 1, 1, 3, 3]
     assert [row["challenger_auc"] > row["serving_auc"] for row in found[3:]] == [True, False]
-    assert [{"n": found[-1]["n_purchases"]}] == ask(medium_shop, "SELECT count(DISTINCT id) AS n FROM purchases")
+    assert found[-1]["n_purchases"] == len(grouped(term(medium_shop, "purchases"), "id"))
     assert len(load_model(spark, serving_model_path(spark, output)).trees) > 1

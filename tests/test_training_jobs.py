@@ -21,7 +21,7 @@ from nextbuy.plans.training import end_to_end
 from nextbuy.plans.training.classifier import train_and_save_model
 from nextbuy.plans.training.customers import out_of_time_validation, train_and_score_customers
 from nextbuy.plans.training.selection import cross_validated_scores, tune_boosting_settings
-from tests.comparing import ask, assert_same_table, grouped, pairwise_auc, read_json, rows_of
+from tests.comparing import assert_same_table, grouped, pairwise_auc, read_json, rows_of, term
 from tests.shops import read_rows, write_tables
 
 QUICK = BoostingSettings(rounds=20)
@@ -107,29 +107,26 @@ def test_tuning_tests_and_saves_only_the_winner(spark, medium_shop, tmp_path):
 
 def test_every_buyer_is_scored_from_their_whole_history(spark, medium_shop, tmp_path):
     result = train_and_score_customers(spark, medium_shop, str(tmp_path), SHORT)
-    buyers = ask(
-        medium_shop, "SELECT user_id, count(*) AS n_purchases, max(is_target) AS is_fan FROM purchases GROUP BY user_id"
-    )
+    buyers = grouped(term(medium_shop, "purchases"), "user_id")
     found = {row["user_id"]: row for row in rows_of(result)}
-    assert {user: row["n_purchases"] for user, row in found.items()} == {b["user_id"]: b["n_purchases"] for b in buyers}
-    by_taste = grouped(buyers, "is_fan")
-    mean_score = {is_fan: fmean(found[b["user_id"]]["score"] for b in group) for is_fan, group in by_taste.items()}
-    assert mean_score[1] > 1.3 * mean_score[0]
+    assert {user: row["n_purchases"] for user, row in found.items()} == {user: len(p) for user, p in buyers.items()}
+    fans = {user for user, bought in buyers.items() if any(purchase["is_target"] for purchase in bought)}
+    of_fans, of_others = (fmean(found[user]["score"] for user in group) for group in (fans, set(buyers) - fans))
+    assert of_fans > 1.3 * of_others
     rescored = score_customers_saved_model(spark, medium_shop, model_path=str(tmp_path / "model"))
     assert scores_by("user_id", rescored) == scores_by("user_id", result)
 
 
 def test_the_future_decides_targets_and_no_score(spark, medium_shop, tmp_path):
     result = out_of_time_validation(spark, medium_shop, str(tmp_path / "out"), QUICK)
-    expected = ask(
-        medium_shop,
-        """SELECT user_id, string_split(arg_min(brand, position) FILTER (created_at >= '2024-07-01'), ';')[-1]
-                           IN (SELECT brand FROM target_brands) AS target
-           FROM numbered_purchases GROUP BY user_id
-           HAVING min(created_at) < '2024-07-01' AND max(created_at) >= '2024-07-01'""",
-    )
+    target_brands, expected = {row["brand"] for row in term(medium_shop, "target_brands")}, {}
+    for user, bought in grouped(term(medium_shop, "numbered_purchases"), "user_id").items():
+        future = [purchase for purchase in bought if purchase["created_at"] >= datetime(2024, 7, 1)]
+        if 0 < len(future) < len(bought):
+            first = min(future, key=lambda purchase: purchase["position"])
+            expected[user] = int(first["brand"].split(";")[-1] in target_brands)
     rows = rows_of(result)
-    assert {row["user_id"]: row["target"] for row in rows} == {row["user_id"]: row["target"] for row in expected}
+    assert {row["user_id"]: row["target"] for row in rows} == expected
     assert read_json(tmp_path / "out/report.json")["future_roc_auc"] == pytest.approx(pairwise_auc(rows))
     assert 0.62 < pairwise_auc(rows) < 0.92
 
