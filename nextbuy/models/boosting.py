@@ -85,7 +85,7 @@ def boost_each(train: DataFrame, alternatives: Sequence[BoostingSettings]) -> li
     """Fit one model for each of the settings, side by side on one cached copy of the examples."""
     counts = count_both_classes(train)
     bags = {name: F.array_join(distinct_tokens(name), SEPARATOR) for name in HISTORIES}
-    rows = use_all_cores(train.select(*FEATURES, "target"), sum(counts.values())).withColumns(bags).persist()
+    rows = use_all_cores(train.select(*FEATURES, "target")).withColumns(bags).persist()
     try:
         return concurrently(train.sparkSession, [partial(_grow_model, rows, counts, each) for each in alternatives])
     finally:

@@ -81,7 +81,7 @@ def _loss_by_round(model: TreeModel, examples: DataFrame) -> dict[tuple[int, str
     counts = count_classes(of_split(examples, TRAIN))
     weight = F.coalesce(weight_of_target(class_weights(counts)), F.lit(1.0)).alias("weight")
     rows = examples.where(F.col("split").isin(TRAIN, VALIDATION)).select(*FEATURES, "split", "target", weight)
-    sums = use_all_cores(rows, sum(counts.values())).mapInArrow(partial(_loss_sums, model), _LOSSES_SCHEMA)
+    sums = use_all_cores(rows).mapInArrow(partial(_loss_sums, model), _LOSSES_SCHEMA)
     means = sums.groupBy("tree_no", "split").agg(F.sum("loss") / F.sum("weight"))
     return {(tree_no, split): loss for tree_no, split, loss in collect_at_most(means, 2 * MAX_TREES, "losses")}
 
@@ -105,7 +105,7 @@ def auc_by_round(model: TreeModel, examples: DataFrame, band_rows: int = BAND_RO
     """The exact ROC-AUC of the examples after each tree, by the tree's number."""
     rows, n_rows = examples.select(*FEATURES, "target"), examples.count()
     borders = _band_borders(model, rows, max(band_rows, n_rows // MAX_BANDS)) if n_rows > band_rows else {}
-    margins = use_all_cores(rows, n_rows).mapInArrow(partial(_margins_by_band, model, borders), _MARGINS_SCHEMA)
+    margins = use_all_cores(rows).mapInArrow(partial(_margins_by_band, model, borders), _MARGINS_SCHEMA)
     bands = margins.groupBy("tree_no", "band").applyInArrow(_rank_band, _BAND_SCHEMA)
     aucs = band_auc(merge_bands(bands, ["tree_no"], "band")).select("tree_no", "roc_auc")
     return {tree.number: None for tree in model.trees} | dict(collect_at_most(aucs, MAX_TREES, "rounds"))

@@ -71,7 +71,7 @@ def fit_linear(train: DataFrame, penalty: float = PENALTY) -> LinearModel:
     counts = count_both_classes(train)
     weights = class_weights(counts)
     total_weight = sum(weights[target] * n_rows for target, n_rows in counts.items())
-    examples = _with_inputs(use_all_cores(train.select(*FEATURES, "target"), sum(counts.values())))
+    examples = _with_inputs(use_all_cores(train.select(*FEATURES, "target")))
     dictionary = CountVectorizer(inputCol="held", outputCol="indicators", vocabSize=MAX_TOKENS + 1).fit(examples)
     n_tokens = len(dictionary.vocabulary)
     if n_tokens > MAX_TOKENS:

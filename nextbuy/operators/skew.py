@@ -8,14 +8,12 @@ processed, never which rows are, so results don't depend on it.
 import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.config import SEED
 from nextbuy.functions.numeric import total
-from nextbuy.sources import files
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.nextbuy.broadcastBytes", 10 << 20)
@@ -24,9 +22,8 @@ MIN_SLICE_ROWS = ("spark.nextbuy.minSliceRows", 50_000)
 MAX_SLICES = 1 << 15
 SAMPLES_PER_SLICE = 32
 
-_MAX_FILES_TO_MEASURE = 256
-_ROWS_PER_ROW_GROUP = 500_000
-_ROWS_WORTH_A_TASK = 8_000
+_BYTES_PER_ROW_GROUP = 16 << 20
+_BYTES_WORTH_A_TASK = 192 << 10
 _SALT = "_salt"
 _MATCHED = "_matched"
 
@@ -38,10 +35,11 @@ def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
 
 def _stored_bytes(rows: DataFrame) -> float:
     """The size of the files that the rows are read from; infinite where that is unknown."""
-    paths = rows.inputFiles()
-    if not 0 < len(paths) <= _MAX_FILES_TO_MEASURE:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    if any(scan.nodeName() != "LogicalRelation" for scan in scans):
         return math.inf
-    return sum(files.size_in_bytes(rows.sparkSession, unquote(path)) for path in paths)
+    return sum(scan.relation().sizeInBytes() for scan in scans)
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -53,12 +51,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
-def use_all_cores(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Deal out a modest table ahead of costly work per row: its few row groups would leave cores idle."""
-    n_rows = rows.count() if n_rows is None else n_rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(cores, n_rows // _ROWS_WORTH_A_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 1 and n_rows <= cores * _ROWS_PER_ROW_GROUP else rows
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a modest table ahead of costly work per row: its few files would leave cores idle."""
+    cores, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, _stored_bytes(rows)
+    if n_bytes > cores * _BYTES_PER_ROW_GROUP:
+        return rows
+    n_tasks = min(cores, n_bytes // _BYTES_WORTH_A_TASK)
+    return rows.repartition(n_tasks) if n_tasks > len(rows.inputFiles()) else rows
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks should share a shuffled table."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
@@ -68,8 +72,7 @@ def slice_sample(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame | No
     The table is scanned once, at the rate for the smallest slices. That also tells its size, and the
     sample of a larger table is thinned to match its larger slices.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = shuffle_width(rows.sparkSession)
     min_rows = _setting(rows, MIN_SLICE_ROWS)
     rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
     sample = rows.sample(rate, seed=SEED).persist()

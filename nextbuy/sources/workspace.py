@@ -6,7 +6,7 @@ loss of any executor, and gives later steps column pruning and a known size.
 
 import logging
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,10 +44,21 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return them as read from shared storage."""
+    return _store(rows, label, _intermediates.get([]))
+
+
+def materialize_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize the rows that ``build`` returns, and remove the tables it wrote on the way to them."""
+    outer_scope = _intermediates.get([])
+    with releasing_intermediates():
+        return _store(build(), label, outer_scope)
+
+
+def _store(rows: DataFrame, label: str, scope: list[OwnFolder]) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/intermediate", label)
-    _intermediates.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    scope.append(folder)
+    rows.write.parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
