@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds much of a table.
 
 A *slice* is the share of a table that one task should handle. A key with more rows than that is
-*heavy*. Heavy keys are found from a sample of bounded size; the sample only decides where rows are
-processed, never which rows are, so results don't depend on it.
+*heavy*. Heavy keys are found from a sample of some rows per slice; the sample only decides where rows
+are processed, never which rows are, so results don't depend on it.
 """
 
 import math
@@ -16,12 +16,13 @@ from nextbuy.config import SEED
 from nextbuy.functions.numeric import total
 
 # Session settings, with their defaults.
-BROADCAST_BYTES = ("spark.nextbuy.broadcastBytes", 10 << 20)
 MIN_SLICE_ROWS = ("spark.nextbuy.minSliceRows", 50_000)
+MAX_SLICE_ROWS = ("spark.nextbuy.maxSliceRows", 8_000_000)
 
-MAX_SLICES = 1 << 15
 SAMPLES_PER_SLICE = 32
 
+_SLICES_PER_TASK = 4
+_BYTES_OF_A_WIDE_ROW = 256
 _BYTES_PER_ROW_GROUP = 16 << 20
 _BYTES_WORTH_A_TASK = 192 << 10
 _SALT = "_salt"
@@ -43,14 +44,19 @@ def _stored_bytes(rows: DataFrame) -> float:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    return _stored_bytes(rows) <= _setting(rows, BROADCAST_BYTES)
+    return _stored_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table, or a reduction of one, for broadcast if its files are small enough."""
+    """Mark a stored table, or a reduction of one, for broadcast if its files are within Spark's threshold."""
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
+def as_build_side(rows: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, but a larger table is hashed by partition, so its wide partner is never sorted."""
+    return F.broadcast(rows) if _is_small(rows) else rows.hint("shuffle_hash")
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a modest table ahead of costly work per row: its few files would leave cores idle."""
     cores, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, _stored_bytes(rows)
@@ -69,17 +75,19 @@ def shuffle_width(spark: SparkSession) -> int:
 def slice_sample(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame | None]:
     """Yield about ``SAMPLES_PER_SLICE`` rows for each slice, or None if no ``key`` is heavy.
 
-    The table is scanned once, at the rate for the smallest slices. That also tells its size, and the
-    sample of a larger table is thinned to match its larger slices.
+    Slices grow with the table, between two settings. The table is scanned once, at the rate for the
+    smallest slices that its stored size allows. That also tells its rows, and the sample is then thinned to fit.
     """
-    tasks = shuffle_width(rows.sparkSession)
-    min_rows = _setting(rows, MIN_SLICE_ROWS)
-    rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    n_slices, n_bytes = _SLICES_PER_TASK * shuffle_width(rows.sparkSession), _stored_bytes(rows)
+    min_rows, max_rows = _setting(rows, MIN_SLICE_ROWS), _setting(rows, MAX_SLICE_ROWS)
+    if n_bytes < math.inf:
+        min_rows = max(min_rows, n_bytes / _BYTES_OF_A_WIDE_ROW / n_slices)
+    rate = min(1.0, SAMPLES_PER_SLICE / min(min_rows, max_rows))
     sample = rows.sample(rate, seed=SEED).persist()
     try:
         counts = sample.groupBy(*key).count().agg(total("count"), F.coalesce(F.max("count"), F.lit(0))).first()
         n_rows, n_rows_of_top_key = (n_sampled / rate for n_sampled in counts)
-        slice_rows = max(min_rows, n_rows / min(4 * tasks, MAX_SLICES))
+        slice_rows = min(max(min_rows, n_rows / n_slices), max_rows)
         thinned = sample.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows / rate), seed=SEED + 1)
         yield thinned if n_rows_of_top_key > slice_rows else None
     finally:

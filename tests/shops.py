@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from nextbuy.config import CATEGORIES, HISTORIES
-from nextbuy.operators.skew import BROADCAST_BYTES, MIN_SLICE_ROWS
+from nextbuy.operators.skew import MIN_SLICE_ROWS
 from nextbuy.sources.tables import EXAMPLE_COLUMNS, SCHEMAS
 
 _TEST = pa.struct({"feature": pa.string(), "token": pa.string(), "border": pa.float64()})
@@ -27,7 +27,7 @@ _ARROW_TYPES = {
 }
 
 # Tiny tables then take the paths of huge ones: sliced groups, salted joins, no broadcasts by size.
-AS_IF_LARGE = {MIN_SLICE_ROWS[0]: "8", BROADCAST_BYTES[0]: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {MIN_SLICE_ROWS[0]: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 TARGETS = ["Aster", "Birch", "Céleste"]
 VALUES = {

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.operators.ordered import COPIES, SLICE, OrderedGroups, greatest, nearest, summed
-from nextbuy.operators.skew import BROADCAST_BYTES, broadcast_if_small, lookup_join, many_to_many_join
+from nextbuy.operators.skew import MAX_SLICE_ROWS, broadcast_if_small, lookup_join, many_to_many_join
 from nextbuy.sources.tables import read_table
 from nextbuy.sources.workspace import local_table, materialize
 from tests.comparing import grouped, rows_of
@@ -114,5 +114,12 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, awkward_shop):
     of_unknown_size = spark.range(3)
     assert broadcast_if_small(products) is not products
     assert broadcast_if_small(of_unknown_size) is of_unknown_size
-    with session_settings(spark, {BROADCAST_BYTES[0]: "100"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert broadcast_if_small(products) is products
+
+
+def test_slices_stop_growing_at_their_ceiling(spark):
+    rows = spark.range(64_000).withColumn("name", F.lit("heavy"))
+    with session_settings(spark, {MAX_SLICE_ROWS[0]: "200"}):
+        sizes = OrderedGroups(rows, ["name"], ["id"]).with_slice(rows).groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 400
