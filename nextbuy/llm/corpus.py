@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.operators.skew import broadcast_if_small
+from nextbuy.operators.skew import as_build_side
 from nextbuy.sources.tables import read_as_stored, require_columns
 
 SCHEMAS = {
@@ -41,7 +41,7 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -
     The documents' own columns come back inside the struct ``row``, so no name of theirs can clash.
     Texts are shuffled only if the findings are too large to broadcast.
     """
-    return docs.select(key, F.struct("*").alias("row")).join(broadcast_if_small(findings), "key", how)
+    return docs.select(key, F.struct("*").alias("row")).join(as_build_side(findings), "key", how)
 
 
 def whole_text(name: str = "text") -> Column:

@@ -54,10 +54,11 @@ class _PageMaker:
     def _article(self) -> str:
         # Where nothing marks the article, only its length sets it apart.
         n_long = self._chance.choice([0, 1, 3] if self._named_share == 1 else [2, 3, 6])
-        blocks = [self._line(self._paragraph_tag, 40, 90) for _ in range(n_long)]
-        blocks += [self._other_block() for _ in range(self._chance.randint(1, 6))]
-        self._chance.shuffle(blocks)
-        return self._line("h1", 1, 9) + "".join(blocks)
+        is_long = [True] * n_long + [False] * self._chance.randint(1, 6)
+        self._chance.shuffle(is_long)
+        title = self._line("h1", 1, 9)
+        blocks = [self._line(self._paragraph_tag, 40, 90) if long else self._other_block() for long in is_long]
+        return title + "".join(blocks)
 
     def _other_block(self) -> str:
         match self._chance.randrange(7):

@@ -20,7 +20,7 @@ from nextbuy.llm.pii.tagger import train_tagger
 from nextbuy.llm.quality.discriminant import DEFAULT_SHRINKAGE, Shrinkage, fit_quality_model
 from nextbuy.llm.quality.rules import DEFAULT_RULES, QualityRules, judge_documents
 from nextbuy.llm.toxicity.classifier import DEFAULT_TOXICITY, ToxicitySettings, fit_toxicity_model
-from nextbuy.operators.skew import broadcast_if_small, use_all_cores
+from nextbuy.operators.skew import as_build_side, use_all_cores
 
 SEQUENCE_LENGTH = 2048
 
@@ -49,7 +49,7 @@ def score_quality(
     """Each document's probability of being of good quality. A third of the labels is held out for checking."""
     docs, held_out = read_corpus(spark, source, "documents"), _is_in_fold(1, n_folds=3)
     labels = _training_labels(spark, source, "quality", held_out)
-    model = fit_quality_model(use_all_cores(docs).join(broadcast_if_small(labels), "doc_id"), shrinkage)
+    model = fit_quality_model(use_all_cores(docs).join(as_build_side(labels), "doc_id"), shrinkage)
     return _scored(docs, held_out, model.score(F.col("text")), threshold)
 
 

@@ -14,7 +14,7 @@ significant run that also begins earlier: in a document with a smaller id, or fu
 4. *Delete* the later occurrences, after chaining their overlapping windows into maximal runs.
 
 Lines end at line feeds and are compared without surrounding ASCII white space. Blank lines neither
-count nor interrupt a run.
+count nor interrupt a run, and go with the line before them.
 
 Odd input: a null text stays null and an empty one empty. Texts are read whole, however long. A
 missing ``doc_id`` sorts last, and texts under one id are ordered by their hash. Rows equal in id and
@@ -120,7 +120,7 @@ def _select_positions(settings: RunSettings, texts: pa.Array) -> pa.Array:
 def winnow(text: bytes, settings: RunSettings) -> list[tuple[int, list[tuple[int, int, int]]]]:
     """The selected lines of a text: each one's fingerprint, and the windows that it may be extended to."""
     lines = {number: stripped for number, line in enumerate(text.split(b"\n")) if (stripped := line.strip())}
-    numbers, hashes = list(lines), [xxhash.xxh3_128_digest(line) for line in lines.values()]
+    numbers, hashes = [*lines, text.count(b"\n") + 1], [xxhash.xxh3_128_digest(line) for line in lines.values()]
     sizes = [len(line.split(None, settings.min_words)) for line in lines.values()]
 
     windows = set(_shortest_runs(sizes, settings))
@@ -128,7 +128,7 @@ def winnow(text: bytes, settings: RunSettings) -> list[tuple[int, list[tuple[int
     extensions = defaultdict(list)
     for start, stop in sorted(windows):
         digest = _as_long(xxhash.xxh3_64_digest(b"".join(hashes[start:stop])))
-        extensions[min(range(start, stop), key=hashes.__getitem__)].append((numbers[start], numbers[stop - 1], digest))
+        extensions[min(range(start, stop), key=hashes.__getitem__)].append((numbers[start], numbers[stop] - 1, digest))
     return [(_as_long(hashes[selected]), found) for selected, found in extensions.items()]
 
 

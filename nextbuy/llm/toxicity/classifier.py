@@ -32,7 +32,6 @@ _STEM_BYTES = (4, 6)
 # Two feature numbers are reserved: one is 1 in every text, the other grows with the text's length.
 _INTERCEPT, _LENGTH = _RESERVED = (0, 1)
 _WORDS_PER_LENGTH_UNIT = 1000
-_NEARLY_FREE = 1e-2
 
 _BAG = "array<struct<feature: int, value: float>>"
 _ENTRY = pa.struct({"feature": pa.int32(), "value": pa.float32()})
@@ -57,7 +56,7 @@ DEFAULT_TOXICITY = ToxicitySettings()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features that count, and their weights."""
+    """The reserved features and all others that count, ascending, and their weights."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -91,11 +90,12 @@ def fit_toxicity_model(
     targets = sample["label"].to_numpy()
     n_toxic, n_clean = targets.sum(), len(targets) - targets.sum()
     if not n_toxic or not n_clean:
-        return ToxicityModel(np.array([_INTERCEPT]), np.array([math.log((n_toxic + 1) / (n_clean + 3))]))
+        return ToxicityModel(np.array(_RESERVED), np.array([math.log((n_toxic + 1) / (n_clean + 3)), 0]))
     x, changes = _as_matrix(sample["bag"]), _as_matrix(pc.list_flatten(sample["changes"]))
     doubt = _doubt(x, targets)
     weights = fit_weights(x, targets, changes, settings.pairing, settings.l1 * doubt, settings.l2 * doubt**2)
-    return ToxicityModel(np.flatnonzero(weights), weights[weights != 0])
+    used = np.union1d(_RESERVED, np.flatnonzero(weights))
+    return ToxicityModel(used, weights[used])
 
 
 def _doubt(x: Sparse, targets: np.ndarray) -> np.ndarray:
@@ -105,7 +105,7 @@ def _doubt(x: Sparse, targets: np.ndarray) -> np.ndarray:
     in_toxic = np.bincount(x.columns[targets[x.rows] == 1], minlength=1 << _HASH_BITS)
     log_ratio = np.log((in_toxic / share + 8) / ((in_all - in_toxic) / (1 - share) + 8))
     doubt = 1 / np.maximum(log_ratio, 0.1) ** 2
-    doubt[list(_RESERVED)] = _NEARLY_FREE
+    doubt[[_INTERCEPT, _LENGTH]] = 0.01, 0.25
     return doubt
 
 
