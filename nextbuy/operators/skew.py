@@ -137,6 +137,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return _salted_join(rows, _heavy_keys(rows, on), lookup, {}, on, how)
 
 
+def partitioned_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``lookup_join`` for a lookup that grows with the rows: never broadcast, and hashed rather than sorted."""
+    return _salted_join(rows, _heavy_keys(rows, on), lookup.hint("shuffle_hash"), {}, on, how)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left ``lookup_join`` for a right side that may have heavy keys of its own."""
     if _is_small(right):
