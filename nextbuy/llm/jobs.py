@@ -17,10 +17,11 @@ from nextbuy.llm.pii.detection import personal_data
 from nextbuy.llm.pii.examples import starter_sentences
 from nextbuy.llm.pii.patterns import PATTERN_KINDS
 from nextbuy.llm.pii.tagger import train_tagger
-from nextbuy.llm.quality.discriminant import DEFAULT_SHRINKAGE, Shrinkage, fit_quality_model
+from nextbuy.llm.quality.discriminant import DEFAULT_SHRINKAGE, Shrinkage, fit_quality_model, text_statistics
 from nextbuy.llm.quality.rules import DEFAULT_RULES, QualityRules, judge_documents
 from nextbuy.llm.toxicity.classifier import DEFAULT_TOXICITY, ToxicitySettings, fit_toxicity_model
-from nextbuy.operators.skew import as_build_side, use_all_cores
+from nextbuy.operators.skew import use_all_cores
+from nextbuy.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 2048
 
@@ -47,10 +48,10 @@ def score_quality(
     spark: SparkSession, source: str, shrinkage: Shrinkage = DEFAULT_SHRINKAGE, threshold: float = 0.5
 ) -> DataFrame:
     """Each document's probability of being of good quality. A third of the labels is held out for checking."""
-    docs, held_out = read_corpus(spark, source, "documents"), _is_in_fold(1, n_folds=3)
-    labels = _training_labels(spark, source, "quality", held_out)
-    model = fit_quality_model(use_all_cores(docs).join(as_build_side(labels), "doc_id"), shrinkage)
-    return _scored(docs, held_out, model.score(F.col("text")), threshold)
+    docs, held_out = use_all_cores(read_corpus(spark, source, "documents")), _is_in_fold(1, n_folds=3)
+    measured = materialize(docs.select("doc_id", text_statistics(F.col("text")).alias("statistics")), "statistics")
+    model = fit_quality_model(measured.join(_training_labels(spark, source, "quality", held_out), "doc_id"), shrinkage)
+    return _scored(measured, held_out, model.score(F.col("statistics")), threshold)
 
 
 def score_toxicity(
@@ -59,7 +60,7 @@ def score_toxicity(
     """Each document's probability of being toxic. A quarter of the labels is held out for checking."""
     docs, held_out = read_corpus(spark, source, "documents"), _is_in_fold(2, n_folds=4)
     model = fit_toxicity_model(docs, _training_labels(spark, source, "toxic", held_out), settings)
-    return _scored(docs, held_out, model.score(F.col("text")), threshold)
+    return _scored(use_all_cores(docs), held_out, model.score(F.col("text")), threshold)
 
 
 def find_personal_data(spark: SparkSession, source: str, labelled_sentences: str | None = None) -> DataFrame:
@@ -157,7 +158,7 @@ def _training_labels(spark: SparkSession, source: str, name: str, held_out: Colu
 
 
 def _scored(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
-    scored = use_all_cores(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -18,22 +18,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import (
-    BATCH_BYTES,
-    NON_SPACE,
-    byte_set,
-    feature_hashes,
-    find_words,
-    laid_out,
-    over_texts,
-    portions,
-    scramble,
-)
-from nextbuy.llm.corpus import whole_text
+from nextbuy.llm.batches import NON_SPACE, byte_set, feature_hashes, find_words, laid_out, over_texts, scramble
 
 # Capitals, digits, the punctuation of prose, and all other ASCII punctuation.
 _CHARACTER_CLASSES = [
@@ -80,9 +68,14 @@ class QualityModel:
     prior: float
     classes: tuple[Gaussian, Gaussian] | None
 
-    def score(self, text: Column) -> Column:
-        """The probability that a text has label 1."""
-        return over_texts(lambda texts: pa.array(self.probabilities(document_statistics(texts))), "double", text)
+    def score(self, statistics: Column) -> Column:
+        """The probability that a text with these ``text_statistics`` has label 1."""
+
+        @F.arrow_udf("double")
+        def probability(vectors: pa.Array) -> pa.Array:
+            return pa.array(self.probabilities(_as_matrix(vectors)))
+
+        return probability(statistics)
 
     def probabilities(self, vectors: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of statistics."""
@@ -92,8 +85,18 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def text_statistics(text: Column) -> Column:
+    """The ``document_statistics`` of a whole text. Store them, and one pass over the texts serves fit and scores."""
+
+    def as_arrays(texts: pa.Array) -> pa.Array:
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * _N_STATISTICS
+        return pa.ListArray.from_arrays(offsets, document_statistics(texts).ravel())
+
+    return over_texts(as_arrays, "array<double>", text)
+
+
 def fit_quality_model(labelled: DataFrame, shrinkage: Shrinkage = DEFAULT_SHRINKAGE) -> QualityModel:
-    """Fit the classifier to all rows ``(text, label)``."""
+    """Fit the classifier to all rows ``(statistics, label)``."""
     moments = _moments(labelled)
     counts = moments[:, 0, 0]
     prior = math.log((counts[1] + 1) / (counts[0] + 1))
@@ -115,7 +118,7 @@ def fit_quality_model(labelled: DataFrame, shrinkage: Shrinkage = DEFAULT_SHRINK
 def _moments(labelled: DataFrame) -> np.ndarray:
     """Per label, the sum of the outer products of the vectors ``(1, *statistics)``."""
     label = F.col("label").cast("int")
-    examples = labelled.where(label.isin(0, 1)).select(label, whole_text().alias("text"))
+    examples = labelled.where(label.isin(0, 1)).select(label, "statistics")
     sums = examples.mapInArrow(_partial_moments, "cell bigint, total double")
     moments = np.zeros(_MOMENTS_SHAPE)
     for cell, total in sums.groupBy("cell").sum("total").collect():
@@ -126,13 +129,15 @@ def _moments(labelled: DataFrame) -> np.ndarray:
 def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(_MOMENTS_SHAPE)
     for batch in batches:
-        for part in portions(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
-            vectors = np.insert(document_statistics(batch["text"][part]), 0, 1, axis=1)
-            labels = batch["label"][part].to_numpy()
-            sums += [vectors[labels == label].T @ vectors[labels == label] for label in (0, 1)]
+        vectors, labels = np.insert(_as_matrix(batch["statistics"]), 0, 1, axis=1), batch["label"].to_numpy()
+        sums += [vectors[labels == label].T @ vectors[labels == label] for label in (0, 1)]
     yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
 
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, _N_STATISTICS)
+
+
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """One row per text. Counts enter by their logarithm and shares by their root, which evens out their spread."""
     data, offsets = laid_out(texts)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.llm.jobs import score_quality
-from nextbuy.llm.quality.discriminant import Shrinkage, document_statistics, fit_quality_model
+from nextbuy.llm.quality.discriminant import Shrinkage, document_statistics, fit_quality_model, text_statistics
 from nextbuy.sources.workspace import local_table
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.shops import read_rows
@@ -17,7 +17,8 @@ from tests.shops import read_rows
 
 def scores(spark, examples, texts, shrinkage=Shrinkage()) -> list[float]:
     labelled = with_clashing_columns(local_table(spark, examples, "text string, label int").repartition(3))
-    score = fit_quality_model(labelled, shrinkage).score(F.col("text"))
+    statistics = text_statistics(F.col("text"))
+    score = fit_quality_model(labelled.withColumn("statistics", statistics), shrinkage).score(statistics)
     return [value for _, value in sorted(documents(spark, enumerate(texts)).select("doc_id", score).collect())]
 
 
