@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.operators.skew import as_build_side
 from nextbuy.sources.tables import read_as_stored, require_columns
 
 SCHEMAS = {
@@ -39,9 +38,9 @@ def join_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -
     """Join documents with a stored table of findings by ``key``.
 
     The documents' own columns come back inside the struct ``row``, so no name of theirs can clash.
-    Texts are shuffled only if the findings are too large to broadcast.
+    Findings grow with the corpus and are never broadcast. Texts are shuffled once, and not sorted.
     """
-    return docs.select(key, F.struct("*").alias("row")).join(as_build_side(findings), "key", how)
+    return docs.select(key, F.struct("*").alias("row")).join(findings.hint("shuffle_hash"), "key", how)
 
 
 def whole_text(name: str = "text") -> Column:

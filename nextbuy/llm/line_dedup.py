@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import over_texts
 from nextbuy.llm.corpus import document_key, join_findings, let
-from nextbuy.operators.skew import lookup_join, use_all_cores
+from nextbuy.operators.skew import partitioned_join, use_all_cores
 from nextbuy.sources.workspace import materialize, materialize_alone
 
 _POSITIONS = "array<struct<fingerprint: bigint, extensions: array<struct<first: int, last: int, digest: bigint>>>>"
@@ -78,13 +78,13 @@ def _repeated_runs(docs: DataFrame, settings: RunSettings) -> DataFrame:
     positions = positions.select("key", F.inline("selected"))
 
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    matches = lookup_join(positions, materialize(shared, "shared-lines"), ["fingerprint"], "semi")
+    matches = partitioned_join(positions, materialize(shared, "shared-lines"), ["fingerprint"], "semi")
 
     extended = matches.select("key", "fingerprint", F.inline("extensions"))
     extended = materialize(extended, "line-matches").withColumn("place", F.struct("key", "first"))
     origins = extended.groupBy("fingerprint", "digest").agg(F.min("place").alias("origin"), F.count("*").alias("n"))
     origins = materialize(origins.where("n > 1").drop("n"), "first-occurrences")
-    later = lookup_join(extended, origins, ["fingerprint", "digest"], "inner").where("place > origin")
+    later = partitioned_join(extended, origins, ["fingerprint", "digest"], "inner").where("place > origin")
     return _chained(later.select("key", "first", "last", F.col("origin.key.doc_id").alias("seen_in")))
 
 
