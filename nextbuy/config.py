@@ -28,5 +28,8 @@ FEATURES = (*PROFILE, *HISTORIES)
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
+# The columns that may name an example, depending on where it came from.
+KEY_COLUMNS = ("example_id", "user_id", "line_id")
+
 # A customer with conflicting profiles gives one example for each.
 EXAMPLE_KEY = ("user_id", *PROFILE)

@@ -27,6 +27,12 @@ def csv_fields(line: Column, n_fields: int) -> Column:
     return F.when(needs_quoting, if_quoted).when(F.size(plain) == n_fields, plain)
 
 
+def count_csv_fields(line: Column) -> Column:
+    """How many fields an RFC 4180 record has, or null if it breaks the rules of quoting."""
+    is_record = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+    return F.when(is_record, F.regexp_count(F.concat(line, F.lit(",")), F.lit(rf"\G{_CSV_FIELD},")))
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import SEED, TEST, TRAIN, VALIDATION
-from nextbuy.operators.parsing import accepted, number_records, parse_examples, rejected, with_fields
+from nextbuy.operators.parsing import accepted, parse_examples, rejected, with_fields
 from nextbuy.operators.splitting import stratified_split
 from nextbuy.sources.csv_files import read_records, read_splits, split_paths, write_splits
 from nextbuy.sources.outputs import publish_table, report, require_apart
 from nextbuy.sources.tables import EXAMPLE_COLUMNS, read_table
-from nextbuy.sources.workspace import materialize, output_folder
+from nextbuy.sources.workspace import output_folder, releasing_intermediates
 
 
 def parse_dataset_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Type the raw records of ``dataset_csv``; the rest go to ``rejected`` with their text and reason."""
-    parsed = materialize(parse_examples(with_fields(read_table(spark, source, "dataset_csv"))), "parsed")
-    publish_table(rejected(parsed, "line_id", "line"), f"{output_folder(spark, output, 'parsed')}/rejected")
-    return parsed.drop("line")
+    """Type the raw records of ``dataset_csv`` into ``parsed``; bad ones also go to ``rejected`` with a reason."""
+    records = with_fields(read_table(spark, source, "dataset_csv"))
+    return _parse_into(output_folder(spark, output, "parsed"), records).drop("line")
+
+
+def _parse_into(folder: str, records: DataFrame) -> DataFrame:
+    parsed = publish_table(parse_examples(records), f"{folder}/parsed")
+    publish_table(rejected(parsed, "line_id", "line"), f"{folder}/rejected")
+    return parsed
 
 
 def split_dataset_csv(
@@ -31,21 +36,17 @@ def split_dataset_csv(
     """Split a handed-over dataset 80/10/10 within each class into three CSV outputs.
 
     ``source`` is a data set with the raw records in ``dataset_csv`` or, with ``csv_files``, a CSV file
-    or a folder of them. ``output`` takes the rejected records, the report, and each split that has no
-    path of its own.
+    or a folder of them. ``output`` takes the parsed and the rejected records, the report, and each split
+    that has no path of its own.
     """
     folder = output_folder(spark, output, "splits")
     own_paths = {TRAIN: train_path, VALIDATION: validation_path, TEST: test_path}
     paths = {split: own_paths[split] or default for split, default in split_paths(folder).items()}
-    if csv_files:
-        require_apart(spark, source, *paths.values())
-        records = number_records(read_records(spark, source))
-    else:
-        require_apart(spark, *paths.values())
-        records = with_fields(read_table(spark, source, "dataset_csv"))
-
-    parsed = materialize(parse_examples(records), "parsed")
-    publish_table(rejected(parsed, "line_id", "line"), f"{folder}/rejected")
+    inputs = [source] if csv_files else []
+    require_apart(spark, *inputs, *paths.values(), f"{folder}/parsed", f"{folder}/rejected")
+    with releasing_intermediates():
+        records = read_records(spark, source) if csv_files else with_fields(read_table(spark, source, "dataset_csv"))
+        parsed = _parse_into(folder, records)
     split = stratified_split(accepted(parsed).select("line_id", *EXAMPLE_COLUMNS), ["line_id"], seed)
     write_splits(split.examples, paths)
     report(spark, split.sizes, f"{folder}/report.json")

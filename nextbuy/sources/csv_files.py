@@ -1,25 +1,27 @@
 """Examples as CSV files with a header and RFC 4180 quoting: the hand-over format between jobs."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.config import SPLITS, TEXT_FEATURES
+from nextbuy.config import KEY_COLUMNS, SPLITS, TEXT_FEATURES
+from nextbuy.functions.records import csv_fields
 from nextbuy.functions.text import normalise_missing
+from nextbuy.operators.ordered import OrderedGroups, summed
+from nextbuy.operators.skew import broadcast_if_small
 from nextbuy.session import concurrently
 from nextbuy.sources import files
+from nextbuy.sources.csv_records import raw_records
 from nextbuy.sources.outputs import publishing
-from nextbuy.sources.tables import EXAMPLE_COLUMNS, as_ddl, require_columns
+from nextbuy.sources.tables import EXAMPLE_COLUMNS, require_columns
+from nextbuy.sources.workspace import materialize
 
-KEY_COLUMNS = ("example_id", "user_id", "line_id")
-
-# A file whose fields hold line breaks can only be read by one task, so written files are kept small.
-# Inputs made of larger files are checked for such fields, and are read in parallel if they have none.
 RECORDS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 512 << 20
 
 _DIALECT = {
     "header": True,
@@ -40,35 +42,39 @@ def split_paths(folder: str) -> dict[str, str]:
 def write_examples(examples: DataFrame, destination: str) -> None:
     """Publish examples as CSV: their key if they have one, the features, and the target last."""
     with publishing(examples.sparkSession, destination) as draft:
-        _write(examples, draft)
+        _writer(examples).csv(draft)
 
 
 def write_splits(examples: DataFrame, paths: Mapping[str, str]) -> None:
-    """Publish one CSV output per split, none of them before all are written: splits must match."""
-    spark = examples.sparkSession
-    with ExitStack() as outputs:
-        drafts = {split: outputs.enter_context(publishing(spark, path)) for split, path in paths.items()}
-        concurrently(spark, [partial(_write, examples.where(F.col("split") == s), to) for s, to in drafts.items()])
+    """Publish one CSV output per split, none of them before all are written: splits must match.
 
-
-def _write(examples: DataFrame, folder: str) -> None:
+    Outputs in the same parent folder are written in one pass over the examples and then renamed.
+    """
+    spark, drafts = examples.sparkSession, defaultdict(dict)
+    with ExitStack() as outputs:
+        for split, path in paths.items():
+            parent = files.qualified(spark, path).rpartition("/")[0]
+            drafts[parent][split] = outputs.enter_context(publishing(spark, path))
+        for parent, siblings in drafts.items():
+            with files.OwnFolder(spark, parent, "_staging") as staging:
+                _writer(examples.where(F.col("split").isin(*siblings)), "split").csv(staging)
+                for split, draft in siblings.items():
+                    if files.exists(spark, f"{staging}/split={split}"):
+                        files.move(spark, f"{staging}/split={split}", draft)
+                    else:
+                        _writer(examples.limit(0)).csv(draft)
+
+
+def _writer(examples: DataFrame, *partition_by: str) -> DataFrameWriter:
     keys = [name for name in KEY_COLUMNS if name in examples.columns]
-    writer = examples.select(*keys, *EXAMPLE_COLUMNS).write
-    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
-
-
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    lines = spark.read.text(path)
-    has_large_files = files.size_in_bytes(spark, path) > LARGE_FILE_BYTES * len(lines.inputFiles())
-    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    line_by_line = has_large_files and lines.where(ends_inside_quotes).isEmpty()
-    return spark.read.options(**_DIALECT, multiLine=not line_by_line, enforceSchema=False)
+    writer = examples.select(*keys, *EXAMPLE_COLUMNS, *partition_by).write.partitionBy(*partition_by)
+    return writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no CSV file or folder at {path}")
-    names = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+    names = next(csv.reader(spark.read.text(path).first() or [""]))
     require_columns(path, names, list(EXAMPLE_COLUMNS))
     return names
 
@@ -80,16 +86,21 @@ def read_examples(spark: SparkSession, path: str) -> DataFrame:
     """
     header = _header(spark, path)
     keys = [name for name in KEY_COLUMNS if name in header]
-    kinds = {**dict.fromkeys(keys, "bigint"), "target": "int"}
-    schema = as_ddl({name: kinds.get(name, "string") for name in header})
-    target = F.col("target")
-    cleaned = {
-        **{name: normalise_missing(F.col(name)) for name in TEXT_FEATURES},
-        "age": F.nanvl(F.col("age").try_cast("double"), F.lit(None)),
-        "target": F.when(target.isin(0, 1), target).otherwise(F.raise_error(f"{path} has a target other than 0 or 1")),
+    field = {name: F.get("fields", place) for place, name in enumerate(header)}
+    # The generator keeps Spark from parsing a record again for every column and condition.
+    fields = F.explode(F.array(csv_fields(F.col("line"), len(header)))).alias("fields")
+    records = raw_records(spark, path, len(header)).where(F.col("line") != "").select("line", fields)
+
+    complaint = F.format_string("%s has a broken record or a target other than 0 or 1: %.200s", F.lit(path), "line")
+    is_example = F.when(field["target"].isin("0", "1"), True).when(F.col("fields") == F.lit(header), False)
+    typed = {
+        **{name: F.nullif(field[name], F.lit("")).cast("bigint") for name in keys},
+        **{name: normalise_missing(field[name]) for name in TEXT_FEATURES},
+        "age": F.nanvl(field["age"].try_cast("double"), F.lit(None)),
+        "target": field["target"].cast("int"),
     }
-    records = _reader(spark, path).csv(path, schema, mode="FAILFAST")
-    return records.withColumns(cleaned).select(*keys, *EXAMPLE_COLUMNS)
+    examples = records.where(is_example.otherwise(F.raise_error(complaint)))
+    return examples.withColumns(typed).select(*keys, *EXAMPLE_COLUMNS)
 
 
 def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -102,18 +113,18 @@ def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV input of unknown quality without stopping at broken records.
 
-    Returns the ``file`` and ``block`` that a record lies in, its ``position`` (rising by one within the
-    block), its text as ``line``, and its eight example ``fields``, or null if it doesn't fit the header.
+    Returns each record's ``line_id``, counted from 1 by file name and place with the files' headers left
+    out, its raw text as ``line``, and its eight example ``fields``, or null if it doesn't fit the header.
     """
     header = _header(spark, path)
-    schema = as_ddl(dict.fromkeys([*header, "_broken"], "string"))
-    records = _reader(spark, path).csv(path, schema, columnNameOfCorruptRecord="_broken")
-    rewritten = F.to_csv(F.struct(*[f"`{name}`" for name in header]), {k: str(v) for k, v in _DIALECT.items()})
-    fields = F.array(*[F.coalesce(name, F.lit("")) for name in EXAMPLE_COLUMNS])
-    return records.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.coalesce("_broken", rewritten).alias("line"),
-        F.when(F.isnull("_broken"), fields).alias("fields"),
-    )
+    records, fields = raw_records(spark, path, len(header)), csv_fields(F.col("line"), len(header))
+    first = F.min(F.struct("place", "line"))
+    headers = materialize(records.groupBy("file").agg(first.alias("first")).select("file", "first.*"), "headers")
+    if other := headers.where(~fields.eqNullSafe(F.lit(header))).first():
+        raise ValueError(f"{other.file} doesn't begin with the header {','.join(header)}")
+
+    data = records.join(broadcast_if_small(headers), ["file", "place"], "anti").withColumn("input", F.lit(0))
+    counted = OrderedGroups(data, ["input"], ["file", "place"]).annotate(data, earlier=summed(F.lit(1), "before"))
+    parsed = counted.select((F.col("earlier") + 1).alias("line_id"), "line", fields.alias("fields"))
+    in_order = F.array(*[F.get("fields", header.index(name)) for name in EXAMPLE_COLUMNS])
+    return parsed.withColumn("fields", F.when(F.isnotnull("fields"), in_order))

@@ -4,7 +4,9 @@ The corrupted records in this file are made up for the tests.
 """
 
 import csv
+import io
 import itertools
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,12 +18,12 @@ from nextbuy.functions.records import csv_fields, plain_number
 from nextbuy.functions.text import MISSING_SPELLINGS
 from nextbuy.operators.parsing import parse_run_reports
 from nextbuy.plans.preparation.hand_over import examples_csv_round_trip, split_dataset_csv
-from nextbuy.sources import csv_files
 from nextbuy.sources.csv_files import read_examples
+from nextbuy.sources.csv_records import raw_records
 from nextbuy.sources.tables import MissingColumnsError
 from nextbuy.sources.workspace import local_table
 from tests.comparing import rows_of
-from tests.shops import session_settings, write_tables
+from tests.shops import AS_IF_LARGE, session_settings, write_tables
 
 HEADER = "gender,country,city,age,brand,department,category,target"
 
@@ -127,16 +129,47 @@ def test_plain_csv_files_can_be_split(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("city", "in_parallel"), [('A, "B"', True), ("Two\nLines", False)])
-def test_a_large_file_is_read_in_parallel_only_if_that_is_safe(spark, tmp_path, monkeypatch, city, in_parallel):
+@pytest.mark.parametrize("city", ['A, "B"', 'Three\n"short"\r\nlines'])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, city):
     path = tmp_path / "dataset.csv"
     with path.open("w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows(
+        csv.writer(file).writerows(
             [HEADER.split(","), *[["F", "Norland", city, n, "Aster", "Men", "Shirts", n % 2] for n in range(1, 300)]]
         )
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        tasks = read_examples(spark, str(path)).select(F.spark_partition_id()).distinct().count()
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, AS_IF_LARGE | small_tasks):
+        assert read_examples(spark, str(path)).select(F.spark_partition_id()).distinct().count() > 4
         rows = rows_of(split_dataset_csv(spark, str(path), csv_files=True))
-    assert (tasks > 1) == in_parallel
     assert sorted((row["line_id"], row["age"], row["city"]) for row in rows) == [(n, n, city) for n in range(1, 300)]
+
+
+def test_a_bad_line_costs_no_good_record_and_keeps_its_raw_text(spark, tmp_path):
+    cities = ['"Two\nLines"' if n % 7 == 0 else "Ashby" for n in range(100)]
+    records = [f"F,N,{city},{n},Aster,Men,Shirts,{n % 2}" for n, city in enumerate(cities)]
+    bad = {10: 'F,N,"Cut off', 30: 'F,5" N,"Cut off', 31: 'F,N,"'}
+    bad |= {50: 'F,N,To"w"n,1,a,b,c,0', 70: 'F,N,"To"wn,1,a,b,c,0'}
+    for place, line in bad.items():
+        records.insert(place, line)
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, *records]))
+    rows = rows_of(split_dataset_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), csv_files=True))
+
+    assert sorted((row["age"], row["city"]) for row in rows) == [(n, city.strip('"')) for n, city in enumerate(cities)]
+    rejects = spark.read.parquet(str(tmp_path / "out/rejected")).collect()
+    assert sorted(rejects) == [(place + 1, line, "malformed") for place, line in bad.items()]
+
+
+def test_well_formed_records_are_cut_right_even_where_their_ends_look_like_beginnings(spark, tmp_path, as_if_large):
+    draw, records = random.Random(0), []
+    for _ in range(400):
+        text = io.StringIO()
+        csv.writer(text).writerow("".join(draw.choices('\n\n,"a', k=draw.randrange(3))) for _ in range(2))
+        records.append(text.getvalue().removesuffix("\r\n"))
+    (tmp_path / "in.csv").write_text("\n".join(records))
+    assert [row.line for row in sorted(raw_records(spark, str(tmp_path / "in.csv"), 2).collect())] == records
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n")
+    (tmp_path / "b.csv").write_text(",".join(sorted(HEADER.split(","))))
+    with pytest.raises(ValueError, match="doesn't begin with the header"):
+        split_dataset_csv(spark, str(tmp_path), csv_files=True)
