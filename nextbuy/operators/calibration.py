@@ -8,6 +8,7 @@ left. Those are few: their rates are distinct fractions, of which m rows can mak
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +52,20 @@ def _look_up(points: DataFrame, steps: DataFrame, order: OrderedGroups) -> DataF
     return fitted.where("is_point").select(*points.columns, "calibrated")
 
 
+def _pool_falling_runs(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Merge every run of sorted blocks whose rates don't rise, all at once, for as long as that pays."""
+    while True:
+        rows, positives = blocks["n_rows"].to_numpy(), blocks["n_positive"].to_numpy()
+        firsts = np.flatnonzero(np.diff(positives / rows, prepend=-1) > 0)
+        if len(firsts) > 0.9 * len(blocks):
+            return blocks
+        sums = {"n_rows": np.add.reduceat(rows, firsts), "n_positive": np.add.reduceat(positives, firsts)}
+        blocks = blocks.iloc[firsts].assign(**sums)
+
+
 def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring blocks until their rates rise strictly; each keeps its lowest score."""
-    blocks = blocks.sort_values("score")
+    blocks = _pool_falling_runs(blocks.sort_values("score"))
     pooled: list[tuple[int, int, int]] = []
     for first, (n_rows, n_positive) in enumerate(zip(blocks["n_rows"].tolist(), blocks["n_positive"].tolist())):
         while pooled and pooled[-1][2] * n_rows >= n_positive * pooled[-1][1]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.operators.purchases import PURCHASE_ORDER, describe_products, is_target, purchases_of
-from nextbuy.operators.skew import lookup_join
+from nextbuy.operators.skew import broadcast_if_small, lookup_join
 
 LINE_COLUMNS = ("order_id", "user_id", "product_id", "status", "created_at")
 SCORE_KEY = ("model_name", "user_id")
@@ -95,6 +95,7 @@ def two_latest_scores(score_log: DataFrame) -> DataFrame:
 
 def newer_scores(stored: DataFrame, score_log: DataFrame) -> DataFrame:
     """The rows of a ``two_latest_scores`` table that a further batch of scores adds or changes."""
-    both = two_latest_scores(score_log).join(stored.withColumnRenamed("recent", "stored"), list(SCORE_KEY), "left")
+    touched = stored.join(broadcast_if_small(score_log.select(*SCORE_KEY).distinct()), list(SCORE_KEY), "left_semi")
+    both = two_latest_scores(score_log).join(touched.withColumnRenamed("recent", "stored"), list(SCORE_KEY), "left")
     merged = F.slice(F.sort_array(F.array_union("recent", F.coalesce("stored", "recent")), asc=False), 1, 2)
     return both.withColumn("recent", merged).where(~F.col("recent").eqNullSafe(F.col("stored"))).drop("stored")

@@ -8,7 +8,7 @@ two apart, so jobs that go straight from order lines to a model or a score use b
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nextbuy.config import HISTORIES, PROFILE, SEPARATOR
@@ -17,7 +17,6 @@ from nextbuy.functions.text import last_piece, repeated, without_last_piece
 from nextbuy.operators.ordered import COPIES, SLICE, summed
 from nextbuy.operators.purchases import (
     PURCHASE_ORDER,
-    count_purchases,
     describe_products,
     distinct_profiles,
     in_purchase_order,
@@ -25,11 +24,10 @@ from nextbuy.operators.purchases import (
     join_products,
     join_profiles,
 )
-from nextbuy.operators.skew import broadcast_if_small
 from nextbuy.sources.workspace import materialize
 
-# This many purchases make a row of about 150 MB. Spark's hard limit is 2 GB.
-LONGEST_PRACTICAL_SEQUENCE = 5_000_000
+# Spark's limit for one row is 2 GB, and the row's other columns need room too.
+MAX_HISTORY_BYTES = 2_000_000_000
 
 _SUMMARY = {"n_purchases": F.sum, "first_at": F.min, "last_at": F.max}
 
@@ -49,11 +47,6 @@ def sequence_segments(purchases: DataFrame, products: DataFrame, length: int) ->
     return _as_text(runs).select("user_id", "segment", *_SUMMARY, *HISTORIES)
 
 
-def sequences_fit_in_rows(purchases: DataFrame, users: DataFrame) -> bool:
-    """Whether even the busiest account's sequences are short enough to be handled as single texts."""
-    return count_purchases(purchases, users).where(F.col("n_purchases") > LONGEST_PRACTICAL_SEQUENCE).isEmpty()
-
-
 def labelled_examples(
     purchases: DataFrame, users: DataFrame, products: DataFrame, target_brands: Sequence[str]
 ) -> DataFrame:
@@ -65,29 +58,46 @@ def labelled_examples(
     return cut_off_label(_in_sequence(purchases, products, distinct_profiles(users)), target_brands)
 
 
+def compact_examples(
+    purchases: DataFrame, users: DataFrame, products: DataFrame, target_brands: Sequence[str]
+) -> DataFrame:
+    """The ``labelled_examples`` with the pieces of each history listed once, by code point."""
+    examples = cut_off_label(bags_ending_in_last_purchase(purchases, users, products), target_brands)
+    pieces = {name: F.sort_array(F.array_distinct(F.split(name, SEPARATOR))) for name in HISTORIES}
+    return examples.withColumns({name: F.array_join(listed, SEPARATOR) for name, listed in pieces.items()})
+
+
 def _in_sequence(purchases: DataFrame, products: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """The sequences of each customer, or of each of their ``profiles`` if those are given.
 
-    An ordinary customer's purchases are sorted as one *run*. A heavy account is sorted and turned into
-    text as many runs in parallel, and the task that makes its row only strings those texts together.
+    One aggregation sorts every *run* of purchases and turns it into text. An ordinary customer is one
+    run. A heavy account is many, and the task that makes its row only strings their texts together.
     """
     lines = purchases.select("user_id", "product_id", *PURCHASE_ORDER)
     order = in_purchase_order(lines)
     lines = order.fold_copies(lines)
-    whole = _as_text(_runs(lines.where(~order.is_heavy), products, ["user_id"]), profiles)
     if not order.has_heavy_groups:
-        return whole
+        return _as_text(_runs(lines, products, ["user_id"]), profiles)
 
-    if profiles is not None:
-        profiles = broadcast_if_small(materialize(profiles.where(order.is_heavy), "heavy-profiles"))
-    pieces = _as_text(_runs(order.with_slice(lines.where(order.is_heavy)), products, order.task_key), profiles)
-    customer = [name for name in whole.columns if name not in (*_SUMMARY, *HISTORIES)]
+    runs = _runs(order.with_slice(lines), products, order.task_key)
+    pieces = materialize(_as_text(runs, None if profiles is None else order.in_every_slice(profiles)), "history-pieces")
+    heavy = pieces.where(order.is_heavy).groupBy(*pieces.drop(SLICE, *_SUMMARY, *HISTORIES).columns)
+    _require_rows_to_fit(heavy)
     in_order = {name: F.sort_array(F.collect_list(F.struct(SLICE, name)))[name] for name in HISTORIES}
-    strung = pieces.groupBy(*customer).agg(
+    strung = heavy.agg(
         *[merge(name).alias(name) for name, merge in _SUMMARY.items()],
         *[F.array_join(texts, SEPARATOR).alias(name) for name, texts in in_order.items()],
     )
-    return whole.unionByName(strung)
+    return pieces.where(~order.is_heavy).drop(SLICE).unionByName(strung)
+
+
+def _require_rows_to_fit(pieces_by_row: GroupedData) -> None:
+    sizes = pieces_by_row.agg(F.sum(sum(F.octet_length(name).cast("bigint") for name in HISTORIES)).alias("n_bytes"))
+    if account := sizes.where(F.col("n_bytes") > MAX_HISTORY_BYTES).first():
+        raise ValueError(
+            f"the history of account {account.user_id} has {account.n_bytes:,} bytes, more than Spark allows in one "
+            "row; compact_training_dataset and purchase_sequence_segments keep every row bounded"
+        )
 
 
 def _runs(lines: DataFrame, products: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ and what the other slices contribute arrives through a table with one row per sl
 stay whole, so the rows are still shuffled only once, and the results are those of a plain window.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -15,11 +16,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from nextbuy.operators.skew import SAMPLES_PER_SLICE, is_among, slice_sample
+from nextbuy.operators.skew import MAX_SLICE_ROWS, SAMPLES_PER_SLICE, is_among, slice_sample
 
 SLICE = "_slice"
 COPIES = "copies"
 
+# Enough for two trillion rows in heavy groups.
+MAX_CUTS = 1 << 18
+
 _PLACE = "_place"
 _COPIES_PER_BLOCK = 1 << 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -69,6 +73,8 @@ class OrderedGroups:
         self.order = list(order)
         self._place = F.struct(F.xxhash64(*group).alias("key"), *order)
         self._heavy_keys, self._cuts = self._sample_cuts(rows)
+        if len(self._cuts) > MAX_CUTS:
+            raise ValueError(f"heavy groups need more than {MAX_CUTS:,} slices; raise {MAX_SLICE_ROWS[0]}")
 
     @property
     def has_heavy_groups(self) -> bool:
@@ -106,6 +112,15 @@ class OrderedGroups:
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + in_upper_half)
         return rows.drop(_PLACE)
 
+    def in_every_slice(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row that describes a whole group for every ``SLICE`` of that group."""
+        spans: dict[str, list[int]] = {}
+        for number, cut in enumerate(self._cuts):
+            spans.setdefault(str(json.loads(cut)["key"]), [number, number])[1] = number + 1
+        span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[F.xxhash64(*self.group).cast("string")]
+        slices = F.when(self.is_heavy, F.sequence(span[0], span[1])).otherwise(F.array(F.lit(0)))
+        return rows.withColumn(SLICE, F.explode(slices))
+
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``COPIES``, how many rows each stands for. Copies are merged only where they must be."""
         single = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
@@ -139,7 +154,7 @@ class OrderedGroups:
         if not self.has_heavy_groups:
             return annotated
 
-        # One row per slice, so at most about twice MAX_SLICES rows whatever the size of the table.
+        # One row per slice, and there are never more than twice MAX_CUTS of those.
         others = F.broadcast(self._across_slices(rows if aggregated_from is None else aggregated_from, measures))
         merged = {}
         for name, measure in measures.items():

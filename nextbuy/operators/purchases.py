@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextbuy.config import CATEGORIES, EXCLUDED_STATUS, HISTORIES, MISSING, PROFILE, TEXT_FEATURES
 from nextbuy.functions.numeric import total
 from nextbuy.functions.text import or_missing
-from nextbuy.operators.ordered import OrderedGroups
+from nextbuy.operators.ordered import SLICE, OrderedGroups
 from nextbuy.operators.skew import broadcast_if_small, many_to_many_join
 from nextbuy.sources.workspace import materialize
 
@@ -121,7 +121,8 @@ def distinct_profiles(users: DataFrame) -> DataFrame:
 def join_profiles(customers: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give rows that are already aggregated per customer each of the customer's ``distinct_profiles``.
 
-    A customer without any counts as having one ``users`` row of missing values.
+    A customer without any counts as having one ``users`` row of missing values. Profiles that were
+    repeated for the slices of heavy accounts are matched slice by slice.
     """
-    joined = customers.join(profiles, "user_id", "left")
+    joined = customers.join(profiles, [name for name in ("user_id", SLICE) if name in profiles.columns], "left")
     return joined.fillna({**dict.fromkeys(CATEGORIES, MISSING), "profile_rows": 1, "user_rows": 1})

@@ -20,9 +20,9 @@ texts AS (
     FROM listed GROUP BY user_id, gender, country, city, age, feature
 )
 SELECT user_id, gender, country, city, age,
-       coalesce(max(array_to_string(pieces[:-2], ';')) FILTER (feature = 'brand'), '') AS brand,
-       coalesce(max(array_to_string(pieces[:-2], ';')) FILTER (feature = 'department'), '') AS department,
-       coalesce(max(array_to_string(pieces[:-2], ';')) FILTER (feature = 'category'), '') AS category,
+       coalesce(max(bag) FILTER (feature = 'brand'), '') AS brand,
+       coalesce(max(bag) FILTER (feature = 'department'), '') AS department,
+       coalesce(max(bag) FILTER (feature = 'category'), '') AS category,
        (max(pieces[-1]) FILTER (feature = 'brand') IN (SELECT t.brand FROM target_brands t))::INT AS target
-FROM texts
+FROM (SELECT *, array_to_string(list_sort(list_distinct(pieces[:-2])), ';') AS bag FROM texts)
 GROUP BY user_id, gender, country, city, age

@@ -11,8 +11,8 @@ from nextbuy.operators.splitting import stratified_split
 from nextbuy.plans.shop import Shop
 from nextbuy.session import concurrently
 from nextbuy.sources.csv_files import split_paths, write_examples, write_splits
-from nextbuy.sources.outputs import report
-from nextbuy.sources.workspace import materialize, output_folder
+from nextbuy.sources.outputs import publish_table, report
+from nextbuy.sources.workspace import output_folder, releasing_intermediates
 
 
 def build_training_dataset(
@@ -22,7 +22,7 @@ def build_training_dataset(
     excluded_status: str = EXCLUDED_STATUS,
     target_brands: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One labelled example per repeat customer, written as CSV to ``dataset``.
+    """One labelled example per repeat customer, written as CSV to ``dataset`` and as Parquet to ``examples``.
 
     A customer's purchases are put in time order. The last one gives the target, 1 if its brand is a
     target brand, and the earlier ones give the brand, department and category histories.
@@ -37,7 +37,7 @@ def compact_training_dataset(
     excluded_status: str = EXCLUDED_STATUS,
     target_brands: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The training dataset with each history's values listed once, by code point, written to ``dataset``.
+    """The training dataset with each history's pieces listed once, by code point, written to ``dataset``.
 
     It trains the very same model, and no row is larger than the catalogue. Use it where one account's
     full history would outgrow a single text, which Spark limits to 2 GB.
@@ -60,7 +60,7 @@ def prepare_split_files(
     ``compact`` the histories are those of ``compact_training_dataset``.
     """
     folder = output_folder(spark, output, "splits")
-    dataset, n_extracted = _build(Shop(spark, source, excluded_status, target_brands), compact)
+    dataset, n_extracted = _build(Shop(spark, source, excluded_status, target_brands), compact, folder)
     split = stratified_split(dataset, EXAMPLE_KEY, seed)
     write_splits(split.examples, split_paths(folder))
     report(spark, {"extracted_rows": n_extracted, **split.sizes}, f"{folder}/report.json")
@@ -69,13 +69,17 @@ def prepare_split_files(
 
 def _write_dataset(shop: Shop, output: str | None, compact: bool) -> DataFrame:
     folder = output_folder(shop.spark, output, "dataset")
-    dataset, n_extracted = _build(shop, compact)
+    dataset, n_extracted = _build(shop, compact, folder)
     write_examples(dataset, f"{folder}/dataset")
     report(shop.spark, {"extracted_rows": n_extracted}, f"{folder}/report.json")
     return dataset
 
 
-def _build(shop: Shop, compact: bool) -> tuple[DataFrame, int]:
-    """The stored dataset, and the number of rows in the extract behind it."""
-    count_extract = partial(extract_size, shop.lines, shop.users)
-    return tuple(concurrently(shop.spark, [lambda: materialize(shop.examples(compact), "dataset"), count_extract]))
+def _build(shop: Shop, compact: bool, folder: str) -> tuple[DataFrame, int]:
+    """The dataset as published in ``examples``, and the number of rows in the extract behind it."""
+
+    def publish() -> DataFrame:
+        with releasing_intermediates():
+            return publish_table(shop.examples(compact), f"{folder}/examples")
+
+    return tuple(concurrently(shop.spark, [publish, partial(extract_size, shop.lines, shop.users)]))

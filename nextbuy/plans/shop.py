@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import EXCLUDED_STATUS
-from nextbuy.operators.histories import bags_ending_in_last_purchase, cut_off_label, labelled_examples
+from nextbuy.operators.histories import compact_examples, labelled_examples
 from nextbuy.operators.purchases import kept_lines, purchases_of
 from nextbuy.sources.tables import read_table, read_target_brands
 
@@ -53,7 +53,5 @@ class Shop:
 
     def examples(self, compact: bool = False) -> DataFrame:
         """One labelled example per repeat customer and profile; ``compact`` ones hold bags, not sequences."""
-        tables = self.purchases, self.users, self.products
-        if compact:
-            return cut_off_label(bags_ending_in_last_purchase(*tables), self.target_brands)
-        return labelled_examples(*tables, self.target_brands)
+        build = compact_examples if compact else labelled_examples
+        return build(self.purchases, self.users, self.products, self.target_brands)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from nextbuy.config import EXAMPLE_KEY, EXCLUDED_STATUS, SPLITS
 from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from nextbuy.models.scoring import quality_by_split
-from nextbuy.operators.histories import sequences_fit_in_rows
 from nextbuy.operators.parsing import METRIC_NAMES
 from nextbuy.operators.splitting import stratified_split
 from nextbuy.plans.evaluation.run_metrics import METRICS_SCHEMA, open_metrics_table
@@ -20,7 +19,7 @@ from nextbuy.plans.training.classifier import train_into
 from nextbuy.sources import files
 from nextbuy.sources.outputs import publishing, report
 from nextbuy.sources.tables import EXAMPLE_COLUMNS, as_ddl
-from nextbuy.sources.workspace import local_table, output_folder
+from nextbuy.sources.workspace import local_table, output_folder, releasing_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +48,7 @@ class _Run:
             log.info("stage %s is already finished", name)
         else:
             record = {"output": uuid.uuid4().hex, "inputs": inputs}
-            with publishing(self._spark, destination) as draft:
+            with releasing_intermediates(), publishing(self._spark, destination) as draft:
                 write(draft)
                 files.create_json(self._spark, f"{draft}/_stage.json", record)
         self._previous_output = record["output"]
@@ -62,7 +61,8 @@ def end_to_end_training_run(
     settings: BoostingSettings = DEFAULT_BOOSTING,
     excluded_status: str = EXCLUDED_STATUS,
     target_brands: Sequence[str] | None = None,
-    run_id: int = 1,
+    compact: bool = False,
+    run_id: int | None = None,
     metrics_table: str | None = None,
     fresh: bool = False,
 ) -> DataFrame:
@@ -71,14 +71,17 @@ def end_to_end_training_run(
     The stages write ``dataset``, ``splits``, ``training`` and ``metrics`` under ``output``, and each
     reads what the one before stored. Running again with the same ``output`` skips the finished stages
     unless ``fresh`` is set; other boosting settings retrain on the splits that are there. The scores
-    are logged under ``run_id`` in ``metrics_table``, which several runs may share. If an account has
-    too many purchases for one row, the histories are stored compactly, which gives the same model.
+    are logged under ``run_id`` in the run's own table, or in a ``metrics_table`` that several runs share,
+    which then needs a ``run_id``. With ``compact`` the dataset is that of ``compact_training_dataset``.
     """
+    if metrics_table and run_id is None:
+        raise ValueError("a shared metrics_table needs a run_id, or runs would overwrite each other's scores")
+    run_id = 1 if run_id is None else run_id
     folder = output_folder(spark, output, "run")
     shop = Shop(spark, source, excluded_status, target_brands)
 
     def build_dataset(draft: str) -> None:
-        shop.examples(compact=not sequences_fit_in_rows(shop.purchases, shop.users)).write.parquet(draft)
+        shop.examples(compact).write.parquet(draft)
 
     def split_dataset(draft: str) -> None:
         dataset = spark.read.schema(DATASET_SCHEMA).parquet(f"{folder}/dataset")
@@ -98,7 +101,8 @@ def end_to_end_training_run(
 
     run = _Run(spark, folder, fresh)
     chosen_brands = None if target_brands is None else sorted(target_brands)
-    run.stage("dataset", build_dataset, source=source.rstrip("/"), excluded=excluded_status, brands=chosen_brands)
+    selection = {"source": source.rstrip("/"), "excluded": excluded_status, "brands": chosen_brands}
+    run.stage("dataset", build_dataset, **selection, compact=compact)
     run.stage("splits", split_dataset)
     run.stage("training", train_model, **asdict(settings))
     run.stage("metrics", log_metrics, run_id=run_id, metrics_table=metrics_table)

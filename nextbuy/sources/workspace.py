@@ -4,13 +4,15 @@ A result that several steps read is written there as Parquet. That cuts its line
 loss of any executor, and gives later steps column pruning and a known size.
 """
 
+import atexit
 import logging
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +22,8 @@ from nextbuy.sources.files import OwnFolder
 
 log = logging.getLogger(__name__)
 
-_intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
+_kept_until_exit: list[OwnFolder] = []
+_intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates", default=_kept_until_exit)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,12 +47,12 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return them as read from shared storage."""
-    return _store(rows, label, _intermediates.get([]))
+    return _store(rows, label, _intermediates.get())
 
 
 def materialize_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize the rows that ``build`` returns, and remove the tables it wrote on the way to them."""
-    outer_scope = _intermediates.get([])
+    outer_scope = _intermediates.get()
     with releasing_intermediates():
         return _store(build(), label, outer_scope)
 
@@ -66,7 +69,7 @@ def _store(rows: DataFrame, label: str, scope: list[OwnFolder]) -> DataFrame:
 def releasing_intermediates() -> Iterator[None]:
     """On leaving the block, remove the tables that ``materialize`` wrote within it.
 
-    Outside such a block they stay, because the frames that a job returns may still read them.
+    Outside such a block they stay until the program ends, as the frames that a job returns may read them.
     """
     folders: list[OwnFolder] = []
     scope = _intermediates.set(folders)
@@ -78,6 +81,13 @@ def releasing_intermediates() -> Iterator[None]:
             folder.remove()
 
 
+@atexit.register
+def _release_at_exit() -> None:
+    with suppress(Py4JError, ConnectionError):
+        while _kept_until_exit:
+            _kept_until_exit.pop().remove()
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is small by nature, and stop rather than cut it if it is not."""
     fetched = rows.limit(limit + 1).collect()

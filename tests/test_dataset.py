@@ -8,10 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from nextbuy.config import EXAMPLE_KEY, HISTORIES
+from nextbuy.operators import histories
 from nextbuy.operators.histories import bags_ending_in_last_purchase, cut_off_label, labelled_examples
-from nextbuy.plans.preparation.dataset import build_training_dataset
+from nextbuy.plans.preparation.dataset import build_training_dataset, compact_training_dataset, prepare_split_files
+from nextbuy.plans.preparation.hand_over import split_dataset_csv
 from nextbuy.plans.shop import Shop
+from nextbuy.sources import files
 from nextbuy.sources.tables import MissingColumnsError
+from nextbuy.sources.workspace import shared_folder
 from tests.comparing import grouped, read_json, rows_of, term
 from tests.shops import as_arrow, write_tables
 
@@ -120,3 +124,21 @@ def test_bags_hold_the_same_tokens_and_labels_as_sequences(spark, awkward_shop):
     tables = shop.purchases, shop.users, shop.products
     from_bags = cut_off_label(bags_ending_in_last_purchase(*tables), shop.target_brands)
     assert as_a_model_sees(from_bags) == as_a_model_sees(labelled_examples(*tables, shop.target_brands))
+
+
+def test_compact_histories_list_each_piece_once(spark, awkward_shop):
+    for row in rows_of(compact_training_dataset(spark, awkward_shop)):
+        assert all(row[name].split(";") == sorted(set(row[name].split(";"))) for name in HISTORIES)
+
+
+def test_a_history_that_outgrows_a_row_stops_the_job_by_name(spark, awkward_shop, as_if_large, monkeypatch):
+    monkeypatch.setattr(histories, "MAX_HISTORY_BYTES", 3_000)
+    with pytest.raises(ValueError, match=r"account [13] has [\d,]+ bytes.*compact_training_dataset"):
+        build_training_dataset(spark, awkward_shop)
+
+
+def test_the_dataset_jobs_leave_no_intermediate_tables(spark, awkward_shop, as_if_large):
+    folder = f"{shared_folder(spark)}/intermediate"
+    before = files.list_names(spark, folder)
+    for job in (build_training_dataset, prepare_split_files, split_dataset_csv):
+        assert job(spark, awkward_shop).count() and files.list_names(spark, folder) == before

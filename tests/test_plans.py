@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from nextbuy.operators.changes import newer_scores, two_latest_scores
 from nextbuy.operators.histories import labelled_examples
+from nextbuy.operators.purchases import in_purchase_order
 from nextbuy.operators.ranking import current_scores, top_customers
+from nextbuy.operators.skew import use_all_cores
 from nextbuy.operators.splitting import stratified_split
 from nextbuy.plans.behaviour.labels import point_in_time_dataset, rolling_purchase_labels
 from nextbuy.plans.evaluation.audiences import score_outcome_backtest
@@ -13,7 +16,9 @@ from nextbuy.plans.evaluation.score_quality import roc_auc_by_model
 from nextbuy.plans.preparation.extract import last_purchase_label, purchase_extract, purchase_sequences
 from nextbuy.plans.scoring.stored_model import saved_model_predictions, score_attributions
 from nextbuy.plans.shop import Shop
+from nextbuy.sources.csv_files import split_paths, write_splits
 from nextbuy.sources.tables import read_table
+from nextbuy.sources.workspace import materialize
 
 
 @pytest.fixture
@@ -64,3 +69,40 @@ def test_heavy_keys_are_shuffled_by_slice_or_salt(spark, awkward_shop, as_if_lar
     assert "hashpartitioning(model_name, _slice, 8)" in shuffles(plan_of(roc_auc_by_model(spark, awkward_shop)))
     assert "hashpartitioning(user_id, _slice, 8)" in shuffles(plan_of(rolling_purchase_labels(spark, awkward_shop)))
     assert "Left keys [2]: [user_id, _salt]" in plan_of(purchase_extract(spark, awkward_shop))
+
+
+def counting_reads(spark, rows):
+    """The same rows, and a function that tells how many times over they have been computed."""
+    n_rows, n_read = rows.count(), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: n_read.value / n_rows
+
+
+def test_histories_with_a_heavy_account_take_one_scan_after_the_sample(spark, small_shop, as_if_large):
+    shop = Shop(spark, small_shop)
+    assert in_purchase_order(shop.purchases).has_heavy_groups
+    purchases, n_scans = counting_reads(spark, shop.purchases)
+    labelled_examples(purchases, shop.users, shop.products, shop.target_brands).collect()
+    assert n_scans() == 2
+
+
+def test_three_splits_are_written_in_one_scan(spark, small_shop, tmp_path):
+    examples, n_scans = counting_reads(spark, read_table(spark, small_shop, "examples"))
+    write_splits(examples, split_paths(str(tmp_path)))
+    assert n_scans() == 1 and {path.name for path in tmp_path.iterdir()} == {"train", "validation", "test"}
+
+
+def test_dealing_out_a_small_table_reads_nothing(spark, medium_shop):
+    items, n_scans = counting_reads(spark, read_table(spark, medium_shop, "order_items"))
+    assert use_all_cores(items) is not items and n_scans() == 0
+
+
+def test_stored_scores_are_narrowed_to_a_batch_before_any_shuffle(spark, small_shop, plan_of):
+    log = read_table(spark, small_shop, "score_log")
+    plan = plan_of(newer_scores(materialize(two_latest_scores(log), "stored"), log.where("score_id < 50")))
+    assert "BroadcastHashJoin LeftSemi" in plan
