@@ -27,10 +27,8 @@ OPTION_HELP = {
     "target_brands": "the offer's brands, instead of the table target_brands",
     "seed": "fixes every random choice",
     "rounds": "how many trees to grow before the best round is chosen",
-    "depth": "tests per tree",
+    "depth": "the most tests on the way to a leaf",
     "learning_rate": "the share of its full step that each tree takes",
-    "l2": "shrinks leaves that few examples reach",
-    "trees_per_pass": "fewer follow the loss more closely, more read the data less often",
     "n_batches": "how many consecutive parts the log is applied in",
     "files_per_batch": "the most new files in one micro-batch",
     "interval": "keep running and look for new files this often, such as '1 minute'",

@@ -1,51 +1,48 @@
-"""Gradient boosting of symmetric trees on log loss, as a short series of Spark aggregations.
+"""Class-weighted gradient boosting on log loss with Spark MLlib.
 
-Growing trees level by level reads the data once per level: 800 passes for 200 trees of depth 4.
-Here one pass serves ``trees_per_pass`` rounds. It sums the gradient and curvature of the loss
+Every tree may split on every input:
 
-* per condition, which ranks every token and age border for the next pass, and
-* per *cell*, a combination of outcomes of the ``POOL_SIZE`` conditions that ranked best last time.
+* ``age``, at borders taken from the data, with a missing age below all others;
+* gender, country and city as *ordered* target rates, which never include an example's own label, so
+  one split can tell thousands of cities apart;
+* one yes-or-no input for each token of each history in train, however rare.
 
-Any tree over the pooled conditions is constant on each cell, so the next rounds are boosted on the
-cells alone. Between passes a cell's loss follows a logistic curve with the cell's slope and
-curvature. That is exact if its rows share one margin, and right to second order otherwise. The
-price of the saved passes is that a condition must matter on its own before trees can combine it.
-
-Every train row counts in every pass. What comes back from a pass is at most ``2**POOL_SIZE`` cells
-and a shortlist, whatever the number of rows or tokens. Tasks keep no state, so a lost executor costs
-only its tasks. Sums are taken on a binary grid, where addition is exact, so the model doesn't
-depend on the order or partitioning of the rows.
+The fitted trees are rewritten in terms of raw values, so scoring needs neither MLlib nor vectors.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import zip_longest
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.config import FEATURES, HISTORIES, SEED, SEPARATOR
-from nextbuy.models.trees import MAX_DEPTH, MAX_TREES, Condition, ExampleBatch, Tree, TreeModel
-from nextbuy.operators.features import class_weights, count_both_classes, distinct_tokens
-from nextbuy.operators.skew import use_all_cores
+from nextbuy.config import CATEGORIES, FEATURES, HISTORIES, KEY_COLUMNS, PROFILE, SEED, SEPARATOR, TRAIN
+from nextbuy.models.encodings import Encodings, fit_encodings
+from nextbuy.models.trees import MAX_DEPTH, MAX_TREES, Condition, Tree, TreeModel
+from nextbuy.operators.features import (
+    class_weights,
+    count_both_classes,
+    distinct_tokens,
+    ordered_target_rates,
+    weight_of_target,
+)
 from nextbuy.session import concurrently
+from nextbuy.sources.files import OwnFolder
+from nextbuy.sources.workspace import materialize, releasing_intermediates, shared_folder
 
-POOL_SIZE = 16
-AGE_BORDERS = np.arange(0.0, 121.0)
-
-_AGE_BORDERS_PER_POOL = 2
-_SHORTLIST = 1024
-_GRID = 2.0**-20
-_CELL = ""
-# Conditions need the first two sums; cells also the weight that the model expects of each target.
-_SUMS = ("gradient", "curvature", "expected_positive", "expected_negative")
-_SUMS_SCHEMA = ", ".join(["feature string, token string, number int", *[f"{name} double" for name in _SUMS]])
+_NUMBERS = ("age", *CATEGORIES)
+_MISSING_AGE = -1e300
+_BINS = 255
+# MLlib holds four bytes per row and input, so tasks are sized by that product.
+_CELLS_WORTH_A_TASK = 3_000_000
+_MOST_CELLS_PER_TASK = 32_000_000
 
 
 @dataclass(frozen=True)
@@ -53,195 +50,128 @@ class BoostingSettings:
     """How the trees are grown."""
 
     rounds: int = 200
-    depth: int = 4
-    learning_rate: float = 0.1
-    l2: float = 10.0
+    depth: int = 3
+    learning_rate: float = 0.05
     seed: int = SEED
-    trees_per_pass: int = 20
 
     def __post_init__(self):
         if not 1 <= self.rounds <= MAX_TREES or not 1 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"rounds must be from 1 to {MAX_TREES} and depth from 1 to {MAX_DEPTH}")
-        if not 0 < self.learning_rate <= 1 or self.l2 <= 0 or self.trees_per_pass < 1:
-            raise ValueError("learning_rate must be in (0, 1], and l2 and trees_per_pass positive")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must be in (0, 1]")
 
 
 DEFAULT_BOOSTING = BoostingSettings()
 
 
-class _Sums(NamedTuple):
-    """``values`` has one row per sum, in the order of ``_SUMS``, and one column for each of ``keys``."""
-
-    keys: np.ndarray | list[Condition]
-    values: np.ndarray
-
-
 def boost(train: DataFrame, settings: BoostingSettings) -> TreeModel:
     """Fit ``settings.rounds`` trees to the examples, with square-root-balanced class weights."""
     return boost_each(train, [settings])[0]
 
 
 def boost_each(train: DataFrame, alternatives: Sequence[BoostingSettings]) -> list[TreeModel]:
-    """Fit one model for each of the settings, side by side on one cached copy of the examples."""
-    counts = count_both_classes(train)
-    bags = {name: F.array_join(distinct_tokens(name), SEPARATOR) for name in HISTORIES}
-    rows = use_all_cores(train.select(*FEATURES, "target")).withColumns(bags).persist()
-    try:
-        return concurrently(train.sparkSession, [partial(_grow_model, rows, counts, each) for each in alternatives])
-    finally:
-        rows.unpersist()
-
-
-def _grow_model(rows: DataFrame, counts: dict[int, int], settings: BoostingSettings) -> TreeModel:
-    weights = class_weights(counts)
-    prior = _on_grid(math.log(weights[1] * counts[1] / (weights[0] * counts[0])))
-    random = np.random.default_rng(settings.seed)
-    trees: list[Tree] = []
-    pool: list[Condition] = []
-    while len(trees) < settings.rounds:
-        cells, candidates = _one_pass(rows, TreeModel(tuple(trees)), prior, weights, pool)
-        if pool:
-            numbers = range(len(trees), min(len(trees) + settings.trees_per_pass, settings.rounds))
-            grown, cells = _boost_on_cells(cells, pool, numbers, settings)
-            trees += grown
-        pool = _next_pool(cells, pool, candidates, settings, random)
-    # The stored form has no intercept, so the first tree carries the log-odds that boosting began from.
-    return TreeModel((trees[0]._replace(leaves=trees[0].leaves + prior), *trees[1:]))
-
-
-def _on_grid(values: np.ndarray | float) -> np.ndarray | float:
-    return np.round(values / _GRID) * _GRID
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2
-
-
-def _one_pass(
-    rows: DataFrame, model: TreeModel, prior: float, weights: dict[int, float], pool: Sequence[Condition]
-) -> tuple[_Sums, _Sums]:
-    """The sums of every cell, and of the conditions with the steepest gradient."""
-    partial_sums = rows.mapInArrow(partial(_partial_sums, model, prior, weights, pool), _SUMS_SCHEMA)
-    sums = partial_sums.groupBy("feature", "token", "number").sum(*_SUMS).toDF(*partial_sums.columns)
-    cells_then_steepest = F.expr(f"feature != '{_CELL}'"), F.expr("-gradient * gradient / (curvature + 1)")
-    table = sums.orderBy(*cells_then_steepest, "feature", "token", "number").limit(2**POOL_SIZE + _SHORTLIST).toArrow()
-
-    n_cells = pc.sum(pc.equal(table["feature"], _CELL)).as_py()
-    cells, shortlist = table.slice(0, n_cells), table.slice(n_cells, _SHORTLIST)
-    conditions = [
-        Condition(feature, border=float(AGE_BORDERS[number])) if feature == "age" else Condition(feature, token)
-        for feature, token, number in zip(*shortlist.select(["feature", "token", "number"]).to_pydict().values())
-    ]
-    return (
-        _Sums(cells["number"].to_numpy(), np.array([cells[name].to_numpy() for name in _SUMS])),
-        _Sums(conditions, np.array([shortlist[name].to_numpy() for name in _SUMS])),
+    """Fit one model for each of the settings, side by side on examples that are encoded once."""
+    spark = train.sparkSession
+    # MLlib cuts the lineage of its running margins only if the context has a checkpoint folder.
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+    with releasing_intermediates():
+        rows = train.select(_place_in_line(train, alternatives[0].seed).alias("example_id"), *FEATURES, "target")
+        rows = materialize(rows, "train").withColumn("split", F.lit(TRAIN))
+        counts = count_both_classes(rows)
+        encodings = fit_encodings(rows, prior=counts[1] / sum(counts.values()))
+        inputs = _inputs(rows, encodings, counts)
+        return concurrently(spark, [partial(_fit, inputs, encodings, settings) for settings in alternatives])
+
+
+def _place_in_line(examples: DataFrame, seed: int) -> Column:
+    """The order in which examples add to the target rates: that of their ids, or else a seeded shuffle."""
+    if "example_id" in examples.columns:
+        return F.col("example_id")
+    keys = [name for name in KEY_COLUMNS if name in examples.columns] or [F.monotonically_increasing_id()]
+    return F.xxhash64(F.lit(seed), *keys, *PROFILE)
+
+
+def _inputs(rows: DataFrame, encodings: Encodings, counts: dict[int, int]) -> DataFrame:
+    """``features``, ``target`` and ``weight``, laid out by id so that the fit doesn't depend on the source's layout."""
+
+    def named_tokens(history: str) -> Column:
+        return F.transform(distinct_tokens(history), lambda token: F.concat(F.lit(history + SEPARATOR), token))
+
+    def rate(category: str) -> Column:
+        # The ordered rate of a category with one value would only show the trees the order of the examples.
+        is_constant = pc.sum(pc.equal(encodings.rates["feature"], category)).as_py() == 1
+        return (F.lit(encodings.prior) if is_constant else F.col(f"{category}_rate")).alias(category)
+
+    encoded = rows.join(ordered_target_rates(rows), "example_id").select(
+        "example_id",
+        F.coalesce("age", F.lit(_MISSING_AGE)).alias("age"),
+        *map(rate, CATEGORIES),
+        F.concat(*map(named_tokens, HISTORIES)).alias("tokens"),
+        "target",
     )
-
-
-def _partial_sums(
-    model: TreeModel,
-    prior: float,
-    weights: dict[int, float],
-    pool: Sequence[Condition],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Inside a task: reduce each batch of examples to its sums per cell, age border and token."""
-    for batch in batches:
-        examples, target = ExampleBatch(batch), batch["target"].to_numpy()
-        p, weight = _sigmoid(prior + model.margins(examples)), np.where(target == 1, weights[1], weights[0])
-        terms = _on_grid(weight * np.array([p - target, p * (1 - p), p, 1 - p]))
-        derivatives = terms[:2]
-
-        cells, cell_of_row = np.unique(2 ** np.arange(len(pool)) @ examples.evaluate(pool), return_inverse=True)
-        yield _sums_batch(_CELL, _sum_by(cell_of_row, terms, len(cells)), numbers=cells)
-
-        borders_passed = np.searchsorted(AGE_BORDERS, np.nan_to_num(examples.age, nan=-np.inf))
-        by_age = _sum_by(borders_passed, derivatives, len(AGE_BORDERS) + 1)
-        above_border = by_age.sum(axis=1, keepdims=True) - by_age.cumsum(axis=1)[:, :-1]
-        yield _sums_batch("age", above_border, numbers=np.arange(len(AGE_BORDERS)))
-
-        for feature, held in examples.holdings.items():
-            by_token = _sum_by(held.codes, derivatives[:, held.rows], len(held.vocabulary))
-            yield _sums_batch(feature, by_token, tokens=held.vocabulary)
-
-
-def _sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(index, row, size) for row in values], dtype=float)
-
-
-def _sums_batch(
-    feature: str, sums: np.ndarray, tokens: pa.Array | None = None, numbers: np.ndarray | None = None
-) -> pa.RecordBatch:
-    size = sums.shape[1]
-    return pa.record_batch(
-        {
-            "feature": pa.repeat(feature, size),
-            "token": pa.nulls(size, pa.string()) if tokens is None else tokens,
-            "number": pa.nulls(size, pa.int32()) if numbers is None else pa.array(numbers, pa.int32()),
-            **dict(zip_longest(_SUMS, sums, fillvalue=pa.nulls(size, pa.float64()))),
-        }
+    vocabulary = [SEPARATOR.join(entry) for entry in zip(*encodings.dictionary.to_pydict().values())]
+    parts = list(_NUMBERS)
+    if vocabulary:
+        encoded = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "bag", binary=True).transform(encoded)
+        parts.append("bag")
+    encoded = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).withMetadata("features", {})
+    encoded = materialize(encoded.select("example_id", "features", "target"), "encoded")
+
+    # For a plain number MLlib would look for a border in a sample, and so overlook a rare token.
+    places = [{"idx": place} for place in range(len(_NUMBERS) + len(vocabulary))]
+    kinds = {"attrs": {"numeric": places[: len(_NUMBERS)], "binary": places[len(_NUMBERS) :]}, "num_attrs": len(places)}
+    n_tasks = _n_tasks(rows.sparkSession, sum(counts.values()) * len(places))
+    in_order = encoded.repartition(n_tasks, "example_id").sortWithinPartitions("example_id")
+    weighted = in_order.withColumn("weight", weight_of_target(class_weights(counts)))
+    return weighted.withMetadata("features", {"ml_attr": kinds})
+
+
+def _n_tasks(spark: SparkSession, n_cells: int) -> int:
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_cells // _CELLS_WORTH_A_TASK)
+    return max(worthwhile, math.ceil(n_cells / _MOST_CELLS_PER_TASK))
+
+
+def _fit(inputs: DataFrame, encodings: Encodings, settings: BoostingSettings) -> TreeModel:
+    learner = GBTClassifier(
+        maxIter=settings.rounds,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        seed=settings.seed,
+        maxBins=_BINS,
+        labelCol="target",
+        weightCol="weight",
     )
-
-
-def _outcomes(cells: _Sums, pool: Sequence[Condition]) -> np.ndarray:
-    """A 0/1 matrix with one row per pooled condition and one column per cell."""
-    return (cells.keys >> np.arange(len(pool))[:, None]) & 1
-
-
-def _split_gain(held: np.ndarray, whole: np.ndarray, l2: float) -> np.ndarray:
-    """How much the loss falls if rows with the sums ``held`` get a leaf apart from the rest."""
-    rest = whole - held
-    return held[0] ** 2 / (held[1] + l2) + rest[0] ** 2 / (rest[1] + l2) - whole[0] ** 2 / (whole[1] + l2)
-
-
-def _boost_on_cells(
-    cells: _Sums, pool: Sequence[Condition], numbers: range, settings: BoostingSettings
-) -> tuple[list[Tree], _Sums]:
-    """The trees with these numbers, each grown greedily level by level, and the sums they leave."""
-    outcomes = _outcomes(cells, pool)
-    holding_condition, holding_cell = np.nonzero(outcomes)
-    trees, shift, sums = [], np.zeros(len(cells.keys)), cells.values[:2]
-    for number in numbers:
-        chosen: list[int] = []
-        leaf = np.zeros(len(cells.keys), np.int64)
-        for level in range(min(settings.depth, len(pool))):
-            index = leaf[holding_cell] * len(pool) + holding_condition
-            held = _sum_by(index, sums[:, holding_cell], 2**level * len(pool)).reshape(2, 2**level, len(pool))
-            gain = _split_gain(held, _sum_by(leaf, sums, 2**level)[:, :, None], settings.l2).sum(axis=0)
-            gain[chosen] = -np.inf
-            chosen.append(int(gain.argmax()))
-            leaf += outcomes[chosen[-1]] << level
-        gradient, curvature = _sum_by(leaf, sums, 2 ** len(chosen))
-        leaves = _on_grid(-settings.learning_rate * gradient / (curvature + settings.l2))
-        trees.append(Tree(number, tuple(pool[index] for index in chosen), leaves))
-        shift += leaves[leaf]
-        sums = _after_shift(cells, shift)
-    return trees, _Sums(cells.keys, sums)
-
-
-def _after_shift(cells: _Sums, shift: np.ndarray) -> np.ndarray:
-    """Each cell's gradient and curvature once the margins of its rows have moved by ``shift``.
-
-    A parabola would do for small shifts, but lets a strong signal for a rare class overshoot for good.
-    """
-    gradient, curvature = cells.values[:2]
-    positive, negative = np.maximum(cells.values[2:], _GRID)
-    weight = positive + negative
-    steepness = curvature * weight / (positive * negative)
-    p = _sigmoid(np.log(positive / negative) + steepness * shift)
-    return np.array([gradient + weight * p - positive, steepness * weight * p * (1 - p)])
-
-
-def _next_pool(
-    cells: _Sums, pool: Sequence[Condition], candidates: _Sums, settings: BoostingSettings, random: np.random.Generator
-) -> list[Condition]:
-    """The conditions with the most left to gain. The seed jitters the ranking among near equals."""
-    by_cell = cells.values[:2]
-    sums = dict(zip(candidates.keys, candidates.values[:2].T))
-    sums.update(zip(pool, (_outcomes(cells, pool)[:, None, :] * by_cell).sum(axis=2)))
-    gain = _split_gain(np.array(list(sums.values())).T, by_cell.sum(axis=1, keepdims=True), settings.l2)
-    gain *= random.uniform(0.9, 1.1, len(gain))
-    ranked = [condition for _, condition in sorted(zip(-gain, sums), key=lambda entry: entry[0])]
-    # Neighbouring age borders say nearly the same, and a stored test never has an empty token.
-    surplus_ages = set([condition for condition in ranked if condition.feature == "age"][_AGE_BORDERS_PER_POOL:])
-    return [condition for condition in ranked if condition not in surplus_ages and condition.token != ""][:POOL_SIZE]
+    fitted = learner.fit(inputs)
+    conditions = [*map(Condition, _NUMBERS), *map(Condition, *encodings.dictionary.to_pydict().values())]
+    nodes = _nodes_by_tree(inputs.sparkSession, fitted)
+    # MLlib's trees add up to half the log-odds.
+    trees = [_tree(number, nodes[number], conditions, 2 * weight) for number, weight in enumerate(fitted.treeWeights)]
+    return TreeModel(tuple(trees), encodings)
+
+
+def _nodes_by_tree(spark: SparkSession, fitted: GBTClassificationModel) -> dict[int, list[dict]]:
+    """Each tree's nodes, parents first. Python can see them only in the model's stored form."""
+    with OwnFolder(spark, f"{shared_folder(spark)}/intermediate", "fitted") as folder:
+        fitted.save(folder)
+        rows = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow()
+    nodes = defaultdict(list)
+    for node in rows.sort_by("id").to_pylist():
+        nodes[node["treeID"]].append(node)
+    return nodes
+
+
+def _tree(number: int, nodes: list[dict], inputs: Sequence[Condition], scale: float) -> Tree:
+    tests, leaves = [n for n in nodes if n["leftChild"] >= 0], [n for n in nodes if n["leftChild"] < 0]
+    target = {node["id"]: place for place, node in enumerate(tests)}
+    target |= {node["id"]: ~place for place, node in enumerate(leaves)}
+    conditions, branches = [], []
+    for node in tests:
+        place, (limit,) = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"]
+        is_number, children = place < len(_NUMBERS), [target[node["leftChild"]], target[node["rightChild"]]]
+        conditions.append(inputs[place]._replace(border=limit) if is_number else inputs[place])
+        branches += children if is_number or limit == 0 else reversed(children)
+    values = np.array([scale * node["prediction"] for node in leaves])
+    return Tree(number, tuple(conditions), values, tuple(branches))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.config import FEATURES
+from nextbuy.config import CATEGORIES, FEATURES
 from nextbuy.functions.numeric import sigmoid
 from nextbuy.models.trees import ExampleBatch, Tree, TreeModel
 from nextbuy.operators.metrics import class_metrics, overall_auc, roc_auc
@@ -39,6 +39,11 @@ def with_scores(examples: DataFrame, model: TreeModel) -> DataFrame:
     return scored.withColumns({"score": sigmoid(F.col("margin")), "prediction": (F.col("margin") > 0).cast("int")})
 
 
+def saved_rates(model: TreeModel) -> Column:
+    """A struct with the target rate that a trained model keeps for each of an example's categories."""
+    return _per_example(lambda batch: list(batch.rates(model.encodings).values()), CATEGORIES)
+
+
 def stored_margins(examples: DataFrame, model: TreeModel) -> DataFrame:
     """Each example's ``split``, ``target`` and ``margin``, computed once for several metrics to read."""
     return materialize(with_scores(examples, model).select("split", "target", "margin"), "margins")
@@ -63,9 +68,9 @@ def best_profile_scores(profiles: DataFrame, model: TreeModel, *keep: str) -> Da
     return best.withColumn("score", sigmoid(F.col("margin")))
 
 
-def customer_scores(bags: DataFrame, users: DataFrame, model: TreeModel) -> DataFrame:
+def customer_scores(bags: DataFrame, users: DataFrame, model: TreeModel, *keep: str) -> DataFrame:
     """Score customers from the bags of their purchases and their profiles in ``users``."""
-    return best_profile_scores(join_profiles(bags, distinct_profiles(users)), model)
+    return best_profile_scores(join_profiles(bags, distinct_profiles(users)), model, *keep)
 
 
 def _feature_bits(tree: Tree) -> dict[str, int]:
@@ -78,6 +83,7 @@ def _feature_bits(tree: Tree) -> dict[str, int]:
 
 def ablated_margins(model: TreeModel) -> Column:
     """A struct with the ``full`` margin and, for each feature, the margin if all its tests fail."""
+    model = model.as_symmetric()
 
     def compute(batch: ExampleBatch) -> np.ndarray:
         margins = np.zeros((1 + len(FEATURES), batch.size))
@@ -101,6 +107,7 @@ def shapley_values(model: TreeModel) -> Column:
     Shapley values add up over trees, and within a tree depend only on the leaf reached. They are
     worked out once per leaf, so an example costs one lookup per tree.
     """
+    model = model.as_symmetric()
     tables = [_shapley_by_leaf(tree) for tree in model.trees]
 
     def compute(batch: ExampleBatch) -> list[np.ndarray]:

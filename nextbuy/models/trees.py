@@ -1,20 +1,21 @@
-"""The boosted model: symmetric trees over named conditions, stored as a small Parquet table.
+"""The boosted model: trees over named conditions, stored as small Parquet tables.
 
-Every row takes all tests of a tree. The tests that hold spell the number of a leaf, and the leaves
-of all trees add up to the *margin*, the log-odds of target 1. Tests name raw values, so a model
-needs no encoder beside it and unknown values are no error.
+Each tree leads an example to a leaf, and the leaves of all trees add up to the *margin*, the
+log-odds of target 1. Unknown values are no error. Two stored forms are read: a table of symmetric
+trees, such as ``saved_trees``, and the folder that training writes, with ``trees`` and their encodings.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from nextbuy.config import FEATURES, HISTORIES, MISSING, SEPARATOR, TEXT_FEATURES
+from nextbuy.config import CATEGORIES, HISTORIES, MISSING, SEPARATOR, TEXT_FEATURES
+from nextbuy.models.encodings import Encodings, load_encodings
 from nextbuy.sources import files
 from nextbuy.sources.outputs import publishing
 from nextbuy.sources.tables import read_path, read_table, schema_of
@@ -24,9 +25,11 @@ from nextbuy.sources.workspace import collect_at_most, local_table
 MAX_TREES = 10_000
 MAX_DEPTH = 8
 
+_TRAINED_TREES = f"{schema_of('saved_trees')}, branches array<int>"
+
 
 class Condition(NamedTuple):
-    """Holds if ``age`` exceeds ``border``, a category equals ``token``, or a history contains it."""
+    """A category equals ``token`` or a history contains it; or the age or a category's rate exceeds ``border``."""
 
     feature: str
     token: str | None = None
@@ -34,11 +37,45 @@ class Condition(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """The tree of one boosting round. Condition ``i`` adds ``2**i`` to the number of the leaf."""
+    """The tree of one boosting round.
+
+    Without ``branches`` it is symmetric: every example takes all tests, and condition ``i`` adds ``2**i`` to
+    the number of the leaf. Otherwise an example starts at condition 0 and goes from condition ``i`` to
+    ``branches[2 * i + holds]``, which is a later condition or, if negative, the complement of a leaf's number.
+    """
 
     number: int
     conditions: tuple[Condition, ...]
     leaves: np.ndarray
+    branches: tuple[int, ...] = ()
+
+    def leaf_numbers(self, holds: Mapping[Condition, np.ndarray], size: int) -> np.ndarray:
+        """The leaf that each example reaches, given the 0/1 outcomes of the conditions."""
+        if not self.branches:
+            leaf = np.zeros(size, np.uint8)
+            for condition in reversed(self.conditions):
+                leaf += leaf
+                leaf += holds[condition]
+            return leaf
+        reached = {~number: np.array([number], np.uint8) for number in range(len(self.leaves))}
+        for place, condition in reversed(list(enumerate(self.conditions))):
+            otherwise, if_holds = (reached.pop(branch) for branch in self.branches[2 * place : 2 * place + 2])
+            reached[place] = otherwise ^ holds[condition] * (otherwise ^ if_holds)
+        return reached[0]
+
+    def symmetric_parts(self) -> Iterator["Tree"]:
+        """Symmetric trees that add up to this one: one for the path to each leaf."""
+        if not self.branches:
+            yield self
+            return
+        pending = [(0, (), 0)]
+        while pending:
+            place, path, outcomes = pending.pop()
+            if place < 0:
+                yield Tree(self.number, path, self.leaves[~place] * (np.arange(2 ** len(path)) == outcomes))
+                continue
+            for holds, branch in enumerate(self.branches[2 * place : 2 * place + 2]):
+                pending.append((branch, (*path, self.conditions[place]), outcomes | holds << len(path)))
 
 
 class Holdings(NamedTuple):
@@ -65,41 +102,53 @@ class ExampleBatch:
         encoded = values.dictionary_encode()
         return Holdings(rows, encoded.indices.to_numpy(), encoded.dictionary)
 
-    def evaluate(self, conditions: Sequence[Condition]) -> np.ndarray:
+    def rates(self, encodings: Encodings) -> dict[str, np.ndarray]:
+        """Each example's target rate in each category."""
+        held = {feature: self.holdings[feature] for feature in CATEGORIES}
+        return {feature: encodings.rates_of(feature, h.vocabulary)[h.codes] for feature, h in held.items()}
+
+    def evaluate(self, conditions: Sequence[Condition], encodings: Encodings | None) -> np.ndarray:
         """A 0/1 matrix with one row per condition, all distinct, and one column per example."""
         # The spare last row takes the tokens that no condition names.
         holds = np.zeros((len(conditions) + 1, self.size), np.uint8)
         for feature, held in self.holdings.items():
-            asked = {c.token: index for index, c in enumerate(conditions) if c.feature == feature}
+            asked = {c.token: index for index, c in enumerate(conditions) if c.feature == feature and c.border is None}
             found = pc.index_in(held.vocabulary, pa.array(list(asked), held.vocabulary.type)).fill_null(len(asked))
             condition_of_code = np.array([*asked.values(), len(conditions)])[found.to_numpy()]
             holds[condition_of_code[held.codes], held.rows] = 1
+        numbers = {"age": self.age, **(self.rates(encodings) if encodings else {})}
         for index, condition in enumerate(conditions):
-            if condition.feature == "age":
-                holds[index] = self.age > condition.border
+            if condition.border is not None:
+                holds[index] = numbers[condition.feature] > condition.border
         return holds[:-1]
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Trees in the order of their rounds."""
+    """Trees in the order of their rounds, and the encodings that they were trained on, if any."""
 
     trees: tuple[Tree, ...]
+    encodings: Encodings | None = None
+
+    @property
+    def conditions(self) -> list[Condition]:
+        """Every condition that some tree tests, once."""
+        return list(dict.fromkeys(condition for tree in self.trees for condition in tree.conditions))
 
     def up_to(self, tree_no: int) -> "TreeModel":
         """The model as it was after the tree with this number."""
-        return TreeModel(tuple(tree for tree in self.trees if tree.number <= tree_no))
+        return TreeModel(tuple(tree for tree in self.trees if tree.number <= tree_no), self.encodings)
+
+    def as_symmetric(self) -> "TreeModel":
+        """A model of symmetric trees alone that gives the same margins."""
+        return TreeModel(tuple(part for tree in self.trees for part in tree.symmetric_parts()), self.encodings)
 
     def walk(self, examples: ExampleBatch) -> Iterator[tuple[Tree, np.ndarray]]:
         """Each tree with the number of the leaf that each example reaches in it."""
-        conditions = list(dict.fromkeys(condition for tree in self.trees for condition in tree.conditions))
-        holds = dict(zip(conditions, examples.evaluate(conditions)))
+        conditions = self.conditions
+        holds = dict(zip(conditions, examples.evaluate(conditions, self.encodings)))
         for tree in self.trees:
-            leaf = np.zeros(examples.size, np.uint8)
-            for condition in reversed(tree.conditions):
-                leaf += leaf
-                leaf += holds[condition]
-            yield tree, leaf
+            yield tree, tree.leaf_numbers(holds, examples.size)
 
     def margins(self, examples: ExampleBatch) -> np.ndarray:
         """The log-odds of target 1 for each example."""
@@ -113,6 +162,8 @@ def load_model(spark: SparkSession, path: str) -> TreeModel:
     """Read a stored model, and stop if it is not a well-formed one."""
     if files.exists(spark, f"{path}/model"):
         raise ValueError(f"{path} holds all results of a training job; the model itself is {path}/model")
+    if files.exists(spark, f"{path}/trees"):
+        return _model_from(spark.read.schema(_TRAINED_TREES).parquet(f"{path}/trees"), load_encodings(spark, path))
     return _model_from(read_path(spark, path, "saved_trees"))
 
 
@@ -121,24 +172,33 @@ def model_of(spark: SparkSession, source: str, model_path: str | None = None) ->
     return load_model(spark, model_path) if model_path else _model_from(read_table(spark, source, "saved_trees"))
 
 
-def _model_from(trees: DataFrame) -> TreeModel:
-    rows = collect_at_most(trees, MAX_TREES, "trees")
-    return TreeModel(tuple(_tree_from(row) for row in sorted(rows, key=lambda row: row.tree_no)))
+def _model_from(trees: DataFrame, encodings: Encodings | None = None) -> TreeModel:
+    rows = sorted(collect_at_most(trees, MAX_TREES, "trees"), key=lambda row: row.tree_no)
+    numeric = ("age", *CATEGORIES) if encodings else ("age",)
+    return TreeModel(tuple(_tree_from(row, numeric) for row in rows), encodings)
 
 
-def _tree_from(row) -> Tree:
-    if len(row.tests) > MAX_DEPTH or len(row.leaves) != 2 ** len(row.tests) or None in row.leaves:
-        raise ValueError(f"tree {row.tree_no} needs at most {MAX_DEPTH} tests and a leaf for each of their outcomes")
+def _tree_from(row: Row, numeric: Sequence[str]) -> Tree:
+    branches, n_tests = tuple(row.asDict().get("branches") or ()), len(row.tests)
+    n_leaves = n_tests + 1 if branches else 2**n_tests
+    if len(row.leaves) != n_leaves or n_leaves > 2**MAX_DEPTH or None in row.leaves:
+        raise ValueError(f"tree {row.tree_no} needs a depth of at most {MAX_DEPTH} and a leaf for each outcome")
+    if branches and sorted(branches) != [*range(-n_leaves, 0), *range(1, n_tests)]:
+        raise ValueError(f"tree {row.tree_no} needs one branch to each leaf and to each test but the first")
     conditions = []
     for feature, token, border in row.tests:
-        if feature not in FEATURES or (border if feature == "age" else token) is None:
+        if feature not in (*numeric, *TEXT_FEATURES) or (border if feature in numeric else token) is None:
             raise ValueError(f"tree {row.tree_no} has a test that can't be applied: {(feature, token, border)}")
-        conditions.append(Condition(feature, border=border) if feature == "age" else Condition(feature, token))
-    return Tree(row.tree_no, tuple(conditions), np.array(row.leaves))
+        conditions.append(Condition(feature, border=border) if feature in numeric else Condition(feature, token))
+    return Tree(row.tree_no, tuple(conditions), np.array(row.leaves), branches)
 
 
 def save_model(spark: SparkSession, model: TreeModel, path: str) -> None:
     """Publish a model in the form that ``load_model`` reads."""
-    rows = [(tree.number, [tuple(c) for c in tree.conditions], tree.leaves.tolist()) for tree in model.trees]
+    rows = [(t.number, [tuple(c) for c in t.conditions], t.leaves.tolist(), t.branches) for t in model.trees]
     with publishing(spark, path) as draft:
-        local_table(spark, rows, schema_of("saved_trees")).write.parquet(draft)
+        if model.encodings:
+            local_table(spark, rows, _TRAINED_TREES).write.parquet(f"{draft}/trees")
+            model.encodings.save(spark, draft)
+        else:
+            local_table(spark, [row[:-1] for row in rows], schema_of("saved_trees")).write.parquet(draft)

@@ -1,16 +1,15 @@
 """The training job, on three splits that are handed to it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nextbuy.config import TEST, TRAIN, VALIDATION
+from nextbuy.config import CATEGORIES, KEY_COLUMNS, TEST, TRAIN, VALIDATION
 from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
-from nextbuy.models.scoring import with_scores
+from nextbuy.models.scoring import saved_rates, with_scores
 from nextbuy.models.training import train
+from nextbuy.models.trees import load_model
 from nextbuy.operators.metrics import class_metrics
-from nextbuy.session import concurrently
-from nextbuy.sources.csv_files import KEY_COLUMNS, read_splits
+from nextbuy.sources.csv_files import read_splits
 from nextbuy.sources.outputs import publish_table, report
 from nextbuy.sources.tables import read_table
 from nextbuy.sources.workspace import materialize, output_folder, releasing_intermediates
@@ -24,13 +23,29 @@ def train_and_save_model(
 ) -> DataFrame:
     """Fit the class-weighted boosted classifier on ``examples``, save it, and score all three splits.
 
-    Writes ``model`` (cut back to its best validation round), ``settings.json``, ``training_log``,
-    ``predictions``, and ``scores.json`` with each split's ROC-AUC of the hard predictions.
+    Writes ``model`` (cut back to its best validation round, with its encodings), ``settings.json``,
+    ``training_log``, ``predictions``, and ``scores.json`` with each split's ROC-AUC of the hard predictions.
     """
     folder = output_folder(spark, output, "training")
     return train_into(folder, read_table(spark, source, "examples"), settings).drop("margin")
 
 
+def train_with_target_statistics(
+    spark: SparkSession, source: str, output: str | None = None, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Train and save the classifier, and show each example's saved target rates beside its score.
+
+    The trees are fitted on rates that leave out an example's own label. The saved rates, which are
+    returned here, rest on all train examples. Both they and the scores come from the reloaded model.
+    """
+    folder, examples = output_folder(spark, output, "training"), read_table(spark, source, "examples")
+    train_into(folder, examples, settings)
+    model = load_model(spark, f"{folder}/model")
+    scored = with_scores(examples, model).withColumn("rates", saved_rates(model))
+    rates = [F.col("rates")[name].alias(f"{name}_rate") for name in CATEGORIES]
+    return scored.select("example_id", "split", "target", *rates, "score")
+
+
 def train_on_files(
     spark: SparkSession,
     train_path: str,
@@ -40,19 +55,19 @@ def train_on_files(
     settings: BoostingSettings = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Train and save the classifier from three CSV files or folders, such as the split jobs write."""
-    examples = read_splits(spark, {TRAIN: train_path, VALIDATION: validation_path, TEST: test_path})
     with releasing_intermediates():
+        examples = read_splits(spark, {TRAIN: train_path, VALIDATION: validation_path, TEST: test_path})
         return train_into(output_folder(spark, output, "training"), materialize(examples, "examples"), settings)
 
 
 def train_into(folder: str, examples: DataFrame, settings: BoostingSettings) -> DataFrame:
-    """Train on split examples, write all results to the folder, and return the stored predictions."""
+    """Train on split examples, write all results to the folder, and return the reloaded model's predictions."""
     spark = examples.sparkSession
-    trained = train(examples, settings)
+    train(examples, settings).save(spark, folder)
     keys = [name for name in KEY_COLUMNS if name in examples.columns]
-    scored = with_scores(examples, trained.model).select(*keys, "split", "target", "margin", "score", "prediction")
-    writes = [partial(publish_table, scored, f"{folder}/predictions"), partial(trained.save, spark, folder)]
-    predictions, _ = concurrently(spark, writes)
+    scored = with_scores(examples, load_model(spark, f"{folder}/model"))
+    scored = scored.select(*keys, "split", "target", "margin", "score", "prediction")
+    predictions = publish_table(scored, f"{folder}/predictions")
 
     of_the_splits = predictions.where(predictions["split"].isin(*SCORE_KEYS))
     label_auc = dict(class_metrics(of_the_splits, ["split"]).select("split", "label_auc").collect())

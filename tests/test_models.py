@@ -2,23 +2,22 @@
 
 import itertools
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from nextbuy.config import CATEGORIES, FEATURES, HISTORIES
-from nextbuy.models import boosting
 from nextbuy.models.boosting import BoostingSettings, boost
 from nextbuy.models.learning_curve import auc_by_round, best_round
 from nextbuy.models.next_brand import HABIT_PRIOR, STEP_PRIOR
-from nextbuy.models.trees import Condition, load_model
-from nextbuy.plans.scoring.stored_model import feature_importance, score_attributions
+from nextbuy.models.trees import Condition, ExampleBatch, load_model, save_model
+from nextbuy.plans.scoring.stored_model import feature_importance, saved_model_predictions, score_attributions
 from nextbuy.plans.training.customers import next_brand_model
 from nextbuy.plans.training.selection import logistic_baseline
 from nextbuy.sources.tables import read_table, table_path
 from tests.comparing import grouped, read_json, rows_of, term
-from tests.shops import read_rows, session_settings, write_tables
+from tests.shops import as_arrow, read_rows, write_tables
 
 
 def held(example: dict) -> set[tuple[str, str]]:
@@ -30,6 +29,8 @@ def held(example: dict) -> set[tuple[str, str]]:
 def holds(condition: Condition, example: dict) -> bool:
     if condition.feature == "age":
         return example["age"] is not None and example["age"] > condition.border
+    if condition.border is not None:
+        return example[f"{condition.feature}_rate"] > condition.border
     return (condition.feature, condition.token) in held(example)
 
 
@@ -43,59 +44,101 @@ def targets_and_weights(examples: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     return target, np.sqrt(counts.max() / counts)[target]
 
 
-def plain(model) -> list:
-    return [(tree.number, tree.conditions, tree.leaves.tolist()) for tree in model.trees]
-
-
-@pytest.mark.parametrize(("rounds", "trees_per_pass", "tolerance"), [(3, 1, 1e-5), (30, 20, 5e-3)])
-def test_every_tree_is_a_newton_step_on_all_rows(spark, awkward_shop, rounds, trees_per_pass, tolerance):
-    settings = BoostingSettings(rounds=rounds, depth=3, trees_per_pass=trees_per_pass)
-    model = boost(read_table(spark, awkward_shop, "examples"), settings)
-    assert [tree.number for tree in model.trees] == list(range(rounds))
-    assert model.trees[0].conditions[0] == Condition("brand", "Aster")
+def path_of(tree, example: dict) -> list[int]:
+    """The branches that an example takes through a trained tree, from its first test to its leaf."""
+    path = [0 if tree.branches else -1]
+    while path[-1] >= 0:
+        path.append(tree.branches[2 * path[-1] + holds(tree.conditions[path[-1]], example)])
+    return path
 
-    examples = read_rows(awkward_shop, "examples")
-    target, weight = targets_and_weights(examples)
-    prior = math.log(weight[target == 1].sum() / weight[target == 0].sum())
-    margin = np.full(len(examples), prior)
-    for tree in model.trees:
-        leaf, probability = np.array([leaf_of(tree, example) for example in examples]), 1 / (1 + np.exp(-margin))
-        gradient = np.bincount(leaf, weight * (probability - target), len(tree.leaves))
-        curvature = np.bincount(leaf, weight * probability * (1 - probability), len(tree.leaves))
-        step = tree.leaves - (prior if tree.number == 0 else 0)
-        assert step == pytest.approx(-settings.learning_rate * gradient / (curvature + settings.l2), abs=tolerance)
-        margin += step[leaf]
 
+def with_ordered_rates(examples: list[dict]) -> list[dict]:
+    prior, earlier = np.mean([example["target"] for example in examples]), defaultdict(list)
+    for example in sorted(examples, key=lambda example: example["example_id"]):
+        for name in CATEGORIES:
+            peers = earlier[name, "NA" if example[name] is None else example[name]]
+            example[f"{name}_rate"] = (sum(peers) + prior) / (len(peers) + 1)
+            peers.append(example["target"])
+    return examples
 
-def test_the_model_depends_on_neither_partitions_nor_batches_nor_the_cache(spark, small_shop, monkeypatch):
-    examples, settings = read_table(spark, small_shop, "examples"), BoostingSettings(rounds=40)
-    first = boost(examples, settings)
-    next_pool = boosting._next_pool
 
-    def lose_the_cache_between_passes(*arguments):
-        spark.catalog.clearCache()
-        return next_pool(*arguments)
+def plain(model) -> list:
+    return [(tree.number, tree.conditions, tree.leaves.tolist(), tree.branches) for tree in model.trees]
 
-    monkeypatch.setattr(boosting, "_next_pool", lose_the_cache_between_passes)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        assert plain(boost(examples.repartition(5, "city"), settings)) == plain(first)
 
+def test_every_split_is_the_best_of_all_inputs_and_every_leaf_a_gradient_step(spark, awkward_shop, tmp_path):
+    examples = with_ordered_rates(read_rows(awkward_shop, "examples")[:240])
+    table = read_table(spark, write_tables(tmp_path, examples=examples), "examples")
+    model = boost(table, BoostingSettings(rounds=8, depth=3, learning_rate=0.1))
+    assert [tree.number for tree in model.trees] == list(range(8))
 
-def test_age_is_learned_as_a_number(spark, tmp_path):
-    examples = [{"example_id": n, "age": float(n % 80), "target": int(n % 80 > 47)} for n in range(400)]
+    numbers = {"age": "age", **{name: f"{name}_rate" for name in CATEGORIES}}
+    borders = {Condition(name, border=row[value]) for row in examples for name, value in numbers.items() if row[value]}
+    tokens = {Condition(*token) for row in examples for token in held(row) if token[0] in HISTORIES}
+    possible = [*borders, *tokens, Condition("age", border=0.0), Condition("age", border=-math.inf)]
+    sides = np.array([[holds(condition, row) for row in examples] for condition in possible])
+    target, weight = targets_and_weights(examples)
+    margin = np.zeros(len(examples))
+    for tree in model.trees:
+        # The first tree fits the signs, and each later one the gradient in half the log-odds.
+        goal, step = (4 * (target - 1 / (1 + np.exp(-margin))), 0.1) if tree.number else (2.0 * target - 1, 1)
+
+        def explained(rows: np.ndarray) -> np.ndarray:
+            return (rows @ (weight * goal)) ** 2 / np.maximum(rows @ weight, 1e-9)
+
+        paths = [path_of(tree, example) for example in examples]
+        for place, condition in enumerate(tree.conditions):
+            here, side = np.array([[place in path, holds(condition, row)] for path, row in zip(paths, examples)]).T
+            best = (explained(here & sides) + explained(here & ~sides)).max()
+            assert explained(here & side) + explained(here & ~side) == pytest.approx(best)
+        leaf = np.array([~path[-1] for path in paths])
+        assert tree.leaves == pytest.approx(2 * step * np.bincount(leaf, weight * goal) / np.bincount(leaf, weight))
+        margin += tree.leaves[leaf]
+
+
+def test_the_model_does_not_depend_on_the_layout_of_the_examples(spark, small_shop):
+    examples, settings = read_table(spark, small_shop, "examples"), BoostingSettings(rounds=12)
+    assert plain(boost(examples.repartition(5, "city"), settings)) == plain(boost(examples, settings))
+
+
+def test_a_trained_model_is_scored_and_explained_by_its_paths(spark, awkward_shop, tmp_path):
+    model = boost(read_table(spark, awkward_shop, "examples"), BoostingSettings(rounds=5, depth=4))
+    save_model(spark, model, str(tmp_path))
+    rates = {(row["feature"], row["token"]): row["rate"] for row in model.encodings.rates.to_pylist()}
+    expected = {}
+    for example in read_rows(awkward_shop, "examples"):
+        example |= {f"{name}_rate": rates[name, value] for name, value in held(example) if name in CATEGORIES}
+        expected[example["example_id"]] = sum(tree.leaves[~path_of(tree, example)[-1]] for tree in model.trees)
+    scored = saved_model_predictions(spark, awkward_shop, str(tmp_path))
+    assert dict(scored.select("example_id", "margin").collect()) == pytest.approx(expected)
+    shares = score_attributions(spark, awkward_shop, str(tmp_path)).collect()
+    assert {row.example_id: sum(row[1:]) for row in shares} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("youngest", "border"), [(0, 47.5), (130, 177.5)])
+def test_age_is_learned_as_a_number_of_any_size(spark, tmp_path, youngest, border):
+    examples = [{"example_id": n, "age": float(youngest + n % 80), "target": int(n % 80 > 47)} for n in range(400)]
     source = write_tables(tmp_path, examples=[*examples, {"example_id": 400, "age": None, "target": 0}])
     (tree,) = boost(read_table(spark, source, "examples"), BoostingSettings(rounds=1, depth=1)).trees
-    assert tree.conditions == (Condition("age", border=47.0),)
+    assert tree.conditions == (Condition("age", border=border),)
+
+
+def test_a_token_of_two_examples_in_many_can_be_tested(spark, tmp_path):
+    examples = [{"example_id": n, "brand": "Gorse", "target": 0} for n in range(200_000)]
+    examples += [{"example_id": -n, "brand": "Gorse;Rare", "target": 1} for n in (1, 2)]
+    table = read_table(spark, write_tables(tmp_path, examples=examples), "examples").drop("example_id")
+    (tree,) = boost(table, BoostingSettings(rounds=1, depth=1)).trees
+    assert tree.conditions == (Condition("brand", "Rare"),)
 
 
 def test_a_strong_signal_for_a_very_rare_class_is_approached_without_overshooting(spark, tmp_path):
     fans = [{"brand": "Aster", "target": int(n < 30)} for n in range(1_000)]
     others = [{"brand": "Gorse", "target": int(n < 10)} for n in range(39_000)]
-    examples = read_table(spark, write_tables(tmp_path, examples=fans + others), "examples")
+    examples = read_table(spark, write_tables(tmp_path, examples=fans + others), "examples").drop("example_id")
     model = boost(examples, BoostingSettings(rounds=100, depth=1, learning_rate=0.1))
 
-    fan = dict.fromkeys(FEATURES) | fans[0]
-    margins = np.cumsum([tree.leaves[leaf_of(tree, fan)] for tree in model.trees])
+    fan = ExampleBatch(as_arrow("examples", fans[:1]).to_batches()[0])
+    margins = np.concatenate([model.up_to(tree.number).margins(fan) for tree in model.trees])
     best_margin = math.log(math.sqrt(39_960 / 40) * 30 / 970)
     assert margins[-1] == pytest.approx(best_margin, abs=0.01) and margins.max() < best_margin + 0.01
 
@@ -108,7 +151,7 @@ def test_training_needs_both_classes(spark, tmp_path):
         logistic_baseline(spark, source)
 
 
-@pytest.mark.parametrize("wrong", [{"rounds": 0}, {"depth": 9}, {"learning_rate": 0.0}, {"l2": 0.0}])
+@pytest.mark.parametrize("wrong", [{"rounds": 0}, {"depth": 9}, {"learning_rate": 0.0}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         BoostingSettings(**wrong)
