@@ -1,12 +1,13 @@
 """Every job of the library, in the order of the work: prepare, explore, train, score, watch, update."""
 
-from nextbuy.plans.behaviour import brands, labels
+from nextbuy.plans.behaviour import brands, labels, visits
 from nextbuy.plans.evaluation import audiences, run_metrics, score_quality
 from nextbuy.plans.features import diagnostics, encoding
 from nextbuy.plans.maintenance import updates
 from nextbuy.plans.preparation import dataset, extract, hand_over, inspection
 from nextbuy.plans.scoring import stored_model
 from nextbuy.plans.training import classifier, customers, end_to_end, selection
+from nextbuy.plans.training.hand_over import split_train_evaluate_csv
 from nextbuy.streaming import purchases, retraining, scores
 
 JOBS = (
@@ -45,8 +46,11 @@ JOBS = (
     brands.target_reach_probability,
     brands.favourite_brand_baseline,
     brands.approx_brand_buyers,
+    visits.time_to_next_purchase,
     classifier.train_and_save_model,
+    classifier.train_with_target_statistics,
     classifier.train_on_files,
+    split_train_evaluate_csv,
     end_to_end.end_to_end_training_run,
     customers.train_and_score_customers,
     customers.out_of_time_validation,
@@ -58,6 +62,7 @@ JOBS = (
     stored_model.evaluate_on_file,
     stored_model.saved_model_predictions,
     stored_model.score_customers_saved_model,
+    stored_model.backfill_score_history,
     stored_model.saved_model_learning_curve,
     stored_model.best_round_truncation,
     stored_model.feature_ablation_auc,
@@ -90,5 +95,5 @@ JOBS = (
     purchases.stream_daily_target_share,
     scores.stream_model_monitor,
     scores.stream_offer_conversions,
-    retraining.retrain_and_promote,
+    retraining.stream_retrain_and_promote,
 )

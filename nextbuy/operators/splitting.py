@@ -122,9 +122,9 @@ def _split_name(lot: Column, borders: list[_Border]) -> Column:
 
 
 def standing_hold_out(examples: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add a train or validation ``split`` in which a customer stays for good as the data grows."""
-    is_held_out = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(HELD_OUT_ONE_IN)) == 0
-    return examples.withColumn("split", F.when(is_held_out, VALIDATION).otherwise(TRAIN))
+    """Add a ``split`` of about 80/10/10 in which a customer stays for good as the data grows."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(2 * HELD_OUT_ONE_IN))
+    return examples.withColumn("split", F.when(lot == 0, VALIDATION).when(lot == 1, TEST).otherwise(TRAIN))
 
 
 def of_split(examples: DataFrame, split: str) -> DataFrame:

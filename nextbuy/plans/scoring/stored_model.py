@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.config import FEATURES, TEST, TEXT_FEATURES, VALIDATION
+from nextbuy.functions.numeric import sigmoid
+from nextbuy.functions.text import last_piece
 from nextbuy.models import scoring
 from nextbuy.models.learning_curve import auc_by_round, best_round, curve_table, learning_curve
 from nextbuy.models.trees import TreeModel, load_model, model_of, save_model
 from nextbuy.operators.histories import bags
 from nextbuy.operators.metrics import roc_auc
+from nextbuy.operators.purchases import describe_products, is_target
+from nextbuy.operators.replay import margins_before_purchases
 from nextbuy.operators.splitting import of_split
 from nextbuy.plans.shop import Shop
 from nextbuy.sources.csv_files import read_examples
@@ -45,8 +49,9 @@ def evaluate_on_file(spark: SparkSession, model_path: str, test_path: str, outpu
     """Evaluate a stored model on a CSV file or folder of examples, and write ``evaluation.json``."""
     destination = f"{output_folder(spark, output, 'evaluation')}/evaluation.json"
     require_apart(spark, model_path, test_path, destination)
-    test = read_examples(spark, test_path).withColumn("split", F.lit(TEST))
-    return _evaluate(load_model(spark, model_path), test, destination)
+    with releasing_intermediates():
+        test = read_examples(spark, test_path).withColumn("split", F.lit(TEST))
+        return _evaluate(load_model(spark, model_path), test, destination)
 
 
 def _evaluate(model: TreeModel, test: DataFrame, destination: str) -> DataFrame:
@@ -76,6 +81,31 @@ def score_customers_saved_model(
     return publish_table(scoring.customer_scores(bags(shop.purchases, shop.products), shop.users, model), destination)
 
 
+def backfill_score_history(
+    spark: SparkSession, source: str, output: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """The score that each customer would have held just before each purchase, beside what they then bought.
+
+    Only purchases that were made and loaded by then count, so no later purchase changes a row. Publishes
+    the table ``score_history``.
+    """
+    destination = f"{output_folder(spark, output, 'score-history')}/score_history"
+    model, shop = _load(spark, source, model_path, destination), Shop(spark, source)
+    tested = local_table(spark, [condition[:2] for condition in model.conditions], "feature string, token string")
+
+    def score(histories: DataFrame) -> DataFrame:
+        return scoring.customer_scores(histories, shop.users, model, "known_at").drop("score")
+
+    with releasing_intermediates():
+        replayed = margins_before_purchases(shop.purchases, shop.products, tested, score)
+        history = describe_products(replayed, shop.products).select(
+            *replayed.drop("product_id").columns,
+            sigmoid(F.col("margin")).alias("score"),
+            is_target(last_piece("brand"), shop.target_brands).alias("target"),
+        )
+        return publish_table(history, destination)
+
+
 def saved_model_learning_curve(
     spark: SparkSession, source: str, output: str | None = None, model_path: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Retraining as order lines arrive, with the serving model replaced only by a better one.
 
-Customers are held out for good, by a hash of their id. Neither the serving model nor its challenger
-has ever learned from them, so the two are compared fairly on the same, newest validation examples.
+Customers are held out for good, by a hash of their id, in two sets. The validation customers choose a
+challenger's best round. The test customers decide between it and the serving model, and have had no
+part in making either.
 """
 
 import logging
@@ -10,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.config import TRAIN, VALIDATION
+from nextbuy.config import SPLITS, TEST
 from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from nextbuy.models.scoring import model_auc
 from nextbuy.models.training import train
@@ -45,15 +46,18 @@ class Decision(NamedTuple):
     last_trained_on: int = 0
 
 
-def retrain_and_promote(
+def stream_retrain_and_promote(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     pace: StreamSettings = CATCH_UP,
     settings: BoostingSettings = DEFAULT_BOOSTING,
-    min_growth: float = 0.1,
+    min_growth: float = 0.0,
 ) -> DataFrame:
-    """Follow ``order_items``, retrain whenever purchases have grown by ``min_growth``, promote if better."""
+    """Follow ``order_items``, retrain on every delivery of new purchases, and promote only a better model.
+
+    With a ``min_growth`` such as 0.1, retraining waits until the purchases have grown by that share.
+    """
     items = stream_table(spark, source, "order_items", pace.files_per_batch)
     folder = output_folder(spark, output, "serving")
     return retrain_on_stream(items, Shop(spark, source), folder, pace, settings, min_growth)
@@ -65,13 +69,13 @@ def retrain_on_stream(
     folder: str,
     pace: StreamSettings = CATCH_UP,
     settings: BoostingSettings = DEFAULT_BOOSTING,
-    min_growth: float = 0.1,
+    min_growth: float = 0.0,
 ) -> DataFrame:
     """Retrain on any stream of order lines, and return the table of decisions, one per micro-batch.
 
     A model is stored before the decision that names it. Committing the decision is the promotion,
-    so a stop at any point leaves a complete model serving. Retraining on growth rather than on every
-    batch keeps the cost of all trainings within a fixed multiple of the last one's.
+    so a stop at any point leaves a complete model serving. A positive ``min_growth``
+    keeps the cost of all trainings within a fixed multiple of the last one's.
     """
     purchases, decisions = StoredTable(shop.spark, f"{folder}/purchases"), _decisions(shop.spark, folder)
 
@@ -120,20 +124,20 @@ def _challenge(
     labelled = cut_off_label(bags_ending_in_last_purchase(purchases, shop.users, shop.products), shop.target_brands)
     examples = materialize(standing_hold_out(labelled, settings.seed), "examples")
     class_sizes = [row["count"] for row in examples.groupBy("split", "target").count().collect()]
-    if len(class_sizes) < 2 * len((TRAIN, VALIDATION)):
+    if len(class_sizes) < 2 * len(SPLITS):
         return waiting
 
     challenger = train(examples, settings)
     challenger.save(shop.spark, _model_folder(folder, waiting.batch_id))
-    serving_auc = None
+    challenger_auc, serving_auc = model_auc(of_split(examples, TEST), challenger.model), None
     if waiting.serving_batch_id is not None:
         serving = load_model(shop.spark, f"{_model_folder(folder, waiting.serving_batch_id)}/model")
-        serving_auc = model_auc(of_split(examples, VALIDATION), serving)
-    is_better = serving_auc is None or challenger.validation_auc > serving_auc
+        serving_auc = model_auc(of_split(examples, TEST), serving)
+    is_better = serving_auc is None or challenger_auc > serving_auc
     return waiting._replace(
         decision="promoted" if is_better else "kept",
         n_examples=sum(class_sizes),
-        challenger_auc=challenger.validation_auc,
+        challenger_auc=challenger_auc,
         serving_auc=serving_auc,
         serving_batch_id=waiting.batch_id if is_better else waiting.serving_batch_id,
         last_trained_on=waiting.n_purchases,

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nextbuy.models.boosting import BoostingSettings
+from nextbuy.models.scoring import model_auc
+from nextbuy.models.training import train
 from nextbuy.models.trees import load_model
 from nextbuy.sources import files
 from nextbuy.sources.stored_table import StoredTable
-from nextbuy.streaming import purchases, scores
-from nextbuy.streaming.retraining import retrain_and_promote, serving_model_path
+from nextbuy.streaming import purchases, retraining, scores
+from nextbuy.streaming.retraining import serving_model_path, stream_retrain_and_promote
 from nextbuy.streaming.runner import StreamSettings
 from tests.comparing import assert_matches_definition, grouped, rows_of, term
 from tests.shops import awkward_tables, deliver, read_rows, write_tables
@@ -76,7 +78,7 @@ def test_a_model_is_promoted_only_if_it_beats_the_serving_one(spark, medium_shop
     assert serving_model_path(spark, output) is None
     for n_arrived, settings in [(3, stump), (8_000, stump), (8_100, decent), (16_000, decent), (len(items), stump)]:
         deliver(tmp_path / "shop", "order_items", items[:n_arrived])
-        decisions = retrain_and_promote(spark, source, output, settings=settings)
+        decisions = stream_retrain_and_promote(spark, source, output, settings=settings, min_growth=0.1)
 
     found = rows_of(decisions.orderBy("batch_id"))
     assert [row["decision"] for row in found] == ["waiting", "promoted", "waiting", "promoted", "kept"]
@@ -84,3 +86,27 @@ def test_a_model_is_promoted_only_if_it_beats_the_serving_one(spark, medium_shop
     assert [row["challenger_auc"] > row["serving_auc"] for row in found[3:]] == [True, False]
     assert found[-1]["n_purchases"] == len(grouped(term(medium_shop, "purchases"), "id"))
     assert len(load_model(spark, serving_model_path(spark, output)).trees) > 1
+
+
+def test_every_delivery_retrains_and_round_and_promotion_use_other_customers(spark, small_shop, tmp_path, monkeypatch):
+    in_training, in_contest = set(), set()
+
+    def train_and_note(examples, settings):
+        in_training.update(row.user_id for row in examples.where("split != 'test'").collect())
+        return train(examples, settings)
+
+    def measure_and_note(examples, model):
+        in_contest.update(row.user_id for row in examples.collect())
+        return model_auc(examples, model)
+
+    monkeypatch.setattr(retraining, "train", train_and_note)
+    monkeypatch.setattr(retraining, "model_auc", measure_and_note)
+    static = {table: read_rows(small_shop, table) for table in ("users", "products", "target_brands")}
+    source, items = write_tables(tmp_path / "shop", **static), read_rows(small_shop, "order_items")
+    for delivery in (items[:-20], items[-20:]):
+        deliver(tmp_path / "shop", "order_items", delivery)
+        decisions = stream_retrain_and_promote(spark, source, str(tmp_path / "out"), settings=BoostingSettings(3))
+
+    first, second = rows_of(decisions.orderBy("batch_id"))
+    assert first["last_trained_on"] < second["last_trained_on"] == len(grouped(term(small_shop, "purchases"), "id"))
+    assert in_training and in_contest and not in_training & in_contest

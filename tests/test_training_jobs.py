@@ -1,16 +1,19 @@
 """The training jobs: held-out quality, what they store, and what must not leak into a fit."""
 
+import itertools
+import random
 from collections import Counter
 from datetime import datetime
 from statistics import fmean
 
 import pytest
 
-from nextbuy.config import SPLITS
+from nextbuy.config import CATEGORIES, SPLITS
 from nextbuy.models.boosting import BoostingSettings
 from nextbuy.models.trees import load_model
-from nextbuy.operators import histories
 from nextbuy.plans.evaluation.run_metrics import open_metrics_table
+from nextbuy.plans.preparation.dataset import build_training_dataset, compact_training_dataset
+from nextbuy.plans.preparation.hand_over import split_dataset_csv
 from nextbuy.plans.scoring.stored_model import (
     best_round_truncation,
     evaluate_saved_model,
@@ -18,8 +21,9 @@ from nextbuy.plans.scoring.stored_model import (
     score_customers_saved_model,
 )
 from nextbuy.plans.training import end_to_end
-from nextbuy.plans.training.classifier import train_and_save_model
+from nextbuy.plans.training.classifier import train_and_save_model, train_with_target_statistics
 from nextbuy.plans.training.customers import out_of_time_validation, train_and_score_customers
+from nextbuy.plans.training.hand_over import split_train_evaluate_csv
 from nextbuy.plans.training.selection import cross_validated_scores, tune_boosting_settings
 from tests.comparing import assert_same_table, grouped, pairwise_auc, read_json, rows_of, term
 from tests.shops import read_rows, write_tables
@@ -138,19 +142,70 @@ def test_the_future_decides_targets_and_no_score(spark, medium_shop, tmp_path):
     assert scores_by("user_id", other_future) == scores_by("user_id", result)
 
 
-def test_a_run_with_an_oversized_account_stores_bags_and_trains_the_same(spark, small_shop, tmp_path, monkeypatch):
-    def run(name: str):
-        end_to_end.end_to_end_training_run(spark, small_shop, str(tmp_path / name), QUICK)
-        longest = max(len(row["brand"]) for row in rows_of(spark.read.parquet(str(tmp_path / name / "dataset"))))
-        return longest, spark.read.parquet(str(tmp_path / name / "training/model")).toArrow()
-
-    longest_sequence, model = run("sequences")
-    monkeypatch.setattr(histories, "LONGEST_PRACTICAL_SEQUENCE", 10)
-    longest_bag, model_from_bags = run("bags")
-    assert longest_bag < longest_sequence
+def test_thousands_of_cities_are_told_apart(spark, tmp_path):
+    draw = random.Random(0)
+    cities = draw.choices(range(2_000), k=60_000)
+    examples = [
+        {"example_id": n, "split": SPLITS[max(n % 10 - 7, 0)], "city": f"city {city}"}
+        | {"target": int(draw.random() < (0.9 if city % 2 else 0.1))}
+        for n, city in enumerate(cities)
+    ]
+    result = train_and_save_model(spark, write_tables(tmp_path, examples=examples), settings=BoostingSettings(rounds=5))
+    assert pairwise_auc(rows_of(result.where("split = 'test'"))) > 0.88
+
+
+def test_the_saved_rates_rest_on_all_train_examples_and_no_others(spark, awkward_shop):
+    examples = {row["example_id"]: row for row in read_rows(awkward_shop, "examples")}
+    for example in examples.values():
+        example |= {name: "NA" for name in CATEGORIES if example[name] is None}
+    train = [row for row in examples.values() if row["split"] == "train"]
+    prior = fmean(row["target"] for row in train)
+    rows = rows_of(train_with_target_statistics(spark, awkward_shop, settings=BoostingSettings(rounds=3)))
+    assert sorted(row["example_id"] for row in rows) == sorted(examples)
+    for row, name in itertools.product(rows, CATEGORIES):
+        peers = [peer["target"] for peer in train if peer[name] == examples[row["example_id"]][name]]
+        assert row[f"{name}_rate"] == pytest.approx((sum(peers) + prior) / (len(peers) + 1))
+
+
+def test_the_file_hand_over_reports_the_metrics_of_its_stored_predictions(spark, awkward_shop, tmp_path):
+    rows = rows_of(split_train_evaluate_csv(spark, awkward_shop, str(tmp_path), BoostingSettings(rounds=5)))
+    accepted = split_dataset_csv(spark, awkward_shop).select("line_id", "split", "target").collect()
+    assert sorted(tuple(row.values())[:3] for row in rows) == sorted(accepted)
+
+    test = rows_of(spark.read.parquet(str(tmp_path / "training/predictions")).where("split = 'test'"))
+    outcomes = Counter((row["target"], row["prediction"]) for row in test)
+    hits, false_alarms, misses = outcomes[1, 1], outcomes[0, 1], outcomes[1, 0]
+    metrics = {
+        "roc_auc": pairwise_auc(test),
+        "accuracy": 1 - (false_alarms + misses) / len(test),
+        "precision": hits / max(hits + false_alarms, 1),
+        "recall": hits / (hits + misses),
+        "f1_score": 2 * hits / (2 * hits + false_alarms + misses),
+    }
+    assert read_json(tmp_path / "evaluation/evaluation.json") == pytest.approx(metrics)
+    for row in rows:
+        expected = pytest.approx(metrics) if row["split"] == "test" else dict.fromkeys(metrics)
+        assert {name: row[name] for name in metrics} == expected
+
+
+def test_a_run_stores_whole_histories_unless_asked_for_compact_ones(spark, small_shop, tmp_path, as_if_large):
+    def run(**options):
+        end_to_end.end_to_end_training_run(spark, small_shop, str(tmp_path), BoostingSettings(rounds=5), **options)
+        return [spark.read.parquet(str(tmp_path / name)).toArrow() for name in ("dataset", "training/model/trees")]
+
+    sequences, model = run()
+    assert_same_table(sequences, build_training_dataset(spark, small_shop).toArrow())
+    bags, model_from_bags = run(compact=True)
+    assert_same_table(bags, compact_training_dataset(spark, small_shop).toArrow())
+    assert read_json(tmp_path / "dataset/_stage.json")["inputs"]["compact"]
     assert_same_table(model_from_bags, model)
 
 
+def test_a_shared_metrics_table_needs_a_run_id(spark, small_shop, tmp_path):
+    with pytest.raises(ValueError, match="needs a run_id"):
+        end_to_end.end_to_end_training_run(spark, small_shop, metrics_table=str(tmp_path))
+
+
 def test_a_run_resumes_after_a_failed_stage_and_starts_over_on_request(spark, medium_shop, tmp_path, monkeypatch):
     def run(**options):
         return end_to_end.end_to_end_training_run(spark, medium_shop, str(tmp_path), QUICK, run_id=7, **options)
