@@ -28,6 +28,11 @@ _BATCH_BYTES = 4 << 20
 _REMEMBERED_BYTES = 8 << 20
 _ENCODED_AT_ONCE_BYTES = 1 << 13
 
+# Latin or Cyrillic letters after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# A byte-level vocabulary spells the bytes that are not visible in Latin-1 with the characters from U+0100 on.
+_BYTE_ALPHABET = {byte: 0x100 + rank for rank, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 _MARKS = b".,;:!?#$%&*"
 _AFTER_WORD = ASCII_SPACE + _MARKS
 _UNSURE, _SPACE, _OPENS_PAIR, _SYMBOL, _MARK, _LETTER = range(6)
@@ -76,28 +81,34 @@ class Encoder:
         data, text_offsets = laid_out(texts, terminator=b"")
         borders = _word_borders(data, text_offsets) if self._by_word else np.unique(text_offsets)
         words = cut(data, borders).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        ids = self._ids_of(words.dictionary.cast(pa.large_string())).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)]
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        parts = portions(pc.binary_length(new_words).to_numpy(), _ENCODED_AT_ONCE_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._run_tokenizer(new_words[part]) for part in parts)])
-        self._words = pa.concat_arrays([self._words, new_words])
+        is_plain = pc.match_substring_regex(words.take(unknown), _PLAIN_WORD).to_numpy(False) & self._by_word
+        for chosen, encode in ((unknown[is_plain], self._run_merges), (unknown[~is_plain], self._run_tokenizer)):
+            places[chosen], new_words = len(self._words) + np.arange(len(chosen)), words.take(chosen)
+            parts = portions(pc.binary_length(new_words).to_numpy(), _ENCODED_AT_ONCE_BYTES)
+            self._ids = pa.concat_arrays([self._ids, *(encode(new_words[part].to_pylist()) for part in parts)])
+            self._words = pa.concat_arrays([self._words, new_words])
         return self._ids.take(places)
 
-    def _run_tokenizer(self, words: pa.Array) -> pa.Array:
-        parts = words.cast(pa.large_string()).to_pylist()
-        encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1))
+    def _run_merges(self, words: list[str]) -> pa.Array:
+        """A plain word needs no splitting, so it can go straight to the BPE model."""
+        spelled = "|".join(words).encode().decode("latin-1").translate(_BYTE_ALPHABET).split("|")
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in spelled], self._ids.type)
+
+    def _run_tokenizer(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
 
 
@@ -109,6 +120,7 @@ def _splits_after_words(tokenizer: Tokenizer) -> bool:
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and tokenizer.normalizer is None
+        and not any(token.content.isalpha() for token in added)
         and not any(set(token.content.encode()) & set(_AFTER_WORD) or token.lstrip or token.rstrip for token in added)
     )
 
