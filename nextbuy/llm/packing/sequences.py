@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import offsets_of
 from nextbuy.llm.packing.configurations import Configuration, plan_sequences
-from nextbuy.operators.skew import broadcast_if_small, shuffle_width
+from nextbuy.operators.skew import shuffle_width
 from nextbuy.sources.workspace import collect_at_most, local_table, materialize
 
 _MIN_ROWS_PER_SHARE = 128
@@ -33,10 +33,10 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     outline = stored.select("key", "row.doc_id", "row.piece", length)
     histogram = dict(collect_at_most(outline.groupBy("length").count(), capacity, "lengths of pieces"))
     place = _place_of_slot(plan_sequences(histogram, capacity), F.col("slot"))
-    places = materialize(_numbered(outline, histogram).select("key", place.alias("place")), "places")
+    places = _numbered(outline, histogram).select("key", place.alias("place"))
 
     row = F.col("row").withField("sequence_id", F.col("place.sequence_id")).withField("offset", F.col("place.offset"))
-    return stored.join(broadcast_if_small(places), "key").select(row.alias("row")).select("row.*")
+    return stored.join(places.hint("shuffle_hash"), "key").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
