@@ -52,11 +52,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
-def as_build_side(rows: DataFrame) -> DataFrame:
-    """Like ``broadcast_if_small``, but a larger table is hashed by partition, so its wide partner is never sorted."""
-    return F.broadcast(rows) if _is_small(rows) else rows.hint("shuffle_hash")
-
-
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a modest table ahead of costly work per row: its few files would leave cores idle."""
     cores, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, _stored_bytes(rows)
