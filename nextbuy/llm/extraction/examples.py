@@ -40,12 +40,14 @@ class _PageMaker:
 
     def page(self) -> tuple[str, str]:
         comments = "".join(f"<div><b>{self._words(1, 2)}</b><p>{self._words(5, 70)}</p></div>" for _ in range(4))
-        column = self._part("article", self._article()) + self._maybe("comments", comments)
+        column = article = self._article()
+        if self._paragraph_tag == "div" or self._chance.random() < 0.8:
+            column = self._part("column", self._part("article", article) + self._maybe("comments", comments))
         parts = [
             self._maybe("notice", f"<p>{self._words(8, 50)}</p>"),
             self._part("menu", self._links()),
             self._maybe("advert", self._words(4, 25)),
-            self._part("column", column),
+            column,
             self._maybe("sidebar", f"<h3>{self._words(1, 3)}</h3><p>{self._words(5, 50)}</p>{self._links()}"),
             self._part("footer", f'&copy; {self._words(3, 25)} <a href="/about">{self._words(1, 2)}</a>'),
         ]

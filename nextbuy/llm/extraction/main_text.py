@@ -14,6 +14,7 @@ make no difference. Of equally good regions the first wins.
 """
 
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -27,12 +28,14 @@ from nextbuy.sources.workspace import collect_at_most
 MAX_LABELLED_PAGES = 2000
 
 # A weight belongs to a kind of token in a zone of the page.
-WORD, LINK_WORD, INLINE_TAG, LINK_TAG, TEXT_TAG, LAYOUT_TAG, FURNITURE_TAG = KINDS = range(7)
+WORD, LINK_WORD, STRAY_WORD, INLINE_TAG, LINK_TAG, TEXT_TAG, STRAY_TAG, LAYOUT_TAG, FURNITURE_TAG = KINDS = range(9)
+WORD_KINDS = (WORD, LINK_WORD, STRAY_WORD)
 UNMARKED, IN_ARTICLE, BESIDE_ARTICLE = ZONES = range(3)
 
-_SIGNS = np.tile([1.0 if kind in (WORD, LINK_WORD) else -1.0 for kind in KINDS], len(ZONES))
+_SIGNS = np.tile([1.0 if kind in WORD_KINDS else -1.0 for kind in KINDS], len(ZONES))
 _EPOCHS = 40
-_STEP = 0.3
+_STEP = 0.2
+_WIDEST_LOG_RATIO = 5
 
 
 class Blocks(NamedTuple):
@@ -59,19 +62,30 @@ def learn_weights(labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> n
         wanted = set(text.split("\n"))
         agreement = [score for line in blocks.lines for score in (0, 1 if line in wanted else -1)]
         if 1 in agreement:
-            examples.append((blocks.counts, blocks.counts[best_region(agreement)].sum(axis=0)))
+            examples.append((blocks.counts, best_region(agreement)))
 
-    logarithms, history = np.zeros(len(_SIGNS)), []
+    logarithms, history = np.zeros((len(ZONES), len(KINDS))), []
+    # Until the pages show otherwise, an article that is marked as such is believed.
+    logarithms[IN_ARTICLE, WORD_KINDS], logarithms[BESIDE_ARTICLE, WORD_KINDS] = _WIDEST_LOG_RATIO, -_WIDEST_LOG_RATIO
     for _ in range(_EPOCHS):
-        for counts, wanted_counts in examples:
-            # Asking for the right region with tags at half and at double weight leaves a margin on both sides.
-            for tag_scale in (0.5, 2):
-                weights = np.where(_SIGNS > 0, 1, -tag_scale) * np.exp(logarithms)
-                stake = weights * (wanted_counts - counts[best_region((counts @ weights).tolist())].sum(axis=0))
-                if stake.any():
-                    logarithms += _STEP * stake / np.abs(stake).max()
-        history.append(logarithms.copy())
-    return _SIGNS * np.exp(np.mean(history[_EPOCHS // 2 :], axis=0))
+        # Asking for the right region with tags at half and at double weight leaves a margin on both sides.
+        for (counts, wanted), tag_scale in product(examples, (0.5, 2)):
+            weights = np.where(_SIGNS > 0, 1, -tag_scale) * np.exp(logarithms.ravel())
+            found = best_region((counts @ weights).tolist())
+            stake = weights * (counts[wanted].sum(axis=0) - counts[found].sum(axis=0))
+            if stake.any():
+                logarithms = _constrained(logarithms + _STEP * (stake / np.abs(stake).max()).reshape(logarithms.shape))
+        history.append(logarithms)
+    return _SIGNS * np.exp(np.mean(history[_EPOCHS // 2 :], axis=0).ravel())
+
+
+def _constrained(logarithms: np.ndarray) -> np.ndarray:
+    """Keep pages that no weights can get right from driving them to extremes. A plain unmarked word is the unit."""
+    logarithms = logarithms.clip(-_WIDEST_LOG_RATIO, _WIDEST_LOG_RATIO)
+    logarithms[UNMARKED, WORD] = 0
+    of_plain_words = logarithms[:, [WORD]]
+    logarithms[:, WORD_KINDS] = logarithms[:, WORD_KINDS].clip(of_plain_words - 2, of_plain_words)
+    return logarithms
 
 
 def best_region(scores: list[float]) -> slice:
@@ -98,7 +112,8 @@ def read_blocks(page: str) -> Blocks:
         if text is not None:
             if not element.is_furniture:
                 pieces.append(text)
-                inside[zone + (LINK_WORD if element.is_link else WORD)] += len(text.split())
+                kind = STRAY_WORD if element.is_stray else LINK_WORD if element.is_link else WORD
+                inside[zone + kind] += len(text.split())
         elif element.name not in BLOCKS:
             if not element.is_furniture:
                 inside[zone + (LINK_TAG if element.name == "a" else INLINE_TAG)] += 1
@@ -117,16 +132,19 @@ def _zones(elements: list[Element]) -> dict[Element, int]:
     zones = {elements[0]: BESIDE_ARTICLE if article else UNMARKED}
     for element in elements[1:]:
         zones[element] = zones[element.parent]
-        if element is article:
-            zones[element] = IN_ARTICLE if article.article_rank > 1 else UNMARKED
+        if element in article:
+            zones[element] = IN_ARTICLE if element.article_rank > 1 else UNMARKED
     return zones
 
 
 def _kind_of_block(element: Element) -> int:
     if element.is_furniture or not element.n_words and element.name in LAYOUT_BLOCKS:
         return FURNITURE_TAG
-    lays_out = element.name in LAYOUT_BLOCKS and element.name != "table" and element.holds_blocks
-    return LAYOUT_TAG if lays_out else TEXT_TAG
+    if element.name not in LAYOUT_BLOCKS or element.name == "table":
+        return TEXT_TAG
+    if element.holds_blocks:
+        return LAYOUT_TAG
+    return STRAY_TAG if element.is_stray else TEXT_TAG
 
 
 def extract(page: str, weights: np.ndarray) -> str:

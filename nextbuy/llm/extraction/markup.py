@@ -19,19 +19,26 @@ LAYOUT_BLOCKS = frozenset(
 )
 BLOCKS = TEXT_BLOCKS | LAYOUT_BLOCKS
 
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 
-# What marks furniture: element names, and words in a class, id or role.
+# What marks furniture: element names, words and parts of words in a class, id or role, and opening headings.
 _FURNITURE_ELEMENTS = frozenset(
     "nav aside header footer form dialog menu button select svg template audio video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu menubar topbar breadcrumb breadcrumbs pagination pager header masthead footer "
-    "contentinfo sidebar aside complementary widget related recommended share sharing social newsletter subscribe "
-    "signup login search notice cookie cookies consent gdpr banner popup modal dialog alert ad ads adbox adslot advert "
-    "adverts advertisement advertising sponsor sponsored promo comment comments commentlist reply replies respond "
-    "discussion".split()
+    "topbar toolbar pagination pager masthead hdr foot ftr contentinfo copyright disclaimer side aside rail "
+    "complementary related recommended trending share sharing social subscribe signup login search notice consent "
+    "gdpr popup modal dialog alert ad ads adbox adslot promo reply replies respond responses discussion".split()
+)
+_FURNITURE_STEMS = re.compile(
+    r"nav\b|\bnav(?:bar|igation|links)|menu|breadcrumb|header|footer|sidebar|widget|newsletter|cookie|banner|advert"
+    r"|sponsor|comment(?!ar)"
+)
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?|leave a (?:comment|reply)|advertisement"
+    r"|related (?:articles|posts|stories)"
 )
 # What marks the article: 3 is certain, 2 likely, and 1 only the part of the page in which it lies.
 _ARTICLE_ELEMENTS = {"article": 3, "main": 1}
@@ -56,13 +63,15 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with sums over everything inside it."""
+    """An element, with sums over everything inside it. A layout box among paragraphs is *stray*."""
 
     name: str
     parent: "Element | None" = None
     is_furniture: bool = False
     article_rank: int = 0
     is_link: bool = False
+    is_stray: bool = False
+    opened_at: int = 0
     n_words: int = 0
     n_content_words: int = 0
     n_link_words: int = 0
@@ -78,7 +87,8 @@ Token = tuple[Element, str | None]
 def parse(page: str) -> tuple[list[Token], list[Element]]:
     """The tokens of a page and its elements, both in page order. Scripts, styles and comments are left out."""
     root = Element("html")
-    current, tokens, elements, n_open, done = root, [], [root], Counter(), 0
+    current, tokens, elements, n_open = root, [], [root], Counter()
+    done = last_words_at = 0
 
     def close(name: str | None) -> None:
         nonlocal current
@@ -90,8 +100,13 @@ def parse(page: str) -> tuple[list[Token], list[Element]]:
                 return
 
     def add_text(raw: str) -> None:
+        nonlocal last_words_at
         text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
-        current.n_words += len(text.split())
+        if words := text.split():
+            opens_its_box = current.name in _SUBHEADINGS and current.parent.opened_at > last_words_at
+            if opens_its_box and _FURNITURE_HEADING.fullmatch(" ".join(words).lower()):
+                current.parent.is_furniture = True
+            current.n_words, last_words_at = current.n_words + len(words), len(tokens)
         tokens.append((current, text))
 
     for found in _MARKUP.finditer(page):
@@ -107,21 +122,26 @@ def parse(page: str) -> tuple[list[Token], list[Element]]:
                 close(current.name)
             elements.append(element := _element(name, found[4], current))
             tokens.append((element, None))
+            element.opened_at = len(tokens)
             if name not in _VOID and not (found[4].endswith("/") and name not in BLOCKS and name != "a"):
                 current = element
                 n_open[name] += 1
     add_text(page[done:])
     close(None)
-    _settle_furniture(elements)
+    _settle(elements)
     return tokens, elements
 
 
-def declared_article(elements: list[Element]) -> Element | None:
-    """The element that is most clearly marked as the article and holds its title or much of its text."""
+def declared_article(elements: list[Element]) -> set[Element]:
+    """The element most clearly marked as the article that holds its title or much of its text, and its other parts."""
     enough = max(1, _MIN_ARTICLE_SHARE * elements[0].n_content_words)
     marked = [e for e in elements if e.article_rank and not e.is_furniture]
     likely = [e for e in marked if e.n_content_words >= enough or (e.holds_title and e.name == "article")]
-    return max(likely, key=lambda e: (e.article_rank, e.holds_title, e.n_content_words), default=None)
+    if not likely:
+        return set()
+    best = max(likely, key=lambda e: (e.article_rank, e.holds_title, e.n_content_words))
+    siblings = (e for e in marked if e.parent is best.parent and e.name != "article")
+    return {best, *(e for e in siblings if e.article_rank == best.article_rank)}
 
 
 def _element(name: str, attribute_text: str, parent: Element) -> Element:
@@ -130,18 +150,19 @@ def _element(name: str, attribute_text: str, parent: Element) -> Element:
     if attribute_text and name not in ("html", "body"):
         attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
         # The ids of headings and anchors are made from their wording and say nothing about their purpose.
-        is_anchor = name in ("h1", "h2", "h3", "h4", "span", "a")
+        is_anchor = name in ("h1", "span", "a") or name in _SUBHEADINGS
         naming = ("class", "role") if is_anchor else ("class", "id", "role", "itemprop")
         names = _STATE_NAME.sub("", " ".join(attributes.get(key, "") for key in naming))
-        words = {word.lower() for word in _NAME_PART.findall(names)}
+        words = [word.lower() for word in _NAME_PART.findall(names)]
+        is_named = not _FURNITURE_WORDS.isdisjoint(words) or _FURNITURE_STEMS.search(" ".join(words)) is not None
         is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")) is not None
-        element.is_furniture |= is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+        element.is_furniture |= is_named or is_hidden
         if name in LAYOUT_BLOCKS or name == "section":
             element.article_rank = max([element.article_rank, *(_ARTICLE_WORDS.get(word, 0) for word in words)])
     return element
 
 
-def _settle_furniture(elements: list[Element]) -> None:
+def _settle(elements: list[Element]) -> None:
     """Sum up from the leaves, clear false alarms, add unnamed menus, and pass the verdicts down."""
     for element in elements:
         element.n_content_words = element.n_words
@@ -154,8 +175,11 @@ def _settle_furniture(elements: list[Element]) -> None:
         parent.holds_blocks |= element.holds_blocks or element.name in BLOCKS
         parent.holds_title |= element.holds_title or element.name == "h1"
 
+    with_paragraphs = {element.parent for element in elements if element.name == "p"}
     for element in elements[1:]:
         parent = element.parent
+        is_odd_one_out = element.name in LAYOUT_BLOCKS and parent in with_paragraphs
+        element.is_stray = is_odd_one_out if element.name in BLOCKS else parent.is_stray
         if element.is_furniture and element.holds_title:
             wraps_the_page = element.n_words >= max(_MIN_WORDS_UNDER_TITLE, 0.75 * elements[0].n_words)
             heads_the_article = parent.article_rank > 1

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.llm.extraction.examples import starter_pages
-from nextbuy.llm.extraction.main_text import KINDS, LINK_WORD, WORD, best_region, extract, learn_weights, main_text
+from nextbuy.llm.extraction.main_text import KINDS, WORD_KINDS, best_region, extract, learn_weights, main_text
 from nextbuy.llm.jobs import extract_main_text
 from nextbuy.sources.workspace import local_table
 from tests.llm.texts import prose, with_clashing_columns
@@ -27,6 +27,11 @@ LAYOUTS = {
     "table": f"<table><tr><td colspan=2>{OTHER}<tr><td>{MENU}<td>{BODY}<td>{OTHER}</table>",
     "nested articles": f'<article>{BODY}<section class="comments"><article>{COMMENTS}</article></section></article>',
     "unnamed comments": f"<main><article>{BODY}</article><section><h3>Replies</h3>{COMMENTS}</section></main>",
+    "comments under a heading": f"<div>{BODY}</div><div><h3>12 Comments</h3>{f'<p>{OTHER}' * 12}</div>",
+    "no container": f"<div>{OTHER}</div>{BODY}<div>© Us</div>",
+    "run-together names": f'<div class="cookiebar"><p>{OTHER}</div>{BODY}<section id="sidenav"><p>{OTHER}</section>',
+    "line breaks": "<div>{}</div><div>{}</div><div>© Us</div>".format(MENU, TEXT.replace("\n", "<br><br>")),
+    "two parts": '<div class="story">{}</div>'.format(BODY.replace("<h2>", '</div><div class="story"><h2>')),
     "teasers": f"<div><article><p>{OTHER}</p></article></div><div>{BODY}</div>",
     "wrapping form": f'<body class="sidebar"><form><div class="page has-sidebar">{BODY}</div><footer>x</footer></form>',
     "interruptions": "<div>{}</div>".format(
@@ -51,7 +56,7 @@ def test_the_scan_finds_the_best_of_all_regions():
 
 
 def test_learned_weights_have_their_signs_and_fit_unseen_pages(spark, weights):
-    assert all((weight > 0) == (place % len(KINDS) in (WORD, LINK_WORD)) for place, weight in enumerate(weights))
+    assert all((weight > 0) == (place % len(KINDS) in WORD_KINDS) for place, weight in enumerate(weights))
     pages = starter_pages(spark, 200, seed=1).collect()
     assert np.mean([extract(page, weights) == text for page, text in pages]) > 0.93
 
