@@ -18,14 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A root is the smallest node of its component.
     """
 
-    def contract() -> DataFrame:
+    def alternate() -> DataFrame:
         ends = F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("root")
         downward = materialize(edges.select(*ends).where("node != root").distinct(), "edges")
         while not _are_stars(downward):
             downward = materialize(_small_star(materialize(_large_star(downward), "edges")), "edges")
         return downward
 
-    return materialize_alone(contract, "components")
+    return materialize_alone(alternate, "components")
 
 
 def _both_ways(downward: DataFrame) -> DataFrame:

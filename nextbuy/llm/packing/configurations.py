@@ -44,7 +44,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configur
         return {}
     fractional = fractional_plan(histogram, capacity)
     full = {configuration: uses for configuration, uses in fractional.items() if _size(configuration) == capacity}
-    roundings = [_rounded(kept, histogram, capacity) for kept in (fractional, full) if kept]
+    roundings = [_rounded(kept, histogram, capacity) for kept in (fractional, full or fractional)]
     return min(roundings, key=lambda plan: sum(plan.values()))
 
 
