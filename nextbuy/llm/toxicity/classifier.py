@@ -4,8 +4,9 @@ Features are the hashed words of a text and their beginnings, which stand in for
 Every labelled text that names a group of people is paired with versions that name other groups, and
 training penalises any difference between their scores. So the model learns the insult, not its target.
 
-Spark turns the labelled texts into features. The weights are fitted on at most ``max_examples`` of
-them, chosen by a hash of the id, and the few that are not zero travel with the tasks that score.
+Spark turns the labelled texts into features. The weights are fitted on a sample of whole texts, taken in
+the order of a hash of the id until it has ``max_examples`` of them or ``max_sample_bytes`` of text. The
+few weights that are not zero travel with the tasks that score.
 
 Odd input: null and empty texts get the score of a text without features. Texts are read whole, however
 long. Rows without an id or a label of 0 or 1 teach nothing, and an id teaches once, as toxic if any of its
@@ -24,8 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import ALPHANUMERIC, as_lists, feature_hashes, find_words, laid_out, over_texts, scramble
+from nextbuy.llm.corpus import whole_text
 from nextbuy.llm.toxicity.identities import IDENTITY_TERMS, IdentitySwap
 from nextbuy.llm.toxicity.solver import Sparse, fit_weights, sigmoid
+from nextbuy.operators.skew import use_all_cores
+from nextbuy.sources.workspace import materialize, releasing_intermediates
 
 _HASH_BITS = 22
 _STEM_BYTES = (4, 6)
@@ -39,16 +43,17 @@ _ENTRY = pa.struct({"feature": pa.int32(), "value": pa.float32()})
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The most labelled rows to fit on, the weight of the counterfactual penalty, and the elastic net's."""
+    """The bounds of the labelled sample, the weight of the counterfactual penalty, and the elastic net's."""
 
     max_examples: int = 10_000
+    max_sample_bytes: int = 32 << 20
     pairing: float = 4.0
     l1: float = 4.0
     l2: float = 2.0
 
     def __post_init__(self):
-        if self.max_examples < 1 or self.pairing < 0 or self.l1 <= 0 or self.l2 <= 0:
-            raise ValueError("max_examples, l1 and l2 must be positive, and pairing must not be negative")
+        if min(self.max_examples, self.max_sample_bytes, self.l1, self.l2) <= 0 or self.pairing < 0:
+            raise ValueError("the sample's bounds, l1 and l2 must be positive, and pairing must not be negative")
 
 
 DEFAULT_TOXICITY = ToxicitySettings()
@@ -78,31 +83,47 @@ def fit_toxicity_model(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit the classifier to documents ``(doc_id, text)`` and their labels ``(doc_id, label)``."""
-    label = F.col("label").cast("int")
-    known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    texts = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     describe = partial(_bags_and_changes, IdentitySwap(identity_terms))
     described = over_texts(describe, f"struct<bag: {_BAG}, changes: array<{_BAG}>>", F.col("text"))
-    sample = texts.select("label", described.alias("described")).select("label", "described.*").toArrow()
+    with releasing_intermediates():
+        sample = _labelled_sample(docs, labels, settings).select("label", described.alias("described"))
+        return _fit(sample.select("label", "described.*").toArrow(), settings)
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    label, lot = F.col("label").cast("int"), F.xxhash64("doc_id")
+    known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    chosen = F.broadcast(known.orderBy(lot).limit(settings.max_examples))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = materialize(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")), "labelled-texts")
+    n_bytes = 0
+    for drawn, size in sorted(texts.select(lot, F.octet_length(whole_text())).collect()):
+        if (n_bytes := n_bytes + size) >= settings.max_sample_bytes:
+            return use_all_cores(texts.where(lot <= drawn))
+    return use_all_cores(texts)
+
 
+def _fit(sample: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
     targets = sample["label"].to_numpy()
     n_toxic, n_clean = targets.sum(), len(targets) - targets.sum()
     if not n_toxic or not n_clean:
         return ToxicityModel(np.array(_RESERVED), np.array([math.log((n_toxic + 1) / (n_clean + 3)), 0]))
-    x, changes = _as_matrix(sample["bag"]), _as_matrix(pc.list_flatten(sample["changes"]))
-    doubt = _doubt(x, targets)
-    weights = fit_weights(x, targets, changes, settings.pairing, settings.l1 * doubt, settings.l2 * doubt**2)
+    bags, changes = sample["bag"], pc.list_flatten(sample["changes"])
+    seen = [pc.unique(pc.struct_field(pc.list_flatten(lists), "feature")) for lists in (bags, changes)]
+    features = np.unique(np.concatenate([_RESERVED, *seen]))
+    x = _as_matrix(bags, features)
+    doubt = _doubt(x, targets, len(features))
+    penalties = settings.pairing, settings.l1 * doubt, settings.l2 * doubt**2
+    weights = fit_weights(x, targets, _as_matrix(changes, features), *penalties)
     used = np.union1d(_RESERVED, np.flatnonzero(weights))
-    return ToxicityModel(used, weights[used])
+    return ToxicityModel(features[used], weights[used])
 
 
-def _doubt(x: Sparse, targets: np.ndarray) -> np.ndarray:
+def _doubt(x: Sparse, targets: np.ndarray, n_features: int) -> np.ndarray:
     """How strongly to penalise each feature: less, the more it is confined to toxic texts (Wang and Manning, 2012)."""
     share = targets.mean()
-    in_all = np.bincount(x.columns, minlength=1 << _HASH_BITS)
-    in_toxic = np.bincount(x.columns[targets[x.rows] == 1], minlength=1 << _HASH_BITS)
+    in_all = np.bincount(x.columns, minlength=n_features)
+    in_toxic = np.bincount(x.columns[(targets == 1)[x.rows]], minlength=n_features)
     log_ratio = np.log((in_toxic / share + 8) / ((in_all - in_toxic) / (1 - share) + 8))
     doubt = 1 / np.maximum(log_ratio, 0.1) ** 2
     doubt[[_INTERCEPT, _LENGTH]] = 0.01, 0.25
@@ -162,7 +183,9 @@ def _changes(text: str, swap: IdentitySwap) -> list[list[tuple[int, float]]]:
     return [list(zip(features[row != 0].tolist(), row[row != 0].tolist())) for row in differences]
 
 
-def _as_matrix(bags: pa.ChunkedArray) -> Sparse:
+def _as_matrix(bags: pa.ChunkedArray, features: np.ndarray) -> Sparse:
+    """One row per bag and one column for each of the features."""
     entries = pc.list_flatten(bags)
     rows = np.repeat(np.arange(len(bags), dtype=np.int32), pc.list_value_length(bags).to_numpy())
-    return Sparse(rows, *(pc.struct_field(entries, name).to_numpy() for name in _ENTRY.names), len(bags))
+    columns = pc.index_in(pc.struct_field(entries, "feature"), pa.array(features, pa.int32()))
+    return Sparse(rows, columns.to_numpy(), pc.struct_field(entries, "value").to_numpy(), len(bags))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+_ENTRIES_AT_ONCE = 1 << 20
 _NEW_FEATURES_PER_PASS = 256
 _MAX_SWEEPS = 60
 _TOLERANCE = 2e-3
@@ -24,7 +25,11 @@ class Sparse(NamedTuple):
 
     def transposed_times(self, vector: np.ndarray, n_columns: int) -> np.ndarray:
         """The product of the transposed matrix with a vector."""
-        return np.bincount(self.columns, self.values * vector[self.rows], n_columns)
+        product = np.zeros(n_columns)
+        for start in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            part = slice(start, start + _ENTRIES_AT_ONCE)
+            product += np.bincount(self.columns[part], self.values[part] * vector[self.rows[part]], n_columns)
+        return product
 
     def entries_of(self, columns: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """The rows and values of each of these ascending columns."""

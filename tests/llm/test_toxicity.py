@@ -71,6 +71,12 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark, biased_exa
     assert harmless[0] == harmless[1] and all(0 <= score < 0.3 for score in harmless) and insult > 0.5
 
 
+@pytest.mark.parametrize("bound", ["max_examples", "max_sample_bytes"])
+def test_either_bound_limits_the_sample(spark, biased_examples, bound):
+    with_one_example = fit(spark, biased_examples, **{bound: 1})
+    assert len(set(scores(spark, with_one_example, ["idiots", "neighbours"]))) == 1
+
+
 def test_without_both_labels_every_text_gets_the_base_rate(spark):
     assert scores(spark, fit(spark, []), [None, "idiots"]) == pytest.approx([1 / 4] * 2)
     assert scores(spark, fit(spark, [(1, "hello", 0)]), [None, "hello"]) == pytest.approx([1 / 5] * 2)
