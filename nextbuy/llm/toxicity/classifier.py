@@ -48,8 +48,8 @@ class ToxicitySettings:
     max_examples: int = 10_000
     max_sample_bytes: int = 32 << 20
     pairing: float = 4.0
-    l1: float = 4.0
-    l2: float = 2.0
+    l1: float = 1.0
+    l2: float = 0.5
 
     def __post_init__(self):
         if min(self.max_examples, self.max_sample_bytes, self.l1, self.l2) <= 0 or self.pairing < 0:
