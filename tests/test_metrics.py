@@ -4,9 +4,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from nextbuy.operators import metrics, sketches
+from nextbuy.operators import calibration, metrics, sketches
 from nextbuy.plans.behaviour.brands import approx_brand_buyers
 from nextbuy.plans.evaluation.audiences import offer_audience
 from nextbuy.plans.evaluation.score_quality import (
@@ -166,3 +167,10 @@ def test_a_long_audience_is_ranked_like_a_short_one_and_listed_per_model(spark,
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "5"}):
         assert_same_table(offer_audience(spark, awkward_shop, size=12).toArrow(), short)
     assert spark.read.parquet(str(tmp_path / "audiences/model=busy")).count() == 12
+
+
+def test_nearly_all_scores_are_pooled_before_the_loop_over_blocks():
+    scores = np.linspace(0, 1, 200_000)
+    labels = (np.random.default_rng(0).random(len(scores)) < scores).astype(int)
+    blocks = calibration._pool_falling_runs(pd.DataFrame({"score": scores, "n_rows": 1, "n_positive": labels}))
+    assert len(blocks) < 1_000 and blocks[["n_rows", "n_positive"]].sum().tolist() == [len(scores), labels.sum()]
