@@ -43,7 +43,8 @@ _FURNITURE_HEADING = re.compile(
 # What marks the article: 3 is certain, 2 likely, and 1 only the part of the page in which it lies.
 _ARTICLE_ELEMENTS = {"article": 3, "main": 1}
 _ARTICLE_WORDS = {"article": 2, "post": 2, "entry": 2, "story": 2, "content": 1, "main": 1}
-_MIN_ARTICLE_SHARE = 0.25
+_MIN_ARTICLE_SHARE = 0.4
+_MIN_WRAPPER_SHARE = 0.6
 _MIN_WORDS_UNDER_TITLE = 30
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
@@ -78,6 +79,7 @@ class Element:
     n_links: int = 0
     holds_blocks: bool = False
     holds_title: bool = False
+    holds_prose: bool = False
 
 
 # An element with a run of its own text, or with None for one of its two tags.
@@ -174,19 +176,29 @@ def _settle(elements: list[Element]) -> None:
         parent.n_links += element.n_links + (element.name == "a")
         parent.holds_blocks |= element.holds_blocks or element.name in BLOCKS
         parent.holds_title |= element.holds_title or element.name == "h1"
+        parent.holds_prose |= element.holds_prose or (element.name == "p" and element.n_words > element.n_link_words)
 
     with_paragraphs = {element.parent for element in elements if element.name == "p"}
     for element in elements[1:]:
         parent = element.parent
         is_odd_one_out = element.name in LAYOUT_BLOCKS and parent in with_paragraphs
         element.is_stray = is_odd_one_out if element.name in BLOCKS else parent.is_stray
-        if element.is_furniture and element.holds_title:
-            wraps_the_page = element.n_words >= max(_MIN_WORDS_UNDER_TITLE, 0.75 * elements[0].n_words)
-            heads_the_article = parent.article_rank > 1
-            element.is_furniture = not (wraps_the_page or heads_the_article)
-        only_links = element.n_links > max(1, element.n_words - element.n_link_words)
-        is_menu = only_links and element.name in BLOCKS and element.name != "p" and not element.holds_title
-        element.is_furniture |= parent.is_furniture or is_menu
+        is_declared = element.is_furniture and not _is_false_alarm(element, elements[0])
+        element.is_furniture = is_declared or parent.is_furniture or _is_menu(element)
     for element in elements[:0:-1]:
         if not element.is_furniture:
             element.parent.n_content_words += element.n_content_words
+
+
+def _is_false_alarm(element: Element, page: Element) -> bool:
+    """Whether an element that is named like furniture is the article, its heading, or a wrapper around it."""
+    n_plain_words, n_on_page = (e.n_words - e.n_link_words for e in (element, page))
+    wraps_the_page = n_plain_words >= max(_MIN_WORDS_UNDER_TITLE, _MIN_WRAPPER_SHARE * n_on_page)
+    is_in_place = element.name in _ARTICLE_ELEMENTS or element.parent.article_rank > 1
+    return element.holds_title and (wraps_the_page or is_in_place)
+
+
+def _is_menu(element: Element) -> bool:
+    is_mostly_links = element.n_links > max(1, element.n_words - element.n_link_words)
+    has_text = element.name == "p" or element.holds_prose or element.holds_title
+    return is_mostly_links and element.name in BLOCKS and not has_text

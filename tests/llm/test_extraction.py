@@ -32,6 +32,8 @@ LAYOUTS = {
     "run-together names": f'<div class="cookiebar"><p>{OTHER}</div>{BODY}<section id="sidenav"><p>{OTHER}</section>',
     "line breaks": "<div>{}</div><div>{}</div><div>© Us</div>".format(MENU, TEXT.replace("\n", "<br><br>")),
     "two parts": '<div class="story">{}</div>'.format(BODY.replace("<h2>", '</div><div class="story"><h2>')),
+    "misleading class": f'<article class="comments-open">{BODY}</article><aside>{COMMENTS}</aside>',
+    "more links than words": f"<body><div>{MENU * 99}</div><div>{BODY.replace('h1', 'h2')}</div></body>",
     "teasers": f"<div><article><p>{OTHER}</p></article></div><div>{BODY}</div>",
     "wrapping form": f'<body class="sidebar"><form><div class="page has-sidebar">{BODY}</div><footer>x</footer></form>',
     "interruptions": "<div>{}</div>".format(
