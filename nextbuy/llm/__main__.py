@@ -3,7 +3,7 @@
 import sys
 
 from nextbuy.cli import main
-from nextbuy.llm.jobs import JOBS
+from nextbuy.llm.jobs import JOBS, format_reply_trees
 
 if __name__ == "__main__":
-    sys.exit(main(jobs=JOBS, program="nextbuy.llm"))
+    sys.exit(main(jobs=[*JOBS, format_reply_trees], program="nextbuy.llm"))

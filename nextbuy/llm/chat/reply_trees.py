@@ -19,46 +19,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.operators.ordered import OrderedGroups, summed
-from nextbuy.operators.skew import lookup_join
+from nextbuy.operators.skew import lookup_join, partitioned_join
 from nextbuy.sources.workspace import materialize, materialize_alone
 
 
+def content_id() -> Column:
+    """A hash that stands for a message's ``role`` and ``text`` within its tree."""
+    return F.xxhash64(F.isnull("role"), "role", F.isnull("text"), "text").alias("content_id")
+
+
 def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Linear conversations ``(conv_id, turn, role, text)`` as trees in which each row answers the one before.
+    """Linear conversations ``(tree_id, turn, role, text)`` as trees in which each row answers the one before.
 
-    Every row is kept. Rows are ordered by turn, with null last, and then by role and a hash of the text.
+    Every row is kept. Rows are ordered by turn, with null last, and then by role and ``content_id``.
     """
-    sort_keys = F.isnull("turn").alias("undated"), F.xxhash64("text").alias("hash")
-    rows = turns.select("conv_id", "turn", "role", "text", *sort_keys)
-    order = OrderedGroups(rows, ["conv_id"], ["undated", "turn", "role", "hash"])
-    return order.annotate(rows, message_id=summed(F.lit(1), "before")).select(
-        F.col("conv_id").alias("tree_id"),
-        "message_id",
-        F.when(F.col("message_id") > 0, F.col("message_id") - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
+    rows = turns.select("tree_id", F.isnull("turn").alias("lacks_turn"), "turn", "role", content_id())
+    numbered = OrderedGroups(rows, ["tree_id"], rows.columns[1:]).annotate(rows, message_id=summed(F.lit(1), "before"))
+    parent_id = F.when(F.col("message_id") > 0, F.col("message_id") - 1).alias("parent_id")
+    return numbered.select("tree_id", "message_id", parent_id, F.lit(0.0).alias("score"), "content_id")
 
 
 def best_paths(messages: DataFrame, branches_per_tree: int | None = 1) -> DataFrame:
     """One row for each message on each chosen path; None chooses all paths.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. The result has
-    ``tree_id``, ``leaf_id``, ``branch_score`` (the mean score on the path), ``position`` (0 at the root),
-    ``role`` and ``text``.
+    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``score`` and ``content_id``. The result has
+    ``tree_id``, ``leaf_id``, ``branch_score`` (the mean score on the path), ``position`` (0 at the root)
+    and ``content_id``.
     """
-    nodes = materialize(_nodes(messages), "messages")
 
     def enumerate_paths() -> DataFrame:
+        nodes = materialize(_nodes(messages), "messages")
         rounds = _double_pointers(nodes)
-        ends = _best_leaves(nodes, _rooted(rounds), branches_per_tree)
-        return _members(materialize(ends, "chosen-leaves"), rounds)
+        leaves = materialize(_best_leaves(nodes, _rooted(rounds), branches_per_tree), "chosen-leaves")
+        members = lookup_join(_members(leaves, rounds), nodes.select("node", "content_id"), ["node"], "inner")
+        return members.selectExpr("leaf.tree_id", "leaf.id AS leaf_id", "branch_score", "position", "content_id")
+
+    return materialize_alone(enumerate_paths, "paths")
+
 
-    members = materialize_alone(enumerate_paths, "paths")
-    return lookup_join(members, nodes.select("node", "role", "text"), ["node"], "inner").select(
-        "leaf.tree_id", F.col("leaf.id").alias("leaf_id"), "branch_score", "position", "role", "text"
-    )
+def with_texts(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace the ``content_id`` of paths by ``role`` and ``text``, from rows that have these and ``tree_id``."""
+    contents = texts.select(F.struct("tree_id", content_id()).alias("content"), "role", "text")
+    wanted = paths.withColumn("content", F.struct("tree_id", "content_id"))
+    joined = partitioned_join(wanted, contents.dropDuplicates(["content"]), ["content"], "inner")
+    return joined.drop("content", "content_id")
 
 
 def _nodes(messages: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def _nodes(messages: DataFrame) -> DataFrame:
         return F.struct("tree_id", F.col(name).cast(messages.schema["message_id"].dataType).alias("id"))
 
     parent = F.when(F.isnotnull("parent_id"), reference("parent_id")).alias("parent")
-    content = F.struct(parent, F.col("score").cast("double").alias("score"), "role", "text")
+    content = F.struct(parent, F.col("score").cast("double").alias("score"), "content_id")
     distinct = messages.groupBy("tree_id", "message_id").agg(F.max(content).alias("content"))
     return distinct.select(reference("message_id").alias("node"), "content.*")
 

@@ -33,7 +33,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_paths(paths: DataFrame, learned_role: str = "assistant", learn_end_marker: bool = False) -> DataFrame:
-    """One row per path of ``best_paths``: ``tree_id``, ``leaf_id``, ``branch_score``, ``text`` and ``loss_mask``.
+    """One row per path with texts: ``tree_id``, ``leaf_id``, ``branch_score``, ``text`` and ``loss_mask``.
 
     The mask has one span for the text of each turn of ``learned_role``, in order: ``start`` and ``length`` in
     code points, and ``byte_start`` and ``byte_length`` in UTF-8. ``learn_end_marker`` adds the turn's end marker.

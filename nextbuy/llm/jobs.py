@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm.chat.reply_trees import as_reply_chains, best_paths
+from nextbuy.llm.chat.reply_trees import as_reply_chains, best_paths, content_id, with_texts
 from nextbuy.llm.chat.template import format_paths, parse_turns, text_under_mask
 from nextbuy.llm.corpus import read_corpus
 from nextbuy.llm.decontamination.matching import DEFAULT_MATCHING, MatchSettings, find_matches, matched_words
@@ -117,9 +117,20 @@ def format_conversations(spark: SparkSession, source: str) -> DataFrame:
     return format_turns(read_corpus(spark, source, "conversations"))
 
 
+def format_reply_trees(spark: SparkSession, messages_path: str, branches_per_tree: int = 1) -> DataFrame:
+    """The best-scored branches of every tree of replies, each as one conversation with its loss mask.
+
+    ``messages_path`` is a Parquet table ``(tree_id, message_id, parent_id, role, text, score)``.
+    """
+    messages = spark.read.parquet(messages_path)
+    paths = best_paths(messages.withColumn("content_id", content_id()), branches_per_tree)
+    return format_paths(with_texts(paths, messages))
+
+
 def format_turns(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``text`` and ``loss_mask`` for linear conversations ``(conv_id, turn, role, text)``."""
-    formatted = format_paths(best_paths(as_reply_chains(turns)))
+    turns = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+    formatted = format_paths(with_texts(best_paths(as_reply_chains(turns)), turns))
     return formatted.select(F.col("tree_id").alias("conv_id"), "text", "loss_mask")
 
 
@@ -162,6 +173,7 @@ def _scored(docs: DataFrame, held_out: Column, score: Column, threshold: float)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+# The jobs that take a data set.
 JOBS = (
     extract_main_text,
     apply_quality_rules,

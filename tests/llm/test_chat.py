@@ -8,11 +8,10 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from nextbuy.llm.chat.reply_trees import best_paths
 from nextbuy.llm.chat.template import CONTROL_STRINGS, END, TURN, escape, format_paths, parse_turns, unescape
-from nextbuy.llm.jobs import audit_conversations, format_conversations, format_turns
+from nextbuy.llm.jobs import audit_conversations, format_conversations, format_reply_trees, format_turns
 from nextbuy.sources.workspace import local_table
-from tests.comparing import grouped, rows_of
+from tests.comparing import grouped
 from tests.llm.texts import ODD_TEXTS, with_clashing_columns
 from tests.shops import read_rows
 
@@ -24,15 +23,15 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def texts_by_leaf(paths) -> dict:
-    ordered = sorted(rows_of(paths), key=lambda row: row["position"])
-    branches = grouped([row | {"leaf": (row["tree_id"], row["leaf_id"])} for row in ordered], "leaf")
-    assert all([row["position"] for row in rows] == list(range(len(rows))) for rows in branches.values())
-    return {leaf: [row["text"] for row in rows] for leaf, rows in branches.items()}
+def texts_by_leaf(messages, folder, n_branches) -> dict:
+    messages.write.parquet(path := str(folder / "messages"))
+    formatted = format_reply_trees(messages.sparkSession, path, n_branches)
+    branches = formatted.select("tree_id", "leaf_id", parse_turns(F.col("text"))["text"]).collect()
+    return {(tree_id, leaf_id): texts for tree_id, leaf_id, texts in branches}
 
 
 @pytest.mark.parametrize("n_branches", [2, None])
-def test_the_best_branches_equal_a_walk_from_every_leaf(spark, n_branches):
+def test_the_best_branches_equal_a_walk_from_every_leaf(spark, tmp_path, n_branches):
     chance, messages, expected = random.Random(1), [], {}
     for tree in range(6):
         paths, scores = {}, [chance.randint(0, 3) for _ in range(1 + 6 * tree)]
@@ -43,17 +42,17 @@ def test_the_best_branches_equal_a_walk_from_every_leaf(spark, n_branches):
         leaves = set(paths) - {node for path in paths.values() for node in path[:-1]}
         ranked = sorted((-fmean(scores[node] for node in paths[leaf]), -len(paths[leaf]), leaf) for leaf in leaves)
         expected |= {(tree, leaf): [f"message {node}" for node in paths[leaf]] for *_, leaf in ranked[:n_branches]}
-    assert texts_by_leaf(best_paths(local_table(spark, messages, MESSAGES), n_branches)) == expected
+    assert texts_by_leaf(local_table(spark, messages, MESSAGES), tmp_path, n_branches) == expected
 
 
-def test_orphans_cycles_repeats_and_a_message_with_very_many_replies(spark, as_if_large):
+def test_orphans_cycles_repeats_and_a_message_with_very_many_replies(spark, tmp_path, as_if_large):
     orphans = [(1, 1, 99, "user", "orphan", None), (1, 2, 1, None, None, None), (1, 3, 2, "user", "end", None)]
     cycles = [(2, node, parent, "user", "round", 9) for node, parent in [(1, 2), (2, 1), (3, 2), (4, 4)]]
     nameless = [(None, 1, None, "user", "root", 1), (None, None, 1, "user", "leaf", 1)] * 2
     popular = [(3, 0, None, "user", "question", 0), *[(3, n, 0, "assistant", str(n), n % 50) for n in range(1, 300)]]
     messages = with_clashing_columns(local_table(spark, orphans + cycles + nameless + popular, MESSAGES))
-    assert texts_by_leaf(best_paths(messages)) == {
-        (1, 3): ["orphan", None, "end"],
+    assert texts_by_leaf(messages, tmp_path, 1) == {
+        (1, 3): ["orphan", "", "end"],
         (None, None): ["root", "leaf"],
         (3, 49): ["question", "49"],
     }
