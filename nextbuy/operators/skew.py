@@ -98,7 +98,7 @@ def is_among(columns: Sequence[str], hashes: Collection[int]) -> Column:
     return F.expr(f"xxhash64({names}) IN ({values})")
 
 
-def _heavy_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def heavy_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The hash of each heavy key, with the number of tasks that should share its rows."""
     with slice_sample(rows.select(*key), key) as sample:
         if sample is None:
@@ -129,12 +129,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     """
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, _heavy_keys(rows, on), lookup, {}, on, how)
+    return _salted_join(rows, heavy_keys(rows, on), lookup, {}, on, how)
 
 
 def partitioned_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A ``lookup_join`` for a lookup that grows with the rows: never broadcast, and hashed rather than sorted."""
-    return _salted_join(rows, _heavy_keys(rows, on), lookup.hint("shuffle_hash"), {}, on, how)
+    return _salted_join(rows, heavy_keys(rows, on), lookup.hint("shuffle_hash"), {}, on, how)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -142,8 +142,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     if _is_small(right):
         return left.join(F.broadcast(right), list(on), how)
     right = right.dropna(subset=list(on))
-    heavy_left = _heavy_keys(left, on)
-    heavy_right = {key: n for key, n in _heavy_keys(right, on).items() if key not in heavy_left}
+    heavy_left = heavy_keys(left, on)
+    heavy_right = {key: n for key, n in heavy_keys(right, on).items() if key not in heavy_left}
     joined = _salted_join(left, heavy_left, right.withColumn(_MATCHED, F.lit(True)), heavy_right, on, how)
     # A key that is heavy on the right has partners, even if none of them drew a given salt.
     return joined.where(F.isnotnull(_MATCHED) | ~is_among(on, heavy_right)).drop(_MATCHED)
