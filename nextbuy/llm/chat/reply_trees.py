@@ -3,7 +3,7 @@
 Every message starts with a pointer to its parent. Each self-join replaces a pointer by its target's
 pointer and adds up depth and score on the way, so depth ``d`` takes ``log2(d)`` joins. The leaves then
 know their branch's score and are ranked. Only the chosen branches are enumerated, by following the
-stored pointers of each round. Texts stay out of all of this and are joined once, at the end.
+stored pointers of each round. Texts stay out of all of this; ``conversations`` adds them at the end.
 
 No step gathers a tree or a message's replies in one task, so a tree may hold much of the table.
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.operators.ordered import OrderedGroups, summed
-from nextbuy.operators.skew import lookup_join, partitioned_join
+from nextbuy.operators.skew import lookup_join
 from nextbuy.sources.workspace import materialize, materialize_alone
 
 
@@ -57,14 +57,6 @@ def best_paths(messages: DataFrame, branches_per_tree: int | None = 1) -> DataFr
     return materialize_alone(enumerate_paths, "paths")
 
 
-def with_texts(paths: DataFrame, texts: DataFrame) -> DataFrame:
-    """Replace the ``content_id`` of paths by ``role`` and ``text``, from rows that have these and ``tree_id``."""
-    contents = texts.select(F.struct("tree_id", content_id()).alias("content"), "role", "text")
-    wanted = paths.withColumn("content", F.struct("tree_id", "content_id"))
-    joined = partitioned_join(wanted, contents.dropDuplicates(["content"]), ["content"], "inner")
-    return joined.drop("content", "content_id")
-
-
 def _nodes(messages: DataFrame) -> DataFrame:
     def reference(name: str) -> Column:
         return F.struct("tree_id", F.col(name).cast(messages.schema["message_id"].dataType).alias("id"))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm.chat.reply_trees import as_reply_chains, best_paths, content_id, with_texts
-from nextbuy.llm.chat.template import format_paths, parse_turns, text_under_mask
+from nextbuy.llm.chat.conversations import format_branches
+from nextbuy.llm.chat.reply_trees import as_reply_chains, best_paths, content_id
+from nextbuy.llm.chat.template import parse_turns, text_under_mask
 from nextbuy.llm.corpus import read_corpus
 from nextbuy.llm.decontamination.matching import DEFAULT_MATCHING, MatchSettings, find_matches, matched_words
 from nextbuy.llm.extraction.examples import starter_pages
@@ -124,13 +125,13 @@ def format_reply_trees(spark: SparkSession, messages_path: str, branches_per_tre
     """
     messages = spark.read.parquet(messages_path)
     paths = best_paths(messages.withColumn("content_id", content_id()), branches_per_tree)
-    return format_paths(with_texts(paths, messages))
+    return format_branches(paths, messages)
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``text`` and ``loss_mask`` for linear conversations ``(conv_id, turn, role, text)``."""
     turns = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-    formatted = format_paths(with_texts(best_paths(as_reply_chains(turns)), turns))
+    formatted = format_branches(best_paths(as_reply_chains(turns)), turns)
     return formatted.select(F.col("tree_id").alias("conv_id"), "text", "loss_mask")
 
 

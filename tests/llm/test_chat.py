@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.llm.chat.template import CONTROL_STRINGS, END, TURN, escape, format_paths, parse_turns, unescape
 from nextbuy.llm.jobs import audit_conversations, format_conversations, format_reply_trees, format_turns
+from nextbuy.operators.skew import heavy_keys
 from nextbuy.sources.workspace import local_table
 from tests.comparing import grouped
 from tests.llm.texts import ODD_TEXTS, with_clashing_columns
@@ -58,6 +59,24 @@ def test_orphans_cycles_repeats_and_a_message_with_very_many_replies(spark, tmp_
     }
 
 
+def test_a_heavy_tree_and_ordinary_ones_are_formatted_alike(spark, tmp_path, as_if_large):
+    def tree(tree_id, n_replies):
+        replies = [(tree_id, n, 0, "assistant", f"answer {n % 2}", 1) for n in range(1, n_replies + 1)]
+        return [(tree_id, 0, None, "user", "question", 0), *replies]
+
+    sizes = {1: 200, 2: 3, None: 3, 4: 1}
+    messages = local_table(spark, [row for entry in sizes.items() for row in tree(*entry)], MESSAGES)
+    assert len(heavy_keys(messages, ["tree_id"])) == 1
+    assert texts_by_leaf(messages, tmp_path, None) == {
+        (tree_id, n): ["question", f"answer {n % 2}"] for tree_id, size in sizes.items() for n in range(1, size + 1)
+    }
+
+
+def test_the_texts_of_ordinary_trees_are_shuffled_once(spark, small_shop, capsys):
+    format_conversations(spark, small_shop).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_escaping_removes_every_control_string_reversibly(spark):
     pieces = [*CONTROL_STRINGS, TURN, END, "\\", "<", "|", "[", "s>", "\n", "$0", "𝐙"]
     texts = local_table(spark, [("".join(parts),) for parts in itertools.product(pieces, repeat=3)], "text string")
