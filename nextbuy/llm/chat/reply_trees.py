@@ -5,7 +5,8 @@ pointer and adds up depth and score on the way, so depth ``d`` takes ``log2(d)``
 know their branch's score and are ranked. Only the chosen branches are enumerated, by following the
 stored pointers of each round. Texts stay out of all of this; ``conversations`` adds them at the end.
 
-No step gathers a tree or a message's replies in one task, so a tree may hold much of the table.
+No step gathers a tree or a message's replies in one task, so a tree may hold much of the table. A message
+takes part only in as many joins as its own tree needs, so a few deep trees don't slow down the others.
 
 Odd input: a message whose parent is null or absent is a root. Messages on or below a cycle have no root
 and are on no path. A null score is left out of the mean, and branches without any score rank last. Ties
@@ -68,17 +69,23 @@ def _nodes(messages: DataFrame) -> DataFrame:
 
 
 def _double_pointers(nodes: DataFrame) -> list[DataFrame]:
-    """Round ``k`` holds, per unfinished message, the sums over its first ``2**k`` messages up, and the next, ``up``."""
+    """Round ``k`` holds, per unfinished message, the sums over its first ``2**k`` messages up, and the next, ``up``.
+
+    A new pointer is a copy of an old one. So of the messages that finished in earlier rounds, only those
+    just ``reached`` can be targets again, and no others are joined.
+    """
     sums = {"depth": F.lit(1), "n_scored": F.isnotnull("score").cast("int"), "total": F.coalesce("score", F.lit(0.0))}
     first = nodes.select("node", F.col("parent").alias("up"), *[value.alias(name) for name, value in sums.items()])
-    rounds, n_before = [materialize(first, "pointers")], None
+    rounds, targets, n_before = [first], first, None
     # In a forest every round finishes some message, so a round without progress has only cycles left.
     while (n_open := (open_ends := rounds[-1].where(F.isnotnull("up"))).count()) not in (0, n_before):
-        everyone = _rooted(rounds).union(open_ends)
-        targets = everyone.select(F.col("node").alias("up"), F.struct("up", *sums).alias("above"))
+        above = targets.select(F.col("node").alias("up"), F.struct(*first.columns).alias("above"))
         added = [(F.col(name) + F.coalesce(F.col("above")[name], F.lit(0))).alias(name) for name in sums]
-        jumped = lookup_join(open_ends, targets, ["up"], "left").select("node", "above.up", *added)
-        rounds.append(materialize(jumped, "pointers"))
+        reached = F.when(F.isnull("above.up"), F.col("above")).alias("reached")
+        jumped = lookup_join(open_ends, above, ["up"], "left").select("node", "above.up", *added, reached)
+        jumped = materialize(jumped, "pointers")
+        rounds.append(jumped.drop("reached"))
+        targets = rounds[-1].union(jumped.where(F.isnotnull("reached")).select("reached.*").distinct())
         n_before = n_open
     return rounds
 
@@ -98,11 +105,15 @@ def _best_leaves(nodes: DataFrame, rooted: DataFrame, branches_per_tree: int | N
 
 
 def _members(leaves: DataFrame, rounds: list[DataFrame]) -> DataFrame:
-    """Add each leaf's ancestors. Taking the longest jumps first doubles the known members with every join."""
-    members = leaves
+    """Add each leaf's ancestors. Taking the longest jumps first doubles the known members with every join.
+
+    A leaf takes part from the longest jump that its depth allows.
+    """
+    members = leaves.limit(0)
     for number, pointers in reversed(list(enumerate(rounds[:-1]))):
+        members = members.union(leaves.where(F.shiftright("position", number) == 1))
         jumped = F.struct(F.col("up").alias("node"), (F.col("position") - 2**number).alias("position"))
         joined = lookup_join(members, pointers.select("node", "up").dropna(), ["node"], "left")
         both = joined.select("leaf", "branch_score", F.inline(F.array(F.struct("node", "position"), jumped)))
         members = materialize(both.where("position >= 0"), "path-members")
-    return members
+    return members.union(leaves.where("position = 0"))

@@ -59,6 +59,17 @@ def test_orphans_cycles_repeats_and_a_message_with_very_many_replies(spark, tmp_
     }
 
 
+def test_chains_of_every_depth_are_whole_with_or_without_their_root(spark, tmp_path):
+    chains = dict(enumerate(itertools.product(range(1, 19), [None, -1])))
+    messages = [
+        (tree, n, n - 1 if n else first_parent, "user", str(n), 1)
+        for tree, (depth, first_parent) in chains.items()
+        for n in range(depth)
+    ]
+    expected = {(tree, depth - 1): list(map(str, range(depth))) for tree, (depth, _) in chains.items()}
+    assert texts_by_leaf(local_table(spark, messages, MESSAGES), tmp_path, 1) == expected
+
+
 def test_a_heavy_tree_and_ordinary_ones_are_formatted_alike(spark, tmp_path, as_if_large):
     def tree(tree_id, n_replies):
         replies = [(tree_id, n, 0, "assistant", f"answer {n % 2}", 1) for n in range(1, n_replies + 1)]
