@@ -9,8 +9,9 @@ each, in as few uses as possible, so that every length is covered as often as it
    prices of the lengths.
 2. *Pricing.* One knapsack dynamic program over the prices gives the dearest way to fill any
    room. It completes a configuration around each length. Those join the program, and the unused leave it.
-3. *Rounding.* Uses are rounded down; those of configurations with spare room to zero, if that saves
-   sequences. The few pieces left over are placed best-fit, longest first.
+3. *Rounding.* Uses are rounded down, or to the nearest number as far as the pieces last, and those left
+   over are placed best-fit, longest first. Where that saves sequences, configurations with spare room are
+   rounded to zero, and so are those with short pieces, which can then plug the gaps between the leftovers.
 
 The work depends on the capacity alone, never on the number of documents.
 """
@@ -34,6 +35,8 @@ _MOST_RANDOM_PIECES = 4
 # Shares of the most uses that demand allows a configuration: at a price of 1, and below which it is dropped.
 _NEUTRAL_SHARE = 0.3
 _NEGLIGIBLE_SHARE = 2e-3
+# A piece is short up to this share of a sequence.
+_SHORT_SHARE = 1 / 16
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, int]:
@@ -44,7 +47,12 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configur
         return {}
     fractional = fractional_plan(histogram, capacity)
     full = {configuration: uses for configuration, uses in fractional.items() if _size(configuration) == capacity}
-    roundings = [_rounded(kept, histogram, capacity) for kept in (fractional, full or fractional)]
+    coarse = {lengths: uses for lengths, uses in full.items() if lengths[-1][0] > _SHORT_SHARE * capacity}
+    roundings = [
+        _rounded(kept or fractional, histogram, capacity, to_nearest)
+        for kept in (fractional, full, coarse)
+        for to_nearest in (True, False)
+    ]
     return min(roundings, key=lambda plan: sum(plan.values()))
 
 
@@ -121,14 +129,17 @@ def _size(configuration: Configuration) -> int:
 
 
 def _rounded(
-    fractional: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int
+    fractional: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int, to_nearest: bool
 ) -> dict[Configuration, int]:
+    claims = sorted(((uses, int(uses), configuration) for configuration, uses in fractional.items()), reverse=True)
+    if to_nearest:
+        claims += sorted(((uses % 1, 1, configuration) for uses, _, configuration in claims if uses % 1 >= 0.5))[::-1]
     left, plan = dict(histogram), Counter()
-    for configuration, uses in sorted(fractional.items(), key=lambda entry: -entry[1]):
-        if whole := min(int(uses), *(left[length] // count for length, count in configuration)):
-            plan[configuration] = whole
+    for _, wanted, configuration in claims:
+        if granted := min(wanted, *(left[length] // count for length, count in configuration)):
+            plan[configuration] += granted
             for length, count in configuration:
-                left[length] -= whole * count
+                left[length] -= granted * count
     return dict(_place_best_fit(plan, left, capacity))
 
 

@@ -74,6 +74,16 @@ def test_billions_of_pieces_are_planned_within_a_thousandth_of_their_volume():
     assert sum(plan_sequences(histogram, 2048).values()) < 1.001 * 100_000 * lengths.sum() / 2048
 
 
+def test_rounding_loses_little_where_no_piece_is_short():
+    histogram = Counter(np.random.default_rng(3).integers(450, 1100, 30_000).tolist())
+    assert sum(plan_sequences(histogram, 2048).values()) < 1.007 * sum(fractional_plan(histogram, 2048).values())
+
+
+def test_short_pieces_plug_the_gaps_that_rounding_leaves():
+    lengths = np.random.default_rng(4).lognormal(6.2, 1.2, 60_000).astype(int) % 2048 + 1
+    assert sum(plan_sequences(Counter(lengths.tolist()), 2048).values()) < 1.0002 * lengths.sum() / 2048
+
+
 @settings(deadline=None, database=None, max_examples=25)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 10**6), max_size=8))
 def test_a_plan_holds_every_piece_exactly_once(histogram):
