@@ -4,6 +4,7 @@ Odd input: a null or empty text is the end id alone. Texts are tokenised whole,
 gives its own pieces, whatever its id. Other columns are not read.
 """
 
+import codecs
 import json
 import os
 import string
@@ -31,7 +32,8 @@ _ENCODED_AT_ONCE_BYTES = 1 << 13
 # Latin or Cyrillic letters after at most one space.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 # A byte-level vocabulary spells the bytes that are not visible in Latin-1 with the characters from U+0100 on.
-_BYTE_ALPHABET = {byte: 0x100 + rank for rank, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 _MARKS = b".,;:!?#$%&*"
 _AFTER_WORD = ASCII_SPACE + _MARKS
@@ -102,7 +104,7 @@ class Encoder:
 
     def _run_merges(self, words: list[str]) -> pa.Array:
         """A plain word needs no splitting, so it can go straight to the BPE model."""
-        spelled = "|".join(words).encode().decode("latin-1").translate(_BYTE_ALPHABET).split("|")
+        spelled = codecs.charmap_decode("|".join(words).encode(), "strict", _BYTE_ALPHABET)[0].split("|")
         tokenize = self._tokenizer.model.tokenize
         return pa.array([[token.id for token in tokenize(word)] for word in spelled], self._ids.type)
 
