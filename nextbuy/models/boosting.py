@@ -1,4 +1,4 @@
-"""Class-weighted gradient boosting on log loss with Spark MLlib.
+"""Class-weighted gradient boosting on log loss, from histograms that Spark sums.
 
 Every tree may split on every input:
 
@@ -7,42 +7,34 @@ Every tree may split on every input:
   one split can tell thousands of cities apart;
 * one yes-or-no input for each token of each history in train, however rare.
 
-The fitted trees are rewritten in terms of raw values, so scoring needs neither MLlib nor vectors.
+Each level of a tree takes one pass over all examples. MLlib's trees would spend that pass on every
+token of the dictionary for every example; these spend it only on the few that an example holds.
+The fitted trees are rewritten in terms of raw values, so scoring needs no bins.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Generator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.config import CATEGORIES, FEATURES, HISTORIES, KEY_COLUMNS, PROFILE, SEED, SEPARATOR, TRAIN
+from nextbuy.config import CATEGORIES, FEATURES, HISTORIES, KEY_COLUMNS, PROFILE, SEED, TRAIN
 from nextbuy.models.encodings import Encodings, fit_encodings
-from nextbuy.models.trees import MAX_DEPTH, MAX_TREES, Condition, Tree, TreeModel
-from nextbuy.operators.features import (
-    class_weights,
-    count_both_classes,
-    distinct_tokens,
-    ordered_target_rates,
-    weight_of_target,
-)
+from nextbuy.models.histograms import BINS, FIRST_TOKEN_CELL, NUMBERS, BinnedExamples, Node, TrainSet
+from nextbuy.models.trees import MAX_DEPTH, MAX_TREES, Tree, TreeModel
+from nextbuy.operators.features import class_weights, count_both_classes, ordered_target_rates
 from nextbuy.session import concurrently
-from nextbuy.sources.files import OwnFolder
-from nextbuy.sources.workspace import materialize, releasing_intermediates, shared_folder
+from nextbuy.sources.workspace import materialize, releasing_intermediates
 
-_NUMBERS = ("age", *CATEGORIES)
 _MISSING_AGE = -1e300
-_BINS = 255
-# MLlib holds four bytes per row and input, so tasks are sized by that product.
-_CELLS_WORTH_A_TASK = 3_000_000
-_MOST_CELLS_PER_TASK = 32_000_000
+# As in MLlib, about this many examples place the borders between bins. The trees are fitted to all.
+_ROWS_FOR_BORDERS = BINS**2
+# Mean residuals that are closer than this differ by rounding alone.
+_LEAST_DIFFERENCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -70,20 +62,36 @@ def boost(train: DataFrame, settings: BoostingSettings) -> TreeModel:
 
 
 def boost_each(train: DataFrame, alternatives: Sequence[BoostingSettings]) -> list[TreeModel]:
-    """Fit one model for each of the settings, side by side on examples that are encoded once."""
-    spark = train.sparkSession
-    # MLlib cuts the lineage of its running margins only if the context has a checkpoint folder.
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    """Fit one model for each of the settings. They share the encoded examples and every pass over them."""
+    return _boost([train], alternatives)
 
+
+def boost_on_each(trains: Sequence[DataFrame], settings: BoostingSettings) -> list[TreeModel]:
+    """Fit one model to each set of examples, with encodings of its own. One Spark job passes over all the sets."""
+    return _boost(trains, [settings])
+
+
+def _boost(trains: Sequence[DataFrame], alternatives: Sequence[BoostingSettings]) -> list[TreeModel]:
     with releasing_intermediates():
-        rows = train.select(_place_in_line(train, alternatives[0].seed).alias("example_id"), *FEATURES, "target")
-        rows = materialize(rows, "train").withColumn("split", F.lit(TRAIN))
-        counts = count_both_classes(rows)
-        encodings = fit_encodings(rows, prior=counts[1] / sum(counts.values()))
-        inputs = _inputs(rows, encodings, counts)
-        return concurrently(spark, [partial(_fit, inputs, encodings, settings) for settings in alternatives])
+        sets = concurrently(trains[0].sparkSession, [partial(_encode, train, alternatives[0].seed) for train in trains])
+        models = list(product(sets, alternatives))
+        with BinnedExamples(sets, len(alternatives)) as examples:
+            fitted = _fit(examples, models)
+    return [_in_raw_values(trees, train) for trees, (train, _) in zip(fitted, models)]
+
+
+def _encode(train: DataFrame, seed: int) -> TrainSet:
+    rows = train.select(_place_in_line(train, seed).alias("example_id"), *FEATURES, "target")
+    rows = materialize(rows, "train").withColumn("split", F.lit(TRAIN))
+    counts = count_both_classes(rows)
+    encodings = fit_encodings(rows, prior=counts[1] / sum(counts.values()))
+    encoded = materialize(_inputs(rows, encodings), "encoded")
+    return TrainSet(encoded, counts, encodings, _borders(encoded, counts, seed))
+
+
+def _in_raw_values(trees: Sequence[Tree], train: TrainSet) -> TreeModel:
+    rewritten = [tree._replace(conditions=tuple(map(train.condition, tree.conditions))) for tree in trees]
+    return TreeModel(tuple(rewritten), train.encodings)
 
 
 def _place_in_line(examples: DataFrame, seed: int) -> Column:
@@ -94,84 +102,129 @@ def _place_in_line(examples: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *keys, *PROFILE)
 
 
-def _inputs(rows: DataFrame, encodings: Encodings, counts: dict[int, int]) -> DataFrame:
-    """``features``, ``target`` and ``weight``, laid out by id so that the fit doesn't depend on the source's layout."""
-
-    def named_tokens(history: str) -> Column:
-        return F.transform(distinct_tokens(history), lambda token: F.concat(F.lit(history + SEPARATOR), token))
+def _inputs(rows: DataFrame, encodings: Encodings) -> DataFrame:
+    """Each example's id, numbers, histories and target."""
 
     def rate(category: str) -> Column:
         # The ordered rate of a category with one value would only show the trees the order of the examples.
         is_constant = pc.sum(pc.equal(encodings.rates["feature"], category)).as_py() == 1
         return (F.lit(encodings.prior) if is_constant else F.col(f"{category}_rate")).alias(category)
 
-    encoded = rows.join(ordered_target_rates(rows), "example_id").select(
+    return rows.join(ordered_target_rates(rows), "example_id").select(
         "example_id",
         F.coalesce("age", F.lit(_MISSING_AGE)).alias("age"),
         *map(rate, CATEGORIES),
-        F.concat(*map(named_tokens, HISTORIES)).alias("tokens"),
+        *HISTORIES,
         "target",
     )
-    vocabulary = [SEPARATOR.join(entry) for entry in zip(*encodings.dictionary.to_pydict().values())]
-    parts = list(_NUMBERS)
-    if vocabulary:
-        encoded = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "bag", binary=True).transform(encoded)
-        parts.append("bag")
-    encoded = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).withMetadata("features", {})
-    encoded = materialize(encoded.select("example_id", "features", "target"), "encoded")
-
-    # For a plain number MLlib would look for a border in a sample, and so overlook a rare token.
-    places = [{"idx": place} for place in range(len(_NUMBERS) + len(vocabulary))]
-    kinds = {"attrs": {"numeric": places[: len(_NUMBERS)], "binary": places[len(_NUMBERS) :]}, "num_attrs": len(places)}
-    n_tasks = _n_tasks(rows.sparkSession, sum(counts.values()) * len(places))
-    in_order = encoded.repartition(n_tasks, "example_id").sortWithinPartitions("example_id")
-    weighted = in_order.withColumn("weight", weight_of_target(class_weights(counts)))
-    return weighted.withMetadata("features", {"ml_attr": kinds})
-
-
-def _n_tasks(spark: SparkSession, n_cells: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_cells // _CELLS_WORTH_A_TASK)
-    return max(worthwhile, math.ceil(n_cells / _MOST_CELLS_PER_TASK))
-
-
-def _fit(inputs: DataFrame, encodings: Encodings, settings: BoostingSettings) -> TreeModel:
-    learner = GBTClassifier(
-        maxIter=settings.rounds,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        seed=settings.seed,
-        maxBins=_BINS,
-        labelCol="target",
-        weightCol="weight",
-    )
-    fitted = learner.fit(inputs)
-    conditions = [*map(Condition, _NUMBERS), *map(Condition, *encodings.dictionary.to_pydict().values())]
-    nodes = _nodes_by_tree(inputs.sparkSession, fitted)
-    # MLlib's trees add up to half the log-odds.
-    trees = [_tree(number, nodes[number], conditions, 2 * weight) for number, weight in enumerate(fitted.treeWeights)]
-    return TreeModel(tuple(trees), encodings)
-
-
-def _nodes_by_tree(spark: SparkSession, fitted: GBTClassificationModel) -> dict[int, list[dict]]:
-    """Each tree's nodes, parents first. Python can see them only in the model's stored form."""
-    with OwnFolder(spark, f"{shared_folder(spark)}/intermediate", "fitted") as folder:
-        fitted.save(folder)
-        rows = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow()
-    nodes = defaultdict(list)
-    for node in rows.sort_by("id").to_pylist():
-        nodes[node["treeID"]].append(node)
-    return nodes
-
-
-def _tree(number: int, nodes: list[dict], inputs: Sequence[Condition], scale: float) -> Tree:
-    tests, leaves = [n for n in nodes if n["leftChild"] >= 0], [n for n in nodes if n["leftChild"] < 0]
-    target = {node["id"]: place for place, node in enumerate(tests)}
-    target |= {node["id"]: ~place for place, node in enumerate(leaves)}
-    conditions, branches = [], []
-    for node in tests:
-        place, (limit,) = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"]
-        is_number, children = place < len(_NUMBERS), [target[node["leftChild"]], target[node["rightChild"]]]
-        conditions.append(inputs[place]._replace(border=limit) if is_number else inputs[place])
-        branches += children if is_number or limit == 0 else reversed(children)
-    values = np.array([scale * node["prediction"] for node in leaves])
-    return Tree(number, tuple(conditions), values, tuple(branches))
+
+
+def _borders(encoded: DataFrame, counts: Mapping[int, int], seed: int) -> list[np.ndarray]:
+    """For each number, the ascending borders between its bins."""
+    n_rows, weights = sum(counts.values()), class_weights(counts)
+    is_drawn = F.pmod(F.xxhash64(F.lit(seed), "example_id"), F.lit(n_rows)) < _ROWS_FOR_BORDERS
+    drawn = encoded.where(is_drawn).groupBy(*NUMBERS, "target").count().toArrow()
+    weight = drawn["count"].to_numpy() * np.where(drawn["target"].to_numpy() == 1, weights[1], weights[0])
+    return [_even_borders(drawn[name].to_numpy(), weight) for name in NUMBERS]
+
+
+def _even_borders(values: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The midpoints between neighbouring values: all if they are few, else those that give bins of even weight."""
+    # Adding the weights in ascending order keeps their rounding independent of the order of the rows.
+    order = weight.argsort()
+    distinct, places = np.unique(values[order], return_inverse=True)
+    midpoints = (distinct[:-1] + distinct[1:]) / 2
+    if len(distinct) <= BINS:
+        return midpoints
+    running = np.bincount(places, weight[order]).cumsum().tolist()
+    chosen = []
+    for place, (before, after) in enumerate(pairwise(running)):
+        goal = (len(chosen) + 1) * running[-1] / BINS
+        if abs(before - goal) < abs(after - goal):
+            chosen.append(place)
+    return midpoints[chosen]
+
+
+def _fit(examples: BinnedExamples, models: Sequence[tuple[TrainSet, BoostingSettings]]) -> list[list[Tree]]:
+    """Each model's trees, with cells for conditions. Every pass adds a level to every unfinished model."""
+    fitted: list[list[Tree]] = [[] for _ in models]
+    growing, wanted = {}, {}
+
+    def start_tree(model: int) -> None:
+        number, (train, settings) = len(fitted[model]), models[model]
+        if number < settings.rounds:
+            # In half the log-odds, the first tree fits the signs (2 residuals) and the others the gradient (4).
+            step = 2 * (4 * settings.learning_rate if number else 2)
+            growing[model] = _grow(number, settings.depth, step, class_weights(train.counts), examples.unit)
+            wanted[model] = next(growing[model])
+
+    for model in range(len(models)):
+        start_tree(model)
+    while wanted:
+        for model, histograms in examples.histograms(wanted).items():
+            try:
+                wanted[model] = growing[model].send(histograms)
+            except StopIteration as grown:
+                del wanted[model]
+                fitted[model].append(grown.value)
+                examples.add(model, grown.value)
+                start_tree(model)
+    return fitted
+
+
+def _grow(
+    number: int, depth: int, step: float, weights: Mapping[int, float], unit: float
+) -> Generator[list[Node], np.ndarray, Tree]:
+    """Grow a tree level by level: yields the nodes whose histograms it needs, and is sent those.
+
+    Of two siblings only the smaller is summed. The other is what that leaves of their parent.
+    """
+    tests: dict[Node, int] = {}
+    means: dict[Node, float] = {}
+    parents: dict[Node, np.ndarray | None] = {(): None}
+    for _ in range(depth):
+        histograms = yield list(parents)
+        level = dict(zip(parents, np.moveaxis(histograms, 2, 0)))
+        for node in filter(None, parents):
+            cell, side = node[-1]
+            level[*node[:-1], (cell, not side)] = parents[node] - level[node]
+        parents = {}
+        for node, histogram in level.items():
+            means[node] = _weight_and_mean(histogram[..., :BINS].sum(axis=-1), weights)[1]
+            if split := _best_split(histogram, weights, unit):
+                tests[node], sides = split
+                children = [(*node, (tests[node], side)) for side in (False, True)]
+                means |= {child: _weight_and_mean(sums, weights)[1] for child, sums in zip(children, sides)}
+                parents[children[np.argmin([counts.sum() for counts, _ in sides])]] = histogram
+        if not parents:
+            break
+    return _tree(number, tests, {node: step * unit * mean for node, mean in means.items()})
+
+
+def _weight_and_mean(sums: np.ndarray, weights: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of some examples and their weighted mean residual, from their sums by target."""
+    counts, residuals = sums
+    weight = weights[0] * counts[0] + weights[1] * counts[1]
+    return weight, (weights[1] * residuals[1] - weights[0] * residuals[0]) / np.where(weight > 0, weight, 1)
+
+
+def _best_split(
+    histogram: np.ndarray, weights: Mapping[int, float], unit: float
+) -> tuple[int, list[np.ndarray]] | None:
+    """The first cell whose test explains the most variance, with the sums where it fails and holds; or None."""
+    up_to = histogram[..., :FIRST_TOKEN_CELL].reshape(2, 2, len(NUMBERS), BINS).cumsum(axis=-1).reshape(2, 2, -1)
+    total = up_to[..., -1:]
+    holding = np.concatenate([total - up_to, histogram[..., FIRST_TOKEN_CELL:]], axis=-1)
+    sides = total - holding, holding
+    (weight, mean), (other_weight, other_mean) = (_weight_and_mean(sums, weights) for sums in sides)
+    difference = abs(mean - other_mean) * unit
+    gain = weight * other_weight * difference**2 * (difference > _LEAST_DIFFERENCE)
+    cell = int(gain.argmax())
+    return (cell, [sums[..., cell] for sums in sides]) if gain[cell] > 0 else None
+
+
+def _tree(number: int, tests: Mapping[Node, int], values: Mapping[Node, float]) -> Tree:
+    inner, leaves = sorted(tests), sorted(values.keys() - tests.keys())
+    target = {node: place for place, node in enumerate(inner)} | {node: ~place for place, node in enumerate(leaves)}
+    branches = tuple(target[*node, (tests[node], side)] for node in inner for side in (False, True))
+    return Tree(number, tuple(tests[node] for node in inner), np.array([values[node] for node in leaves]), branches)

@@ -3,7 +3,7 @@
 import statistics
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import TEST, TRAIN
 from nextbuy.models import linear
-from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings, boost
+from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings, boost_on_each
 from nextbuy.models.scoring import model_auc, with_scores
 from nextbuy.models.training import train_each
 from nextbuy.operators.metrics import roc_auc
 from nextbuy.operators.splitting import of_split
-from nextbuy.session import concurrently
 from nextbuy.sources.outputs import publish_table, report
 from nextbuy.sources.tables import read_table
 from nextbuy.sources.workspace import local_table, output_folder
@@ -40,13 +39,10 @@ def cross_validated_scores(
     folder = output_folder(spark, output, "cross-validation")
     examples = read_table(spark, source, "examples").where(F.col("split") != TEST)
     examples = examples.withColumn("fold", F.pmod("example_id", F.lit(n_folds)).cast("int"))
-
-    def score_fold(fold: int) -> DataFrame:
-        model = boost(examples.where(F.col("fold") != fold), settings)
-        return with_scores(examples.where(F.col("fold") == fold), model).select("example_id", "fold", "target", "score")
-
-    folds = concurrently(spark, [partial(score_fold, fold) for fold in range(n_folds)])
-    scores = publish_table(reduce(DataFrame.union, folds), f"{folder}/scores")
+    models = boost_on_each([examples.where(F.col("fold") != fold) for fold in range(n_folds)], settings)
+    folds = [with_scores(examples.where(F.col("fold") == fold), model) for fold, model in enumerate(models)]
+    scored = reduce(DataFrame.union, folds).select("example_id", "fold", "target", "score")
+    scores = publish_table(scored, f"{folder}/scores")
     aucs = dict(sorted(roc_auc(scores, ["fold"]).select("fold", "roc_auc").dropna().collect()))
     figures = {
         **{f"fold_{fold}_auc": auc for fold, auc in aucs.items()},
