@@ -8,8 +8,8 @@ import pytest
 
 from nextbuy.config import FEATURES, SPLITS
 from nextbuy.models import histograms
-from nextbuy.models.boosting import BoostingSettings, boost, boost_on_each
-from nextbuy.plans.training.selection import cross_validated_scores
+from nextbuy.models.boosting import BoostingSettings, boost, boost_each, boost_on_each
+from nextbuy.plans.training.selection import cross_validated_scores, tune_boosting_settings
 from nextbuy.sources.tables import read_table
 from tests.shops import write_tables
 from tests.test_models import plain
@@ -79,6 +79,16 @@ def test_examples_without_any_token_are_fitted(spark, tmp_path):
     assert tree.conditions == (("age", None, 5.5),) and tree.leaves == pytest.approx([-2, 2])
 
 
+def test_all_trials_share_one_spark_job_per_level_of_the_deepest_tree(spark, small_shop):
+    assert spark_jobs_per_round(spark, tune_boosting_settings, small_shop) < 2 * 6
+
+
+def test_settings_that_are_tried_together_get_the_models_they_would_get_alone(spark, small_shop):
+    examples = read_table(spark, small_shop, "examples")
+    trials = [BoostingSettings(rounds=3, depth=2), BoostingSettings(rounds=4, depth=5, learning_rate=0.3)]
+    assert list(map(plain, boost_each(examples, trials))) == [plain(boost(examples, trial)) for trial in trials]
+
+
 @pytest.mark.parametrize(
     "job",
     [
