@@ -9,6 +9,7 @@ import pytest
 from nextbuy.config import FEATURES, SPLITS
 from nextbuy.models import histograms
 from nextbuy.models.boosting import BoostingSettings, boost, boost_each, boost_on_each
+from nextbuy.plans.training.classifier import train_and_save_model
 from nextbuy.plans.training.customers import train_and_score_customers
 from nextbuy.plans.training.selection import cross_validated_scores, tune_boosting_settings
 from nextbuy.sources.tables import read_table
@@ -95,6 +96,7 @@ def test_settings_that_are_tried_together_get_the_models_they_would_get_alone(sp
     [
         cross_validated_scores,
         train_and_score_customers,
+        train_and_save_model,
     ],
 )
 def test_an_example_costs_nothing_for_the_tokens_that_it_lacks(spark, shop_of_many_brands, job):
