@@ -10,7 +10,7 @@ from nextbuy.config import FEATURES, SPLITS
 from nextbuy.models import histograms
 from nextbuy.models.boosting import BoostingSettings, boost, boost_each, boost_on_each
 from nextbuy.plans.training.classifier import train_and_save_model, train_with_target_statistics
-from nextbuy.plans.training.customers import train_and_score_customers
+from nextbuy.plans.training.customers import out_of_time_validation, train_and_score_customers
 from nextbuy.plans.training.end_to_end import end_to_end_training_run
 from nextbuy.plans.training.selection import cross_validated_scores, tune_boosting_settings
 from nextbuy.sources.tables import read_table
@@ -102,6 +102,7 @@ def test_settings_that_are_tried_together_get_the_models_they_would_get_alone(sp
         stream_retrain_and_promote,
         end_to_end_training_run,
         train_with_target_statistics,
+        out_of_time_validation,
     ],
 )
 def test_an_example_costs_nothing_for_the_tokens_that_it_lacks(spark, shop_of_many_brands, job):
