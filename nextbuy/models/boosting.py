@@ -7,7 +7,7 @@ Every tree may split on every input:
   one split can tell thousands of cities apart;
 * one yes-or-no input for each token of each history in train, however rare.
 
-Each level of a tree takes one pass over all examples. MLlib's trees would spend that pass on every
+Each level of a tree takes at most one pass over all examples. MLlib's trees would spend that pass on every
 token of the dictionary for every example; these spend it only on the few that an example holds.
 The fitted trees are rewritten in terms of raw values, so scoring needs no bins.
 """
@@ -35,6 +35,8 @@ _MISSING_AGE = -1e300
 _ROWS_FOR_BORDERS = BINS**2
 # Mean residuals that are closer than this differ by rounding alone.
 _LEAST_DIFFERENCE = 1e-12
+# How many likely splits of a root are summed in the root's own pass. No tree depends on this.
+_GUESSES = 3
 
 
 @dataclass(frozen=True)
@@ -146,45 +148,51 @@ def _even_borders(values: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 
 def _fit(examples: BinnedExamples, models: Sequence[tuple[TrainSet, BoostingSettings]]) -> list[list[Tree]]:
-    """Each model's trees, with cells for conditions. Every pass adds a level to every unfinished model."""
+    """Each model's trees, with cells for conditions. Every pass adds a level or two to every unfinished model."""
     fitted: list[list[Tree]] = [[] for _ in models]
     growing, wanted = {}, {}
 
-    def start_tree(model: int) -> None:
+    def start_tree(model: int, guesses: Sequence[Node]) -> None:
         number, (train, settings) = len(fitted[model]), models[model]
         if number < settings.rounds:
             # In half the log-odds, the first tree fits the signs (2 residuals) and the others the gradient (4).
             step = 2 * (4 * settings.learning_rate if number else 2)
-            growing[model] = _grow(number, settings.depth, step, class_weights(train.counts), examples.unit)
+            growing[model] = _grow(number, settings.depth, step, class_weights(train.counts), examples.unit, guesses)
             wanted[model] = next(growing[model])
 
     for model in range(len(models)):
-        start_tree(model)
+        start_tree(model, [])
     while wanted:
         for model, histograms in examples.histograms(wanted).items():
             try:
                 wanted[model] = growing[model].send(histograms)
             except StopIteration as grown:
                 del wanted[model]
-                fitted[model].append(grown.value)
-                examples.add(model, grown.value)
-                start_tree(model)
+                tree, guesses = grown.value
+                fitted[model].append(tree)
+                examples.add(model, tree)
+                start_tree(model, guesses)
     return fitted
 
 
 def _grow(
-    number: int, depth: int, step: float, weights: Mapping[int, float], unit: float
-) -> Generator[list[Node], np.ndarray, Tree]:
+    number: int, depth: int, step: float, weights: Mapping[int, float], unit: float, guesses: Sequence[Node]
+) -> Generator[list[Node], np.ndarray, tuple[Tree, list[Node]]]:
     """Grow a tree level by level: yields the nodes whose histograms it needs, and is sent those.
 
     Of two siblings only the smaller is summed. The other is what that leaves of their parent.
+    The ``guesses`` are summed with the root; if its smaller child is among them, that level needs no pass.
+    Returns the tree and the guesses for the next one.
     """
     tests: dict[Node, int] = {}
     means: dict[Node, float] = {}
     parents: dict[Node, np.ndarray | None] = {(): None}
+    ahead = yield from _summed([(), *guesses])
     for _ in range(depth):
-        histograms = yield list(parents)
-        level = dict(zip(parents, np.moveaxis(histograms, 2, 0)))
+        if parents.keys() <= ahead.keys():
+            level = {node: ahead[node] for node in parents}
+        else:
+            level = yield from _summed(list(parents))
         for node in filter(None, parents):
             cell, side = node[-1]
             level[*node[:-1], (cell, not side)] = parents[node] - level[node]
@@ -198,7 +206,28 @@ def _grow(
                 parents[children[np.argmin([counts.sum() for counts, _ in sides])]] = histogram
         if not parents:
             break
-    return _tree(number, tests, {node: step * unit * mean for node, mean in means.items()})
+    tree = _tree(number, tests, {node: step * unit * mean for node, mean in means.items()})
+    return tree, _next_guesses(ahead[()], tree, step, weights, unit) if depth > 1 else []
+
+
+def _summed(nodes: list[Node]) -> Generator[list[Node], np.ndarray, dict[Node, np.ndarray]]:
+    histograms = yield nodes
+    return dict(zip(nodes, np.moveaxis(histograms, 2, 0)))
+
+
+def _next_guesses(root: np.ndarray, tree: Tree, step: float, weights: Mapping[int, float], unit: float) -> list[Node]:
+    """The smaller sides of the tests that should gain the most at the root after this tree, one for each input."""
+    gain, sides = _gains(root, weights, unit)
+    cells = np.arange(len(gain))
+    inputs = np.where(cells < FIRST_TOKEN_CELL, cells // BINS, cells)
+    # A probability moves by up to a quarter of its margin's step, which uses up gain of the inputs just tested.
+    gain[np.isin(inputs, inputs[list(tree.conditions)])] *= (1 - step / 4) ** 2
+    guesses = []
+    while len(guesses) < _GUESSES and gain[cell := int(gain.argmax())] > 0:
+        n_failing, n_holding = (counts[:, cell].sum() for counts, _ in sides)
+        guesses.append(((cell, bool(n_holding < n_failing)),))
+        gain[inputs == inputs[cell]] = 0
+    return guesses
 
 
 def _weight_and_mean(sums: np.ndarray, weights: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -212,15 +241,20 @@ def _best_split(
     histogram: np.ndarray, weights: Mapping[int, float], unit: float
 ) -> tuple[int, list[np.ndarray]] | None:
     """The first cell whose test explains the most variance, with the sums where it fails and holds; or None."""
+    gain, sides = _gains(histogram, weights, unit)
+    cell = int(gain.argmax())
+    return (cell, [sums[..., cell] for sums in sides]) if gain[cell] > 0 else None
+
+
+def _gains(histogram: np.ndarray, weights: Mapping[int, float], unit: float) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+    """For every cell, a multiple of the variance that its test explains, and the sums where it fails and holds."""
     up_to = histogram[..., :FIRST_TOKEN_CELL].reshape(2, 2, len(NUMBERS), BINS).cumsum(axis=-1).reshape(2, 2, -1)
     total = up_to[..., -1:]
     holding = np.concatenate([total - up_to, histogram[..., FIRST_TOKEN_CELL:]], axis=-1)
     sides = total - holding, holding
     (weight, mean), (other_weight, other_mean) = (_weight_and_mean(sums, weights) for sums in sides)
     difference = abs(mean - other_mean) * unit
-    gain = weight * other_weight * difference**2 * (difference > _LEAST_DIFFERENCE)
-    cell = int(gain.argmax())
-    return (cell, [sums[..., cell] for sums in sides]) if gain[cell] > 0 else None
+    return weight * other_weight * difference**2 * (difference > _LEAST_DIFFERENCE), sides
 
 
 def _tree(number: int, tests: Mapping[Node, int], values: Mapping[Node, float]) -> Tree:

@@ -5,9 +5,10 @@ occupies, so a pass costs the same however many other tokens there are. Residual
 multiples of a tiny unit. Such sums are exact, and so the same for any division of the examples among tasks.
 """
 
+import gc
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache, partial, reduce
 from itertools import batched
 from typing import NamedTuple
@@ -37,6 +38,8 @@ _BLOCK_ROWS = 1 << 16
 _RESIDUAL_BITS = 36
 _PASSES_PER_UPDATE = 12
 _PASSES_PER_CHECKPOINT = 10 * _PASSES_PER_UPDATE
+_OBJECTS_WORTH_FREEZING = 20_000
+_ALL_ROWS = slice(None)
 
 # The way from a tree's root to a node: each cell that is tested, and whether its test holds.
 Node = tuple[tuple[int, bool], ...]
@@ -60,7 +63,8 @@ class TrainSet(NamedTuple):
 class Block(NamedTuple):
     """Examples of one target, with a row of ``bins`` per number and the ``margins`` of each model fitted to them.
 
-    The examples ``holders[starts[i]:starts[i + 1]]`` hold the token of ``cells[i]``.
+    The examples ``holders[starts[i]:starts[i + 1]]`` hold the token of ``cells[i]``, and example ``r`` holds those
+    of ``cells[held[row_starts[r]:row_starts[r + 1]]]``. ``counts`` has the examples in each bin, then with each token.
     Blocks are stored as plain tuples, since executors need not have this package installed.
     """
 
@@ -69,6 +73,9 @@ class Block(NamedTuple):
     cells: np.ndarray
     starts: np.ndarray
     holders: np.ndarray
+    row_starts: np.ndarray
+    held: np.ndarray
+    counts: np.ndarray
     margins: dict[int, np.ndarray]
 
     @property
@@ -85,12 +92,14 @@ class Block(NamedTuple):
         has_token[self.holders[first:end]] = True
         return has_token
 
-    def margins_after(self, model: int, trees: Sequence[Tree]) -> np.ndarray:
-        """A model's margins with further trees added, whose conditions are cells."""
-        margins = self.margins[model]
+    def margins_after(
+        self, model: int, trees: Sequence[Tree], holds: Callable[[int], np.ndarray], rows: np.ndarray | slice
+    ) -> np.ndarray:
+        """A model's margins of some rows with further trees added, whose conditions are cells."""
+        margins, tested = self.margins[model][rows], {cell for tree in trees for cell in tree.conditions}
+        outcomes = {cell: holds(cell)[rows].view(np.uint8) for cell in tested}
         for tree in trees:
-            holds = {cell: self.holds(cell).view(np.uint8) for cell in set(tree.conditions)}
-            margins = margins + tree.leaves.take(tree.leaf_numbers(holds, self.size))
+            margins = margins + tree.leaves.take(tree.leaf_numbers(outcomes, len(margins)))
         return margins
 
 
@@ -130,7 +139,7 @@ class BinnedExamples:
         self._new_trees[model].append(tree)
 
     def histograms(self, nodes: Mapping[int, Sequence[Node]]) -> dict[int, np.ndarray]:
-        """Sum up some nodes of each model, all of one level of its next tree, in a single Spark job.
+        """Sum up some nodes of each model's next tree in a single Spark job. A root, if wanted, must come first.
 
         A model's result is indexed by kind of sum (examples, then units of absolute residual), target, node and cell.
         """
@@ -206,8 +215,12 @@ def _block(
     tokens, holders = np.divmod(entries[np.diff(entries, prepend=-1) > 0], _BLOCK_ROWS)
     firsts = np.flatnonzero(np.diff(tokens, prepend=-1))
     cells, starts = FIRST_TOKEN_CELL + tokens[firsts], np.append(firsts, len(tokens))
+    holders, n_holders = holders.astype(np.uint16), np.diff(starts)
+    row_starts = np.append(0, np.bincount(holders, minlength=len(rows)).cumsum()).astype(np.uint32)
+    held = np.arange(len(cells), dtype=np.min_scalar_type(len(cells))).repeat(n_holders)[holders.argsort(kind="stable")]
+    counts = np.concatenate([*(np.bincount(own, minlength=BINS) for own in bins), n_holders]).astype(np.uint32)
     margins = {model: np.zeros(len(rows)) for model in models}
-    return Block(target, bins, cells, starts, holders.astype(np.uint16), margins)
+    return Block(target, bins, cells, starts, holders, row_starts, held, counts, margins)
 
 
 def _token_entries(rows: pa.Table, history: str, dictionary: pa.Table) -> np.ndarray:
@@ -222,7 +235,15 @@ def _token_entries(rows: pa.Table, history: str, dictionary: pa.Table) -> np.nda
 
 def _with_trees(trees: Sequence[Sequence[Tree]], stored: tuple) -> tuple:
     block = Block(*stored)
-    return tuple(block._replace(margins={model: block.margins_after(model, trees[model]) for model in block.margins}))
+    holds = cache(block.holds)
+    margins = {model: block.margins_after(model, trees[model], holds, _ALL_ROWS) for model in block.margins}
+    return tuple(block._replace(margins=margins))
+
+
+def _freeze_imports() -> None:
+    """Keep a worker's loaded modules out of the garbage collection after each task, which else outlasts a pass."""
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+        gc.freeze()
 
 
 def _sum_blocks(
@@ -233,13 +254,13 @@ def _sum_blocks(
     blocks: Iterable[tuple],
 ) -> Iterator[dict[int, np.ndarray]]:
     """Inside a task: its share of ``BinnedExamples.histograms``."""
+    _freeze_imports()
     sums = {model: np.zeros((2, 2, len(own), n_cells), np.int64) for model, own in nodes.items()}
     for block in map(Block._make, blocks):
-        cells = np.append(np.arange(FIRST_TOKEN_CELL), block.cells)
+        cells, holds = np.append(np.arange(FIRST_TOKEN_CELL), block.cells), cache(block.holds)
         for model in nodes.keys() & block.margins.keys():
-            own, margins = nodes[model], block.margins_after(model, trees[model])
-            parts = _node_sums(block, margins, unit, own) if own[0] else _root_sums(block, margins, unit)
-            sums[model][:, block.target][..., cells] += np.concatenate(list(parts), axis=-1).astype(np.int64)
+            margins_of = partial(block.margins_after, model, trees[model], holds)
+            sums[model][:, block.target][..., cells] += _block_sums(block, nodes[model], holds, margins_of, unit)
     yield sums
 
 
@@ -258,27 +279,42 @@ def _tally(keys: np.ndarray, residuals: np.ndarray, n_nodes: int, width: int) ->
     return np.reshape(sums, (2, n_nodes, width))
 
 
-def _root_sums(block: Block, margins: np.ndarray, unit: float) -> Iterator[np.ndarray]:
+def _block_sums(
+    block: Block,
+    nodes: Sequence[Node],
+    holds: Callable[[int], np.ndarray],
+    margins_of: Callable[[np.ndarray | slice], np.ndarray],
+    unit: float,
+) -> np.ndarray:
+    """The sums by kind, node and the block's own cells. Below the root, only a node's examples are worked on."""
+    tests = ((holds(cell) if side else ~holds(cell) for cell, side in node) for node in nodes if node)
+    members = [np.flatnonzero(reduce(np.logical_and, path)) for path in tests]
+    rows, sizes = np.concatenate([np.empty(0, np.intp), *members]), list(map(len, members))
+    if nodes[0]:
+        parts, residuals = [], _residuals(block.target, margins_of(rows), unit)
+    else:
+        of_all = _residuals(block.target, margins_of(_ALL_ROWS), unit)
+        parts, residuals = [_root_sums(block, of_all)], of_all.take(rows)
+    if members:
+        parts.append(np.concatenate(list(_node_sums(block, rows, sizes, residuals)), axis=-1))
+    return np.concatenate(parts, axis=1).astype(np.int64)
+
+
+def _root_sums(block: Block, residuals: np.ndarray) -> np.ndarray:
     """The sums of all examples: for each number, and then for the block's tokens."""
-    residuals = _residuals(block.target, margins, unit)
-    for bins in block.bins:
-        yield _tally(bins.astype(np.intp), residuals, 1, BINS)
-    yield np.array([[np.diff(block.starts)], [np.add.reduceat(residuals.take(block.holders), block.starts[:-1])]])
+    of_bins = [np.bincount(bins, residuals, minlength=BINS) for bins in block.bins]
+    of_tokens = np.add.reduceat(residuals.take(block.holders), block.starts[:-1])
+    return np.array([[block.counts], [np.concatenate([*of_bins, of_tokens])]])
 
 
-def _node_sums(block: Block, margins: np.ndarray, unit: float, nodes: Sequence[Node]) -> Iterator[np.ndarray]:
-    """The same sums for each of some nodes that share no example."""
-    holds = cache(block.holds)
-    members = [np.flatnonzero(reduce(np.logical_and, (holds(cell) == side for cell, side in node))) for node in nodes]
-    rows, node_of_row = np.concatenate(members), np.repeat(np.arange(len(nodes)), list(map(len, members)))
-    residuals = _residuals(block.target, margins.take(rows), unit)
+def _node_sums(block: Block, rows: np.ndarray, sizes: Sequence[int], residuals: np.ndarray) -> Iterator[np.ndarray]:
+    """The same sums for nodes of these ``sizes``, whose ``rows`` and their ``residuals`` follow each other."""
+    node_of_row, width = np.repeat(np.arange(len(sizes)), sizes), len(block.cells)
     for bins in block.bins:
-        yield _tally(node_of_row * BINS + bins.take(rows), residuals, len(nodes), BINS)
-
-    place_of_row = np.full(block.size, -1, np.int32)
-    place_of_row[rows] = np.arange(len(rows))
-    places, width = place_of_row.take(block.holders), len(block.cells)
-    entries = np.flatnonzero(places >= 0)
-    places = places.take(entries).astype(np.intp)
-    tokens = np.repeat(np.arange(width), np.diff(entries.searchsorted(block.starts)))
-    yield _tally((node_of_row * width).take(places) + tokens, residuals.take(places), len(nodes), width)
+        yield _tally(node_of_row * BINS + bins.take(rows), residuals, len(sizes), BINS)
+
+    firsts = block.row_starts.take(rows).astype(np.intp)
+    n_held = block.row_starts.take(rows + 1) - firsts
+    places = np.repeat(np.arange(len(rows)), n_held)
+    tokens = block.held.take((firsts + n_held - n_held.cumsum()).take(places) + np.arange(len(places)))
+    yield _tally((node_of_row * width).take(places) + tokens, residuals.take(places), len(sizes), width)

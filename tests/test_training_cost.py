@@ -1,13 +1,17 @@
 """What training costs: Spark jobs per tree, and memory per example."""
 
+import gc
+import tracemalloc
 import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from nextbuy.config import FEATURES, SPLITS
-from nextbuy.models import histograms
+from nextbuy.config import FEATURES, HISTORIES, SPLITS
+from nextbuy.models import boosting, histograms
 from nextbuy.models.boosting import BoostingSettings, boost, boost_each, boost_on_each
 from nextbuy.plans.training.classifier import train_and_save_model, train_with_target_statistics
 from nextbuy.plans.training.customers import out_of_time_validation, train_and_score_customers
@@ -119,3 +123,54 @@ def test_an_example_costs_nothing_for_the_tokens_that_it_lacks(spark, shop_of_ma
         running.result()
     # One byte for each example and token would come to over 7 MB.
     assert 0 < peak < 2_000_000
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """The nodes that each pass over the examples was asked for."""
+    asked, sum_up = [], histograms.BinnedExamples.histograms
+
+    def recording(examples, nodes):
+        asked.append(dict(nodes))
+        return sum_up(examples, nodes)
+
+    monkeypatch.setattr(histograms.BinnedExamples, "histograms", recording)
+    return asked
+
+
+def test_guessing_the_first_split_saves_passes_and_changes_no_tree(spark, small_shop, passes, monkeypatch):
+    examples = read_table(spark, small_shop, "examples")
+    trials = [BoostingSettings(rounds=10, depth=2), BoostingSettings(rounds=10, learning_rate=0.03)]
+    guessed = list(map(plain, boost_each(examples, trials)))
+    assert len(passes) <= 25
+    monkeypatch.setattr(boosting, "_GUESSES", 0)
+    assert list(map(plain, boost_each(examples, trials))) == guessed
+
+
+def test_a_node_costs_nothing_for_the_tokens_of_other_examples():
+    n_rows, tokens = 2_000, [f"token {n}" for n in range(100)]
+    numbers = dict.fromkeys(histograms.NUMBERS, np.arange(n_rows, dtype=float))
+    rows = pa.table(numbers | dict.fromkeys(HISTORIES, [";".join(tokens)] * n_rows))
+    dictionary = pa.Table.from_pylist([{"feature": name, "token": token} for name in HISTORIES for token in tokens])
+    block = histograms._block(rows, 1, [np.array([4.5])] * len(numbers), dictionary, [0])
+    first_five, n_cells = ((0, False),), histograms.FIRST_TOKEN_CELL + len(dictionary)
+    gc.freeze()
+    tracemalloc.start()
+    try:
+        (sums,) = histograms._sum_blocks({0: [first_five]}, [[]], n_cells, 0.25, [block])
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.unfreeze()
+    counts, residuals = sums[0][:, 1, 0, histograms.FIRST_TOKEN_CELL :]
+    assert set(counts) == {5} and set(residuals) == {10}
+    assert peak_bytes < n_rows * len(dictionary)
+
+
+def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage():
+    try:
+        list(histograms._sum_blocks({0: [()]}, [[]], histograms.FIRST_TOKEN_CELL, 1.0, []))
+        n_objects = len(gc.get_objects())
+    finally:
+        gc.unfreeze()
+    assert n_objects < 1_000
