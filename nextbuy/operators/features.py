@@ -142,12 +142,15 @@ def ordered_target_rates(examples: DataFrame) -> DataFrame:
     """
     is_train = F.col("split") == TRAIN
     values = held_tokens(examples, CATEGORIES, "example_id", "split", "target").withColumn("is_held_out", ~is_train)
-    peers = OrderedGroups(values, ["feature", "token"], ["is_held_out", "example_id"]).annotate(
+    # The token leads because Spark sorts fastest when the first column tells most rows apart.
+    peers = OrderedGroups(values, ["token", "feature"], ["is_held_out", "example_id"]).annotate(
         values,
         n_peers=summed(is_train.cast("int"), "before"),
         n_positive=summed(F.when(is_train, F.col("target")), "before"),
     )
     rates = peers.withColumn("rate", (F.col("n_positive") + train_target_rate(examples)) / (F.col("n_peers") + 1))
-    return rates.groupBy("example_id", "split").agg(
+    # An example's rates come from different tasks, so merging them early gains nothing. Joins by id reuse this shuffle.
+    by_example = rates.repartition("example_id").groupBy("example_id", "split")
+    return by_example.agg(
         *[F.max(F.when(F.col("feature") == name, F.col("rate"))).alias(f"{name}_rate") for name in CATEGORIES]
     )

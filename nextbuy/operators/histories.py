@@ -24,6 +24,7 @@ from nextbuy.operators.purchases import (
     join_products,
     join_profiles,
 )
+from nextbuy.operators.skew import heavy_keys, is_among
 from nextbuy.sources.workspace import materialize
 
 # Spark's limit for one row is 2 GB, and the row's other columns need room too.
@@ -140,6 +141,11 @@ def bags(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return describe_products(purchases, products).groupBy("user_id").agg(*distinct_values)
 
 
+def _kinds(lines: DataFrame) -> DataFrame:
+    """One row per customer and product, with its ``latest`` purchase and their number ``n``."""
+    return lines.groupBy("user_id", "product_id").agg(F.max("latest").alias("latest"), F.sum("n").alias("n"))
+
+
 def bags_ending_in_last_purchase(purchases: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """One row per customer and profile: bags of the earlier purchases, followed by the last one.
 
@@ -147,9 +153,14 @@ def bags_ending_in_last_purchase(purchases: DataFrame, users: DataFrame, product
     """
     # All unknown products count as one, so no customer has more kinds than the catalogue has products.
     known = join_products(purchases, products.select("id", F.col("id").alias("known_id")))
-    kinds = known.groupBy("user_id", F.col("known_id").alias("product_id"))
-    counted = kinds.agg(F.max(F.struct(*PURCHASE_ORDER)).alias("latest"), F.count("*").alias("n"))
-    described = describe_products(counted.repartition("user_id"), products)
+    lines = known.select(
+        "user_id", F.col("known_id").alias("product_id"), F.struct(*PURCHASE_ORDER).alias("latest"), F.lit(1).alias("n")
+    )
+    # Counting ahead of the shuffle by customer shrinks only heavy accounts, so only those are shuffled twice.
+    if heavy := heavy_keys(purchases, ["user_id"]):
+        is_heavy = is_among(["user_id"], heavy)
+        lines = lines.where(~is_heavy).unionByName(_kinds(lines.where(is_heavy)))
+    described = describe_products(_kinds(lines.repartition("user_id")), products)
     customers = described.groupBy("user_id").agg(
         F.sum("n").alias("n_purchases"),
         F.sort_array(F.collect_list(F.struct("latest", "n", *HISTORIES))).alias("kinds"),

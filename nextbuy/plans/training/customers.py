@@ -55,7 +55,8 @@ def out_of_time_validation(
 def _learn_and_score(shop: Shop, purchases: DataFrame, settings: BoostingSettings, folder: str) -> DataFrame:
     customers = materialize(bags_ending_in_last_purchase(purchases, shop.users, shop.products), "customers")
     examples = cut_off_label(customers, shop.target_brands)
-    trained = train(stratified_split(examples, EXAMPLE_KEY, settings.seed, with_test=False).examples, settings)
+    split = stratified_split(examples, EXAMPLE_KEY, settings.seed, with_test=False)
+    trained = train(materialize(split.examples, "examples"), settings)
     trained.save(shop.spark, folder)
     return best_profile_scores(customers, trained.model, "n_purchases").drop("margin")
 

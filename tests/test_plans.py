@@ -1,14 +1,16 @@
 """The physical plans keep the properties that large tables depend on."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from nextbuy.operators.changes import newer_scores, two_latest_scores
-from nextbuy.operators.histories import labelled_examples
+from nextbuy.operators.features import ordered_target_rates
+from nextbuy.operators.histories import bags_ending_in_last_purchase, labelled_examples
 from nextbuy.operators.purchases import in_purchase_order
 from nextbuy.operators.ranking import current_scores, top_customers
-from nextbuy.operators.skew import use_all_cores
+from nextbuy.operators.skew import MIN_SLICE_ROWS, use_all_cores
 from nextbuy.operators.splitting import stratified_split
 from nextbuy.plans.behaviour.labels import point_in_time_dataset, rolling_purchase_labels
 from nextbuy.plans.evaluation.audiences import score_outcome_backtest
@@ -19,6 +21,7 @@ from nextbuy.plans.shop import Shop
 from nextbuy.sources.csv_files import split_paths, write_splits
 from nextbuy.sources.tables import read_table
 from nextbuy.sources.workspace import materialize
+from tests.shops import session_settings
 
 
 @pytest.fixture
@@ -49,6 +52,26 @@ def test_work_per_customer_takes_one_shuffle(spark, small_shop, plan_of, job):
     assert shuffles(plan_of(job(spark, small_shop))) == ["hashpartitioning(user_id, 8)"]
 
 
+def test_bags_of_ordinary_customers_are_not_shuffled_by_product(spark, small_shop, plan_of):
+    shop = Shop(spark, small_shop)
+    plan = plan_of(bags_ending_in_last_purchase(shop.purchases, shop.users, shop.products))
+    assert [shuffle for shuffle in shuffles(plan) if re.search("known_id|product_id", shuffle)] == []
+
+
+def test_a_heavy_account_is_counted_early_and_keeps_its_bags(spark, small_shop, plan_of):
+    shop = Shop(spark, small_shop)
+    ordinary = bags_ending_in_last_purchase(shop.purchases, shop.users, shop.products)
+    with session_settings(spark, {MIN_SLICE_ROWS[0]: "8"}):
+        heavy = bags_ending_in_last_purchase(shop.purchases, shop.users, shop.products)
+    assert "hashpartitioning(user_id, product_id, 8)" in shuffles(plan_of(heavy))
+    assert Counter(heavy.collect()) == Counter(ordinary.collect())
+
+
+def test_target_rates_are_gathered_by_the_id_that_they_are_joined_on(spark, small_shop, plan_of):
+    plan = plan_of(ordered_target_rates(read_table(spark, small_shop, "examples")))
+    assert "hashpartitioning(example_id, 8)" in shuffles(plan)
+
+
 @pytest.mark.parametrize("job", [saved_model_predictions, score_attributions])
 def test_scoring_is_one_narrow_arrow_step(spark, small_shop, plan_of, job):
     plan = plan_of(job(spark, small_shop))

@@ -174,3 +174,14 @@ def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage():
     finally:
         gc.unfreeze()
     assert n_objects < 1_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        train_and_score_customers,
+    ],
+)
+def test_training_takes_fewer_passes_than_its_trees_have_levels(spark, small_shop, passes, job):
+    job(spark, small_shop, settings=BoostingSettings(rounds=6, depth=2))
+    assert 6 <= len(passes) < 6 * 2
