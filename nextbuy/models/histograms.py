@@ -10,7 +10,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache, partial, reduce
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,8 @@ _MOST_BYTES_TO_COLLECT = 64 << 20
 # A block's rows are numbered in 16 bits, and its sums of 36-bit residuals are exact in a double.
 _BLOCK_ROWS = 1 << 16
 _RESIDUAL_BITS = 36
+# Work arrays for this many held tokens stay in the processor's cache, and their memory is reused.
+_ENTRIES_AT_ONCE = 1 << 15
 _PASSES_PER_UPDATE = 12
 _PASSES_PER_CHECKPOINT = 10 * _PASSES_PER_UPDATE
 _OBJECTS_WORTH_FREEZING = 20_000
@@ -162,7 +164,8 @@ class BinnedExamples:
         blocks = self._blocks.map(partial(_with_trees, self._new_trees))
         if self._n_passes % _PASSES_PER_CHECKPOINT == 0:
             blocks = self._checkpoint(blocks)
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        # PySpark compresses a serialized cache, which every pass would have to unpack again.
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._new_trees = [[] for _ in self._new_trees]
 
     def _checkpoint(self, blocks: RDD) -> RDD:
@@ -274,9 +277,9 @@ def _residuals(target: int, margins: np.ndarray, unit: float) -> np.ndarray:
         return np.rint((1 / unit) / (1 + np.exp(margins if target else -margins)))
 
 
-def _tally(keys: np.ndarray, residuals: np.ndarray, n_nodes: int, width: int) -> np.ndarray:
-    sums = [np.bincount(keys, weights, minlength=n_nodes * width) for weights in (None, residuals)]
-    return np.reshape(sums, (2, n_nodes, width))
+def _tally(keys: np.ndarray, residuals: np.ndarray, width: int) -> np.ndarray:
+    keys = keys.astype(np.intp)
+    return np.array([np.bincount(keys, weights, minlength=width) for weights in (None, residuals)])
 
 
 def _block_sums(
@@ -289,32 +292,41 @@ def _block_sums(
     """The sums by kind, node and the block's own cells. Below the root, only a node's examples are worked on."""
     tests = ((holds(cell) if side else ~holds(cell) for cell, side in node) for node in nodes if node)
     members = [np.flatnonzero(reduce(np.logical_and, path)) for path in tests]
-    rows, sizes = np.concatenate([np.empty(0, np.intp), *members]), list(map(len, members))
     if nodes[0]:
-        parts, residuals = [], _residuals(block.target, margins_of(rows), unit)
+        of_members = _residuals(block.target, margins_of(np.concatenate(members)), unit)
+        parts, residuals = [], np.split(of_members, np.cumsum([len(rows) for rows in members]))
     else:
         of_all = _residuals(block.target, margins_of(_ALL_ROWS), unit)
-        parts, residuals = [_root_sums(block, of_all)], of_all.take(rows)
-    if members:
-        parts.append(np.concatenate(list(_node_sums(block, rows, sizes, residuals)), axis=-1))
-    return np.concatenate(parts, axis=1).astype(np.int64)
+        parts, residuals = [_root_sums(block, of_all)], map(of_all.take, members)
+    parts += map(partial(_node_sums, block), members, residuals)
+    return np.stack(parts, axis=1).astype(np.int64)
+
+
+def _portions(starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of the runs from one of ``starts`` to the next, each with about ``_ENTRIES_AT_ONCE`` entries."""
+    firsts = starts.searchsorted(np.arange(0, starts[-1], _ENTRIES_AT_ONCE))
+    return pairwise(dict.fromkeys([*firsts.tolist(), len(starts) - 1]))
 
 
 def _root_sums(block: Block, residuals: np.ndarray) -> np.ndarray:
     """The sums of all examples: for each number, and then for the block's tokens."""
-    of_bins = [np.bincount(bins, residuals, minlength=BINS) for bins in block.bins]
-    of_tokens = np.add.reduceat(residuals.take(block.holders), block.starts[:-1])
-    return np.array([[block.counts], [np.concatenate([*of_bins, of_tokens])]])
+    sums = [np.bincount(bins, residuals, minlength=BINS) for bins in block.bins]
+    for first, end in _portions(block.starts):
+        of_holders = residuals.take(block.holders[block.starts[first] : block.starts[end]])
+        sums.append(np.add.reduceat(of_holders, block.starts[first:end] - block.starts[first]))
+    return np.array([block.counts, np.concatenate(sums)])
 
 
-def _node_sums(block: Block, rows: np.ndarray, sizes: Sequence[int], residuals: np.ndarray) -> Iterator[np.ndarray]:
-    """The same sums for nodes of these ``sizes``, whose ``rows`` and their ``residuals`` follow each other."""
-    node_of_row, width = np.repeat(np.arange(len(sizes)), sizes), len(block.cells)
-    for bins in block.bins:
-        yield _tally(node_of_row * BINS + bins.take(rows), residuals, len(sizes), BINS)
+def _node_sums(block: Block, rows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """The same sums for a node's ``rows``, given their ``residuals``."""
+    of_bins = [_tally(bins.take(rows), residuals, BINS) for bins in block.bins]
 
     firsts = block.row_starts.take(rows).astype(np.intp)
     n_held = block.row_starts.take(rows + 1) - firsts
-    places = np.repeat(np.arange(len(rows)), n_held)
-    tokens = block.held.take((firsts + n_held - n_held.cumsum()).take(places) + np.arange(len(places)))
-    yield _tally((node_of_row * width).take(places) + tokens, residuals.take(places), len(sizes), width)
+    starts = np.append(0, n_held.cumsum())
+    shifts, of_tokens = firsts - starts[:-1], np.zeros((2, len(block.cells)))
+    for first, end in _portions(starts):
+        places = np.arange(first, end).repeat(n_held[first:end])
+        tokens = block.held.take(shifts.take(places) + np.arange(starts[first], starts[end]))
+        of_tokens += _tally(tokens, residuals.take(places), len(block.cells))
+    return np.concatenate([*of_bins, of_tokens], axis=1)

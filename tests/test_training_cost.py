@@ -191,3 +191,40 @@ def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage():
 def test_training_takes_fewer_passes_than_its_trees_have_levels(spark, small_shop, passes, job):
     job(spark, small_shop, settings=BoostingSettings(rounds=6, depth=2))
     assert 6 <= len(passes) < 6 * 2
+
+
+@pytest.mark.parametrize("node", [(), ((0, True),)], ids=["root", "child"])
+def test_a_pass_needs_no_work_array_as_long_as_all_held_tokens(node):
+    n_rows, tokens = 4_000, [f"token {n}" for n in range(100)]
+    numbers = dict.fromkeys(histograms.NUMBERS, np.ones(n_rows))
+    rows = pa.table(numbers | dict.fromkeys(HISTORIES, [";".join(tokens)] * n_rows))
+    dictionary = pa.Table.from_pylist([{"feature": name, "token": token} for name in HISTORIES for token in tokens])
+    block = histograms._block(rows, 1, [np.array([0.5])] * len(numbers), dictionary, [0])
+    tracemalloc.start()
+    try:
+        sums = histograms._block_sums(block, [node], block.holds, block.margins[0].__getitem__, 0.25)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    counts, residuals = sums[:, 0, histograms.FIRST_TOKEN_CELL :]
+    assert counts.tolist() == [n_rows] * len(dictionary) and set(residuals) == {2 * n_rows}
+    assert peak_bytes < 4 * n_rows * len(dictionary)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        train_and_save_model,
+    ],
+)
+def test_passes_read_a_cache_that_needs_no_unpacking(spark, small_shop, monkeypatch, job):
+    levels, sum_up = [], histograms.BinnedExamples.histograms
+
+    def recording(examples, nodes):
+        sums = sum_up(examples, nodes)
+        levels.append(examples._blocks.getStorageLevel())
+        return sums
+
+    monkeypatch.setattr(histograms.BinnedExamples, "histograms", recording)
+    job(spark, small_shop, settings=BoostingSettings(rounds=1))
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
