@@ -12,7 +12,7 @@ token of the dictionary for every example; these spend it only on the few that a
 The fitted trees are rewritten in terms of raw values, so scoring needs no bins.
 """
 
-from collections.abc import Generator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, product
@@ -37,6 +37,8 @@ _ROWS_FOR_BORDERS = BINS**2
 _LEAST_DIFFERENCE = 1e-12
 # How many likely splits of a root are summed in the root's own pass. No tree depends on this.
 _GUESSES = 3
+# Below how many of those the next level is guessed too.
+_GUESSES_FOLLOWED = 1
 
 
 @dataclass(frozen=True)
@@ -181,7 +183,7 @@ def _grow(
     """Grow a tree level by level: yields the nodes whose histograms it needs, and is sent those.
 
     Of two siblings only the smaller is summed. The other is what that leaves of their parent.
-    The ``guesses`` are summed with the root; if its smaller child is among them, that level needs no pass.
+    The ``guesses`` are summed with the root; a level whose smaller siblings are all among them needs no pass.
     Returns the tree and the guesses for the next one.
     """
     tests: dict[Node, int] = {}
@@ -189,10 +191,9 @@ def _grow(
     parents: dict[Node, np.ndarray | None] = {(): None}
     ahead = yield from _summed([(), *guesses])
     for _ in range(depth):
-        if parents.keys() <= ahead.keys():
-            level = {node: ahead[node] for node in parents}
-        else:
-            level = yield from _summed(list(parents))
+        level = {node: ahead[node] for node in parents if node in ahead}
+        if missed := [node for node in parents if node not in ahead]:
+            level |= yield from _summed(missed)
         for node in filter(None, parents):
             cell, side = node[-1]
             level[*node[:-1], (cell, not side)] = parents[node] - level[node]
@@ -207,7 +208,8 @@ def _grow(
         if not parents:
             break
     tree = _tree(number, tests, {node: step * unit * mean for node, mean in means.items()})
-    return tree, _next_guesses(ahead[()], tree, step, weights, unit) if depth > 1 else []
+    guesses = _next_guesses(ahead, partial(_likely_splits, tree, step, weights, unit))
+    return tree, [node for node in guesses if len(node) < depth]
 
 
 def _summed(nodes: list[Node]) -> Generator[list[Node], np.ndarray, dict[Node, np.ndarray]]:
@@ -215,15 +217,28 @@ def _summed(nodes: list[Node]) -> Generator[list[Node], np.ndarray, dict[Node, n
     return dict(zip(nodes, np.moveaxis(histograms, 2, 0)))
 
 
-def _next_guesses(root: np.ndarray, tree: Tree, step: float, weights: Mapping[int, float], unit: float) -> list[Node]:
-    """The smaller sides of the tests that should gain the most at the root after this tree, one for each input."""
-    gain, sides = _gains(root, weights, unit)
+def _next_guesses(summed: Mapping[Node, np.ndarray], likely: Callable[[np.ndarray, int], list[Node]]) -> Iterator[Node]:
+    """The nodes that the next tree should need: the root's children, and theirs where this tree has summed them."""
+    children = likely(summed[()], _GUESSES)
+    yield from children
+    for child in children[:_GUESSES_FOLLOWED]:
+        if child in summed:
+            ((cell, side),) = child
+            for holds, histogram in (side, summed[child]), (not side, summed[()] - summed[child]):
+                yield from (((cell, holds), *split) for split in likely(histogram, 1))
+
+
+def _likely_splits(
+    tree: Tree, step: float, weights: Mapping[int, float], unit: float, histogram: np.ndarray, n_splits: int
+) -> list[Node]:
+    """The smaller sides of the tests that should gain the most at a node after this tree, one for each input."""
+    gain, sides = _gains(histogram, weights, unit)
     cells = np.arange(len(gain))
     inputs = np.where(cells < FIRST_TOKEN_CELL, cells // BINS, cells)
     # A probability moves by up to a quarter of its margin's step, which uses up gain of the inputs just tested.
     gain[np.isin(inputs, inputs[list(tree.conditions)])] *= (1 - step / 4) ** 2
     guesses = []
-    while len(guesses) < _GUESSES and gain[cell := int(gain.argmax())] > 0:
+    while len(guesses) < n_splits and gain[cell := int(gain.argmax())] > 0:
         n_failing, n_holding = (counts[:, cell].sum() for counts, _ in sides)
         guesses.append(((cell, bool(n_holding < n_failing)),))
         gain[inputs == inputs[cell]] = 0

@@ -228,3 +228,11 @@ def test_passes_read_a_cache_that_needs_no_unpacking(spark, small_shop, monkeypa
     monkeypatch.setattr(histograms.BinnedExamples, "histograms", recording)
     job(spark, small_shop, settings=BoostingSettings(rounds=1))
     assert levels and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_guessing_the_second_level_lets_a_tree_take_a_single_pass(spark, medium_shop, passes, monkeypatch):
+    examples, settings = read_table(spark, medium_shop, "examples"), BoostingSettings(rounds=12, learning_rate=0.01)
+    guessed = plain(boost(examples, settings))
+    assert len(passes) < 2 * settings.rounds
+    monkeypatch.setattr(boosting, "_GUESSES", 0)
+    assert plain(boost(examples, settings)) == guessed
