@@ -7,6 +7,7 @@ Bands follow sampled quantiles and hold about ``BAND_ROWS`` examples, or more wh
 over ``MAX_BANDS`` of them; so the sample and the borders stay small at any size.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -87,18 +88,25 @@ def _loss_by_round(model: TreeModel, examples: DataFrame) -> dict[tuple[int, str
 
 
 def _loss_sums(model: TreeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Inside a task: the weighted loss and the weight of each batch, by tree and split."""
+    """Inside a task: the weighted loss and the weight of its examples, by tree and split."""
+    numbers = pa.array([tree.number for tree in model.trees], pa.int64())
+    sums = defaultdict(lambda: np.zeros((2, len(numbers))))
     for batch in batches:
-        sign, weight = 1 - 2 * batch["target"].to_numpy(), batch["weight"].to_numpy()
-        splits = batch["split"].dictionary_encode()
-        split_of_row, names = splits.indices.to_numpy(), splits.dictionary.to_pylist()
-        weights = np.bincount(split_of_row, weight)
-        sums = []
-        for tree_no, margins in _replay(model, batch):
-            losses = np.bincount(split_of_row, weight * np.logaddexp(0, sign * margins))
-            for split, loss, split_weight in zip(names, losses, weights):
-                sums.append({"tree_no": tree_no, "split": split, "loss": loss, "weight": split_weight})
-        yield pa.RecordBatch.from_pylist(sums)
+        sign, splits = 1.0 - 2 * batch["target"].to_numpy(), batch["split"].dictionary_encode()
+        names = splits.dictionary.to_pylist()
+        weights = np.equal.outer(np.arange(len(names)), splits.indices.to_numpy()) * batch["weight"].to_numpy()
+        losses = [weights @ _softplus(sign * margins) for _, margins in _replay(model, batch)]
+        for place, split in enumerate(names):
+            sums[split][0] += [of_tree[place] for of_tree in losses]
+            sums[split][1] += weights[place].sum()
+    for split, (loss, weight) in sums.items():
+        names = pa.repeat(split, len(numbers))
+        yield pa.record_batch({"tree_no": numbers, "split": names, "loss": loss, "weight": weight})
+
+
+def _softplus(values: np.ndarray) -> np.ndarray:
+    """``log(1 + exp(values))`` without overflow. Numpy vectorises these steps, but not its own ``logaddexp``."""
+    return np.maximum(values, 0) + np.log1p(np.exp(-abs(values)))
 
 
 def auc_by_round(model: TreeModel, examples: DataFrame, band_rows: int = BAND_ROWS) -> dict[int, float | None]:

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 
 from nextbuy.config import FEATURES, HISTORIES, SPLITS
-from nextbuy.models import boosting, histograms
+from nextbuy.models import boosting, histograms, learning_curve
 from nextbuy.models.boosting import BoostingSettings, boost, boost_each, boost_on_each
+from nextbuy.models.trees import Condition, Tree, TreeModel
 from nextbuy.plans.training.classifier import train_and_save_model, train_with_target_statistics
 from nextbuy.plans.training.customers import out_of_time_validation, train_and_score_customers
 from nextbuy.plans.training.end_to_end import end_to_end_training_run
@@ -20,7 +21,7 @@ from nextbuy.plans.training.hand_over import split_train_evaluate_csv
 from nextbuy.plans.training.selection import cross_validated_scores, tune_boosting_settings
 from nextbuy.sources.tables import read_table
 from nextbuy.streaming.retraining import stream_retrain_and_promote
-from tests.shops import write_tables
+from tests.shops import as_arrow, write_tables
 from tests.test_models import plain
 
 
@@ -236,3 +237,18 @@ def test_guessing_the_second_level_lets_a_tree_take_a_single_pass(spark, medium_
     assert len(passes) < 2 * settings.rounds
     monkeypatch.setattr(boosting, "_GUESSES", 0)
     assert plain(boost(examples, settings)) == guessed
+
+
+def test_a_task_sends_one_loss_per_tree_and_split_however_many_batches_it_reads():
+    leaves = [np.array([-0.3, 800.0]), np.array([0.1, -0.2])]
+    model = TreeModel(tuple(Tree(n, (Condition("age", border=4.5),), values) for n, values in enumerate(leaves)))
+    examples = [{"split": SPLITS[n % 2], "age": float(n), "target": int(n % 3 == 0)} for n in range(10)]
+    table = as_arrow("examples", examples).append_column("weight", pa.array(np.arange(1.0, 11)))
+    sums = pa.Table.from_batches(learning_curve._loss_sums(model, table.to_batches(3))).to_pylist()
+
+    assert sorted((row["tree_no"], row["split"]) for row in sums) == [(n, s) for n in (0, 1) for s in SPLITS[:2]]
+    for row in sums:
+        ages = np.arange(SPLITS.index(row["split"]), 10, 2)
+        margins = sum(leaves[: row["tree_no"] + 1])[(ages > 4.5).astype(int)]
+        losses = np.logaddexp(0, np.where(ages % 3 == 0, -margins, margins))
+        assert (row["loss"], row["weight"]) == pytest.approx(((ages + 1) @ losses, sum(ages + 1)), rel=1e-12)
