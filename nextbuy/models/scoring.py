@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import CATEGORIES, FEATURES
 from nextbuy.functions.numeric import sigmoid
+from nextbuy.functions.text import or_missing
 from nextbuy.models.trees import ExampleBatch, Tree, TreeModel
 from nextbuy.operators.metrics import class_metrics, overall_auc, roc_auc
 from nextbuy.operators.purchases import distinct_profiles, join_profiles
@@ -41,7 +42,14 @@ def with_scores(examples: DataFrame, model: TreeModel) -> DataFrame:
 
 def saved_rates(model: TreeModel) -> Column:
     """A struct with the target rate that a trained model keeps for each of an example's categories."""
-    return _per_example(lambda batch: list(batch.rates(model.encodings).values()), CATEGORIES)
+    encodings = model.encodings
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in CATEGORIES))
+    def look_up(values: pa.Array) -> pa.Array:
+        rates = [encodings.rates_of(name, values.field(name)) for name in CATEGORIES]
+        return pa.StructArray.from_arrays(rates, list(CATEGORIES))
+
+    return look_up(F.struct(*[or_missing(name).alias(name) for name in CATEGORIES]))
 
 
 def stored_margins(examples: DataFrame, model: TreeModel) -> DataFrame:

@@ -13,6 +13,8 @@ import pytest
 from nextbuy.config import FEATURES, HISTORIES, SPLITS
 from nextbuy.models import boosting, histograms, learning_curve
 from nextbuy.models.boosting import BoostingSettings, boost, boost_each, boost_on_each
+from nextbuy.models.encodings import Encodings
+from nextbuy.models.scoring import saved_rates
 from nextbuy.models.trees import Condition, Tree, TreeModel
 from nextbuy.plans.training.classifier import train_and_save_model, train_with_target_statistics
 from nextbuy.plans.training.customers import out_of_time_validation, train_and_score_customers
@@ -20,6 +22,7 @@ from nextbuy.plans.training.end_to_end import end_to_end_training_run
 from nextbuy.plans.training.hand_over import split_train_evaluate_csv
 from nextbuy.plans.training.selection import cross_validated_scores, tune_boosting_settings
 from nextbuy.sources.tables import read_table
+from nextbuy.sources.workspace import local_table
 from nextbuy.streaming.retraining import stream_retrain_and_promote
 from tests.shops import as_arrow, write_tables
 from tests.test_models import plain
@@ -252,3 +255,13 @@ def test_a_task_sends_one_loss_per_tree_and_split_however_many_batches_it_reads(
         margins = sum(leaves[: row["tree_no"] + 1])[(ages > 4.5).astype(int)]
         losses = np.logaddexp(0, np.where(ages % 3 == 0, -margins, margins))
         assert (row["loss"], row["weight"]) == pytest.approx(((ages + 1) @ losses, sum(ages + 1)), rel=1e-12)
+
+
+def test_saved_rates_are_looked_up_without_the_histories(spark):
+    known = [("gender", "F", 0.1), ("country", "F", 0.2), ("city", "NA", 0.3)]
+    rates = pa.table(dict(zip(("feature", "token", "rate"), zip(*known))))
+    model = TreeModel((), Encodings(0.5, rates, rates.select(["feature", "token"])[:0]))
+    rows = [("F", "F", None), ("f", None, "NA"), (None, "F", "F")]
+    profiles = local_table(spark, rows, "gender string, country string, city string")
+    found = [tuple(row[0]) for row in profiles.select(saved_rates(model)).collect()]
+    assert found == [(0.1, 0.2, 0.3), (0.5, 0.5, 0.3), (0.5, 0.2, 0.5)]
