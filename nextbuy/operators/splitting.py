@@ -16,6 +16,7 @@ from nextbuy.config import SEED, TEST, TRAIN, VALIDATION
 HELD_OUT_ONE_IN = 5
 
 _DIGITS_PER_PASS = 3
+_LOT = "_lot"
 _LOT_DIGITS = 32
 _ABOVE_ALL_DIGITS = "g"
 
@@ -66,8 +67,10 @@ def stratified_split(examples: DataFrame, key: Sequence[str], seed: int = SEED,
     quotas = ((TEST, test), (VALIDATION, held_out))
     borders = [_Border(split, target, "", n) for split, quota in quotas for target, n in quota.items()]
     n_test, n_held_out = sum(test.values()), sum(held_out.values())
+    # As a column of its own the lot is drawn once, however many borders it is compared with.
+    name = _split_name(F.col(_LOT), _settle(borders, lots, histogram))
     return Split(
-        examples.withColumn("split", _split_name(lot, _settle(borders, lots, histogram))),
+        examples.withColumn(_LOT, lot).withColumn("split", name).drop(_LOT),
         {TRAIN: sum(counts.values()) - n_held_out, VALIDATION: n_held_out - n_test, TEST: n_test},
     )
 

@@ -10,6 +10,7 @@ from nextbuy.models import next_brand
 from nextbuy.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from nextbuy.models.scoring import best_profile_scores
 from nextbuy.models.training import train
+from nextbuy.models.trees import TreeModel
 from nextbuy.operators.histories import bags_ending_in_last_purchase, cut_off_label
 from nextbuy.operators.labels import first_purchase_targets
 from nextbuy.operators.metrics import overall_auc
@@ -31,7 +32,9 @@ def train_and_score_customers(
     """
     folder, shop = output_folder(spark, output, "customer-scores"), Shop(spark, source)
     with releasing_intermediates():
-        return publish_table(_learn_and_score(shop, shop.purchases, settings, folder), f"{folder}/scores")
+        customers = materialize(bags_ending_in_last_purchase(shop.purchases, shop.users, shop.products), "customers")
+        scores = best_profile_scores(customers, _learn(shop, customers, settings, folder), "n_purchases")
+        return publish_table(scores.drop("margin"), f"{folder}/scores")
 
 
 def out_of_time_validation(
@@ -46,19 +49,22 @@ def out_of_time_validation(
     is_past = F.col("purchased_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     outcomes = first_purchase_targets(shop.purchases.where(~is_past), shop.products, shop.target_brands)
     with releasing_intermediates():
-        scores = _learn_and_score(shop, shop.purchases.where(is_past), settings, folder)
-        checked = publish_table(outcomes.join(scores.drop("n_purchases"), "user_id"), f"{folder}/scores")
+        past = bags_ending_in_last_purchase(shop.purchases.where(is_past), shop.users, shop.products)
+        # Here both sides are still dealt by customer, so finding those who came back takes no shuffle.
+        customers = materialize(past.join(outcomes, "user_id", "left"), "customers")
+        model = _learn(shop, customers.drop("target"), settings, folder)
+        scores = best_profile_scores(customers.where(F.isnotnull("target")), model, "target")
+        checked = publish_table(scores.drop("margin"), f"{folder}/scores")
     report(spark, {"future_roc_auc": overall_auc(checked)}, f"{folder}/report.json")
     return checked
 
 
-def _learn_and_score(shop: Shop, purchases: DataFrame, settings: BoostingSettings, folder: str) -> DataFrame:
-    customers = materialize(bags_ending_in_last_purchase(purchases, shop.users, shop.products), "customers")
+def _learn(shop: Shop, customers: DataFrame, settings: BoostingSettings, folder: str) -> TreeModel:
     examples = cut_off_label(customers, shop.target_brands)
     split = stratified_split(examples, EXAMPLE_KEY, settings.seed, with_test=False)
     trained = train(materialize(split.examples, "examples"), settings)
     trained.save(shop.spark, folder)
-    return best_profile_scores(customers, trained.model, "n_purchases").drop("margin")
+    return trained.model
 
 
 def next_brand_model(spark: SparkSession, source: str, output: str | None = None, n_brands: int = 3) -> DataFrame:

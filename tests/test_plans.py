@@ -83,6 +83,11 @@ def test_splitting_moves_no_rows(spark, small_shop, plan_of):
     assert not shuffles(plan_of(stratified_split(examples, ["example_id"]).examples))
 
 
+def test_an_example_draws_its_lot_once(spark, small_shop, plan_of):
+    examples = read_table(spark, small_shop, "examples")
+    assert plan_of(stratified_split(examples, ["example_id"]).examples).count("md5(") == 1
+
+
 def test_audiences_are_limited_before_the_shuffle(spark, small_shop, plan_of):
     plan = plan_of(top_customers(current_scores(read_table(spark, small_shop, "score_log")), 500))
     assert re.search(r"row_number\(\), 500, Partial", plan)

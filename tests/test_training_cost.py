@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from nextbuy.config import FEATURES, HISTORIES, SPLITS
-from nextbuy.models import boosting, histograms, learning_curve
+from nextbuy.models import boosting, histograms, learning_curve, scoring
 from nextbuy.models.boosting import BoostingSettings, boost, boost_each, boost_on_each
 from nextbuy.models.encodings import Encodings
 from nextbuy.models.scoring import saved_rates
@@ -267,3 +267,34 @@ def test_saved_rates_are_looked_up_without_the_histories(spark):
     profiles = local_table(spark, rows, "gender string, country string, city string")
     found = [tuple(row[0]) for row in profiles.select(saved_rates(model)).collect()]
     assert found == [(0.1, 0.2, 0.3), (0.5, 0.5, 0.3), (0.5, 0.2, 0.5)]
+
+
+def test_validation_learns_from_all_customers_and_scores_only_those_who_came_back(spark, tmp_path, monkeypatch):
+    # Made up for the test: 40 customers buy twice before the cutoff; four of them and a newcomer buy after it.
+    bought = [(user, month) for user in range(40) for month in (1, 2)] + [(user, 8) for user in (0, 1, 2, 3, 99)]
+    shop = write_tables(
+        tmp_path,
+        users=[{"id": user, "age": 20 + 30 * (user % 2)} for user in range(40)] + [{"id": 2, "age": 50}],
+        products=[{"id": n, "brand": f"brand {n}"} for n in (0, 1)],
+        target_brands=[{"brand": "brand 1"}],
+        order_items=[
+            {"id": n, "user_id": user, "product_id": user % 2, "status": "Shipped"}
+            | dict.fromkeys(("created_at", "loaded_at"), datetime(2024, month, 1))
+            for n, (user, month) in enumerate(bought)
+        ],
+    )
+    n_learned, scored, encode, with_scores = [], [], boosting._encode, scoring.with_scores
+
+    def counting(train, seed):
+        n_learned.append(train.count())
+        return encode(train, seed)
+
+    def recording(profiles, model):
+        scored.extend(row.user_id for row in profiles.collect())
+        return with_scores(profiles, model)
+
+    monkeypatch.setattr(boosting, "_encode", counting)
+    monkeypatch.setattr(scoring, "with_scores", recording)
+    rows = sorted(out_of_time_validation(spark, shop, settings=BoostingSettings(rounds=2)).collect())
+    assert [(row.user_id, row.target) for row in rows] == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    assert n_learned == [32] and sorted(scored) == [0, 1, 2, 2, 3]
