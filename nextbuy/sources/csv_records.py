@@ -8,12 +8,12 @@ broken line never takes a good one with it.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.records import count_csv_fields
 from nextbuy.operators.ordered import OrderedGroups, greatest, summed
-from nextbuy.operators.skew import lookup_join
+from nextbuy.operators.skew import broadcast_if_small
 from nextbuy.sources.workspace import materialize, materialize_alone
 
 
@@ -39,20 +39,31 @@ def _has_odd_quotes() -> Column:
 
 def _rejoined(lines: DataFrame, n_fields: int) -> DataFrame:
     """Stretch ``k`` of a file runs from its ``k``-th odd line to the next. Join the stretches that are records."""
-    lines = materialize(lines.withColumn("is_odd", _has_odd_quotes()), "lines")
+    lines = _numbered(materialize(lines, "lines"))
+    # A line without quotes fits into any quoted field, so only the others are put in order and judged.
+    quoted = materialize(lines.where(F.col("line").contains('"')).select("file", "number", "line"), "quoted-lines")
+    quoted = quoted.withColumn("is_odd", _has_odd_quotes())
     odd_lines_before = summed(F.col("is_odd").cast("int"), "before")
-    lines = OrderedGroups(lines, ["file"], ["place"]).annotate(lines, stretch=odd_lines_before)
-    lines = materialize(lines, "counted-lines")
+    quoted = OrderedGroups(quoted, ["file"], ["number"]).annotate(quoted, stretch=odd_lines_before)
 
-    stretch = F.col("stretch")
-    records = _stretches_that_are_records(lines, n_fields).select(
-        "file", stretch.alias("record"), F.explode(F.array(stretch - 1, stretch)).alias("stretch")
+    parts = _stretches_that_are_records(quoted, n_fields).select(
+        F.col("first").alias("record"), F.explode(F.sequence("first", "last")).alias("number")
     )
-    joined = lookup_join(lines, materialize(records, "long-records"), ["file", "stretch"], "left")
-    is_part = F.isnotnull("record") & ((F.col("record") == stretch) | F.col("is_odd"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    long_records = joined.where(is_part).groupBy("file", "record").agg(F.min("place"), text).drop("record")
-    return joined.where(~is_part).select("file", "place", "line").union(long_records)
+    parts = broadcast_if_small(materialize(parts, "long-records"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n")
+    long_records = lines.join(parts, "number").groupBy("file", "record").agg(F.min("place"), text).drop("record")
+    return lines.join(parts, "number", "anti").select("file", "place", "line").union(long_records)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add a ``number`` that counts through all files without gaps. Within a block, rows are already consecutive."""
+    lines, row = lines.withColumn("block", F.col("place.block")), F.col("place.row")
+    blocks = lines.groupBy("file", "block").agg(F.min(row).alias("first_row"), F.count("*").alias("n_lines"))
+    # One row per piece of a file that a task reads, so as few as Spark itself lists to plan the scan.
+    earlier = F.sum("n_lines").over(Window.orderBy("file", "block")) - F.col("n_lines")
+    shifts = materialize(blocks.select("file", "block", (earlier - F.col("first_row")).alias("shift")), "blocks")
+    shifted = lines.join(F.broadcast(shifts), ["file", "block"])
+    return shifted.select("file", "place", "line", (row + F.col("shift")).alias("number"))
 
 
 def _stretches_that_are_records(lines: DataFrame, n_fields: int) -> DataFrame:
@@ -66,9 +77,11 @@ def _stretches_that_are_records(lines: DataFrame, n_fields: int) -> DataFrame:
     rest = F.when(is_odd, without_carriage_return(line)).otherwise(F.concat(line, quote))
     continuing = part(F.col("stretch"), F.concat(quote, rest), is_odd)
     opening = part(F.col("stretch") + 1, F.concat(line, quote), F.lit(False))
-    parts = lines.select("file", F.inline(F.when(is_odd, F.array(continuing, opening)).otherwise(F.array(continuing))))
+    roles = F.when(is_odd, F.array(continuing, opening)).otherwise(F.array(continuing))
+    parts = lines.select("file", "number", F.inline(roles))
     is_valid = (F.sum("n_separators") == n_fields - 1) & F.bool_or("closes") & (F.col("stretch") > 0)
-    stretches = materialize(parts.groupBy("file", "stretch").agg(is_valid.alias("is_valid")), "stretches")
+    ends = F.min("number").alias("first"), F.max("number").alias("last")
+    stretches = materialize(parts.groupBy("file", "stretch").agg(is_valid.alias("is_valid"), *ends), "stretches")
 
     # A line that ends one record can't begin the next, so of several valid stretches in a row every other counts.
     last_invalid = greatest(F.when(~F.col("is_valid"), F.col("stretch")), "before")

@@ -18,6 +18,7 @@ from nextbuy.functions.records import csv_fields, plain_number
 from nextbuy.functions.text import MISSING_SPELLINGS
 from nextbuy.operators.parsing import parse_run_reports
 from nextbuy.plans.preparation.hand_over import examples_csv_round_trip, split_dataset_csv
+from nextbuy.sources import csv_records
 from nextbuy.sources.csv_files import read_examples
 from nextbuy.sources.csv_records import raw_records
 from nextbuy.sources.tables import MissingColumnsError
@@ -168,6 +169,26 @@ def test_well_formed_records_are_cut_right_even_where_their_ends_look_like_begin
     assert [row.line for row in sorted(raw_records(spark, str(tmp_path / "in.csv"), 2).collect())] == records
 
 
+def test_lines_without_quotes_are_not_sorted_to_rejoin_records(spark, tmp_path, monkeypatch):
+    n_sorted, ordered_groups = [], csv_records.OrderedGroups
+
+    def counting(rows, group, order):
+        n_sorted.append(rows.count())
+        return ordered_groups(rows, group, order)
+
+    monkeypatch.setattr(csv_records, "OrderedGroups", counting)
+    short = [f"{n},plain" for n in range(200)]
+    longer_than_a_block = "\n".join(['0,"begins', *short, "", 'ends"'])
+    files = {"a.csv": [*short, longer_than_a_block, *short, '1,"cut'], "b.csv": ['off"', *short, longer_than_a_block]}
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(records))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = sorted(raw_records(spark, str(tmp_path), 2).collect())
+    assert [row.line for row in found] == files["a.csv"] + files["b.csv"]
+    # Each file has three lines with a quote, which cut it into four stretches.
+    assert n_sorted == [6, 8]
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n")
     (tmp_path / "b.csv").write_text(",".join(sorted(HEADER.split(","))))
