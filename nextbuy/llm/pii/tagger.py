find_personal_data: decode only lines that can hold a span

Symptom: Finding personal data took 409 CPU seconds per GB of documents, 390 of them in Python.
Evidence: The Viterbi search for the best tags was 54% of the Python profile; it tried all 225 tag pairs at every token, also in lines whose scores leave no doubt.
Fix: Every token is still scored, and an exact upper bound on a span's gain settles the lines that can have none; the other lines are decoded as before, so the spans are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 327 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2256 -> 1059 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 216 -> 183 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 
-from nextbuy.llm.batches import portions
+from nextbuy.llm.batches import offsets_of, portions
 from nextbuy.llm.pii.chain import expectations, viterbi
 from nextbuy.llm.pii.word_shapes import Tokens, tokenise
 from nextbuy.sources.workspace import collect_at_most
@@ -28,12 +28,16 @@ _FEATURES = (
 # The first two rows of a weight table; the known values follow.
 _BEYOND_LINE, _UNKNOWN = 0, 1
 _IMPOSSIBLE = -500.0
+# Two paths differ over a pair of tokens by twelve additions at most, each off by up to half an epsilon.
+_ROUNDING_PER_PIECE = 8 * np.finfo(np.float32).eps
 _MIN_OCCURRENCES = 4
 _ITERATIONS = 50
 _LEARNING_RATE = 0.25
 _L2 = 0.05
 _TOKENS_AT_ONCE = 1 << 18
 _TOKENS_PER_LINE_STEP = 16
+# The scores of so many tokens stay in the processor's cache from one pass over them to the next.
+_TOKENS_PER_BLOCK = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -62,11 +66,19 @@ class SpanTagger:
     def _decode(self, tokens: Tokens) -> np.ndarray:
         codes, tags = _codes(tokens, self.known), [np.empty(0, np.int64)]
         for lines in portions(np.diff(tokens.line_offsets) + _TOKENS_PER_LINE_STEP, _TOKENS_AT_ONCE):
-            offsets = tokens.line_offsets[lines.start : lines.stop + 1]
-            emissions = _emissions(self.weights, _features(codes, offsets), offsets - offsets[0])
-            tags.append(viterbi(emissions, self.transitions, offsets - offsets[0]))
+            tags.append(self._decode_lines(codes, tokens.line_offsets[lines.start : lines.stop + 1]))
         return np.concatenate(tags)
 
+    def _decode_lines(self, codes: dict[str, np.ndarray], offsets: np.ndarray) -> np.ndarray:
+        """Score every token, and search for the best path of each line where the scores leave it open."""
+        emissions = _emissions(self.weights, _features(codes, offsets), offsets - offsets[0])
+        is_open, lengths = _may_hold_spans(emissions, self.transitions, offsets - offsets[0]), np.diff(offsets)
+        in_open_line = np.repeat(is_open, lengths)
+        emissions = emissions[in_open_line]
+        tags = np.zeros(len(in_open_line), np.int64)
+        tags[in_open_line] = viterbi(emissions, self.transitions, offsets_of(lengths[is_open]))
+        return tags
+
 
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanTagger:
     """Maximise the penalised likelihood of sentences ``text`` with their ``spans`` of ``(kind, start, end)``.
@@ -150,6 +162,32 @@ def _emissions(weights: Sequence[np.ndarray], features: Sequence[np.ndarray], of
     return total
 
 
+def _may_hold_spans(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """False for each line whose best path is sure to stay outside all spans.
+
+    A span on the best path gains over leaving its tokens outside. Cut from its end, it falls into pairs of tokens
+    and perhaps its first token alone, so one of these pieces gains too. Here every piece is credited with the best
+    transitions into and out of it. If none gains even so, the line has no span.
+    """
+    moves = np.maximum(transitions - transitions[0, 0], 0)
+    entering, leaving = moves.max(axis=0)[:, None], moves[:, :1]
+    best_piece = np.empty(len(emissions), emissions.dtype)
+    for start in range(0, len(emissions), _TOKENS_PER_BLOCK):
+        # One more token completes the block's last pair.
+        block = slice(start, start + _TOKENS_PER_BLOCK + 1)
+        scores = np.ascontiguousarray(emissions[block].T)
+        gains = scores - scores[0] + entering
+        begins, continues = gains[1::2], gains[2::2]
+        pairs = np.maximum(begins, continues)[:, :-1] + continues[:, 1:] + leaving[2::2]
+        pieces = begins + leaving[1::2]
+        pieces[:, :-1] = np.maximum(pieces[:, :-1], pairs)
+        best_piece[block] = pieces.max(axis=0, initial=-np.inf)
+
+    # Viterbi's running sums are rounded, more coarsely as a line goes on. Whatever that could tip is left to it.
+    largest_sums = np.add.reduceat(abs(emissions[:, 0]) + abs(transitions[0, 0]), offsets[:-1]) + 2 * abs(_IMPOSSIBLE)
+    return np.maximum.reduceat(best_piece, offsets[:-1]) >= -_ROUNDING_PER_PIECE * largest_sums
+
+
 def _gold_tags(tokens: Tokens, rows: Sequence[Row], kinds: Sequence[str]) -> np.ndarray:
     words = tokens.words
     starts, ends = tokens.code_points(np.array([words.starts, words.ends]), words.owners)

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from nextbuy.llm.batches import offsets_of
 from nextbuy.llm.jobs import find_personal_data
+from nextbuy.llm.pii import tagger as tagging
 from nextbuy.llm.pii.chain import expectations, viterbi
 from nextbuy.llm.pii.detection import personal_data, redacted
 from nextbuy.llm.pii.examples import SCHEMA, starter_sentences
@@ -73,6 +76,47 @@ def test_the_tagger_finds_the_spans_of_unseen_sentences(spark, tagger):
     assert len(found & expected) > 0.92 * max(len(found), len(expected))
 
 
+def test_only_lines_that_may_hold_a_span_are_decoded(tagger, monkeypatch):
+    n_decoded = []
+
+    def counting(emissions, *chain):
+        n_decoded.append(len(emissions))
+        return viterbi(emissions, *chain)
+
+    monkeypatch.setattr(tagging, "viterbi", counting)
+    prose = "the river runs past the old mill and on to the sea\n" * 500
+    found = list(tagger.spans(pa.array([prose, f"{prose}My name is Tarn Velloway\n{prose}"])))
+    assert found == [(1, "person", len(prose) + 11, len(prose) + 24)] and sum(n_decoded) == 5
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_no_line_with_a_span_is_ruled_out_whatever_the_weights(seed, monkeypatch):
+    monkeypatch.setattr(tagging, "_TOKENS_PER_BLOCK", 7)
+    chance = np.random.default_rng(seed)
+    offsets = offsets_of(chance.integers(1, 8, 1000))
+    transitions = (chance.normal(scale=seed / 10, size=(5, 5)) + tagging._barriers(5)).astype(np.float32)
+    scores = chance.normal([7, 0, 3, 0, 3], 2, (offsets[-1], 5)).astype(np.float32)
+    emissions = tagging._emissions([scores], [np.arange(len(scores))], offsets)
+    has_spans = np.maximum.reduceat(viterbi(emissions, transitions, offsets), offsets[:-1]) > 0
+    is_open = tagging._may_hold_spans(emissions, transitions, offsets)
+    assert has_spans.any() and is_open[has_spans].all() and not is_open.all()
+
+
+def test_a_span_that_wins_only_by_rounding_is_not_ruled_out():
+    # Sums near 40,000 are 1/256 apart. That of the path with the span is rounded up, and its rival's down.
+    emissions = np.array([[20, -20, -20]] * 2000 + [[0.0019, -0.998, -20], [0.0019, -20, 1.001]], np.float32)
+    chain = tagging._barriers(3), np.array([0, len(emissions)])
+    assert emissions[-2, 1] + emissions[-1, 2] < emissions[-2:, 0].sum()
+    assert viterbi(emissions, *chain)[-2:].tolist() == [1, 2] and tagging._may_hold_spans(emissions, *chain).all()
+
+
+def test_the_job_keeps_a_row_for_each_odd_text_and_repeated_id(spark, tmp_path):
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in [*ODD_TEXTS, "My name is Tarn Velloway"]]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = Counter((row.doc_id, row.spans) for row in find_personal_data(spark, str(tmp_path)).collect())
+    assert found == Counter((doc_id, "" if text in ODD_TEXTS else "person:11:24") for doc_id, text in rows)
+
+
 def test_redaction_keeps_pattern_spans_and_adds_tagged_ones(spark, tagger):
     expected = {
         "𝐙é: write to jo@mail.example or 10.0.0.255": "𝐙é: write to [EMAIL] or [IP]",
