find_personal_data: score tokens without batch-sized temporaries

Symptom: Finding personal data still took 268 CPU seconds per GB of documents, 245 of them in Python.
Evidence: Scoring tokens was a third of the Python profile; each of the 15 features built its own index arrays and a 10 MB table of scores per megabyte of text.
Fix: Neighbour features are now plain shifts, and their weights are added a block of tokens at a time, in the same order, so the scores are identical.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 327 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2256 -> 1059 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 216 -> 183 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -145,19 +145,25 @@ def _codes(tokens: Tokens, known: dict[str, pa.Array]) -> dict[str, np.ndarray]:
 
 def _features(codes: dict[str, np.ndarray], offsets: np.ndarray) -> list[np.ndarray]:
     """For each feature, its row in the weight table at each token of these lines."""
-    tokens, lengths = np.arange(offsets[0], offsets[-1]), np.diff(offsets)
-    before, after = tokens - np.repeat(offsets[:-1], lengths), np.repeat(offsets[1:], lengths) - tokens - 1
-    is_in_line = {distance: (before >= -distance) & (after >= distance) for distance in {d for _, d in _FEATURES}}
-    return [
-        np.where(is_in_line[distance], codes[name].take(tokens + distance, mode="clip"), _BEYOND_LINE)
-        for name, distance in _FEATURES
-    ]
+    tokens, lines = slice(offsets[0], offsets[-1]), offsets - offsets[0]
+    return [_shifted(codes[name][tokens], distance, lines) for name, distance in _FEATURES]
+
+
+def _shifted(codes: np.ndarray, distance: int, offsets: np.ndarray) -> np.ndarray:
+    """The code of the token so many places away in the same line."""
+    step, edges = (1, offsets[:-1]) if distance < 0 else (-1, offsets[1:] - 1)
+    for _ in range(abs(distance)):
+        codes = np.roll(codes, step)
+        codes[edges] = _BEYOND_LINE
+    return codes
 
 
 def _emissions(weights: Sequence[np.ndarray], features: Sequence[np.ndarray], offsets: np.ndarray) -> np.ndarray:
     total = weights[0].take(features[0], axis=0)
-    for table, codes in zip(weights[1:], features[1:]):
-        total += table.take(codes, axis=0)
+    for start in range(0, len(total), _TOKENS_PER_BLOCK):
+        block = slice(start, start + _TOKENS_PER_BLOCK)
+        for table, codes in zip(weights[1:], features[1:]):
+            total[block] += table.take(codes[block], axis=0)
     total[offsets[:-1], 2::2] = _IMPOSSIBLE
     return total
 

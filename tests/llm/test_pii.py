@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,30 @@ def test_the_tagger_finds_the_spans_of_unseen_sentences(spark, tagger):
     assert len(found & expected) > 0.92 * max(len(found), len(expected))
 
 
+def test_features_see_the_neighbours_in_their_own_line_only():
+    offsets = np.array([2, 3, 5, 11, 12, 15])
+    codes = {name: np.arange(20) + 100 * number for number, (name, _) in enumerate(tagging._FEATURES, 1)}
+    lines = list(itertools.starmap(range, itertools.pairwise(offsets)))
+    expected = [
+        [codes[name][i + distance] if i + distance in line else tagging._BEYOND_LINE for line in lines for i in line]
+        for name, distance in tagging._FEATURES
+    ]
+    assert [feature.tolist() for feature in tagging._features(codes, offsets)] == expected
+
+
+def test_scores_are_summed_without_a_second_table_of_their_size():
+    chance = np.random.default_rng(0)
+    weights, features = chance.normal(size=(4, 50, 15)).astype(np.float32), chance.integers(50, size=(4, 100_000))
+    tracemalloc.start()
+    try:
+        emissions = tagging._emissions(weights, features, np.array([0, 100_000]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(emissions[1:], sum(table[codes] for table, codes in zip(weights, features))[1:])
+    assert peak < 1.5 * emissions.nbytes
+
+
 def test_only_lines_that_may_hold_a_span_are_decoded(tagger, monkeypatch):
     n_decoded = []
 
