find_personal_data: describe each distinct word shape once

Symptom: Finding personal data still took 186 CPU seconds per GB of documents, 164 of them in Python.
Evidence: Describing and looking up tokens was a third of the Python profile, and three of their six attributes follow from the token's shape alone, such as "Aaaa" or "99-99".
Fix: The shapes of a batch are dictionary-encoded with Arrow, and those attributes are computed and looked up per distinct shape; the character after a token is likewise looked up per value.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 327 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2256 -> 1059 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 216 -> 183 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -90,7 +90,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanT
     rows.sort(key=str)
     kinds = tuple(sorted({span.kind for row in rows for span in row.spans or ()}))
     tokens = tokenise(pa.array([*(row.text for row in rows), ""]))
-    known = {name: _frequent(values) for name, values in tokens.attributes.items()}
+    known = {name: _frequent(values[places]) for name, (values, places) in tokens.attributes.items()}
     features, gold = _features(_codes(tokens, known), tokens.line_offsets), _gold_tags(tokens, rows, kinds)
 
     n_tags = 2 * len(kinds) + 1
@@ -139,8 +139,10 @@ def _frequent(values: np.ndarray) -> pa.Array:
 
 
 def _codes(tokens: Tokens, known: dict[str, pa.Array]) -> dict[str, np.ndarray]:
-    places = {name: pc.index_in(values, known[name]).fill_null(-1) for name, values in tokens.attributes.items()}
-    return {name: place.to_numpy() + 1 + _UNKNOWN for name, place in places.items()}
+    return {
+        name: pc.index_in(values, known[name]).fill_null(-1).to_numpy()[places] + (1 + _UNKNOWN)
+        for name, (values, places) in tokens.attributes.items()
+    }
 
 
 def _features(codes: dict[str, np.ndarray], offsets: np.ndarray) -> list[np.ndarray]:

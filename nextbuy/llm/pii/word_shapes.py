@@ -18,13 +18,20 @@ _LENGTH_BANDS = np.array([2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 21, 28, 48])
 _PREFIX_BYTES = 4
 
 
+class Attribute(NamedTuple):
+    """The tokens have ``values[places]``, so that a value which many share needs to be looked up only once."""
+
+    values: np.ndarray
+    places: np.ndarray | slice = slice(None)
+
+
 class Tokens(NamedTuple):
     """The tokens of some texts. Each line is a sequence, from ``line_offsets[i]`` to ``line_offsets[i + 1]``."""
 
     words: Words
     text_offsets: np.ndarray
     line_offsets: np.ndarray
-    attributes: dict[str, np.ndarray]
+    attributes: dict[str, Attribute]
 
     def code_points(self, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Places in the bytes of the batch as places in the code points of their own texts."""
@@ -41,18 +48,29 @@ def tokenise(texts: pa.Array) -> Tokens:
     ends = words.ends - ((raw[words.ends - 1] == ord(".")) & (words.ends - starts > 1))
     line_offsets = np.unique(np.append(0, np.searchsorted(starts, np.flatnonzero(raw == ord("\n")))))
 
-    shapes = data.translate(_SHAPE_OF_BYTE)
+    words = words._replace(ends=ends)
+    shapes = words._replace(data=data.translate(_SHAPE_OF_BYTE)).values().dictionary_encode()
+    shape_numbers = shapes.indices.to_numpy()
+    attributes = {
+        "word": Attribute(feature_hashes(data.lower(), starts, ends)),
+        "prefix": Attribute(feature_hashes(data, starts, np.minimum(ends, starts + _PREFIX_BYTES))),
+        **{name: Attribute(values, shape_numbers) for name, values in _describe_shapes(shapes.dictionary).items()},
+        "follower": Attribute(np.arange(256, dtype=np.uint64), raw[ends]),
+    }
+    return Tokens(words, text_offsets, line_offsets, attributes)
+
+
+def _describe_shapes(distinct: pa.Array) -> dict[str, np.ndarray]:
+    """The attributes that follow from a token's shape alone. Text has far fewer shapes than tokens."""
+    shapes, offsets = laid_out(distinct)
+    starts, ends = offsets[:-1], offsets[1:] - 1
     shape_bytes = np.frombuffer(shapes, np.uint8)
-    changes = np.append(True, shape_bytes[1:] != shape_bytes[:-1])
+    changes = shape_bytes != np.roll(shape_bytes, 1)
     collapsed_place = np.cumsum(changes, dtype=np.int32)
     classes = np.frombuffer(shapes.translate(_CLASS_OF_SHAPE), np.uint8)
     mixture = np.bitwise_or.reduceat(classes, np.column_stack([starts, ends]).ravel())[::2]
-    attributes = {
-        "word": feature_hashes(data.lower(), starts, ends),
-        "prefix": feature_hashes(data, starts, np.minimum(ends, starts + _PREFIX_BYTES)),
+    return {
         "full_shape": feature_hashes(shapes, starts, ends),
         "shape": feature_hashes(shape_bytes[changes].tobytes(), collapsed_place[starts] - 1, collapsed_place[ends - 1]),
         "build": (np.searchsorted(_LENGTH_BANDS, ends - starts, side="right") * 16 + mixture).astype(np.uint64),
-        "follower": raw[ends].astype(np.uint64),
     }
-    return Tokens(words._replace(ends=ends), text_offsets, line_offsets, attributes)

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import offsets_of
+from nextbuy.llm.batches import feature_hashes, offsets_of
 from nextbuy.llm.jobs import find_personal_data
 from nextbuy.llm.pii import tagger as tagging
 from nextbuy.llm.pii.chain import expectations, viterbi
@@ -21,6 +21,7 @@ from nextbuy.llm.pii.detection import personal_data, redacted
 from nextbuy.llm.pii.examples import SCHEMA, starter_sentences
 from nextbuy.llm.pii.patterns import PATTERN_KINDS, pattern_spans
 from nextbuy.llm.pii.tagger import train_tagger
+from nextbuy.llm.pii.word_shapes import tokenise
 from nextbuy.sources.workspace import local_table
 from tests.llm.texts import ODD_TEXTS, documents, with_clashing_columns
 from tests.shops import read_rows
@@ -77,6 +78,27 @@ def test_the_tagger_finds_the_spans_of_unseen_sentences(spark, tagger):
     assert len(found & expected) > 0.92 * max(len(found), len(expected))
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.text("aBc19.-é\x00 ,\n", max_size=40), min_size=1, max_size=4))
+def test_shape_attributes_equal_those_of_each_token_alone(texts):
+    def hashed(value: bytes) -> int:
+        return feature_hashes(value, np.array([0]), np.array([len(value)]))[0]
+
+    words, _, _, attributes = tokenise(pa.array(texts))
+    found = {name: values[places] for name, (values, places) in attributes.items()}
+    for token, (start, end) in enumerate(zip(words.starts, words.ends)):
+        shape = words.data[start:end].translate(bytes.maketrans("Bc1é".encode(), b"Aa9aa"))
+        assert found["full_shape"][token] == hashed(shape)
+        assert found["shape"][token] == hashed(bytes(byte for byte, _ in itertools.groupby(shape)))
+        assert found["build"][token] % 16 == sum({{"A": 1, "a": 2, "9": 4}.get(chr(byte), 8) for byte in shape})
+        assert found["follower"][token] == words.data[end]
+
+
+def test_a_shape_is_described_once_for_all_its_tokens():
+    attributes = tokenise(pa.array(["Old mill, new barn. " * 100, "Red barn"])).attributes
+    assert [len(attributes[name].values) for name in ("full_shape", "shape", "build")] == [3, 3, 3]
+
+
 def test_features_see_the_neighbours_in_their_own_line_only():
     offsets = np.array([2, 3, 5, 11, 12, 15])
     codes = {name: np.arange(20) + 100 * number for number, (name, _) in enumerate(tagging._FEATURES, 1)}
