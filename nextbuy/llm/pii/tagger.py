find_personal_data: settle lines where a span could go on but not begin

Symptom: Finding personal data still took 169 CPU seconds per GB of documents, 146 of them in Python.
Evidence: The Viterbi search was 29% of the Python profile, mostly on long runs of capitalised words without a span; the bound gave every pair of tokens the reward for ending one.
Fix: The bound now counts that reward once per span, at its first token, which is still an upper bound and settles those lines too.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 327 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2256 -> 1059 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 216 -> 183 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -174,22 +174,23 @@ def _may_hold_spans(emissions: np.ndarray, transitions: np.ndarray, offsets: np.
     """False for each line whose best path is sure to stay outside all spans.
 
     A span on the best path gains over leaving its tokens outside. Cut from its end, it falls into pairs of tokens
-    and perhaps its first token alone, so one of these pieces gains too. Here every piece is credited with the best
-    transitions into and out of it. If none gains even so, the line has no span.
+    and perhaps its first token alone, so one of these pieces gains too. Here every tag is credited with the best
+    transition into it, and a span's first also with the best out of the span. If no piece gains even so, the line
+    has no span.
     """
     moves = np.maximum(transitions - transitions[0, 0], 0)
-    entering, leaving = moves.max(axis=0)[:, None], moves[:, :1]
+    credit = moves.max(axis=0)
+    credit[1::2] += np.maximum(moves[1::2, 0], moves[2::2, 0])
     best_piece = np.empty(len(emissions), emissions.dtype)
     for start in range(0, len(emissions), _TOKENS_PER_BLOCK):
         # One more token completes the block's last pair.
         block = slice(start, start + _TOKENS_PER_BLOCK + 1)
         scores = np.ascontiguousarray(emissions[block].T)
-        gains = scores - scores[0] + entering
+        gains = scores - scores[0] + credit[:, None]
         begins, continues = gains[1::2], gains[2::2]
-        pairs = np.maximum(begins, continues)[:, :-1] + continues[:, 1:] + leaving[2::2]
-        pieces = begins + leaving[1::2]
-        pieces[:, :-1] = np.maximum(pieces[:, :-1], pairs)
-        best_piece[block] = pieces.max(axis=0, initial=-np.inf)
+        pairs = np.maximum(begins, continues)[:, :-1] + continues[:, 1:]
+        best_pair = np.append(pairs.max(axis=0, initial=-np.inf), -np.inf)
+        best_piece[block] = np.maximum(begins.max(axis=0, initial=-np.inf), best_pair)
 
     # Viterbi's running sums are rounded, more coarsely as a line goes on. Whatever that could tip is left to it.
     largest_sums = np.add.reduceat(abs(emissions[:, 0]) + abs(transitions[0, 0]), offsets[:-1]) + 2 * abs(_IMPOSSIBLE)

@@ -149,6 +149,15 @@ def test_no_line_with_a_span_is_ruled_out_whatever_the_weights(seed, monkeypatch
     assert has_spans.any() and is_open[has_spans].all() and not is_open.all()
 
 
+def test_a_reward_for_leaving_a_span_counts_only_where_one_can_begin():
+    transitions, offsets = tagging._barriers(3), np.array([0, 5, 10])
+    transitions[2, 0] = 3
+    emissions = np.array([[0, -9, -0.5]] * 10, np.float32)
+    emissions[[0, 5]] = [[0, -9, tagging._IMPOSSIBLE], [0, -2, tagging._IMPOSSIBLE]]
+    assert np.flatnonzero(viterbi(emissions, transitions, offsets)).tolist() == [5, 6]
+    assert tagging._may_hold_spans(emissions, transitions, offsets).tolist() == [False, True]
+
+
 def test_a_span_that_wins_only_by_rounding_is_not_ruled_out():
     # Sums near 40,000 are 1/256 apart. That of the path with the span is rounded up, and its rival's down.
     emissions = np.array([[20, -20, -20]] * 2000 + [[0.0019, -0.998, -20], [0.0019, -20, 1.001]], np.float32)
