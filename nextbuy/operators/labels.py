next_order_labels: shuffle ordinary customers' lines only once

Symptom: Labelling customers by their last order wrote and read 151 MB of shuffle for 34 MB of order lines.
Evidence: Three shuffles, by order, brand and customer, moved 47, 54 and 50 MB; most customers have few lines, so aggregating ahead of each made rows wider and hardly fewer.
Fix: Four narrow columns are shuffled once by customer, and brands are joined afterwards; accounts too large for one task are found by the usual sample and keep the staged aggregation.
Effect: at 1 GB of input CPU 341 -> 328 s, shuffle 1.55 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.81 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 1162 -> 730 s, shuffle 9.45 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 4.85 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB; with hot keys, at 1 GB of input CPU 354 -> 353 s, shuffle 1.37 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.79 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 201 -> 42 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nextbuy.functions.text import last_piece
 from nextbuy.operators.ordered import COPIES, SLICE, OrderedGroups, greatest, nearest, summed
 from nextbuy.operators.purchases import PURCHASE_ORDER, describe_products, is_target, ordered_lines
-from nextbuy.operators.skew import broadcast_if_small
+from nextbuy.operators.skew import broadcast_if_small, heavy_keys, is_among, shuffle_width
 from nextbuy.sources.workspace import materialize
 
 
@@ -111,8 +111,46 @@ def _mark_new_brands(order: OrderedGroups, lines: DataFrame) -> DataFrame:
 
 
 def last_order_labels(purchases: DataFrame, products: DataFrame, target_brands: Sequence[str]) -> DataFrame:
-    """Customers with several orders, labelled by the whole last order and described by the others."""
-    lines = describe_products(purchases.where(F.isnotnull("order_id")), products)
+    """Customers with several orders, labelled by the whole last order and described by the others.
+
+    Aggregating ahead of the shuffle by customer shrinks only heavy accounts, so only those are reduced in stages.
+    """
+    ordered = purchases.where(F.isnotnull("order_id"))
+    heavy = heavy_keys(purchases, ["user_id"])
+    is_heavy = is_among(["user_id"], heavy)
+    labelled = _order_labels_at_once(ordered.where(~is_heavy), products, target_brands)
+    if not heavy:
+        return labelled
+    return labelled.unionByName(_order_labels_in_stages(ordered.where(is_heavy), products, target_brands))
+
+
+def _order_labels_at_once(purchases: DataFrame, products: DataFrame, target_brands: Sequence[str]) -> DataFrame:
+    """Shuffle the narrow lines by customer and describe them afterwards. All windows share one sort."""
+    same_order = Window.partitionBy("user_id", "order_id")
+    by_order = Window.partitionBy("user_id").orderBy("order_id")
+    all_orders = by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Without a width Spark merges partitions by their bytes, and gives each task more of these small rows to sort.
+    shuffled = purchases.repartition(shuffle_width(purchases.sparkSession), "user_id")
+    dated = shuffled.withColumn("ordered_at", F.min("purchased_at").over(same_order))
+
+    # The greatest of these is a line of the last order, and one of a target brand if that order has any.
+    line = F.struct("ordered_at", "order_id", is_target(F.col("brand"), target_brands).alias("target"))
+    opens_order = ~F.col("order_id").eqNullSafe(F.lag("order_id").over(by_order))
+    lines = describe_products(dated, products)
+    lines = lines.withColumns({"last": F.max(line).over(all_orders), "opens_order": opens_order})
+    prior = lines.where(F.col("order_id") != F.col("last.order_id"))
+    return prior.groupBy("user_id").agg(
+        F.max("last.order_id").alias("last_order_id"),
+        F.count_if("opens_order").alias("n_prior_orders"),
+        F.count("*").alias("n_prior_purchases"),
+        F.sort_array(F.collect_set("brand")).alias("prior_brands"),
+        F.max("last.target").alias("target"),
+    )
+
+
+def _order_labels_in_stages(purchases: DataFrame, products: DataFrame, target_brands: Sequence[str]) -> DataFrame:
+    """Reduce the lines by order, then by brand, then by customer, so that no task gets a whole account."""
+    lines = describe_products(purchases, products)
     orders = lines.groupBy("user_id", "order_id").agg(
         F.min("purchased_at").alias("ordered_at"),
         F.count("*").alias("n_lines"),

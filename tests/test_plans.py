@@ -10,9 +10,9 @@ from nextbuy.operators.features import ordered_target_rates
 from nextbuy.operators.histories import bags_ending_in_last_purchase, labelled_examples
 from nextbuy.operators.purchases import in_purchase_order
 from nextbuy.operators.ranking import current_scores, top_customers
-from nextbuy.operators.skew import MIN_SLICE_ROWS, use_all_cores
+from nextbuy.operators.skew import MIN_SLICE_ROWS, shuffle_width, use_all_cores
 from nextbuy.operators.splitting import stratified_split
-from nextbuy.plans.behaviour.labels import point_in_time_dataset, rolling_purchase_labels
+from nextbuy.plans.behaviour.labels import next_order_labels, point_in_time_dataset, rolling_purchase_labels
 from nextbuy.plans.evaluation.audiences import score_outcome_backtest
 from nextbuy.plans.evaluation.score_quality import roc_auc_by_model
 from nextbuy.plans.preparation.extract import last_purchase_label, purchase_extract, purchase_sequences
@@ -52,6 +52,20 @@ def test_work_per_customer_takes_one_shuffle(spark, small_shop, plan_of, job):
     assert shuffles(plan_of(job(spark, small_shop))) == ["hashpartitioning(user_id, 8)"]
 
 
+def test_order_labels_take_one_sort_and_one_shuffle_without_brands(spark, small_shop, plan_of):
+    plan = plan_of(next_order_labels(spark, small_shop))
+    assert shuffles(plan) == [f"hashpartitioning(user_id, {shuffle_width(spark)})"] and plan.count(") Sort\n") == 1
+    assert ") Exchange\nInput [4]: [order_id, user_id, product_id, purchased_at]" in plan
+
+
+def test_only_heavy_accounts_are_shuffled_by_order_and_they_keep_their_labels(spark, small_shop, plan_of):
+    ordinary, by_order = next_order_labels(spark, small_shop), "hashpartitioning(user_id, order_id, 8)"
+    with session_settings(spark, {MIN_SLICE_ROWS[0]: "8"}):
+        heavy = next_order_labels(spark, small_shop)
+    assert by_order in shuffles(plan_of(heavy)) and by_order not in shuffles(plan_of(ordinary))
+    assert sorted(heavy.collect()) == sorted(ordinary.collect())
+
+
 def test_bags_of_ordinary_customers_are_not_shuffled_by_product(spark, small_shop, plan_of):
     shop = Shop(spark, small_shop)
     plan = plan_of(bags_ending_in_last_purchase(shop.purchases, shop.users, shop.products))
